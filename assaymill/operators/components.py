@@ -2,7 +2,7 @@
 
 This is the alternating large-star and small-star method of Kiveris et al. (2014),
 which needs a number of passes that is logarithmic in practice, however long the chains
-are. The small-star step is strengthened by contracting everything that a task holds.
+are. Each pass first contracts what a task holds, which settles most graphs at once.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ CHUNK_EDGES = 2_000_000
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
     """Link each node of these edges straight to the smallest node connected to it."""
-    nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
+    both_ends = pa.chunked_array(edges["node"].chunks + edges["root"].chunks)
+    nodes = both_ends.unique().sort()
     a, b = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():
@@ -30,10 +31,11 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
         while (root != root[root]).any():
             root = root[root]
     leaves = np.flatnonzero(root != np.arange(len(nodes)))
-    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
+    stars = {"node": nodes.take(leaves), "root": nodes.take(root[leaves])}
+    return pa.record_batch(stars)
 
 
-def _small_star(edges: DataFrame, chunk_edges: int) -> DataFrame:
+def _contracted(edges: DataFrame, chunk_edges: int) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -48,6 +50,13 @@ def _small_star(edges: DataFrame, chunk_edges: int) -> DataFrame:
     return edges.hint("rebalance", "node").mapInArrow(contract, edges.schema)
 
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of these."""
+    linked = with_group_summary(edges, ["node"], F.expr("min(root) AS smallest"))
+    moved = "if(root = smallest, node, root) AS node"
+    return linked.selectExpr(moved, "smallest AS root").distinct()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     arcs = edges.union(edges.select("root", "node")).toDF("centre", "node")
@@ -65,14 +74,14 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Each ``node`` of two-column edges with its ``root``, the smallest in its component.
+    """Each ``node`` of two-column edges with its ``root``, its component's smallest.
 
     Roots themselves have no row.
     """
     ordered = edges.toDF("a", "b").where("a != b")
     edges = ordered.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        edges = materialise(_small_star(edges, chunk_edges).distinct())
+        edges = materialise(_contracted(edges, chunk_edges).distinct())
         if _is_forest_of_stars(edges):
             return edges
-        edges = _large_star(edges)
+        edges = _large_star(materialise(_small_star(edges)))
