@@ -1,5 +1,7 @@
 """Read and write training records: ``Example`` messages in TFRecord files."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.schemas import Schema, ddl
@@ -11,13 +13,16 @@ from assaymill.sources.tfrecord.datasource import (
 )
 
 _REGISTERED = "assaymill.tfrecord.registered"
+# Exports run side by side, and Spark refuses to register a name twice.
+_registering = Lock()
 
 
 def register(spark: SparkSession) -> None:
     """Make ``format("tfrecord")`` available in a session."""
-    if not spark.conf.get(_REGISTERED, None):
-        spark.dataSource.register(TFRecordSource)
-        spark.conf.set(_REGISTERED, "true")
+    with _registering:
+        if not spark.conf.get(_REGISTERED, None):
+            spark.dataSource.register(TFRecordSource)
+            spark.conf.set(_REGISTERED, "true")
 
 
 def write_tfrecords(
