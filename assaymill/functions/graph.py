@@ -17,37 +17,37 @@ ATOM_TYPES = "ADLNP"
 
 def _induced(atoms: str, bonds: str, atom_nos: str) -> Column:
     """The graph of the atoms with the given ascending numbers and their bonds."""
-
-    def index_of(no: str) -> str:
-        moved = f"int(array_position(members, {no}))"
-        return f"if(get(members, {no} - 1) <=> {no}, {no}, {moved}) - 1"
+    # Most atoms keep their place, which saves searching for them.
+    index_of = f"""transform(sequence(0, size({atoms})), no -> -1 + if(
+        get(members, no - 1) <=> no, no, int(array_position(members, no))))"""
+    inside = f"""filter({bonds},
+        bond -> index_of[bond.atom_a] >= 0 AND index_of[bond.atom_b] >= 0)"""
 
     # A bond gives an arc in each direction, packed into the digits TTTHHHO of tail,
     # head and order. With a marker TTT0000 per atom, one sort of plain integers puts
     # each atom's arcs between its own marker and the next.
-    both_ways = let(
-        """if(a < 0 OR b < 0, array(), array(
-            a * 10000 + b * 10 + bond.bond_order, b * 10000 + a * 10 + bond.bond_order))
-        """,
-        a=index_of("bond.atom_a"),
-        b=index_of("bond.atom_b"),
-    )
-    node = let(
-        """named_struct(
-            'atom_no', no, 'element', atom.element, 'charge', atom.charge,
-            'neighbours', transform(own, arc -> int(arc % 10000 div 10)),
-            'orders', transform(own, arc -> arc % 10))""",
-        atom=f"{atoms}[no - 1]",
-        own="""transform(array_repeat(markers[i], markers[i + 1] - markers[i] - 1),
-            (marker, k) -> arcs[marker + k + 1])""",
-    )
+    def arcs(tail: str, head: str) -> str:
+        return f"""transform(inside, bond -> index_of[bond.{tail}] * 10000
+            + index_of[bond.{head}] * 10 + bond.bond_order)"""
+
+    sorted_arcs = f"""sort_array(concat(
+        sequence(0, size(members) * 10000, 10000),
+        {arcs("atom_a", "atom_b")},
+        {arcs("atom_b", "atom_a")}))"""
+    per_arc = "array_repeat(markers[i] + 1, markers[i + 1] - markers[i] - 1)"
+    nodes = f"""transform(members, (no, i) -> named_struct(
+        'atom_no', no,
+        'element', {atoms}[no - 1].element,
+        'charge', {atoms}[no - 1].charge,
+        'neighbours', transform({per_arc}, (at, k) -> int(arcs[at + k] % 10000 div 10)),
+        'orders', transform({per_arc}, (at, k) -> arcs[at + k] % 10)))"""
     return F.expr(
         let(
-            f"transform(members, (no, i) -> {node})",
+            nodes,
             members=atom_nos,
-            arcs=f"""sort_array(concat(
-                sequence(0, size(members) * 10000, 10000),
-                flatten(transform({bonds}, bond -> {both_ways}))))""",
+            index_of=index_of,
+            inside=inside,
+            arcs=sorted_arcs,
             markers="filter(sequence(0, size(arcs) - 1), k -> arcs[k] % 10 = 0)",
         )
     )
@@ -59,19 +59,28 @@ def heavy_atom_graph(atoms: str, bonds: str) -> Column:
     return _induced(atoms, bonds, f"filter({numbers}, k -> k > 0)")
 
 
-def scaffold_graph(atoms: str, bonds: str, graph: str) -> Column:
-    """What remains after removing atoms with fewer than two bonds until none is left."""
+def scaffold_graph(graph: str) -> Column:
+    """What repeatedly removing the atoms with fewer than two bonds leaves."""
     peel = let(
         "named_struct('alive', still, 'settled', still = state.alive)",
-        still=f"""transform({graph}, (atom, k) ->
-            state.alive[k] AND size(filter(atom.neighbours, n -> state.alive[n])) > 1)""",
+        still=f"""transform({graph}, (atom, k) -> state.alive[k]
+            AND size(filter(atom.neighbours, n -> state.alive[n])) > 1)""",
     )
     survivors = f"""aggregate(
         {graph}.atom_no,
         named_struct('alive', array_repeat(true, size({graph})), 'settled', false),
         (state, unused) -> if(state.settled, state, {peel}),
-        state -> filter({graph}.atom_no, (no, k) -> state.alive[k]))"""
-    return _induced(atoms, bonds, survivors)
+        state -> state.alive)"""
+    nodes = f"""transform(filter({graph}, (atom, k) -> alive[k]), atom -> named_struct(
+        'atom_no', atom.atom_no,
+        'element', atom.element,
+        'charge', atom.charge,
+        'neighbours', transform(
+            filter(atom.neighbours, n -> alive[n]),
+            n -> int(array_position(members, n)) - 1),
+        'orders', filter(atom.orders, (o, k) -> alive[atom.neighbours[k]])))"""
+    members = "filter(transform(alive, (unused, k) -> k), k -> alive[k])"
+    return F.expr(let(nodes, alive=survivors, members=members))
 
 
 def _bond_sum(atom: str) -> str:

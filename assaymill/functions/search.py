@@ -2,7 +2,7 @@
 
 ``adjacency`` is always the ``neighbours`` field of a graph. Searches run 64 at a time:
 every atom holds a word with one bit per search that has reached it, and one step ORs
-into it the words of its neighbours. Search ``k`` has bit ``k % 64`` of batch ``k / 64``.
+into it its neighbours' words. Search ``k`` has bit ``k % 64`` of batch ``k / 64``.
 """
 
 from pyspark.sql import Column
@@ -29,10 +29,11 @@ def _step(adjacency: str, words: str) -> str:
 
 def reach_sql(adjacency: str, batch: str, max_distance: int) -> str:
     """SQL for ``reach[d][atom]``: the batch's atoms within ``d`` bonds of ``atom``."""
-    levels = {"within_0": start_words_sql(adjacency, batch)}
-    for distance in range(1, max_distance + 1):
-        levels[f"within_{distance}"] = _step(adjacency, f"within_{distance - 1}")
-    return let(f"array({', '.join(levels)})", **levels)
+    further = let(_step(adjacency, "inner"), inner="levels[distance - 1]")
+    return f"""aggregate(
+        sequence(1, {int(max_distance)}),
+        array({start_words_sql(adjacency, batch)}),
+        (levels, distance) -> array_append(levels, {further}))"""
 
 
 def edges(graph: str) -> Column:
@@ -86,9 +87,8 @@ def piece_labels(adjacency: str) -> Column:
     """For each atom, the smallest index among the atoms connected to it."""
     spread = let(
         "named_struct('labels', lower, 'settled', lower = state.labels)",
-        lower="""zip_with(links, state.labels, (around, own) ->
-            aggregate(around, state.labels[own], (low, n) -> least(low, state.labels[n])))
-        """,
+        lower="""zip_with(links, state.labels, (around, own) -> aggregate(
+            around, state.labels[own], (low, n) -> least(low, state.labels[n])))""",
     )
     until_settled = f"""aggregate(
         links,

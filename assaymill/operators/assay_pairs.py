@@ -17,7 +17,7 @@ _CELLS = {
 
 
 def _with_control_bits(labels: DataFrame, n_controls: int) -> DataFrame:
-    """Add ``control``: a bit of its own for each of the most tested compounds, else 0."""
+    """Add ``control``: one bit for each of the most tested compounds, else 0."""
     counts = labels.groupBy("compound_id").count()
     controls = counts.orderBy(F.desc("count"), "compound_id").take(n_controls)
     ids = F.lit([row.compound_id for row in controls]).cast("array<string>")
@@ -29,7 +29,7 @@ def _with_control_bits(labels: DataFrame, n_controls: int) -> DataFrame:
 def assay_correlation(
     labels: DataFrame, min_common: int = 10, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Agreement and correlation of all assay pairs with ``min_common`` shared compounds.
+    """Agreement and correlation of the assay pairs that share ``min_common`` compounds.
 
     A control compound that is tested everywhere would pair every assay with every
     other. But a qualifying pair must also share a compound outside the ``min_common``

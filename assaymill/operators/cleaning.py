@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
 from assaymill.functions.arrays import let, sorted_map
-from assaymill.operators.skew import with_group_summary, with_running_total
+from assaymill.operators.skew import lookup, with_running_total
 from assaymill.schemas import require_known
 from assaymill.scratch import materialise
 
 MIN_SUPPORT = 5
+# The most kept slots of an array feature that are written into the plan as a constant.
+MAX_INLINE_SLOTS = 4_096
 
 VOCABULARY_COLUMNS = [
     "feature",
@@ -35,7 +37,7 @@ def _counts(amount: str) -> str:
 
 
 def _greatest_per_key(column: str, member: StructType) -> str:
-    """SQL for the members of a list that count, the greatest only where a key repeats."""
+    """SQL for the members of a list that count; of a repeated key, the greatest."""
     key, amount = (f"m.`{name}`" for name in member.names)
     return let(
         "filter(members, (m, k) -> NOT m.key <=> get(members, k + 1).key)",
@@ -105,23 +107,65 @@ def build_vocabulary(
             ),
         )
     )
-    judged = with_group_summary(
-        keys.where("verdict IS NULL"),
-        ["feature", "support", "digest_1", "digest_2"],
-        F.expr("min(feature_key) AS first_key"),
-    ).selectExpr(
+    candidates = keys.where("verdict IS NULL")
+    alike = ["feature", "support", "digest_1", "digest_2"]
+    kept = candidates.groupBy(alike).agg(F.expr("min(feature_key) AS kept_key"))
+    numbered = with_running_total(kept, "kept_idx", ["kept_key"], ["feature"])
+    judged = candidates.join(numbered, alike, "left").selectExpr(
         *VOCABULARY_COLUMNS[:4],
-        "if(feature_key = first_key, 'kept', 'duplicate') AS verdict",
-        "nullif(first_key, feature_key) AS same_as",
+        "if(feature_key = kept_key, 'kept', 'duplicate') AS verdict",
+        "if(feature_key = kept_key, NULL, kept_key) AS same_as",
+        "if(feature_key = kept_key, kept_idx, NULL) AS idx",
     )
-    numbered = with_running_total(
-        judged, "idx", ["feature_key"], ["feature"], weight="int(verdict = 'kept')"
-    ).withColumn("idx", F.expr("if(verdict = 'kept', idx, NULL)"))
     dropped = keys.where("verdict IS NOT NULL")
-    everything = numbered.unionByName(dropped, allowMissingColumns=True)
+    everything = judged.unionByName(dropped, allowMissingColumns=True)
     return everything.select(VOCABULARY_COLUMNS)
 
 
+def _few_kept_slots(
+    table: DataFrame, vocabulary: DataFrame, feature: str
+) -> list[int] | None:
+    """The kept positions of an array feature; None if it is no array or has many."""
+    match table.schema[feature].dataType:
+        case ArrayType(elementType=NumericType()):
+            kept = vocabulary.where(F.col("feature") == feature).where("idx >= 0")
+            rows = kept.orderBy("idx").select("feature_key").take(MAX_INLINE_SLOTS + 1)
+            if len(rows) <= MAX_INLINE_SLOTS:
+                return [int(row.feature_key) for row in rows]
+    return None
+
+
+def _encode_in_row(table: DataFrame, feature: str, slots: list[int]) -> DataFrame:
+    picked = f"""transform(
+        from_json('{slots}', 'array<int>'),
+        (slot, k) -> struct(bigint(k), double(get(`{feature}`, slot)) AS amount))"""
+    clean = f"map_from_entries(filter({picked}, entry -> {_counts('entry.amount')}))"
+    return table.withColumn(f"{feature}_clean", F.expr(clean))
+
+
+def _encode_by_join(
+    table: DataFrame, source: DataFrame, feature: str, known: DataFrame
+) -> DataFrame:
+    clean, unseen = f"{feature}_clean", f"{feature}_unseen"
+    numbers = known.where(F.col("feature") == feature).selectExpr(
+        "feature_key", "idx", "true AS seen"
+    )
+    rows = (
+        _feature_entries(source, feature)
+        .join(numbers, "feature_key", "left")
+        .groupBy("compound_id")
+        .agg(
+            sorted_map("idx", "amount", F.expr("idx IS NOT NULL")).alias(clean),
+            F.expr(f"int(count_if(seen IS NULL)) AS `{unseen}`"),
+        )
+    )
+    filled = {
+        clean: F.expr(f"coalesce(`{clean}`, map())"),
+        unseen: F.expr(f"coalesce(`{unseen}`, 0)"),
+    }
+    return table.join(rows.hint("merge"), "compound_id", "left").withColumns(filled)
+
+
 def encode(
     table: DataFrame,
     vocabulary: DataFrame,
@@ -132,30 +176,26 @@ def encode(
 
     A compound that is left with nothing gets an empty map. With ``count_unseen``,
     ``<feature>_unseen`` counts its keys that the vocabulary has no verdict on.
+
+    The few kept slots of an array are picked within each row, without a shuffle. Other
+    features are joined with the vocabulary, which should be a stored table.
     """
     require_known(features, table.columns, "feature")
-    if not count_unseen:
-        vocabulary = vocabulary.where("idx IS NOT NULL")
-    encoded, added = table, []
+    encoded, joined = table, []
     for feature in features:
-        numbers = vocabulary.where(F.col("feature") == feature).selectExpr(
-            "feature_key", "idx", "true AS seen"
-        )
-        clean = sorted_map("idx", "amount", F.expr("idx IS NOT NULL"))
-        rows = (
-            _feature_entries(table, feature)
-            .join(numbers, "feature_key", "left")
-            .groupBy("compound_id")
-            .agg(
-                clean.alias(f"{feature}_clean"),
-                F.expr(f"int(count_if(seen IS NULL)) AS `{feature}_unseen`"),
-            )
-        )
-        encoded = encoded.join(rows.hint("merge"), "compound_id", "left")
-        added.append(f"coalesce(`{feature}_clean`, map()) AS `{feature}_clean`")
-        if count_unseen:
-            added.append(f"coalesce(`{feature}_unseen`, 0) AS `{feature}_unseen`")
-    return encoded.selectExpr(*[f"`{name}`" for name in table.columns], *added)
+        slots = None if count_unseen else _few_kept_slots(table, vocabulary, feature)
+        if slots is None:
+            joined.append(feature)
+        else:
+            encoded = _encode_in_row(encoded, feature, slots)
+    if joined:
+        known = vocabulary if count_unseen else vocabulary.where("idx IS NOT NULL")
+        known = lookup(known.select("feature", "feature_key", "idx"))
+        for feature in joined:
+            encoded = _encode_by_join(encoded, table, feature, known)
+    suffixes = ["clean", "unseen"] if count_unseen else ["clean"]
+    added = [f"{feature}_{suffix}" for feature in features for suffix in suffixes]
+    return encoded.select(*dict.fromkeys([*table.columns, *added]))
 
 
 def widths(vocabulary: DataFrame, features: Sequence[str]) -> dict[str, int]:

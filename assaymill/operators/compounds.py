@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions import graph, sdf
 from assaymill.functions.arrays import with_computed
-from assaymill.operators.skew import spread
-from assaymill.schemas import COMPOUNDS
+from assaymill.schemas import COMPOUNDS, STRUCTURES, conform
 
 RELEASE_DATASET = "ChEMBL"
 SCREEN_DATASET = "screen"
@@ -108,22 +107,24 @@ def with_structure(compounds: DataFrame) -> DataFrame:
     ).drop("lines")
 
 
-def with_graph(compounds: DataFrame) -> DataFrame:
-    """Add each compound's ``graph``: its atoms but the hydrogens, and their bonds."""
-    return with_computed(compounds, graph=graph.heavy_atom_graph("atoms", "bonds"))
+def as_molecules(compounds: DataFrame) -> DataFrame:
+    """Replace ``atoms`` and ``bonds`` by the ``graph`` that all features are made of.
+
+    The graph leaves out the hydrogens; ``functions.graph`` describes it.
+    """
+    checked = conform(compounds, STRUCTURES, "compounds")
+    heavy = graph.heavy_atom_graph("atoms", "bonds")
+    return with_computed(checked, graph=heavy).drop("atoms", "bonds")
 
 
-def compound_table(
-    parsed: DataFrame, dataset: str = RELEASE_DATASET, partitions: int | None = None
-) -> DataFrame:
-    """The compounds of parsed records, tagged with ``dataset`` and spread by their id."""
-    current = spread(current_records(parsed), "compound_id", partitions=partitions)
+def compound_table(current: DataFrame, dataset: str = RELEASE_DATASET) -> DataFrame:
+    """The rows of ``current_records`` as compounds, tagged with ``dataset``."""
     derived = {
         "dataset": F.lit(dataset),
         "net_charge": F.expr("aggregate(atoms.charge, 0, (total, c) -> total + c)"),
         "properties": sdf.property_map("blocks"),
     }
-    return with_structure(current).withColumns(derived).select(*COMPOUNDS)
+    return with_structure(current).withColumns(derived).selectExpr(*COMPOUNDS)
 
 
 def parse_substances(substances: DataFrame) -> DataFrame:

@@ -1,14 +1,86 @@
-"""Descriptors that an outside tool has computed."""
+"""Whole-molecule descriptors: built-in ones, and those from an outside tool."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assaymill.functions import graph, search
+from assaymill.functions.arrays import with_computed
 from assaymill.operators.skew import top_k
 
 DESCRIPTOR_FEATURES = ("dense", "sparse")
 
+# Standard atomic weights of the elements common in drugs and their salts.
+ATOMIC_WEIGHTS = {
+    "Li": 6.94,
+    "B": 10.81,
+    "C": 12.011,
+    "N": 14.007,
+    "O": 15.999,
+    "F": 18.998,
+    "Na": 22.990,
+    "Mg": 24.305,
+    "Al": 26.982,
+    "Si": 28.085,
+    "P": 30.974,
+    "S": 32.06,
+    "Cl": 35.45,
+    "K": 39.098,
+    "Ca": 40.078,
+    "Fe": 55.845,
+    "Zn": 65.38,
+    "Se": 78.971,
+    "Br": 79.904,
+    "I": 126.90,
+}
+
 
 def latest_descriptors(descriptors: DataFrame) -> DataFrame:
     """The last computed row of each compound; the highest id on a tie."""
     newest_first = [F.desc("computed_at"), F.desc("descriptor_id")]
     return top_k(descriptors, ["compound_id"], newest_first, 1).drop("rank_no")
+
+
+def _count(items: str, condition: str) -> str:
+    return f"size(filter({items}, (x, k) -> {condition}))"
+
+
+def _total(items: str, term: str) -> str:
+    return f"aggregate({items}, 0D, (total, x) -> total + {term})"
+
+
+def molecular_descriptors(molecules: DataFrame) -> DataFrame:
+    """Counts and topological indexes of each compound's heavy atoms.
+
+    A bond is rotatable if it is single, in no ring and not terminal. The mass leaves
+    out hydrogens, and is null if an element isn't in ``ATOMIC_WEIGHTS``. The Zagreb
+    indexes are those of Gutman and Trinajstic (1972), the last that of Randic (1975).
+    """
+    parts = with_computed(
+        molecules,
+        edges=search.edges("graph"),
+        degrees=F.expr("transform(graph, atom -> size(atom.neighbours))"),
+        types=graph.atom_types("graph"),
+        n_pieces=F.size(F.array_distinct(search.piece_labels("graph.neighbours"))),
+    )
+    parts = with_computed(parts, rings=search.ring_sizes("graph.neighbours", "edges"))
+    weights = ", ".join(f"'{name}', {mass}D" for name, mass in ATOMIC_WEIGHTS.items())
+    degree_product = "degrees[x.a] * degrees[x.b]"
+    rotatable = """x.bond_order = 1 AND rings[k] IS NULL
+        AND degrees[x.a] > 1 AND degrees[x.b] > 1"""
+    descriptors = {
+        "n_heavy_atoms": "size(graph)",
+        "n_heteroatoms": _count("graph", "x.element != 'C'"),
+        "heavy_atom_mass": _total("graph", f"map({weights})[x.element]"),
+        "n_donors": _count("types", "contains(x, 'D')"),
+        "n_acceptors": _count("types", "contains(x, 'A')"),
+        "n_pieces": "n_pieces",
+        "n_rings": "size(edges) - size(graph) + n_pieces",
+        "largest_ring": "array_max(rings)",
+        "n_aromatic_bonds": _count("edges", "x.bond_order = 4"),
+        "n_rotatable_bonds": _count("edges", rotatable),
+        "zagreb_1": f"bigint({_total('degrees', 'x * x')})",
+        "zagreb_2": f"bigint({_total('edges', degree_product)})",
+        "randic": _total("edges", f"1 / sqrt({degree_product})"),
+    }
+    columns = [f"{sql} AS {name}" for name, sql in descriptors.items()]
+    return parts.selectExpr("compound_id", *columns)

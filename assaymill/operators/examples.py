@@ -7,20 +7,7 @@ from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType
 
 from assaymill.operators.features import BIT_FEATURES
 from assaymill.operators.label_matrix import LABEL_LISTS
-from assaymill.schemas import LABELLED, Schema, conform, require_known
-
-
-def example_schema(features: Sequence[str]) -> Schema:
-    """The fields of a training example with the given features."""
-    schema = {
-        "compound_id": "string",
-        "fold": "int",
-        "label_ids": "array<string>",
-        "label_values": "array<int>",
-    }
-    for feature in features:
-        schema |= {f"{feature}_ids": "array<bigint>", f"{feature}_values": "array<float>"}
-    return schema
+from assaymill.schemas import LABELLED, conform, require_known
 
 
 def _ids_and_values(table: DataFrame, feature: str) -> tuple[str, str]:

@@ -1,4 +1,4 @@
-"""The ten built-in features, added as columns to a table of compounds.
+"""The ten built-in features, added as columns to a table of molecules.
 
 =================================================  ==================================
 ``ECFC4``, ``ECFC6``, ``DFS8``                     map from code to count
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from assaymill.functions import circular, graph, pharmacophores
 from assaymill.functions.arrays import sorted_map, with_computed
 from assaymill.operators import paths
-from assaymill.operators.compounds import with_graph
-from assaymill.schemas import STRUCTURES, conform, require_known
+from assaymill.schemas import MOLECULES, conform, require_known
 
 FINGERPRINT_BITS = 2048
 
@@ -31,6 +30,8 @@ FEATURE_GROUPS = {
 FEATURES = {name for group in FEATURE_GROUPS.values() for name in group}
 KEYED_FEATURES = ("PubChem", "maccs_fp", "tox_fp")
 BIT_FEATURES = (*KEYED_FEATURES, "rdkit_fp", "morgan_fp")
+# These are made by grouping a molecule's paths; the others within its own row.
+PATH_FEATURES = (*KEYED_FEATURES, "rdkit_fp", "DFS8")
 
 _RADII = {"ECFC4": 2, "ECFC6": 3, "morgan_fp": 2}
 _HASHED_PATH_BONDS = 7
@@ -63,62 +64,81 @@ def _with_pharmacophores(molecules: DataFrame) -> DataFrame:
     return with_computed(molecules, SHED=pharmacophores.pair_entropies("CATS2D"))
 
 
-def _path_feature(
-    compounds: DataFrame, name: str, patterns: DataFrame | None, n_bits: int
+def _path_counts(molecules: DataFrame) -> DataFrame:
+    counts = sorted_map("path_code", F.expr("int(n_paths)")).alias("DFS8")
+    return paths.path_counts(molecules).groupBy("compound_id").agg(counts)
+
+
+def _hashed_path_bits(molecules: DataFrame, n_bits: int) -> DataFrame:
+    codes = paths.walk(molecules, _HASHED_PATH_BONDS, min_bonds=1).distinct()
+    bit = circular.fold_sql("md5(path_code)", n_bits)
+    return (
+        codes.selectExpr("compound_id", f"{bit} AS key_bit")
+        .groupBy("compound_id")
+        .agg(F.expr("sort_array(collect_set(key_bit)) AS rdkit_fp"))
+    )
+
+
+def _keyed_bits(
+    molecules: DataFrame, names: list[str], patterns: DataFrame | None
+) -> DataFrame:
+    """The bits of several key sets, from one walk."""
+    if patterns is None:
+        raise ValueError(f"{names} need a table of key patterns")
+    chosen = patterns.where(F.col("key_set").isin(names))
+    own_bits = [f"if(key_set = '{name}', key_bit, NULL) AS {name}" for name in names]
+    return (
+        paths.matching_patterns(molecules, chosen)
+        .selectExpr("compound_id", *own_bits)
+        .groupBy("compound_id")
+        .agg(*[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in names])
+    )
+
+
+def _with_path_features(
+    molecules: DataFrame, names: list[str], patterns: DataFrame | None, n_bits: int
 ) -> DataFrame:
-    """A feature made of paths, for the compounds in which it isn't empty."""
-    if name == "DFS8":
-        rows = paths.path_counts(compounds)
-        value = sorted_map("path_code", F.expr("int(n_paths)"))
-    elif name == "rdkit_fp":
-        codes = paths.walk(compounds, _HASHED_PATH_BONDS, min_bonds=1).distinct()
-        bit = circular.fold_sql("md5(path_code)", n_bits)
-        rows = codes.selectExpr("compound_id", f"{bit} AS key_bit")
-        value = F.expr("sort_array(collect_set(key_bit))")
-    elif patterns is None:
-        raise ValueError(f"{name} needs a table of key patterns")
-    else:
-        rows = paths.pattern_matches(compounds, patterns.where(f"key_set = '{name}'"))
-        value = F.expr("sort_array(collect_list(key_bit))")
-    return rows.groupBy("compound_id").agg(value.alias(name))
+    parts = []
+    if keyed := [name for name in names if name in KEYED_FEATURES]:
+        parts.append(_keyed_bits(molecules, keyed, patterns))
+    if "rdkit_fp" in names:
+        parts.append(_hashed_path_bits(molecules, n_bits))
+    if "DFS8" in names:
+        parts.append(_path_counts(molecules))
+    table = molecules
+    for part in parts:
+        # The planner takes a generator's output to be as small as its input, and would
+        # broadcast it without the hint.
+        table = table.join(part.hint("merge"), "compound_id", "left")
+    empty = {name: "array()" if name in BIT_FEATURES else "map()" for name in names}
+    return table.withColumns({n: F.expr(f"coalesce({n}, {empty[n]})") for n in names})
 
 
 def add_features(
-    compounds: DataFrame,
+    molecules: DataFrame,
     names: Sequence[str],
     patterns: DataFrame | None = None,
     n_bits: int = FINGERPRINT_BITS,
 ) -> DataFrame:
     """Add those of the named features that the table doesn't have yet.
 
-    No row is lost and no feature is null. Pass the compounds partitioned by their
-    unique id, as ``skew.spread`` leaves them; then nothing here shuffles.
+    No row is lost and no feature is null. For ``PATH_FEATURES``, pass the molecules
+    partitioned by their unique id, as ``skew.spread`` leaves them; then nothing here
+    shuffles.
     """
     require_known(names, FEATURES, "feature")
-    table = compounds = conform(compounds, STRUCTURES, "compounds")
-    missing = [name for name in dict.fromkeys(names) if name not in compounds.columns]
-    circular_names = [name for name in missing if name in _RADII]
-    pair_names = [name for name in missing if name in ("CATS2D", "SHED")]
-
-    for name in missing:
-        if name not in circular_names + pair_names:
-            # The planner takes a generator's output to be as small as its input, and
-            # would broadcast it without the hint.
-            feature = _path_feature(compounds, name, patterns, n_bits).hint("merge")
-            empty = "array()" if name in BIT_FEATURES else "map()"
-            table = table.join(feature, "compound_id", "left")
-            table = table.withColumn(name, F.expr(f"coalesce({name}, {empty})"))
-    if circular_names or pair_names:
-        table = with_graph(table)
-    if circular_names:
-        table = _with_circular(table, circular_names, n_bits)
-    if pair_names:
+    table = conform(molecules, MOLECULES, "molecules")
+    missing = [name for name in dict.fromkeys(names) if name not in molecules.columns]
+    if of_paths := [name for name in missing if name in PATH_FEATURES]:
+        table = _with_path_features(table, of_paths, patterns, n_bits)
+    if of_circles := [name for name in missing if name in _RADII]:
+        table = _with_circular(table, of_circles, n_bits)
+    if "CATS2D" in missing or "SHED" in missing:
         table = _with_pharmacophores(table)
-    return table.select(*compounds.columns, *missing)
+    return table.select(*molecules.columns, *missing)
 
 
-def fingerprints(compounds: DataFrame, radius: int = 2) -> DataFrame:
+def fingerprints(molecules: DataFrame, radius: int = 2) -> DataFrame:
     """Each compound's distinct circular ``codes``, unfolded and ascending."""
-    codes = circular.code_set("graph", radius)
-    coded = with_computed(with_graph(compounds), codes=codes)
+    coded = with_computed(molecules, codes=circular.code_set("graph", radius))
     return coded.select("compound_id", "codes")

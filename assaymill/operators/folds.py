@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators.skew import with_running_total
-from assaymill.schemas import CLUSTER_MAPPING, conform
+from assaymill.schemas import CLUSTER_MAPPING, LABELS, conform
 from assaymill.scratch import materialise
 
 N_FOLDS = 3
@@ -72,11 +72,8 @@ def leakage(
 def balance(labels: DataFrame, mapping: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Compounds, clusters, labels and assays of each fold; -1 holds the unmapped."""
     decided = labels.where("label IS NOT NULL")
-    rows = materialise(
-        assign_folds(decided, mapping, n_folds).selectExpr(
-            "coalesce(fold, -1) AS fold", "cluster_id", "compound_id", "assay_id", "label"
-        )
-    )
+    placed = assign_folds(decided, mapping, n_folds).fillna(-1, ["fold"])
+    rows = materialise(placed.select("fold", "cluster_id", *LABELS))
     by_cluster = (
         rows.groupBy("fold", "cluster_id")
         .agg(F.expr("count(DISTINCT compound_id) AS n"))

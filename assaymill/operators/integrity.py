@@ -26,8 +26,9 @@ def check_release(
         F.expr("count(*) AS n"), F.expr("count(compound_id) AS n_named")
     )
     known_targets = targets.selectExpr("target_id", "true AS target_known")
-    linked = assays.select("assay_id", "target_id").join(known_targets, "target_id", "left")
-    linked = linked.selectExpr("assay_id", "target_known", "true AS assay_known")
+    linked = assays.join(known_targets, "target_id", "left").selectExpr(
+        "assay_id", "target_known", "true AS assay_known"
+    )
     content = [c for c in ACTIVITIES if c not in ("activity_id", "release_no")]
     used_targets = assays.selectExpr("target_id", "true AS used").distinct()
     findings = [

@@ -1,7 +1,7 @@
 """The sparse matrix of compounds by assays: merging it with structures and trimming it.
 
-``labels`` is always a table of ``compound_id``, ``assay_id`` and ``label``, with one row
-per pair.
+``labels`` is always a table of ``compound_id``, ``assay_id`` and ``label``, with one
+row per pair.
 """
 
 from collections.abc import Sequence
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.arrays import sorted_map
-from assaymill.operators.skew import with_running_total
+from assaymill.operators.skew import lookup, with_running_total
 from assaymill.schemas import LABELS, conform
-from assaymill.scratch import materialise_and_count
+from assaymill.scratch import materialise, materialise_and_count
 
 LABEL_LISTS = ["map_keys(labels) AS label_ids", "map_values(labels) AS label_values"]
 
@@ -49,10 +49,11 @@ def merge(
     if not keep_unlabelled:
         rows = rows.where("n_active + n_inactive > 0")
     how = "left" if keep_unlabelled else "inner"
+    counts = ["n_active", "n_inactive", "n_open"]
     return compounds.join(rows.hint("merge"), "compound_id", how).selectExpr(
         *compounds.columns,
         "coalesce(labels, map()) AS labels",
-        *[f"int(coalesce({n}, 0)) AS {n}" for n in ("n_active", "n_inactive", "n_open")],
+        *[f"int(coalesce({count}, 0)) AS {count}" for count in counts],
     )
 
 
@@ -92,6 +93,33 @@ def assay_stats(labels: DataFrame) -> DataFrame:
     )
 
 
+def frequent_hitters(
+    labels: DataFrame, min_labels: int = 10, min_z: float = 2.0
+) -> DataFrame:
+    """The compounds that are active far more often than their assays would suggest.
+
+    Each label's chance of being active is the smoothed hit rate of the assay's other
+    compounds. ``z_score`` is the excess of actives in standard deviations. ``labels``
+    is read twice.
+    """
+    decided = labels.where("label IS NOT NULL")
+    assays = lookup(materialise(decided.groupBy("assay_id").agg(*_label_counts())))
+    chance = "(n_active - int(label = 1) + 1) / (n_active + n_inactive + 1) AS p"
+    z_score = "(count_if(label = 1) - sum(p)) / sqrt(sum(p * (1 - p)))"
+    return (
+        decided.join(assays, "assay_id")
+        .selectExpr("compound_id", "label", chance)
+        .groupBy("compound_id")
+        .agg(
+            F.expr("count(*) AS n_labels"),
+            F.expr("count_if(label = 1) AS n_active"),
+            F.expr("sum(p) AS n_expected"),
+            F.expr(f"round({z_score}, 6) AS z_score"),
+        )
+        .where(f"n_labels >= {int(min_labels)} AND z_score >= {float(min_z)}D")
+    )
+
+
 def supported(labels: DataFrame, min_each: int = 10) -> DataFrame:
     """The labels of assays with ``min_each`` actives and as many inactives.
 
@@ -108,7 +136,7 @@ def supported(labels: DataFrame, min_each: int = 10) -> DataFrame:
 
 
 def core(labels: DataFrame, min_each: int = 5, min_per_compound: int = 5) -> DataFrame:
-    """The largest part of the matrix in which every assay and compound has enough labels.
+    """The largest part of the matrix in which no assay or compound is short of labels.
 
     An assay needs ``min_each`` actives and as many inactives. Dropping an assay can
     leave a compound short and the reverse, so both are dropped until nothing changes.
@@ -117,10 +145,10 @@ def core(labels: DataFrame, min_each: int = 5, min_per_compound: int = 5) -> Dat
     while True:
         per_assay = kept.groupBy("assay_id").agg(*_label_counts())
         weak = per_assay.where(f"least(n_active, n_inactive) < {int(min_each)}")
-        remaining = kept.join(weak.select("assay_id"), "assay_id", "left_anti")
+        remaining = kept.join(weak, "assay_id", "left_anti")
         per_compound = remaining.groupBy("compound_id").count()
         weak = per_compound.where(f"count < {int(min_per_compound)}")
-        remaining = remaining.join(weak.select("compound_id"), "compound_id", "left_anti")
+        remaining = remaining.join(weak, "compound_id", "left_anti")
 
         n_before = n_kept
         kept, n_kept = materialise_and_count(remaining.select(*LABELS))

@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.skew import aggregate_with_median
-from assaymill.schemas import (
-    ASSAYS,
-    MEASUREMENTS,
-    TARGETS,
-    UNIT_FACTORS,
-    conform,
-)
+from assaymill.operators.skew import aggregate_with_median, lookup
+from assaymill.schemas import ASSAYS, MEASUREMENTS, TARGETS, UNIT_FACTORS, conform
+from assaymill.scratch import materialise
 
 ACTIVE_MAX_NM = 1_000.0
 INACTIVE_MIN_NM = 10_000.0
@@ -28,11 +23,12 @@ def flatten_release(
     targets = conform(targets, TARGETS, "targets").select("target_id", "organism")
     # Joining the two small tables first leaves one join for the large one.
     described = assays.join(targets, "target_id", "left")
+    added = ["assay_type", "confidence_score", "target_id", "organism"]
     return (
         conform(activities, MEASUREMENTS, "activities")
         .select(*MEASUREMENTS)
         .join(described, "assay_id", "left")
-        .select(*MEASUREMENTS, "assay_type", "confidence_score", "target_id", "organism")
+        .select(*MEASUREMENTS, *added)
     )
 
 
@@ -77,8 +73,8 @@ def standardise(
         "*",
         "9 - log10(value_nm) AS potency",
         f"""CASE
-            WHEN value_nm <= {float(active_max_nm)}D AND relation NOT LIKE '>%' THEN 1
-            WHEN value_nm >= {float(inactive_min_nm)}D AND relation NOT LIKE '<%' THEN -1
+            WHEN value_nm <= {active_max_nm}D AND relation NOT LIKE '>%' THEN 1
+            WHEN value_nm >= {inactive_min_nm}D AND relation NOT LIKE '<%' THEN -1
             WHEN lower(trim(activity_comment)) = 'active' THEN 1
             WHEN lower(trim(activity_comment)) IN ('inactive', 'not active') THEN -1
         END AS label""",
@@ -88,7 +84,7 @@ def standardise(
 
 
 def agreement() -> list[Column]:
-    """Aggregates for the ``label`` a group agrees on, ``conflict`` and its size ``n``."""
+    """Aggregates for a group's agreed ``label``, ``conflict`` and its size ``n``."""
     return [
         F.expr("if(min(label) = max(label), min(label), NULL) AS label"),
         F.expr("coalesce(min(label) < max(label), false) AS conflict"),
@@ -97,7 +93,7 @@ def agreement() -> list[Column]:
 
 
 def consensus(measurements: DataFrame) -> DataFrame:
-    """Resolve standardised replicates: labels that disagree give none, and a conflict."""
+    """Resolve standardised replicates: labels that disagree leave only a conflict."""
     return measurements.where("usable").groupBy(PAIR).agg(*agreement())
 
 
@@ -153,6 +149,25 @@ def replicate_stats(measurements: DataFrame) -> DataFrame:
     )
 
 
+def replicate_outliers(measurements: DataFrame, min_gap: float = 2.0) -> DataFrame:
+    """The exact measurements that lie ``min_gap`` log units or more off their pair.
+
+    It takes three replicates for the median to tell which one is off. A gap within half
+    a unit of 3, 6, ... is a ``unit_slip``: most likely nano taken for micro, or such.
+    """
+    exact = measurements.where(f"compound_id IS NOT NULL AND {EXACT}")
+    size = [F.expr("count(*) AS n")]
+    pairs = aggregate_with_median(exact, PAIR, size, "potency", "p_median")
+    return (
+        exact.join(lookup(materialise(pairs.where("n >= 3"))), PAIR)
+        .selectExpr(
+            "activity_id", *PAIR, "n", "p_median", "round(potency - p_median, 6) AS gap"
+        )
+        .where(f"abs(gap) >= {float(min_gap)}D")
+        .selectExpr("*", "abs(gap) > 2.5 AND (abs(gap) + 0.5) % 3 < 1 AS unit_slip")
+    )
+
+
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after``, each with its ``old_label`` and the kind of ``change``."""
     old = before.selectExpr(*PAIR, "label AS old_label", "n AS old_n")

@@ -1,14 +1,13 @@
 """Simple paths through molecules, and the substructure keys that they match.
 
-Every function takes compounds with a unique ``compound_id``, ``atoms`` and ``bonds``.
-If these are partitioned by id, none of the grouping here shuffles a single path.
+Every function takes molecules: rows with a unique ``compound_id`` and a ``graph``. If
+these are partitioned by id, none of the grouping here shuffles a single path.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.arrays import let, with_computed
-from assaymill.operators.compounds import with_graph
 
 MAX_BONDS = 8
 
@@ -28,19 +27,17 @@ def _moves() -> str:
     lets a walk of fixed depth end early.
     """
     stop = "named_struct('atom', 0, 'forward', '', 'backward', '')"
-    move = let(
-        """named_struct(
-            'atom', n + 1, 'forward', sign || elements[n], 'backward', elements[n] || sign)
-        """,
-        sign=f"split('{_SIGNS}', '')[o - 1]",
-    )
-    onward = f"zip_with(atom.neighbours, atom.orders, (n, o) -> {move})"
+    sign = f"split('{_SIGNS}', '')[o - 1]"
+    onward = f"""zip_with(atom.neighbours, atom.orders, (n, o) -> named_struct(
+        'atom', n + 1,
+        'forward', {sign} || graph[n].element,
+        'backward', graph[n].element || {sign}))"""
     per_atom = f"transform(graph, atom -> array_append({onward}, {stop}))"
-    return let(f"array_prepend({per_atom}, array({stop}))", elements="graph.element")
+    return f"array_prepend({per_atom}, array({stop}))"
 
 
 def walk(
-    compounds: DataFrame, max_bonds: int = MAX_BONDS, min_bonds: int = 0
+    molecules: DataFrame, max_bonds: int = MAX_BONDS, min_bonds: int = 0
 ) -> DataFrame:
     """One ``path_code`` row per simple path of ``min_bonds`` to ``max_bonds`` bonds.
 
@@ -49,9 +46,9 @@ def walk(
     however many a cage has. Of a path and its reverse only the one that starts at the
     smaller atom is kept, under the smaller of its two spellings.
     """
-    start = with_computed(
-        with_graph(compounds), moves=F.expr(_moves()), symbols=F.col("graph.element")
-    ).selectExpr("compound_id", "moves", "posexplode(symbols) AS (k, symbol)")
+    start = with_computed(molecules, moves=F.expr(_moves())).selectExpr(
+        "compound_id", "moves", "posexplode(graph.element) AS (k, symbol)"
+    )
     paths = start.selectExpr(
         "compound_id", "moves", "k + 1 AS at0", "symbol AS there", "symbol AS back"
     )
@@ -61,9 +58,10 @@ def walk(
         allowed = [f"atom != {earlier}" for earlier in reversed(visited)]
         if depth == max_bonds:
             allowed.insert(0, "atom > at0")
+        may_stop = f"{last} = 0 OR {last} >= at0"
         paths = (
             paths.selectExpr("*", f"inline(moves[{last}])")
-            .where(f"if(atom = 0, {last} = 0 OR {last} >= at0, {' AND '.join(allowed)})")
+            .where(f"if(atom = 0, {may_stop}, {' AND '.join(allowed)})")
             .selectExpr(
                 "compound_id",
                 "moves",
@@ -77,9 +75,9 @@ def walk(
     return paths.selectExpr("compound_id", "least(there, back) AS path_code")
 
 
-def path_counts(compounds: DataFrame, max_bonds: int = MAX_BONDS) -> DataFrame:
+def path_counts(molecules: DataFrame, max_bonds: int = MAX_BONDS) -> DataFrame:
     """The number of paths of each compound that spell each ``path_code``."""
-    counts = walk(compounds, max_bonds).groupBy("compound_id", "path_code").count()
+    counts = walk(molecules, max_bonds).groupBy("compound_id", "path_code").count()
     return counts.selectExpr(
         "compound_id",
         "path_code",
@@ -97,20 +95,25 @@ def _matchable(patterns: DataFrame) -> DataFrame:
     return sound.select("key_set", "key_bit", "min_count", canonical.alias("path_code"))
 
 
-def pattern_matches(compounds: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per compound, ``key_set`` and ``key_bit`` with a matching pattern.
+def matching_patterns(molecules: DataFrame, patterns: DataFrame) -> DataFrame:
+    """The ``key_set`` and ``key_bit`` of every pattern that each compound matches.
 
     A pattern matches if at least ``min_count`` paths spell it from either end. The walk
-    goes no deeper than the longest pattern, and other paths are dropped before counting.
+    goes no deeper than the longest pattern, and other paths are dropped uncounted.
     """
     patterns = _matchable(patterns)
     longest = patterns.selectExpr(f"max({_n_bonds('path_code')})").first()[0]
-    paths = walk(compounds, longest or 0).join(patterns, "path_code", "left_semi")
+    paths = walk(molecules, longest or 0).join(patterns, "path_code", "left_semi")
     return (
         paths.groupBy("compound_id", "path_code")
         .count()
         .join(patterns, "path_code")
         .where("count >= min_count")
-        .groupBy("compound_id", "key_set", "key_bit")
-        .agg(F.expr("int(count(*)) AS n_patterns"))
+        .select("compound_id", "key_set", "key_bit")
     )
+
+
+def pattern_matches(molecules: DataFrame, patterns: DataFrame) -> DataFrame:
+    """One row per compound, ``key_set`` and ``key_bit``, with its matching patterns."""
+    matches = matching_patterns(molecules, patterns)
+    return matches.groupBy(matches.columns).agg(F.expr("int(count(*)) AS n_patterns"))

@@ -7,7 +7,6 @@ from math import sqrt
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from assaymill.operators.compounds import with_graph
 from assaymill.operators.features import FEATURES
 from assaymill.schemas import require_known
 
@@ -49,7 +48,8 @@ def _attempt(name: str, plugin: Plugin, molecule: Molecule) -> tuple:
     try:
         return molecule.compound_id, name, float(plugin(molecule)), False, None
     except Exception as error:
-        return molecule.compound_id, name, None, True, f"{type(error).__name__}: {error}"
+        message = f"{type(error).__name__}: {error}"
+        return molecule.compound_id, name, None, True, message
 
 
 @dataclass
@@ -64,8 +64,8 @@ class PluginRegistry:
             raise ValueError(f"there already is a feature named {name}")
         self.plugins[name] = plugin
 
-    def compute(self, compounds: DataFrame, names: Sequence[str]) -> DataFrame:
-        """One row per compound and feature; a failure keeps its ``error`` and goes on."""
+    def compute(self, molecules: DataFrame, names: Sequence[str]) -> DataFrame:
+        """One row per compound and feature; a failed one keeps its ``error``."""
         require_known(names, self.plugins, "feature")
         chosen = {name: self.plugins[name] for name in names}
 
@@ -78,7 +78,7 @@ class PluginRegistry:
                 ]
                 yield pa.RecordBatch.from_struct_array(pa.array(results, _RESULTS))
 
-        molecules = with_graph(compounds).selectExpr(
+        fields = molecules.selectExpr(
             "compound_id",
             "mol_block",
             "graph.element AS elements",
@@ -86,7 +86,7 @@ class PluginRegistry:
             "graph.neighbours",
             "graph.orders",
         )
-        return molecules.mapInArrow(run, _RESULTS_DDL)
+        return fields.mapInArrow(run, _RESULTS_DDL)
 
 
 def path_sum(molecule: Molecule) -> float:
@@ -109,7 +109,7 @@ def path_sum(molecule: Molecule) -> float:
 
 
 def branching(molecule: Molecule) -> float:
-    """An example plug-in, the Randic index: 1 / sqrt(degree x degree) over all bonds."""
+    """An example plug-in, the Randic index: each bond adds 1 / sqrt(degree x degree)."""
     around = molecule.neighbours
     return sum(
         1 / sqrt(len(around[a]) * len(around[b]))

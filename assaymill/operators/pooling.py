@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assaymill.functions import circular
 from assaymill.functions.arrays import with_computed
-from assaymill.operators.compounds import RELEASE_DATASET, SCREEN_DATASET, with_graph
+from assaymill.operators.compounds import RELEASE_DATASET, SCREEN_DATASET
 from assaymill.operators.measurements import agreement
 from assaymill.operators.skew import with_group_summary
 from assaymill.scratch import materialise
@@ -24,14 +24,14 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def with_structure_key(compounds: DataFrame) -> DataFrame:
-    """Add ``structure``, a key that ignores numbering, coordinates and hydrogens."""
+def with_structure_key(molecules: DataFrame) -> DataFrame:
+    """Replace ``graph`` by ``structure``, a key that ignores how atoms are numbered."""
     key = circular.structure_key("graph")
-    return with_computed(with_graph(compounds), structure=key).drop("graph")
+    return with_computed(molecules, structure=key).drop("graph")
 
 
 def dedupe_structures(
-    compounds: DataFrame, precedence: Sequence[str] = (RELEASE_DATASET, SCREEN_DATASET)
+    molecules: DataFrame, precedence: Sequence[str] = (RELEASE_DATASET, SCREEN_DATASET)
 ) -> DataFrame:
     """Map each compound to the one that stands for its structure.
 
@@ -39,7 +39,7 @@ def dedupe_structures(
     structure. ``n_same`` counts all compounds that have it.
     """
     rank = F.array_position(F.lit(list(precedence)[::-1]), F.col("dataset"))
-    keyed = materialise(with_structure_key(compounds).select(*_COMPOUND, "structure"))
+    keyed = materialise(with_structure_key(molecules).select(*_COMPOUND, "structure"))
     return with_group_summary(
         keyed,
         ["structure"],
@@ -54,7 +54,7 @@ def dedupe_structures(
 
 
 def pool_labels(labels: DataFrame, id_mapping: DataFrame) -> DataFrame:
-    """Move labels, tagged with their ``dataset``, to the kept compounds and resolve them."""
+    """Move each ``dataset``'s labels to the kept compounds and resolve them there."""
     moved = labels.where("label IS NOT NULL").join(id_mapping, _COMPOUND)
     return moved.groupBy(*_KEPT, "assay_id").agg(*agreement())
 

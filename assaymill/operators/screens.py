@@ -26,7 +26,7 @@ def latest_outcomes(results: DataFrame) -> DataFrame:
 
 
 def as_labels(outcomes: DataFrame) -> DataFrame:
-    """Latest outcomes under the ids that substances and screens have in a label table."""
+    """Latest outcomes under the ids that substances and screens have as labels."""
     return outcomes.where("label IS NOT NULL").selectExpr(
         "concat('SUB', substance_id) AS compound_id",
         "concat('SCR', screen_id) AS assay_id",

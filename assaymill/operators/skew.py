@@ -1,8 +1,8 @@
-"""Ranking, medians and joins that stay spread out when one key holds much of the data."""
+"""Ranking, medians and joins that stay spread out when one key holds many rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaymill.scratch import materialise
@@ -11,21 +11,46 @@ from assaymill.scratch import materialise
 MAX_GROUP_ROWS = 200_000
 # The rows of one key, from either side of a many-to-many join, that meet in one task.
 TILE_ROWS = 2_000
-
-
-def parallelism(spark: SparkSession) -> int:
-    """The session's shuffle partitions, but at least one per core."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+# The largest table, uncompressed, that is sent to every executor.
+BROADCAST_BYTES = 128 << 20
 
 
 def spread(frame: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
     """Partition by ``keys`` ahead of work that is far larger than its input.
 
     Adaptive execution sizes partitions by their bytes and would merge these into a few
-    long tasks, so their number is fixed.
+    long tasks, so their number is fixed: by default the session's shuffle partitions,
+    but at least one per core.
+    """
+    spark = frame.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    default = max(configured, spark.sparkContext.defaultParallelism)
+    return frame.repartition(partitions or default, *keys)
+
+
+def respread(frame: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``spread`` for a table that was just grouped by its text or binary ``key``.
+
+    Spark drops a repartition that repeats the shuffle before it, and then merges that
+    shuffle's partitions after all. Copying the key makes it a different shuffle.
+    """
+    copied = frame.withColumn(key, F.expr(f"substring({key}, 1)"))
+    return spread(copied, key, partitions=partitions)
+
+
+def lookup(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark a stored, flat table for a broadcast join if it is measured to be small.
+
+    Otherwise it is marked for a merge join, whose hot keys adaptive execution splits.
+    Left alone, the planner would go by compressed sizes, and might broadcast the other
+    side because it takes exploded rows to be as few as those they came from.
     """
-    return frame.repartition(partitions or parallelism(frame.sparkSession), *keys)
+    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = [f"{8 * (len(stored.columns) + 2)}L"]
+    row_bytes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    (n_bytes,) = stored.selectExpr(f"sum({' + '.join(row_bytes)})").first()
+    limit = BROADCAST_BYTES if max_bytes is None else max_bytes
+    return stored.hint("broadcast" if (n_bytes or 0) <= limit else "merge")
 
 
 def top_k(
@@ -48,7 +73,8 @@ def with_group_summary(
     aggregation, whose partitioning keeps adaptive execution from splitting hot keys;
     hence the summary is stored first. ``frame`` is read twice and has no null keys.
     """
-    return frame.join(materialise(frame.groupBy(*keys).agg(*aggregates)), list(keys))
+    summary = materialise(frame.groupBy(*keys).agg(*aggregates))
+    return frame.join(summary, list(keys), "left")
 
 
 def with_running_total(

@@ -21,6 +21,7 @@ INPUTS = (
     "unit_factors",
     "key_patterns",
     "cluster_mapping",
+    "merged_data",
 )
 
 
@@ -53,6 +54,7 @@ class RunConfig:
 
     ``inputs`` maps the names in ``INPUTS`` to paths, in which ``{release}`` stands for
     the release. Without ``assays`` and ``targets`` the activities are used as they are.
+    With ``merged_data``, the table of an earlier merge, the run starts at the features.
     ``num_shards`` None skips sharding. ``stages`` maps a stage's name to arguments that
     override the run-wide ones.
     """

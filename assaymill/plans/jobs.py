@@ -23,12 +23,20 @@ from assaymill.operators import (
     label_matrix,
     measurements,
 )
-from assaymill.operators.skew import spread
+from assaymill.operators.skew import respread, spread
 from assaymill.scratch import cached, materialise
 from assaymill.sources import deliveries, files, sdf
-from assaymill.sources.artefacts import Facts, counting, report_path, write_table
-from assaymill.sources.tables import read_source, read_table, widen
-from assaymill.sources.tfrecord import write_tfrecords
+from assaymill.sources.artefacts import (
+    Facts,
+    IncompleteArtefactError,
+    completion,
+    counting,
+    report_path,
+    write_table,
+)
+from assaymill.sources.partitioning import COSTLY_BYTES, fit_partitions, widen
+from assaymill.sources.tables import read_source, read_table
+from assaymill.sources.tfrecord import read_tfrecords, write_tfrecords
 
 RELEASE = 25
 NUM_SHARDS = 100
@@ -36,23 +44,8 @@ NUM_PARTITIONS = 200
 
 CLEAN_TABLE = "data_clean.parquet"
 
-# The least and the most input that a partition should get. A byte of structures costs
-# the feature jobs far more work than it costs the others.
-_PARTITION_BYTES = (8 << 20, 256 << 20)
-_FEATURE_PARTITION_BYTES = (1 << 20, 32 << 20)
-
-
-def fit_partitions(
-    spark: SparkSession,
-    wanted: int,
-    path: str,
-    partition_bytes: tuple[int, int] = _PARTITION_BYTES,
-) -> int:
-    """``wanted``, unless that cuts the input at ``path`` too fine or too coarse."""
-    least, most = partition_bytes
-    n_bytes = files.size(spark, path)
-    useful = max(spark.sparkContext.defaultParallelism, ceil(n_bytes / least))
-    return max(min(wanted, useful), ceil(n_bytes / most))
+# The most stored input that goes into one file of a shard.
+_SHARD_FILE_BYTES = 1 << 30
 
 
 def vocabulary_path(folder: str, feature: str) -> str:
@@ -108,14 +101,19 @@ def shard_sdf(
     sdf_path: str | None = None,
     num_shards: int = NUM_SHARDS,
 ) -> Facts:
-    """Deal records into even structure files; quarantine those a file can't hold."""
+    """Deal records into even shards; quarantine those a structure file can't hold.
+
+    A shard is one file, or several once it would be too large for one task to write.
+    """
     status = F.when(is_blank("record_text"), "empty").when(
         has_terminator("record_text"), "glued"
     )
     records = _read_records(spark, records_path, sdf_path).withColumn("status", status)
-    write = partial(sdf.write_shards, path=output, num_shards=num_shards)
+    n_bytes = files.size(spark, records_path or sdf_path)
+    n_files = num_shards * max(1, ceil(n_bytes / num_shards / _SHARD_FILE_BYTES))
+    write = partial(sdf.write_sdf, path=output, n_files=n_files)
     n_rows = counting(records.where("status IS NULL"), write)
-    facts = {"format": "sdf", "n_rows": n_rows}
+    facts = {"format": "sdf", "n_rows": n_rows, "num_shards": num_shards}
     if sdf_path:
         return facts
     return facts | _report(records.where("status IS NOT NULL"), output, "quarantined")
@@ -136,7 +134,8 @@ def sdf_to_compounds(
     partitions = fit_partitions(spark, num_partitions, source)
     parsed = compounds.without_sound_texts(compounds.parse_records(records))
     with cached(parsed):
-        table = compounds.compound_table(parsed, dataset, partitions)
+        current = respread(compounds.current_records(parsed), "compound_id", partitions)
+        table = compounds.compound_table(current, dataset)
         facts = write_table(schemas.conform(table, schemas.COMPOUNDS, output), output)
         rejected = compounds.rejected_records(parsed)
         return facts | _report(rejected, output, "quarantined")
@@ -152,7 +151,7 @@ def export_assays(
     export_type: str = "assays",
     num_partitions: int = NUM_PARTITIONS,
 ) -> Facts:
-    """Flatten the relational release, from Parquet or JDBC, into one table."""
+    """Flatten the relational release (Parquet, SQLite or JDBC) into one table."""
     schemas.require_known([export_type], ["assays"], "export type")
     flat = measurements.flatten_release(
         read_source(spark, activities_path, "activities", num_partitions),
@@ -185,6 +184,15 @@ def process_assays(
     return write_table(labels, output) | _report(dropped, output, "dropped")
 
 
+def write_merged(
+    table: DataFrame, labels: DataFrame, output: str, keep_unlabelled: bool = False
+) -> Facts:
+    """Write compounds with their labels, and with the graph that features need."""
+    checked = schemas.conform(table, schemas.STRUCTURES, "compounds")
+    merged = label_matrix.merge(checked, labels, keep_unlabelled)
+    return write_table(compounds.as_molecules(merged), output)
+
+
 def merge_assays(
     spark: SparkSession,
     output: str,
@@ -194,12 +202,8 @@ def merge_assays(
     keep_unlabelled: bool = False,
 ) -> Facts:
     """Put each compound's structure and labels into one row."""
-    merged = label_matrix.merge(
-        read_table(spark, compounds_path, schemas.STRUCTURES),
-        read_table(spark, labels_path, schemas.LABELS),
-        keep_unlabelled,
-    )
-    return write_table(merged, output)
+    table, labels = read_table(spark, compounds_path), read_table(spark, labels_path)
+    return write_merged(table, labels, output, keep_unlabelled)
 
 
 def compute_features(
@@ -212,14 +216,16 @@ def compute_features(
     n_bits: int = features.FINGERPRINT_BITS,
     num_partitions: int = NUM_PARTITIONS,
 ) -> Facts:
-    """Add the features of a group to the merged table or to an earlier stage's."""
+    """Add the features of a group to the merged table or to an earlier stage's.
+
+    The table is repartitioned only for features that are made by grouping paths.
+    """
     names = features.features_of(group)
     table = read_table(spark, table_path, schemas.MERGED)
     patterns = patterns_path and read_table(spark, patterns_path, schemas.KEY_PATTERNS)
-    partitions = fit_partitions(
-        spark, num_partitions, table_path, _FEATURE_PARTITION_BYTES
-    )
-    table = spread(table, "compound_id", partitions=partitions)
+    if set(names).intersection(features.PATH_FEATURES).difference(table.columns):
+        partitions = fit_partitions(spark, num_partitions, table_path, COSTLY_BYTES)
+        table = spread(table, "compound_id", partitions=partitions)
     return write_table(features.add_features(table, names, patterns, n_bits), output)
 
 
@@ -231,14 +237,20 @@ def write_cleaned(
 ) -> Facts:
     """Write a table with the named features cleaned, and their vocabularies."""
     vocabulary = materialise(cleaning.build_vocabulary(table, names, min_support))
-    tables = {f"{output}/{CLEAN_TABLE}": cleaning.encode(table, vocabulary, names)} | {
-        vocabulary_path(output, name): vocabulary.where(F.col("feature") == name)
-        for name in names
-    }
-    widths, written, *_ = together(
+
+    def write_encoded() -> Facts:
+        encoded = cleaning.encode(table, vocabulary, names)
+        return write_table(encoded, f"{output}/{CLEAN_TABLE}")
+
+    def write_vocabulary(name: str) -> Facts:
+        rows = vocabulary.where(F.col("feature") == name)
+        return write_table(rows, vocabulary_path(output, name))
+
+    written, widths, *_ = together(
         table.sparkSession,
+        write_encoded,
         partial(cleaning.widths, vocabulary, names),
-        *[partial(write_table, rows, path) for path, rows in tables.items()],
+        *[partial(write_vocabulary, name) for name in names],
     )
     return {"table": CLEAN_TABLE, "n_rows": written["n_rows"], "widths": widths}
 
@@ -256,6 +268,24 @@ def clean_features(
     return write_cleaned(table, output, feature_names, min_support)
 
 
+def write_records(
+    table: DataFrame,
+    mapping: DataFrame,
+    output: str,
+    names: Sequence[str],
+    n_folds: int = folds.N_FOLDS,
+) -> Facts:
+    """Write the named features of a labelled table as training records, by fold."""
+    placed = folds.assign_folds(table, mapping, n_folds)
+    rows = examples.training_examples(placed.where("fold IS NOT NULL"), names)
+    write = partial(write_tfrecords, path=output, partition_by="fold")
+    facts = {"format": "tfrecord", "n_rows": counting(rows, write)}
+    # Asking for distinct ids lets Spark leave out joins that only add feature columns.
+    ids = table.select("compound_id").distinct()
+    left_out = ids.join(folds.fold_table(mapping), "compound_id", "left_anti")
+    return facts | {"fields": dict(rows.dtypes)} | _report(left_out, output, "unmapped")
+
+
 def export_records(
     spark: SparkSession,
     output: str,
@@ -266,13 +296,14 @@ def export_records(
     n_folds: int = folds.N_FOLDS,
 ) -> Facts:
     """Write training records, one folder per fold; report compounds without a fold."""
-    table = folds.assign_folds(
-        read_table(spark, table_path, schemas.LABELLED),
-        read_table(spark, cluster_mapping_path, schemas.CLUSTER_MAPPING),
-        n_folds,
-    )
-    rows = examples.training_examples(table.where("fold IS NOT NULL"), feature_names)
-    write = partial(write_tfrecords, path=output, partition_by="fold")
-    facts = {"format": "tfrecord", "n_rows": counting(rows, write)}
-    left_out = table.where("fold IS NULL").select("compound_id")
-    return facts | {"fields": dict(rows.dtypes)} | _report(left_out, output, "unmapped")
+    table = read_table(spark, table_path, schemas.LABELLED)
+    mapping = read_table(spark, cluster_mapping_path, schemas.CLUSTER_MAPPING)
+    return write_records(table, mapping, output, feature_names, n_folds)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of the training records that an export has completed."""
+    facts = completion(spark, path)
+    if not facts:
+        raise IncompleteArtefactError(f"{path} is no complete export")
+    return read_tfrecords(spark, path, facts["fields"])

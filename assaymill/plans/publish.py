@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from assaymill.concurrency import together
 from assaymill.sources import artefacts, files, task_files
 from assaymill.sources.artefacts import Facts
-from assaymill.sources.sdf import read_sdf
+from assaymill.sources.sdf import read_shards
 from assaymill.sources.tables import read_table
 from assaymill.sources.tfrecord import read_tfrecords
 
@@ -61,7 +61,7 @@ def _compound_ids(spark: SparkSession, run: str, name: str, facts: Facts) -> Dat
     path = f"{run}/{name}"
     match facts.get("format"):
         case "sdf":
-            rows = read_sdf(spark, path)
+            rows = read_shards(spark, path, facts["num_shards"])
         case "tfrecord":
             rows = read_tfrecords(spark, path, {"compound_id": "string"})
         case _:

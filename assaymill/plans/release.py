@@ -26,6 +26,8 @@ def _ingest_paths(config: RunConfig) -> dict[str, Arguments]:
     """The inputs of the stages up to the merge, which depend on the release's form."""
     given, made = config.input_path, config.output_path
     paths: dict[str, Arguments] = {}
+    if given("merged_data"):
+        return paths
 
     structures = {"records_path": given("sdf_records")}
     if given("sdf"):
@@ -66,15 +68,17 @@ def _feature_paths(config: RunConfig) -> dict[str, Arguments]:
     def cleaned_by(stage: str) -> Arguments:
         return {"table_path": f"{config.output_path(stage)}/{CLEAN_TABLE}"}
 
+    given = config.input_path("merged_data")
+    merged = {"table_path": given} if given else after("merge_assays")
     return {
-        "semisparse_features_partial": after("merge_assays") | patterns,
+        "semisparse_features_partial": merged | patterns,
         "semisparse_features": after("semisparse_features_partial") | patterns,
         "clean_semisparse_features": after("semisparse_features"),
         "export_records_semisparse": cleaned_by("clean_semisparse_features") | mapping,
-        "sparse_features": after("merge_assays"),
+        "sparse_features": merged,
         "clean_sparse_features": after("sparse_features"),
         "export_records_sparse": cleaned_by("clean_sparse_features") | mapping,
-        "tox_features": after("merge_assays") | patterns,
+        "tox_features": merged | patterns,
         "morgan_features": after("tox_features"),
         "export_records_tox_morgan": after("morgan_features") | mapping,
     }

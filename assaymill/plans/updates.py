@@ -96,7 +96,8 @@ def refresh_features(
     if table.versions():
         stale = stale.join(table.read(), ["compound_id", "drawing"], "left_anti")
     structures = compounds.with_structure(spread(stale, "compound_id"))
-    computed = features.add_features(structures, names, patterns)
+    molecules = compounds.as_molecules(structures)
+    computed = features.add_features(molecules, names, patterns)
     return table.upsert(computed.select("compound_id", "drawing", *names))
 
 

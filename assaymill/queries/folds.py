@@ -16,7 +16,7 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the compounds and the structures that the mapping puts in several folds."""
     tables = Tables(spark, data_dir)
-    structures = with_structure_key(tables.compounds())
+    structures = with_structure_key(tables.molecules())
     return folds.leakage(structures, tables.read("cluster_mapping"))
 
 

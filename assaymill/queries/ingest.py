@@ -33,7 +33,7 @@ def shard_sdf(
     """Deal the delivered records into even shards, and list them as read back."""
     tables = Tables(spark, data_dir)
     path = tables.build("shard_sdf", output_dir, "sdf_files", num_shards=num_shards)
-    return read_shards(spark, path)
+    return read_shards(spark, path, num_shards)
 
 
 def sdf_record_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,16 @@ def replicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return measurements.replicate_stats(Tables(spark, data_dir).measurements())
 
 
+def replicate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the measurements that are a hundredfold or more off their replicates."""
+    return measurements.replicate_outliers(Tables(spark, data_dir).measurements())
+
+
+def frequent_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the compounds that are active suspiciously often, given their assays."""
+    return label_matrix.frequent_hitters(materialise(Tables(spark, data_dir).labels()))
+
+
 def assay_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each assay's active, inactive, conflicting and undecided compounds."""
     return label_matrix.assay_stats(Tables(spark, data_dir).labels())

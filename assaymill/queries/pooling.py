@@ -1,8 +1,5 @@
 """The release and the screening collection, taken together."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +30,21 @@ def union_sources(
     tables = Tables(spark, data_dir)
     quarantine = f"{tables.folder(output_dir)}/quarantine"
 
-    def sound(dataset: str, parsed: DataFrame, as_table: Callable) -> DataFrame:
+    def checked(parsed: DataFrame, dataset: str) -> DataFrame:
         stored = materialise(compounds.without_sound_texts(parsed))
         save_table(compounds.rejected_records(stored), f"{quarantine}/{dataset}")
-        return as_table(stored, dataset)
+        return stored
+
+    def released() -> DataFrame:
+        parsed = checked(tables.records(), RELEASE_DATASET)
+        return compounds.compound_table(compounds.current_records(parsed))
 
-    sources = []
-    if release:
-        sources.append((RELEASE_DATASET, tables.records(), compounds.compound_table))
-    if screen:
+    def screened() -> DataFrame:
         parsed = compounds.parse_substances(tables.read_wide("screen_compounds"))
-        sources.append((SCREEN_DATASET, parsed, compounds.substance_table))
-    stacked = pooling.stack(together(spark, *[partial(sound, *s) for s in sources]))
+        return compounds.substance_table(checked(parsed, SCREEN_DATASET))
+
+    chosen = [source for source, on in ((released, release), (screened, screen)) if on]
+    stacked = pooling.stack(together(spark, *chosen))
     shown = ["n_atoms", "n_bonds", "revision", "library_name", "purity"]
     return stacked.select(
         "dataset", "compound_id", *[name for name in shown if name in stacked.columns]
@@ -54,8 +54,9 @@ def union_sources(
 def dedupe_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every compound of either source to the one that stands for its structure."""
     tables = Tables(spark, data_dir)
-    both = pooling.stack([tables.compounds(), tables.substances()])
-    return pooling.dedupe_structures(both)
+    released, screened = together(spark, tables.molecules, tables.substances)
+    released = released.withColumn("dataset", F.lit(RELEASE_DATASET))
+    return pooling.dedupe_structures(pooling.stack([released, screened]))
 
 
 def merge_sources(

@@ -2,50 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators import paths, plugins, structures
+from assaymill.operators import descriptors, paths, plugins, structures
 from assaymill.queries.tables import Tables
 from assaymill.sources.artefacts import save_table
 
 
 def atom_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all heavy atoms with their charge, degree and pharmacophore types."""
-    return structures.atom_table(Tables(spark, data_dir).compounds())
+    return structures.atom_table(Tables(spark, data_dir).molecules())
 
 
 def bond_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all bonds between heavy atoms, each with its smallest ring."""
-    return structures.bond_table(Tables(spark, data_dir).compounds())
+    return structures.bond_table(Tables(spark, data_dir).molecules())
 
 
 def topological_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of atoms that are at most ten bonds apart, with their distance."""
-    return structures.topological_distances(Tables(spark, data_dir).compounds())
+    return structures.topological_distances(Tables(spark, data_dir).molecules())
 
 
 def atom_environments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the circular code of every atom at radius 0 to 3."""
-    return structures.atom_environments(Tables(spark, data_dir).compounds())
+    return structures.atom_environments(Tables(spark, data_dir).molecules())
 
 
 def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each compound's simple paths of up to eight bonds by their spelling."""
-    return paths.path_counts(Tables(spark, data_dir).compounds())
+    return paths.path_counts(Tables(spark, data_dir).molecules())
 
 
 def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bits of each key set whose patterns a compound matches."""
     tables = Tables(spark, data_dir)
-    return paths.pattern_matches(tables.compounds(), tables.read("key_patterns"))
+    return paths.pattern_matches(tables.molecules(), tables.read("key_patterns"))
 
 
 def largest_fragment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each compound's main piece, without counter-ions and solvents."""
-    return structures.largest_fragments(Tables(spark, data_dir).compounds())
+    return structures.largest_fragments(Tables(spark, data_dir).molecules())
 
 
 def compound_scaffolds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the compounds by the rings and linkers left without their side chains."""
-    return structures.scaffold_groups(Tables(spark, data_dir).compounds())
+    return structures.scaffold_groups(Tables(spark, data_dir).molecules())
+
+
+def molecular_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each compound's size, composition, flexibility and branching."""
+    return descriptors.molecular_descriptors(Tables(spark, data_dir).molecules())
 
 
 def plugin_features(
@@ -56,6 +61,6 @@ def plugin_features(
     registry.register("path_sum", plugins.path_sum)
     registry.register("branching", plugins.branching)
     tables = Tables(spark, data_dir)
-    results = registry.compute(tables.compounds(), ["path_sum", "branching"])
+    results = registry.compute(tables.molecules(), ["path_sum", "branching"])
     path = f"{tables.folder(output_dir)}/plugin_features.parquet"
     return save_table(results, path).drop("error")

@@ -1,19 +1,22 @@
 """The source tables in a data folder, and the steps that many queries start with."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill import scratch
 from assaymill.concurrency import together
 from assaymill.operators import compounds, features, folds, label_matrix, measurements
-from assaymill.operators.skew import spread
+from assaymill.operators.skew import respread
+from assaymill.plans import jobs
 from assaymill.plans.config import RunConfig
-from assaymill.plans.jobs import RELEASE
 from assaymill.plans.release import run_stages
 from assaymill.schemas import SOURCE_TABLES
-from assaymill.sources.tables import read_table, widen
+from assaymill.sources import artefacts
+from assaymill.sources.partitioning import fit_partitions, widen
+from assaymill.sources.tables import read_table
 
 RUN_INPUTS = (
     "sdf_records",
@@ -23,6 +26,9 @@ RUN_INPUTS = (
     "cluster_mapping",
 )
 
+# The least and the most bytes of stored records whose features one task works out.
+_RECORD_BYTES = (256 << 10, 16 << 20)
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -52,10 +58,12 @@ class Tables:
         actions = [lambda plan=plan: scratch.materialise(plan()) for plan in plans]
         return together(self.spark, *actions)
 
+    # Stages of a release run
+
     def run_config(self, output_dir: str | None, *tables: str, **settings) -> RunConfig:
         """A run over the named tables, by default ``RUN_INPUTS``, without sharding."""
         inputs = {name: self.path(name) for name in tables or RUN_INPUTS}
-        settings = {"num_shards": None, "release": RELEASE} | settings
+        settings = {"num_shards": None, "release": jobs.RELEASE} | settings
         run_id = f"run_{settings['release']}"
         return RunConfig(run_id, self.folder(output_dir), inputs, **settings)
 
@@ -67,6 +75,23 @@ class Tables:
         run_stages(self.spark, config, [stage])
         return config.output_path(stage)
 
+    def build_merged(self, config: RunConfig) -> str:
+        """Write a run's merged table straight from the sources, and return its path."""
+        path = config.output_path("merge_assays")
+        if not artefacts.completion(self.spark, path):
+            inputs = together(self.spark, self.compounds, self.labels)
+            artefacts.build(self.spark, path, partial(jobs.write_merged, *inputs))
+        return path
+
+    def build_features(self, stage: str, output_dir: str | None) -> str:
+        """Like ``build``, but keep no tables from before the merge."""
+        config = self.run_config(output_dir)
+        inputs = {**config.inputs, "merged_data": self.build_merged(config)}
+        run_stages(self.spark, replace(config, inputs=inputs), [stage])
+        return config.output_path(stage)
+
+    # Structures
+
     def records(self) -> DataFrame:
         """The release's structure records, parsed."""
         return compounds.parse_records(self.read_wide("sdf_records"))
@@ -75,29 +100,45 @@ class Tables:
         """The ids of the compounds that have a sound record."""
         return self.records().where("status = 'ok'").select("compound_id").distinct()
 
+    def by_compound(self, rows: DataFrame) -> DataFrame:
+        """Partition one row per compound finely enough for computing features."""
+        source = self.path("sdf_records")
+        count = fit_partitions(self.spark, jobs.NUM_PARTITIONS, source, _RECORD_BYTES)
+        return respread(rows, "compound_id", count)
+
     def compounds(self) -> DataFrame:
         """The release's compounds, partitioned by id."""
-        return compounds.compound_table(self.records())
+        current = compounds.current_records(self.records())
+        return compounds.compound_table(self.by_compound(current))
 
-    def labelled_compounds(self) -> DataFrame:
-        """The compounds that have a label, with their labels, partitioned by id."""
-        merged = label_matrix.merge(self.compounds(), self.labels())
-        stored = scratch.materialise(merged.drop("mol_block", "properties"))
-        return spread(stored, "compound_id")
+    def molecules(self) -> DataFrame:
+        """The release's compounds with their graphs, partitioned by id."""
+        current = compounds.current_records(self.records())
+        return compounds.as_molecules(
+            compounds.with_structure(self.by_compound(current))
+        )
 
     def substances(self) -> DataFrame:
-        """The sound substances of the screening collection, as compounds."""
+        """The sound substances of the screening collection, with their graphs."""
         parsed = compounds.parse_substances(self.read_wide("screen_compounds"))
-        return compounds.substance_table(parsed)
+        return compounds.as_molecules(compounds.substance_table(parsed))
 
     def fingerprints(self, radius: int = 2) -> DataFrame:
         """The ``compound_id`` and circular ``codes`` of the release's compounds."""
-        return features.fingerprints(self.compounds(), radius)
+        return features.fingerprints(self.molecules(), radius)
 
-    def with_fold(self, rows: DataFrame) -> DataFrame:
-        """The rows whose compound has a fold, with that ``fold``."""
-        mapped = folds.fold_table(self.read("cluster_mapping"))
-        return rows.join(mapped.select("compound_id", "fold"), "compound_id")
+    def labelled_features(self, names: Sequence[str]) -> DataFrame:
+        """The compounds that have a label, with their labels and the named features."""
+        molecules, labels = together(self.spark, self.molecules, self.labels)
+        merged = label_matrix.merge(molecules.select("compound_id", "graph"), labels)
+        keyed = set(names).intersection(features.KEYED_FEATURES)
+        return features.add_features(
+            self.by_compound(scratch.materialise(merged)),
+            names,
+            self.read("key_patterns") if keyed else None,
+        ).drop("graph")
+
+    # Labels and folds
 
     def measurements(self) -> DataFrame:
         """All activities, standardised."""
@@ -114,4 +155,10 @@ class Tables:
 
     def merged_labels(self) -> DataFrame:
         """The non-null labels of the compounds that have a structure."""
-        return label_matrix.of_compounds(self.labels(), self.compound_ids())
+        labels, known = together(self.spark, self.labels, self.compound_ids)
+        return label_matrix.of_compounds(labels, known)
+
+    def with_fold(self, rows: DataFrame) -> DataFrame:
+        """The rows whose compound has a fold, with that ``fold``."""
+        mapped = folds.fold_table(self.read("cluster_mapping"))
+        return rows.join(mapped.select("compound_id", "fold"), "compound_id")

@@ -100,7 +100,14 @@ COMPOUNDS = {
 LABELS = {"compound_id": "string", "assay_id": "string", "label": "int"}
 PROCESSED_ASSAYS = LABELS | {"conflict": "boolean", "n": "bigint", "p_median": "double"}
 LABELLED = {"compound_id": "string", "labels": "map<string,int>"}
-MERGED = STRUCTURES | LABELLED
+MOLECULES = {
+    "compound_id": "string",
+    "graph": (
+        "array<struct<atom_no:int,element:string,charge:int,"
+        "neighbours:array<int>,orders:array<int>>>"
+    ),
+}
+MERGED = MOLECULES | LABELLED
 
 
 class SchemaError(ValueError):

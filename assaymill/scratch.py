@@ -44,7 +44,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
-    """Keep a block's intermediate tables only until it ends, by choice in ``parent``."""
+    """Keep a block's intermediate tables only until it ends, in ``parent`` if given."""
     folder = OwnFolder(spark, parent or _application_folder(spark), "scratch")
     token = _chosen_folder.set(folder.path)
     try:

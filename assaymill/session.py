@@ -12,6 +12,14 @@ RECOMMENDED_SETTINGS = {
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The streams never expire their state, so it belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# These can only be set when the application starts.
+START_SETTINGS = {
     # Stages of one run share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans slow to build.
@@ -25,8 +33,15 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session; ``settings`` override the recommended ones."""
+    """Start or reuse a session with the given ``settings``.
+
+    A recommended setting applies only where neither these nor ``spark-submit`` set it.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=START_SETTINGS | dict(settings or {})).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaymill.functions import sdf
 from assaymill.schemas import SDF_FILES
@@ -28,7 +29,6 @@ _PARTS = pa.schema(
         "text": pa.string(),
     }
 )
-_PARTS_DDL = "file_id bigint, release_no int, file_path string, status string, text string"
 
 
 def read_landing(spark: SparkSession, folder: str, release: int) -> DataFrame:
@@ -114,7 +114,8 @@ def unpack(deliveries: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, _PARTS)
 
-    return deliveries.select(*SDF_FILES).mapInArrow(unpack_batches, _PARTS_DDL)
+    delivered = deliveries.select(*SDF_FILES)
+    return delivered.mapInArrow(unpack_batches, from_arrow_schema(_PARTS))
 
 
 def records(parts: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that is ever removed."""
+    """A new, uniquely named folder: the only kind of path that is ever removed."""
 
     def __init__(self, spark: SparkSession, inside: str, prefix: str):
         self.path = f"{inside.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -5,34 +5,43 @@ from pyspark.sql import functions as F
 
 from assaymill.functions import sdf
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def split_records(texts: DataFrame, column: str) -> DataFrame:
-    """Replace a column of file text by ``record_text``, one row per non-blank record."""
+    """Replace a column of file text by ``record_text``, a row per non-blank record."""
     pieces = F.explode(F.split(column, sdf.TERMINATOR_LINE))
     records = texts.withColumn("record_text", pieces).drop(column)
     return records.where(~sdf.is_blank("record_text"))
 
 
-def read_sdf(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def _first_line_end(spark: SparkSession, path: str) -> str:
+    """How the line that closes the first record ends."""
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.where(F.col("value").isin("$$$$", "$$$$\r")).first()
+    return "\r\n" if first and first.value.endswith("\r") else "\n"
+
+
+def read_sdf(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """The ``file_name`` and ``record_text`` of all records in plain or gzipped files.
 
-    Files may mix LF and CRLF. A plain file of any size is read by many tasks if its
-    lines end in ``line_end``; a gzipped one is streamed by a single task.
+    A plain file of any size is read by many tasks, and a gzipped one is streamed by a
+    single task. That takes ``line_end``, by default that of the first record. Files
+    with the other line end come out right too, but each must then fit into one row.
     """
+    line_end = line_end or _first_line_end(spark, path)
     pieces = spark.read.text(path, lineSep="\n$$$$" + line_end)
     texts = pieces.selectExpr("_metadata.file_name", r"value || '\n' AS text")
     return split_records(texts, "text")
 
 
-def write_shards(records: DataFrame, path: str, num_shards: int) -> None:
-    """Deal the ``record_text`` values evenly into ``num_shards`` structure files.
+def write_sdf(records: DataFrame, path: str, n_files: int) -> None:
+    """Deal the ``record_text`` values evenly into ``n_files`` structure files.
 
     No text may hold a ``$$$$`` line, or it would come back as two records.
     """
     # Spark's text reader drops a byte order mark that opens a file, so one that belongs
-    # to the first record is doubled. The low 33 bits of the id count a partition's rows.
+    # to the first record is doubled. The id's low 33 bits count a partition's rows.
     extra_mark = f"""if(monotonically_increasing_id() % shiftleft(1L, 33) = 0
         AND startswith(record_text, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"""
     # The separator supplies the last line end, which must not swallow a final CR.
@@ -41,12 +50,15 @@ def write_shards(records: DataFrame, path: str, num_shards: int) -> None:
             record_text || '$$$$\n', '\n$$$$\n', 1)
         WHEN endswith(record_text, '\r') THEN record_text || '\r'
         ELSE record_text END"""
-    dealt = records.select("record_text").repartition(num_shards)
+    dealt = records.select("record_text").repartition(n_files)
     dealt.selectExpr(f"{extra_mark} || {body}").write.text(path, lineSep="\n$$$$\n")
 
 
-def read_shards(spark: SparkSession, path: str) -> DataFrame:
-    """The ``shard_no`` and ``record_text`` of every record that was sharded."""
-    return read_sdf(spark, path).selectExpr(
-        "int(regexp_extract(file_name, '^part-([0-9]+)')) AS shard_no", "record_text"
-    )
+def read_shards(spark: SparkSession, path: str, num_shards: int) -> DataFrame:
+    """The ``shard_no`` and ``record_text`` of every record that was sharded.
+
+    The numbered files belong to the shards in turn.
+    """
+    file_no = "int(regexp_extract(file_name, '^part-([0-9]+)'))"
+    shard_no = f"{file_no} % {int(num_shards)} AS shard_no"
+    return read_sdf(spark, path, "\n").selectExpr(shard_no, "record_text")

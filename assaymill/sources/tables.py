@@ -1,4 +1,4 @@
-"""Read Parquet and JDBC tables, checked against their declared schemas."""
+"""Read Parquet, SQLite and JDBC tables, checked against their declared schemas."""
 
 from collections.abc import Mapping
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from assaymill.schemas import SOURCE_TABLES, Schema, conform
-from assaymill.sources import artefacts, files
-
-_SPLIT_BYTES = 32 << 20
+from assaymill.sources import artefacts
+from assaymill.sources.sqlite import read_sqlite_table
 
 
 def read_table(
@@ -22,14 +21,6 @@ def read_table(
     return conform(reader.parquet(path), schema or {}, path)
 
 
-def widen(rows: DataFrame, path: str) -> DataFrame:
-    """Deal costly rows to all cores if their source ``path`` is too small to split."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, path) < cores * _SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -58,7 +49,10 @@ def read_jdbc_table(
 def read_source(
     spark: SparkSession, location: str, name: str, num_partitions: int = 1
 ) -> DataFrame:
-    """Read the source table ``name`` from a Parquet path or a ``jdbc:`` URL."""
+    """Read a source table from a ``jdbc:`` URL, an SQLite file or a Parquet path."""
     if location.startswith("jdbc:"):
         return read_jdbc_table(spark, location, name, num_partitions)
+    if location.endswith((".db", ".sqlite")):
+        schema = SOURCE_TABLES[name]
+        return read_sqlite_table(spark, location, name, schema, num_partitions)
     return read_table(spark, location)

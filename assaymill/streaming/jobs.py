@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assaymill import scratch
 from assaymill.concurrency import together
 from assaymill.operators import compounds, features, measurements, screens
-from assaymill.operators.skew import spread
+from assaymill.operators.skew import respread
 from assaymill.plans.updates import apply_deliveries
 from assaymill.sources.keyed_table import KeyedTable
 
@@ -154,9 +154,9 @@ class FeatureSupport(StreamingJob):
         if batch_id:
             before = counted.read(batch_id - 1)
             arrived = compounds.superseding(scratch.materialise(arrived), before)
-        structures = compounds.with_structure(spread(arrived, "compound_id"))
+        structures = compounds.with_structure(respread(arrived, "compound_id"))
         arrived = scratch.materialise(
-            features.add_features(structures, ["ECFC4"]).select(
+            features.add_features(compounds.as_molecules(structures), ["ECFC4"]).select(
                 "compound_id", "revision", "mol_block", "ECFC4"
             )
         )
