@@ -7,7 +7,8 @@ these are partitioned by id, none of the grouping here shuffles a single path.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.functions.arrays import let, with_computed
+from assaymill.functions.arrays import with_computed
+from assaymill.operators.skew import lookup
 
 MAX_BONDS = 8
 
@@ -101,7 +102,7 @@ def matching_patterns(molecules: DataFrame, patterns: DataFrame) -> DataFrame:
     A pattern matches if at least ``min_count`` paths spell it from either end. The walk
     goes no deeper than the longest pattern, and other paths are dropped uncounted.
     """
-    patterns = _matchable(patterns)
+    patterns = lookup(_matchable(patterns))
     longest = patterns.selectExpr(f"max({_n_bonds('path_code')})").first()[0]
     paths = walk(molecules, longest or 0).join(patterns, "path_code", "left_semi")
     return (
