@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
-from assaymill.functions.arrays import let, sorted_map
+from assaymill.functions.arrays import let, sorted_map, with_computed
 from assaymill.operators.skew import lookup, with_running_total
 from assaymill.schemas import require_known
 from assaymill.scratch import materialise
@@ -137,10 +137,10 @@ def _few_kept_slots(
 
 def _encode_in_row(table: DataFrame, feature: str, slots: list[int]) -> DataFrame:
     picked = f"""transform(
-        from_json('{slots}', 'array<int>'),
+        CAST(array({", ".join(map(str, slots))}) AS array<int>),
         (slot, k) -> struct(bigint(k), double(get(`{feature}`, slot)) AS amount))"""
     clean = f"map_from_entries(filter({picked}, entry -> {_counts('entry.amount')}))"
-    return table.withColumn(f"{feature}_clean", F.expr(clean))
+    return with_computed(table, **{f"{feature}_clean": F.expr(clean)})
 
 
 def _encode_by_join(
@@ -181,7 +181,10 @@ def encode(
     features are joined with the vocabulary, which should be a stored table.
     """
     require_known(features, table.columns, "feature")
-    encoded, joined = table, []
+    suffixes = ["clean", "unseen"] if count_unseen else ["clean"]
+    added = [f"{feature}_{suffix}" for feature in features for suffix in suffixes]
+    encoded = table = table.drop(*added)
+    joined = []
     for feature in features:
         slots = None if count_unseen else _few_kept_slots(table, vocabulary, feature)
         if slots is None:
@@ -193,9 +196,7 @@ def encode(
         known = lookup(known.select("feature", "feature_key", "idx"))
         for feature in joined:
             encoded = _encode_by_join(encoded, table, feature, known)
-    suffixes = ["clean", "unseen"] if count_unseen else ["clean"]
-    added = [f"{feature}_{suffix}" for feature in features for suffix in suffixes]
-    return encoded.select(*dict.fromkeys([*table.columns, *added]))
+    return encoded.select(*table.columns, *added)
 
 
 def widths(vocabulary: DataFrame, features: Sequence[str]) -> dict[str, int]:

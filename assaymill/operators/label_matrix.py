@@ -120,19 +120,21 @@ def frequent_hitters(
     )
 
 
-def supported(labels: DataFrame, min_each: int = 10) -> DataFrame:
-    """The labels of assays with ``min_each`` actives and as many inactives.
-
-    ``task_no`` numbers these assays from 0 in the order of their ids.
-    """
+def supported_assays(labels: DataFrame, min_each: int = 10) -> DataFrame:
+    """The ids of the assays with ``min_each`` actives and as many inactives."""
     counts = labels.groupBy("assay_id").agg(*_label_counts())
-    assays = counts.where(f"least(n_active, n_inactive) >= {int(min_each)}")
-    tasks = with_running_total(assays.select("assay_id"), "task_no", ["assay_id"])
-    return (
-        labels.where("label IS NOT NULL")
-        .join(tasks, "assay_id")
-        .select("compound_id", "assay_id", "task_no", "label")
-    )
+    enough = counts.where(f"least(n_active, n_inactive) >= {int(min_each)}")
+    return enough.select("assay_id")
+
+
+def of_assays(labels: DataFrame, assays: DataFrame) -> DataFrame:
+    """The non-null labels of the given assays, with the columns that these have."""
+    return labels.where("label IS NOT NULL").join(assays, "assay_id")
+
+
+def as_tasks(assays: DataFrame) -> DataFrame:
+    """Add ``task_no``, which numbers the assays from 0 in the order of their ids."""
+    return with_running_total(assays, "task_no", ["assay_id"])
 
 
 def core(labels: DataFrame, min_each: int = 5, min_per_compound: int = 5) -> DataFrame:

@@ -109,7 +109,7 @@ def path_sum(molecule: Molecule) -> float:
 
 
 def branching(molecule: Molecule) -> float:
-    """An example plug-in, the Randic index: each bond adds 1 / sqrt(degree x degree)."""
+    """An example plug-in, the Randic index: a bond adds 1 / sqrt(degree x degree)."""
     around = molecule.neighbours
     return sum(
         1 / sqrt(len(around[a]) * len(around[b]))

@@ -58,7 +58,8 @@ def merge_assays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the table that all feature jobs read: structures with their labels."""
-    path = Tables(spark, data_dir).build("merge_assays", output_dir)
+    tables = Tables(spark, data_dir)
+    path = tables.build_merged(tables.run_config(output_dir))
     return read_table(spark, path).selectExpr(
         "compound_id",
         "dataset",
@@ -86,7 +87,10 @@ def unmatched_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supported_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep and number the assays that have ten actives and ten inactives."""
-    return label_matrix.supported(materialise(Tables(spark, data_dir).merged_labels()))
+    labels = materialise(Tables(spark, data_dir).merged_labels())
+    tasks = label_matrix.as_tasks(label_matrix.supported_assays(labels))
+    supported = label_matrix.of_assays(labels, tasks)
+    return supported.select("compound_id", "assay_id", "task_no", "label")
 
 
 def label_core(spark: SparkSession, data_dir: str) -> DataFrame:

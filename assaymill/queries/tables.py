@@ -158,6 +158,13 @@ class Tables:
         labels, known = together(self.spark, self.labels, self.compound_ids)
         return label_matrix.of_compounds(labels, known)
 
+    def supported_examples(self) -> tuple[DataFrame, DataFrame]:
+        """The labels of the assays that are supported, and the stored fingerprints."""
+        labels, fingerprints = self.stored(self.labels, self.fingerprints)
+        merged = label_matrix.of_compounds(labels, fingerprints)
+        assays = scratch.materialise(label_matrix.supported_assays(merged))
+        return label_matrix.of_assays(labels, assays), fingerprints
+
     def with_fold(self, rows: DataFrame) -> DataFrame:
         """The rows whose compound has a fold, with that ``fold``."""
         mapped = folds.fold_table(self.read("cluster_mapping"))

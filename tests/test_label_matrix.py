@@ -40,7 +40,11 @@ def test_pivot_columns_name_their_assays(spark):
     chosen = label_matrix.best_filled_assays(labels, 2)
     dense = label_matrix.pivot(labels, [*chosen, None])
     assert [f.metadata.get("assay_id") for f in dense.schema[1:]] == ["B", "A", None]
-    assert rows(dense.drop("label_3")) == [("x", 1, None), ("y", -1, None), ("z", None, -1)]
+    assert rows(dense) == [
+        ("x", 1, None, None),
+        ("y", -1, None, None),
+        ("z", None, -1, None),
+    ]
 
 
 @pytest.mark.parametrize(("min_common", "tile_rows"), [(1, 2_000), (6, 4)])

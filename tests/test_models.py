@@ -86,5 +86,6 @@ def test_the_area_under_the_curve_counts_every_pair(spark):
     given = [("both", *pair) for pair in scored] + [("actives only", 1, 3)]
     frame = table(spark, "assay_id string, label int, score int", given)
     found = rows(evaluation.area_under_roc(frame, ["assay_id"]))
-    assert found == [("both", len(actives), len(inactives), pytest.approx(np.mean(wins)))]
-    assert area_under_roc(scored) == pytest.approx(np.mean(wins))
+    area = pytest.approx(np.mean(wins))
+    assert found == [("both", len(actives), len(inactives), area)]
+    assert area_under_roc(scored) == area

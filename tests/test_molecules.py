@@ -28,7 +28,8 @@ ORIGINALS = {
         for n in (2, 5, 9, 14, 22, 35, 63, 64, 65, 70, 129, 140)
     },
 }
-DRAWINGS = ORIGINALS | {f"{name}, redrawn": d.redrawn(1) for name, d in ORIGINALS.items()}
+REDRAWN = {f"{name}, redrawn": drawn.redrawn(1) for name, drawn in ORIGINALS.items()}
+DRAWINGS = ORIGINALS | REDRAWN
 GRAPHS = {name: Graph(drawing) for name, drawing in DRAWINGS.items()}
 
 # Key set, bit, code as written, least count, and the code as a path spells it.
@@ -49,7 +50,11 @@ PATTERNS = [
 
 def matches(name):
     counts = GRAPHS[name].path_counts()
-    return Counter((s, bit) for s, bit, _, n, code in PATTERNS if counts[code] >= (n or 1))
+    return Counter(
+        (key_set, bit)
+        for key_set, bit, _, min_count, code in PATTERNS
+        if counts[code] >= max(1, min_count)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -142,7 +147,8 @@ def test_scaffolds(molecules):
         return (min(members), len(members)) if keys[name] else (None, None)
 
     assert rows(structures.scaffold_groups(molecules)) == sorted(
-        (name, len(s.atoms), len(s.bonds), *group(name)) for name, s in scaffolds.items()
+        (name, len(scaffold.atoms), len(scaffold.bonds), *group(name))
+        for name, scaffold in scaffolds.items()
     )
 
 
@@ -165,7 +171,7 @@ def test_feature(featured, feature):
 
 def test_keyed_features(featured):
     for name, row in featured.items():
-        found = [(key_set, b) for key_set in features.KEYED_FEATURES for b in row[key_set]]
+        found = [(keys, bit) for keys in features.KEYED_FEATURES for bit in row[keys]]
         assert found == sorted(matches(name))
 
 
@@ -186,9 +192,9 @@ def test_the_largest_molecule_that_a_record_can_hold(spark):
 def test_equal_structures_are_recognised_and_the_release_stands_for_them(molecules):
     dataset = "if(compound_id LIKE '%redrawn', 'ChEMBL', 'screen') AS dataset"
     both = molecules.selectExpr("compound_id", "graph", dataset)
-    assert rows(pooling.dedupe_structures(both), "compound_id", "kept_id", "n_same") == [
-        (name, name.removesuffix(", redrawn") + ", redrawn", 2) for name in sorted(GRAPHS)
-    ]
+    found = rows(pooling.dedupe_structures(both), "compound_id", "kept_id", "n_same")
+    twins = zip(ORIGINALS, REDRAWN)
+    assert found == sorted((name, pair[1], 2) for pair in twins for name in pair)
 
 
 def test_unknown_features_and_missing_patterns_are_refused(molecules):

@@ -32,7 +32,7 @@ def test_features_add_no_shuffle_and_no_python(spark):
 
 
 def test_array_features_are_encoded_without_a_shuffle(spark):
-    stored = materialise(spark.range(9).selectExpr("string(id) compound_id", "array(id) a"))
+    stored = spark.range(9).selectExpr("string(id) AS compound_id", "array(id) AS a")
     schema = "feature string, feature_key string, idx bigint"
     vocabulary = table(spark, schema, [("a", "0000", 0)])
     assert shuffles(cleaning.encode(stored, vocabulary, ["a"])) == []

@@ -91,7 +91,7 @@ def versions(results, *columns):
 @checks("unpack_release")
 def test_every_file_of_the_release_is_reported(result, files):
     assert sorted(tuples(result, *result.column_names)) == sorted(
-        (f["file_id"], f["file_path"], status, size, None if size is None else len(texts))
+        (f["file_id"], f["file_path"], status, size, size and len(texts))
         for f, status, size, texts in files
         if f["release_no"] == 25
     )
@@ -217,7 +217,8 @@ def with_folds(stated, labels):
 
 @checks("assay_classifiers")
 def test_assay_classifiers_rank_held_out_compounds(result, stated):
-    assert_same_table(result.drop_columns("score"), with_folds(stated, "supported_labels"))
+    labels = with_folds(stated, "supported_labels")
+    assert_same_table(result.drop_columns("score"), labels)
     scored = result.to_pandas()
     assert scored.score.between(0, 1).all()
     areas, sizes = [], []

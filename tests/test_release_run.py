@@ -153,7 +153,8 @@ def failing_at_first(name: str, n_failures: int) -> dict:
 
 
 def test_a_stage_is_retried_once_and_a_failed_run_can_be_resumed(spark, config):
-    config, stages = replace(config, run_id="shaky"), failing_at_first("process_assays", 3)
+    config = replace(config, run_id="shaky")
+    stages = failing_at_first("process_assays", 3)
     with pytest.raises(OSError, match="lost the storage"):
         run_stages(spark, config, ["process_assays"], stages)
     assert not Path(config.output_path("process_assays")).exists()
@@ -186,7 +187,8 @@ def test_a_stage_runs_alone_from_the_command_line(spark, config, published, tmp_
 
 
 def test_a_query_runs_from_the_command_line(spark, data_dir, tmp_path, capsys):
-    cli.main(["query", "source_integrity", "--data-dir", data_dir, f"--output={tmp_path}"])
+    folders = ["--data-dir", data_dir, "--output", str(tmp_path)]
+    cli.main(["query", "source_integrity", *folders])
     report = json.loads(capsys.readouterr().out)
     assert spark.read.parquet(report["result"]).count() == report["n_rows"] == 6
 

@@ -99,7 +99,8 @@ def test_a_stale_file_replaces_nothing_and_bad_input_is_set_aside(spark, tmp_pat
     newer = chain("CN").record("a", revision=2).encode()
     stale = f"{chain('CCS').record('a', revision=1)}$$$$\nbroken\n".encode()
     job = jobs.CompoundIngest(spark, str(tmp_path))
-    feed_and_fail(job, schemas.SDF_FILES, [(1, 25, "a.sdf", newer), (2, 25, "x.sdf.gz", b"")])
+    first = [(1, 25, "a.sdf", newer), (2, 25, "x.sdf.gz", b"")]
+    feed_and_fail(job, schemas.SDF_FILES, first)
     feed(job, schemas.SDF_FILES, [(3, 26, "b.sdf", stale), (4, 26, "a.sdf", newer)])
     found = rows(job.result(), "compound_id", "revision", "n_atoms", "n_files")
     assert found == [("a", 2, 2, 2)]

@@ -74,7 +74,7 @@ def test_large_files_are_read_whole_and_plain_ones_by_many_tasks(spark, tmp_path
 
 
 @pytest.mark.parametrize("file_bytes", [500, 1 << 30])
-def test_shards_are_even_and_keep_every_record(spark, tmp_path, monkeypatch, file_bytes):
+def test_shards_are_even_and_lose_nothing(spark, tmp_path, monkeypatch, file_bytes):
     monkeypatch.setattr(jobs, "_SHARD_FILE_BYTES", file_bytes)
     odd = ["\N{ZERO WIDTH NO-BREAK SPACE}title\n", "\nno title\n$$$$x\n", "a\r\nb\r\n"]
     texts = TEXTS + odd * 40

@@ -69,7 +69,7 @@ def test_a_frame_has_the_standard_layout():
 def test_examples_survive_a_round_trip(spark, values):
     (batch,) = arrow_table(SCHEMA, values).to_batches()
     columns = example.decode(example.encode(batch).to_pylist(), list(batch.schema))
-    assert [column.to_pylist() for column in columns] == list(batch.to_pydict().values())
+    assert list(zip(*(column.to_pylist() for column in columns))) == values
 
 
 def example_class():
@@ -80,7 +80,11 @@ def example_class():
     field = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="example.proto", syntax="proto3")
     feature = file.message_type.add(name="Feature")
-    kinds = {"Bytes": field.TYPE_BYTES, "Float": field.TYPE_FLOAT, "Int": field.TYPE_INT64}
+    kinds = {
+        "Bytes": field.TYPE_BYTES,
+        "Float": field.TYPE_FLOAT,
+        "Int": field.TYPE_INT64,
+    }
     repeated = {"number": 1, "label": field.LABEL_REPEATED}
     for number, (name, kind) in enumerate(kinds.items(), 1):
         file.message_type.add(name=name).field.add(name="value", type=kind, **repeated)
