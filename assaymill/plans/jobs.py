@@ -111,8 +111,8 @@ def shard_sdf(
     records = _read_records(spark, records_path, sdf_path).withColumn("status", status)
     n_bytes = files.size(spark, records_path or sdf_path)
     n_files = num_shards * max(1, ceil(n_bytes / num_shards / _SHARD_FILE_BYTES))
-    write = partial(sdf.write_sdf, path=output, n_files=n_files)
-    n_rows = counting(records.where("status IS NULL"), write)
+    dealt = records.where("status IS NULL").select("record_text").repartition(n_files)
+    n_rows = counting(dealt, partial(sdf.write_sdf, path=output))
     facts = {"format": "sdf", "n_rows": n_rows, "num_shards": num_shards}
     if sdf_path:
         return facts

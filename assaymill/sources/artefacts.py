@@ -30,7 +30,10 @@ def report_path(artefact: str, name: str) -> str:
 
 
 def counting(frame: DataFrame, write: Callable[[DataFrame], None]) -> int:
-    """Write a table with ``write`` and count its rows in the same pass."""
+    """Write a table with ``write`` and count its rows in the same pass.
+
+    ``write`` must not shuffle, since a repeated task of an earlier stage counts twice.
+    """
     written = Observation()
     write(frame.observe(written, F.expr("count(*) AS n_rows")))
     return written.get["n_rows"]

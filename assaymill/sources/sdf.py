@@ -35,8 +35,8 @@ def read_sdf(spark: SparkSession, path: str, line_end: str | None = None) -> Dat
     return split_records(texts, "text")
 
 
-def write_sdf(records: DataFrame, path: str, n_files: int) -> None:
-    """Deal the ``record_text`` values evenly into ``n_files`` structure files.
+def write_sdf(records: DataFrame, path: str) -> None:
+    """Write the ``record_text`` values of each partition as one structure file.
 
     No text may hold a ``$$$$`` line, or it would come back as two records.
     """
@@ -50,8 +50,7 @@ def write_sdf(records: DataFrame, path: str, n_files: int) -> None:
             record_text || '$$$$\n', '\n$$$$\n', 1)
         WHEN endswith(record_text, '\r') THEN record_text || '\r'
         ELSE record_text END"""
-    dealt = records.select("record_text").repartition(n_files)
-    dealt.selectExpr(f"{extra_mark} || {body}").write.text(path, lineSep="\n$$$$\n")
+    records.selectExpr(f"{extra_mark} || {body}").write.text(path, lineSep="\n$$$$\n")
 
 
 def read_shards(spark: SparkSession, path: str, num_shards: int) -> DataFrame:

@@ -87,3 +87,10 @@ def test_shards_are_even_and_lose_nothing(spark, tmp_path, monkeypatch, file_byt
     assert set(shards) == set(range(5))
     assert max(Counter(shards).values()) <= len(texts) / 5 + 5
     assert (facts["n_rows"], facts["n_quarantined"]) == (len(texts), 3)
+
+
+def test_a_release_without_records_gives_empty_shards(spark, tmp_path):
+    source, output = str(tmp_path / "records"), str(tmp_path / "shards")
+    records(spark, [None]).write.parquet(source)
+    assert STAGES["shard_sdf"].run(spark, output, records_path=source)["n_rows"] == 0
+    assert sdf.read_sdf(spark, output).isEmpty()
