@@ -136,12 +136,13 @@ def property_blocks(lines: str, end: str) -> Column:
 
 
 def _trimmed_property(blocks: str, tag: str) -> str:
-    return f"trim(get(filter({blocks}, block -> block.tag = '{tag}'), 0).value)"
+    escaped = tag.replace("\\", "\\\\").replace("'", "\\'")
+    return f"trim(get(filter({blocks}, block -> block.tag = '{escaped}'), 0).value)"
 
 
-def compound_id(blocks: str) -> Column:
-    """The record's ``compound_id`` property; null if it is absent or empty."""
-    given = _trimmed_property(blocks, "compound_id")
+def compound_id(blocks: str, tag: str) -> Column:
+    """The property that names the record's compound; null if absent or empty."""
+    given = _trimmed_property(blocks, tag)
     return F.expr(let("if(given = '', NULL, given)", given=given))
 
 

@@ -11,6 +11,7 @@ from assaymill.schemas import COMPOUNDS, STRUCTURES, conform
 
 RELEASE_DATASET = "ChEMBL"
 SCREEN_DATASET = "screen"
+ID_TAG = "compound_id"
 
 # The columns of a record in the order in which they decide between two of one compound.
 VERSION_COLUMNS = ["revision", "mol_block", "n_atoms", "n_bonds", "blocks"]
@@ -27,11 +28,11 @@ def _with_lines(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, id_tag: str = ID_TAG) -> DataFrame:
     """Check every ``record_text`` and add its ``status``: ``ok`` or its first defect.
 
-    Also adds ``compound_id`` and the ``VERSION_COLUMNS``. Of these only the id and the
-    property ``blocks`` mean anything for a record with a broken structure.
+    Also adds ``compound_id``, from the property ``id_tag``, and ``VERSION_COLUMNS``. Of
+    these only the id and the property ``blocks`` mean anything for a broken structure.
     """
     defect = sdf.defect("lines", "n_atoms", "n_bonds", "end_line")
     checked = with_computed(
@@ -41,7 +42,9 @@ def parse_records(records: DataFrame) -> DataFrame:
         mol_block=sdf.mol_block("lines", "end_line"),
     )
     named = with_computed(
-        checked, compound_id=sdf.compound_id("blocks"), revision=sdf.revision("blocks")
+        checked,
+        compound_id=sdf.compound_id("blocks", id_tag),
+        revision=sdf.revision("blocks"),
     )
     status = "coalesce(defect, if(compound_id IS NULL, 'no_id', 'ok')) AS status"
     return named.selectExpr(*records.columns, status, "compound_id", *VERSION_COLUMNS)
@@ -101,7 +104,7 @@ def superseding(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def with_structure(compounds: DataFrame) -> DataFrame:
     """Add the ``atoms`` and ``bonds`` of each sound ``mol_block``."""
     return with_computed(
-        with_computed(compounds, lines=sdf.lines_of("mol_block")),
+        with_computed(compounds, lines=F.split("mol_block", "\n")),
         atoms=sdf.atoms("lines", "n_atoms"),
         bonds=sdf.bonds("lines", "n_atoms", "n_bonds"),
     ).drop("lines")

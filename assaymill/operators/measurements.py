@@ -14,6 +14,8 @@ PAIR = ["compound_id", "assay_id"]
 # A potency that was measured, as opposed to a bound on it.
 EXACT = "relation IN ('=', '~')"
 
+_OF_ASSAY = ["assay_type", "confidence_score", "target_id", "organism"]
+
 
 def flatten_release(
     activities: DataFrame, assays: DataFrame, targets: DataFrame
@@ -23,12 +25,29 @@ def flatten_release(
     targets = conform(targets, TARGETS, "targets").select("target_id", "organism")
     # Joining the two small tables first leaves one join for the large one.
     described = assays.join(targets, "target_id", "left")
-    added = ["assay_type", "confidence_score", "target_id", "organism"]
     return (
         conform(activities, MEASUREMENTS, "activities")
         .select(*MEASUREMENTS)
         .join(described, "assay_id", "left")
-        .select(*MEASUREMENTS, *added)
+        .select(*MEASUREMENTS, *_OF_ASSAY)
+    )
+
+
+def flatten_published(
+    activities: DataFrame,
+    molecule_dictionary: DataFrame,
+    assays: DataFrame,
+    target_dictionary: DataFrame,
+) -> DataFrame:
+    """``flatten_release`` for ``schemas.PUBLISHED_TABLES``, with their public ids."""
+    names = molecule_dictionary.selectExpr("molregno", "chembl_id AS compound_id")
+    described = assays.join(target_dictionary, "tid", "left")
+    return (
+        activities.join(names, "molregno", "left")
+        .join(described, "assay_id", "left")
+        .withColumn("assay_id", F.expr("coalesce(chembl_id, string(assay_id))"))
+        .withColumnRenamed("tid", "target_id")
+        .select(*MEASUREMENTS, *_OF_ASSAY)
     )
 
 

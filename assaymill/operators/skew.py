@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assaymill.scratch import materialise
@@ -89,6 +89,34 @@ def with_group_summary(
     return frame.join(summary, list(keys), "left")
 
 
+def _weight_before(window: WindowSpec) -> Column:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
+
+
+def _sorted_ranges(
+    frame: DataFrame, keys: list[str], order: Sequence[Column | str], weight: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, cut into ranges of their order, and one row per group and ``_range``.
+
+    That has the group's weight before the range, through it and in all: ``_start``,
+    ``_end`` and ``_total``. The ranges are stored, as a second sort would cut others.
+    """
+    ranges = materialise(
+        frame.repartitionByRange(*keys, *order).selectExpr(
+            "*", "spark_partition_id() AS _range", f"{weight} AS _weight"
+        )
+    )
+    sums = ranges.groupBy(*keys, "_range").agg(F.expr("sum(_weight) AS _weight"))
+    in_turn = Window.partitionBy(keys).orderBy("_range")
+    bounds = {
+        "_start": _weight_before(in_turn),
+        "_end": F.sum("_weight").over(in_turn),
+        "_total": F.sum("_weight").over(Window.partitionBy(keys)),
+    }
+    return ranges, sums.withColumns(bounds).drop("_weight")
+
+
 def with_running_total(
     frame: DataFrame,
     name: str,
@@ -102,23 +130,14 @@ def with_running_total(
     ranges; rows are summed within their range, and only one total per range and group
     is summed across ranges. So a group may be as large as the table.
     """
-    ranges = frame.repartitionByRange(*keys, *order).selectExpr(
-        "*", "spark_partition_id() AS _range", f"{weight} AS _weight", "0 AS _table"
-    )
-    ranges = materialise(ranges)
     group = list(keys) or ["_table"]
-
-    def earlier(window) -> Column:
-        before = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("_weight").over(before), F.lit(0))
-
-    totals = ranges.groupBy(*group, "_range").agg(F.expr("sum(_weight) AS _weight"))
-    start = earlier(Window.partitionBy(*group).orderBy("_range")).alias("_start")
-    within = earlier(Window.partitionBy(*group, "_range").orderBy(*order))
+    rows = frame if keys else frame.selectExpr("*", "0 AS _table")
+    ranges, bounds = _sorted_ranges(rows, group, order, weight)
+    within = _weight_before(Window.partitionBy(*group, "_range").orderBy(*order))
     return (
         ranges.withColumn("_within", within)
-        .join(totals.select(*group, "_range", start), [*group, "_range"])
-        .select(*frame.columns, F.expr("_start + _within").alias(name))
+        .join(bounds, [*group, "_range"])
+        .selectExpr(*frame.columns, f"_start + _within AS {name}")
     )
 
 
@@ -135,12 +154,18 @@ def _hot_groups(values: DataFrame, keys: list[str], max_rows: int) -> DataFrame
 
 
 def _ranked_medians(values: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``_median`` of each group's ``_value``, from a distributed sort."""
-    tallies = values.groupBy(*keys, "_value").agg(F.expr("count(*) AS _copies"))
-    ranked = with_running_total(tallies, "_below", ["_value"], keys, "_copies")
-    sized = with_group_summary(ranked, keys, F.expr("sum(_copies) AS _size"))
-    middle = sized.where("2 * _below <= _size AND _size <= 2 * (_below + _copies)")
-    return middle.groupBy(keys).agg(F.expr("avg(_value) AS _median"))
+    """The ``_median`` of each group's ``_value``; only its central range is sorted."""
+    tallies = values.groupBy(*keys, "_value").count()
+    ranges, bounds = _sorted_ranges(tallies, keys, ["_value"], "count")
+    central = materialise(bounds.where("_total BETWEEN 2 * _start AND 2 * _end"))
+    within = _weight_before(Window.partitionBy(*keys, "_range").orderBy("_value"))
+    return (
+        ranges.join(central, [*keys, "_range"])
+        .withColumn("_below", F.col("_start") + within)
+        .where("_total BETWEEN 2 * _below AND 2 * (_below + _weight)")
+        .groupBy(keys)
+        .agg(F.expr("avg(_value) AS _median"))
+    )
 
 
 def aggregate_with_median(
@@ -168,12 +193,12 @@ def aggregate_with_median(
         groups = rows.groupBy(keys).agg(*aggregates, gather)
         return groups.withColumn(name, F.expr(middle)).drop("_sorted")
 
-    flagged = rows.join(hot.selectExpr("*", "true AS _hot"), keys, "left")
-    gather = F.expr("sort_array(collect_list(if(_hot, NULL, _value))) AS _sorted")
+    medians = materialise(_ranked_medians(values.join(hot, keys, "left_semi"), keys))
+    gather = "sort_array(collect_list(if(_median IS NULL, _value, NULL))) AS _sorted"
     return (
-        flagged.groupBy(keys)
-        .agg(*aggregates, gather)
-        .join(_ranked_medians(values.join(hot, keys, "left_semi"), keys), keys, "left")
+        rows.join(medians, keys, "left")
+        .groupBy(keys)
+        .agg(*aggregates, F.expr(gather), F.expr("max(_median) AS _median"))
         .withColumn(name, F.expr(f"coalesce(_median, {middle})"))
         .drop("_sorted", "_median")
     )

@@ -15,6 +15,7 @@ from assaymill.schemas import require_known
 STRUCTURE_INPUTS = ("sdf_records", "sdf_files", "landing", "sdf")
 INPUTS = (
     *STRUCTURE_INPUTS,
+    "database",
     "activities",
     "assays",
     "targets",
@@ -53,8 +54,9 @@ class RunConfig:
     """What a run reads, where it writes and how its stages are set.
 
     ``inputs`` maps the names in ``INPUTS`` to paths, in which ``{release}`` stands for
-    the release. Without ``assays`` and ``targets`` the activities are used as they are.
-    With ``merged_data``, the table of an earlier merge, the run starts at the features.
+    the release. Measurements come from a published ``database`` or from ``activities``,
+    which are used as they are if there are no ``assays`` and ``targets``. With
+    ``merged_data``, the table of an earlier merge, the run starts at the features.
     ``num_shards`` None skips sharding. ``stages`` maps a stage's name to arguments that
     override the run-wide ones.
     """

@@ -126,13 +126,14 @@ def sdf_to_compounds(
     records_path: str | None = None,
     sdf_path: str | None = None,
     dataset: str = compounds.RELEASE_DATASET,
+    id_tag: str = compounds.ID_TAG,
     num_partitions: int = NUM_PARTITIONS,
 ) -> Facts:
     """Parse records into the compound table; quarantine the broken ones."""
     source = records_path or sdf_path
     records = widen(_read_records(spark, records_path, sdf_path), source)
     partitions = fit_partitions(spark, num_partitions, source)
-    parsed = compounds.without_sound_texts(compounds.parse_records(records))
+    parsed = compounds.without_sound_texts(compounds.parse_records(records, id_tag))
     with cached(parsed):
         current = respread(compounds.current_records(parsed), "compound_id", partitions)
         table = compounds.compound_table(current, dataset)
@@ -145,18 +146,32 @@ def export_assays(
     spark: SparkSession,
     output: str,
     *,
-    activities_path: str,
-    assays_path: str,
-    targets_path: str,
+    database_path: str | None = None,
+    activities_path: str | None = None,
+    assays_path: str | None = None,
+    targets_path: str | None = None,
     export_type: str = "assays",
     num_partitions: int = NUM_PARTITIONS,
 ) -> Facts:
-    """Flatten the relational release (Parquet, SQLite or JDBC) into one table."""
+    """Flatten a published database, or three source tables, into one table."""
     schemas.require_known([export_type], ["assays"], "export type")
+    paths = (activities_path, assays_path, targets_path)
+    if any(paths) if database_path else not all(paths):
+        raise ValueError("give either database_path or the paths of all three tables")
+
+    def read(location: str, name: str, schema: schemas.Schema) -> DataFrame:
+        is_large = name in ("activities", "molecule_dictionary")
+        partitions = num_partitions if is_large else 1
+        return read_source(spark, location, name, schema, partitions)
+
+    if database_path:
+        published = schemas.PUBLISHED_TABLES.items()
+        tables = {name: read(database_path, name, schema) for name, schema in published}
+        return write_table(measurements.flatten_published(**tables), output)
     flat = measurements.flatten_release(
-        read_source(spark, activities_path, "activities", num_partitions),
-        read_source(spark, assays_path, "assays"),
-        read_source(spark, targets_path, "targets"),
+        read(activities_path, "activities", schemas.MEASUREMENTS),
+        read(assays_path, "assays", schemas.ASSAYS),
+        read(targets_path, "targets", schemas.TARGETS),
     )
     return write_table(flat, output)
 

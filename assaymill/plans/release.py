@@ -41,11 +41,13 @@ def _ingest_paths(config: RunConfig) -> dict[str, Arguments]:
         structures = {"sdf_path": made("shard_sdf")}
     paths["sdf_to_compounds"] = structures
 
-    measurements = given("activities")
-    if given("assays") or given("targets"):
+    if given("database"):
+        paths["export_assays"] = {"database_path": given("database")}
+    elif given("assays") or given("targets"):
         tables = ("activities", "assays", "targets")
         paths["export_assays"] = {f"{name}_path": given(name) for name in tables}
-        measurements = made("export_assays")
+    exported = "export_assays" in paths
+    measurements = made("export_assays") if exported else given("activities")
     paths["process_assays"] = {
         "measurements_path": measurements,
         "unit_factors_path": given("unit_factors"),
@@ -112,7 +114,7 @@ def _reuse_or_build(
 ) -> str:
     output = config.output_path(name)
     if facts := artefacts.completion(spark, output):
-        if facts["settings"] != stage.settings(arguments):
+        if facts.get("settings") != stage.settings(arguments):
             raise ValueError(f"{output} has other settings; use a new run id")
         return "reused"
     temp_dir = f"{config.run_dir}/{TEMP_FOLDER}/{name}"

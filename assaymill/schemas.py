@@ -9,16 +9,19 @@ Schema = Mapping[str, str]
 
 # Source tables
 
-MEASUREMENTS = {
-    "activity_id": "bigint",
-    "compound_id": "string",
-    "assay_id": "string",
+MEASURED_VALUE = {
     "standard_type": "string",
     "standard_relation": "string",
     "standard_value": "double",
     "standard_units": "string",
     "activity_comment": "string",
 }
+MEASUREMENTS = {
+    "activity_id": "bigint",
+    "compound_id": "string",
+    "assay_id": "string",
+    **MEASURED_VALUE,
+}
 ACTIVITIES = MEASUREMENTS | {"measured_at": "timestamp_ntz", "release_no": "int"}
 ASSAYS = {
     "assay_id": "string",
@@ -79,6 +82,26 @@ SOURCE_TABLES = {
     "screen_results": SCREEN_RESULTS,
 }
 
+# The tables of a ChEMBL database as it is published, which refer to each other by
+# internal numbers.
+PUBLISHED_TABLES = {
+    "activities": {
+        "activity_id": "bigint",
+        "molregno": "bigint",
+        "assay_id": "bigint",
+        **MEASURED_VALUE,
+    },
+    "molecule_dictionary": {"molregno": "bigint", "chembl_id": "string"},
+    "assays": {
+        "assay_id": "bigint",
+        "chembl_id": "string",
+        "tid": "bigint",
+        "assay_type": "string",
+        "confidence_score": "int",
+    },
+    "target_dictionary": {"tid": "bigint", "organism": "string"},
+}
+
 # Tables that the stages exchange
 
 STRUCTURES = {
@@ -119,6 +142,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def casts(schema: Schema) -> list[str]:
+    """SQL that selects each of the schema's columns as its declared type."""
+    return [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()]
+
+
 def _family(kind: str) -> str:
     """Integer widths are interchangeable, and so are the two kinds of timestamp."""
     return re.sub(r"^(tiny|small|big)(?=int$)|_ntz$", "", kind)
@@ -137,8 +165,8 @@ def conform(frame: DataFrame, schema: Schema, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    casts = {c: frame[c].cast(kind) for c, kind in schema.items() if found[c] != kind}
-    return frame.withColumns(casts) if casts else frame
+    other = {c: frame[c].cast(kind) for c, kind in schema.items() if found[c] != kind}
+    return frame.withColumns(other) if other else frame
 
 
 def require_known(names: Iterable[str], known: Iterable[str], what: str) -> None:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.schemas import Schema, SchemaError, ddl
+from assaymill.schemas import Schema, SchemaError, casts, ddl
 
 _BATCH_ROWS = 10_000
 
@@ -25,21 +25,20 @@ def _connect(uri: str) -> closing[sqlite3.Connection]:
 def read_sqlite_table(
     spark: SparkSession, path: str, table: str, schema: Schema, num_partitions: int = 1
 ) -> DataFrame:
-    """The columns of ``schema`` that a table has; each task reads a range of its rows.
+    """The declared columns of a table; each task reads a range of its rows.
 
     The file must be mounted under ``path`` on every executor and must not change.
     """
     uri = Path(path).absolute().as_uri()
     with _connect(uri) as database:
         present = [row[1] for row in database.execute(f'PRAGMA table_info("{table}")')]
-        names = [name for name in schema if name in present]
-        stored = {name: _STORED_AS.get(schema[name], "string") for name in names}
-        if not stored:
-            raise SchemaError(f"{path} has no table {table} with any declared column")
+        if missing := [name for name in schema if name not in present]:
+            raise SchemaError(f"{table} of {path} lacks the columns {missing}")
         low, high = (
             database.execute(f'SELECT {end}(rowid) FROM "{table}"').fetchone()[0] or 0
             for end in ("min", "max")
         )
+    stored = {name: _STORED_AS.get(kind, "string") for name, kind in schema.items()}
     step = (high - low) // num_partitions + 1
     columns = ", ".join(f'"{name}"' for name in stored)
     query = f'SELECT {columns} FROM "{table}" WHERE rowid BETWEEN ? AND ?'
@@ -53,5 +52,4 @@ def read_sqlite_table(
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     starts = spark.range(low, high + 1, step, num_partitions)
-    declared = [f"CAST(`{name}` AS {schema[name]}) AS `{name}`" for name in stored]
-    return starts.mapInArrow(read_ranges, ddl(stored)).selectExpr(*declared)
+    return starts.mapInArrow(read_ranges, ddl(stored)).selectExpr(*casts(schema))

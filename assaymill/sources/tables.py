@@ -1,11 +1,9 @@
 """Read Parquet, SQLite and JDBC tables, checked against their declared schemas."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from assaymill.schemas import SOURCE_TABLES, Schema, conform
+from assaymill.schemas import Schema, casts, conform
 from assaymill.sources import artefacts
 from assaymill.sources.sqlite import read_sqlite_table
 
@@ -22,20 +20,14 @@ def read_table(
 
 
 def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    name: str,
-    num_partitions: int = 1,
-    properties: Mapping[str, str] | None = None,
+    spark: SparkSession, url: str, name: str, schema: Schema, num_partitions: int = 1
 ) -> DataFrame:
-    """Read a source table from a database, in parallel ranges of an integer key."""
-    schema = SOURCE_TABLES[name]
+    """The declared columns of a table, in parallel ranges of an integer first one."""
     key, key_type = next(iter(schema.items()))
-    connection = {"url": url, **(properties or {})}
     ranges = {}
     if num_partitions > 1 and key_type == "bigint":
         bounds = f"SELECT min({key}) AS low, max({key}) AS high FROM {name}"
-        low, high = spark.read.load(format="jdbc", query=bounds, **connection).first()
+        low, high = spark.read.load(format="jdbc", url=url, query=bounds).first()
         if low is not None:
             ranges = {
                 "partitionColumn": key,
@@ -43,16 +35,20 @@ def read_jdbc_table(
                 "upperBound": int(high) + 1,
                 "numPartitions": num_partitions,
             }
-    return spark.read.load(format="jdbc", dbtable=name, **connection, **ranges)
+    table = spark.read.load(format="jdbc", url=url, dbtable=name, **ranges)
+    return table.selectExpr(*casts(schema))
 
 
 def read_source(
-    spark: SparkSession, location: str, name: str, num_partitions: int = 1
+    spark: SparkSession,
+    location: str,
+    name: str,
+    schema: Schema,
+    num_partitions: int = 1,
 ) -> DataFrame:
-    """Read a source table from a ``jdbc:`` URL, an SQLite file or a Parquet path."""
+    """Read a table from a ``jdbc:`` URL, an SQLite file or its own Parquet path."""
     if location.startswith("jdbc:"):
-        return read_jdbc_table(spark, location, name, num_partitions)
+        return read_jdbc_table(spark, location, name, schema, num_partitions)
     if location.endswith((".db", ".sqlite")):
-        schema = SOURCE_TABLES[name]
         return read_sqlite_table(spark, location, name, schema, num_partitions)
-    return read_table(spark, location)
+    return read_table(spark, location, schema)

@@ -29,31 +29,33 @@ CLUSTERS = {name: n for n, name in enumerate(DRAWINGS) if name != "C1"}
 
 def write_database(path: Path) -> None:
     measured = [
-        (n, name, "A1", "Ki", "=", 10.0 if label == 1 else 1e5, "nM", None)
-        for n, (name, label) in enumerate([*LABELS.items(), (None, 1)])
+        (n, n, 3, "Ki", "=", 10 if label == 1 else 1e5, "nM", None)
+        for n, label in enumerate([*LABELS.values(), 1])
     ]
     tables = {
-        "activities": (schemas.MEASUREMENTS, measured),
-        "assays": (schemas.ASSAYS, [("A1", 7, "B", 9)]),
-        "targets": (schemas.TARGETS, [(7, "kinase", "rat")]),
+        "activities": measured,
+        "molecule_dictionary": list(enumerate(LABELS)),
+        "assays": [(3, "A1", 7, "B", 9)],
+        "target_dictionary": [(7, "rat")],
     }
     with closing(sqlite3.connect(path)) as database, database:
-        for name, (columns, values) in tables.items():
+        for name, columns in schemas.PUBLISHED_TABLES.items():
             database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
             marks = ", ".join("?" * len(columns))
-            database.executemany(f"INSERT INTO {name} VALUES ({marks})", values)
+            database.executemany(f"INSERT INTO {name} VALUES ({marks})", tables[name])
 
 
 @pytest.fixture(scope="module")
 def config(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("release")
-    texts = [drawing.record(name) for name, drawing in DRAWINGS.items()]
+    texts = [drawing.record(None, name=name) for name, drawing in DRAWINGS.items()]
     content = "".join(f"{text}$$$$\n" for text in [*texts, "no structure\n"])
     (folder / "release_26.sdf.gz").write_bytes(gzip.compress(content.encode()))
     write_database(folder / "release_26.db")
-    inputs = {"sdf": f"{folder}/release_{{release}}.sdf.gz"}
-    for name in ("activities", "assays", "targets"):
-        inputs[name] = f"{folder}/release_{{release}}.db"
+    inputs = {
+        "sdf": f"{folder}/release_{{release}}.sdf.gz",
+        "database": f"{folder}/release_{{release}}.db",
+    }
     side_inputs = {
         "unit_factors": [("nM", 1.0)],
         "key_patterns": [("tox_fp", 4, "S", 1), ("PubChem", 9, "C", 1)],
@@ -71,7 +73,10 @@ def config(spark, tmp_path_factory):
         num_shards=3,
         num_partitions=2,
         retry_delay_seconds=0,
-        stages={"morgan_features": {"n_bits": 64}},
+        stages={
+            "sdf_to_compounds": {"id_tag": "name"},
+            "morgan_features": {"n_bits": 64},
+        },
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from assaymill import scratch
-from assaymill.schemas import ACTIVITIES, SchemaError
+from assaymill.schemas import ACTIVITIES, TARGETS, SchemaError
 from assaymill.sources import artefacts
 from assaymill.sources.keyed_table import KeyedTable
 from assaymill.sources.partitioning import fit_partitions
@@ -97,10 +97,25 @@ def test_sqlite_tables_are_read_in_ranges(spark, tmp_path, num_partitions):
         database.execute("CREATE TABLE targets (target_id, unrelated)")
         stored = [(*row[:8], str(when), 25) for row in given]
         database.executemany(f"INSERT INTO activities VALUES (?{', ?' * 9})", stored)
-    found = read_source(spark, path, "activities", num_partitions)
+    found = read_source(spark, path, "activities", ACTIVITIES, num_partitions)
     assert dict(found.dtypes) == ACTIVITIES
     assert rows(found) == given
     assert len(set(rows(found, "spark_partition_id()"))) == num_partitions
-    assert rows(read_source(spark, path, "targets", num_partitions)) == []
-    with pytest.raises(SchemaError, match="no table assays"):
-        read_source(spark, path, "assays")
+    only_ids = {"target_id": "bigint"}
+    assert rows(read_source(spark, path, "targets", only_ids, num_partitions)) == []
+    with pytest.raises(SchemaError, match="lacks the columns .*organism"):
+        read_source(spark, path, "targets", TARGETS)
+
+
+def test_jdbc_tables_are_read_in_ranges(spark, tmp_path):
+    # Spark ships with Derby, which here runs as a library inside the session's JVM.
+    spark._jvm.System.setProperty("derby.system.home", str(tmp_path))
+    url = "jdbc:derby:memory:release;create=true"
+    given = spark.range(-5, 25).selectExpr("id AS TID", "decimal(id * 2) AS AMOUNT")
+    given.coalesce(1).write.jdbc(url, "amounts")
+    schema = {"tid": "bigint", "amount": "double"}
+    found = read_source(spark, url, "amounts", schema, num_partitions=3)
+    assert dict(found.dtypes) == schema
+    assert rows(found, "*", "spark_partition_id()") == [
+        (n, 2 * n, (n + 5) // 10) for n in range(-5, 25)
+    ]

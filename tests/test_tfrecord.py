@@ -1,14 +1,17 @@
 """Training records: checksums, messages, framing and the data source."""
 
+from functools import partial
 from io import BytesIO
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from assaymill.sources import tfrecord
+from assaymill.sources.artefacts import counting
 from assaymill.sources.tfrecord import checksum, example, framing
 from tests.builders import arrow_table, rows, table
 
@@ -145,6 +148,21 @@ def test_files_are_written_by_fold_and_read_back(spark, tmp_path):
     assert rows(one_fold) == [row[:1] for row in given[1::3]]
 
 
+def test_tasks_that_are_lost_half_way_repeat_no_record(spark, tmp_path):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+
+    numbers = spark.range(100_000, numPartitions=2)
+    shaky = numbers.mapInArrow(lose_first_attempt, numbers.schema)
+    write = partial(tfrecord.write_tfrecords, path=str(tmp_path), file_bytes=100_000)
+    assert counting(shaky, write) == 100_000
+    found = tfrecord.read_tfrecords(spark, str(tmp_path), {"id": "bigint"})
+    assert rows(found, "count(*)", "count(DISTINCT id)") == [(100_000, 100_000)]
+    assert len(list(tmp_path.glob("*.tfrecord"))) > 2
+
+
 def test_a_failed_write_leaves_no_records_and_no_marker(spark, tmp_path):
     fold = "int(nullif(id, 99)) % 2 AS fold"
     with pytest.raises(PySparkException, match="holds nulls"):
