@@ -38,12 +38,9 @@ def tally_sql(values: str) -> str:
     )
 
 
-def tally(values: str) -> Column:
-    """The map from each distinct element of an array, ascending, to its count."""
-    return F.expr(tally_sql(values))
-
-
-def sorted_map(key: Column | str, value: Column | str, where: Column | None = None):
+def sorted_map(
+    key: Column | str, value: Column | str, where: Column | None = None
+) -> Column:
     """Aggregate a group's rows, or those that meet ``where``, into a key-sorted map."""
     entry = F.struct(key, value)
     if where is not None:

@@ -10,23 +10,26 @@ from assaymill.scratch import materialise
 N_FOLDS = 3
 
 
-def _memberships(mapping: DataFrame) -> DataFrame:
+def _memberships(mapping: DataFrame, n_folds: int) -> DataFrame:
+    remainder = f"pmod(cluster_id, {int(n_folds)})"
+    fold = "fold" if "fold" in mapping.columns else remainder
     checked = conform(mapping, CLUSTER_MAPPING, "cluster mapping")
-    return checked.select(*CLUSTER_MAPPING).dropna()
+    return checked.selectExpr(*CLUSTER_MAPPING, f"int({fold}) AS fold").dropna()
 
 
 def fold_table(mapping: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """The ``cluster_id`` and ``fold`` of each mapped compound.
 
-    Of a compound's ``n_clusters`` clusters the smallest counts.
+    Of a compound's ``n_clusters`` clusters the smallest counts. Its fold is its id
+    modulo ``n_folds``, unless the mapping has a column ``fold``, one for each cluster.
     """
     return (
-        _memberships(mapping)
+        _memberships(mapping, n_folds)
         .groupBy("compound_id")
         .agg(
             F.expr("int(count(DISTINCT cluster_id)) AS n_clusters"),
             F.expr("min(cluster_id) AS cluster_id"),
-            F.expr(f"int(pmod(min(cluster_id), {int(n_folds)})) AS fold"),
+            F.expr("min_by(fold, cluster_id) AS fold"),
         )
     )
 
@@ -48,10 +51,10 @@ def leakage(
     leaks are equal structures, named by their smallest id, that the folds tear apart.
     ``structures`` has a ``compound_id`` and its ``structure`` key.
     """
-    fold = f"int(pmod(cluster_id, {int(n_folds)}))"
-    reached = _memberships(mapping).groupBy("compound_id").agg(
-        F.expr(f"sort_array(collect_set({fold})) AS folds"),
-        F.expr(f"min_by({fold}, cluster_id) AS fold"),
+    by_compound = _memberships(mapping, n_folds).groupBy("compound_id")
+    reached = by_compound.agg(
+        F.expr("sort_array(collect_set(fold)) AS folds"),
+        F.expr("min_by(fold, cluster_id) AS fold"),
     )
     mapped = materialise(
         structures.select("compound_id", "structure").join(reached, "compound_id")
@@ -106,6 +109,7 @@ def balanced_folds(
     With the clusters sorted by size, two deals are tried and the more even one is kept.
     Dealing back and forth keeps the folds within one largest cluster of each other.
     Cutting the sorted list into equal weights does better when a few clusters are huge.
+    To export by these folds, join them to the mapping.
     """
     per_compound = labels.where("label IS NOT NULL").groupBy("compound_id").count()
     clusters = (

@@ -6,14 +6,13 @@ from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from assaymill.functions.arrays import sorted_map
 from assaymill.operators.features import FEATURES
 from assaymill.schemas import require_known
 
-_RESULTS_DDL = (
-    "compound_id string, feature string, feature_value double, failed boolean, "
-    "error string"
-)
 _RESULTS = pa.struct(
     {
         "compound_id": pa.string(),
@@ -86,7 +85,14 @@ class PluginRegistry:
             "graph.neighbours",
             "graph.orders",
         )
-        return fields.mapInArrow(run, _RESULTS_DDL)
+        return fields.mapInArrow(run, from_arrow_type(_RESULTS))
+
+
+def with_plugin_values(table: DataFrame, results: DataFrame, feature: str) -> DataFrame:
+    """Add computed values as one map from name to value, to be cleaned and exported."""
+    values = sorted_map("feature", "feature_value", ~F.col("failed")).alias(feature)
+    per_compound = results.groupBy("compound_id").agg(values)
+    return table.join(per_compound.hint("merge"), "compound_id", "left")
 
 
 def path_sum(molecule: Molecule) -> float:

@@ -23,7 +23,7 @@ from assaymill.operators import (
     label_matrix,
     measurements,
 )
-from assaymill.operators.skew import respread, spread
+from assaymill.operators.skew import spread
 from assaymill.scratch import cached, materialise
 from assaymill.sources import deliveries, files, sdf
 from assaymill.sources.artefacts import (
@@ -135,7 +135,7 @@ def sdf_to_compounds(
     partitions = fit_partitions(spark, num_partitions, source)
     parsed = compounds.without_sound_texts(compounds.parse_records(records, id_tag))
     with cached(parsed):
-        current = respread(compounds.current_records(parsed), "compound_id", partitions)
+        current = compounds.current_records(parsed).coalesce(partitions)
         table = compounds.compound_table(current, dataset)
         facts = write_table(schemas.conform(table, schemas.COMPOUNDS, output), output)
         rejected = compounds.rejected_records(parsed)
@@ -245,13 +245,9 @@ def compute_features(
 
 
 def write_cleaned(
-    table: DataFrame,
-    output: str,
-    names: Sequence[str],
-    min_support: int = cleaning.MIN_SUPPORT,
+    table: DataFrame, vocabulary: DataFrame, output: str, names: Sequence[str]
 ) -> Facts:
-    """Write a table with the named features cleaned, and their vocabularies."""
-    vocabulary = materialise(cleaning.build_vocabulary(table, names, min_support))
+    """Write a table with the named features cleaned, and their stored vocabulary."""
 
     def write_encoded() -> Facts:
         encoded = cleaning.encode(table, vocabulary, names)
@@ -277,10 +273,22 @@ def clean_features(
     table_path: str,
     feature_names: Sequence[str],
     min_support: int = cleaning.MIN_SUPPORT,
+    frozen_path: str | None = None,
 ) -> Facts:
-    """Add a ``_clean`` column for each named feature and save the vocabularies."""
+    """Add a ``_clean`` column for each named feature and save the vocabularies.
+
+    With ``frozen_path``, the output of an earlier cleaning, its vocabularies are used
+    as they are, so that models trained on that run can score this one.
+    """
     table = read_table(spark, table_path, {"compound_id": "string"})
-    return write_cleaned(table, output, feature_names, min_support)
+    schemas.require_known(feature_names, table.columns, "feature")
+    if frozen_path:
+        saved = [vocabulary_path(frozen_path, name) for name in feature_names]
+        vocabulary = spark.read.parquet(*saved)
+    else:
+        built = cleaning.build_vocabulary(table, feature_names, min_support)
+        vocabulary = materialise(built)
+    return write_cleaned(table, vocabulary, output, feature_names)
 
 
 def write_records(

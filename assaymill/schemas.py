@@ -121,7 +121,6 @@ COMPOUNDS = {
     "properties": "map<string,string>",
 } | STRUCTURES
 LABELS = {"compound_id": "string", "assay_id": "string", "label": "int"}
-PROCESSED_ASSAYS = LABELS | {"conflict": "boolean", "n": "bigint", "p_median": "double"}
 LABELLED = {"compound_id": "string", "labels": "map<string,int>"}
 MOLECULES = {
     "compound_id": "string",

@@ -11,6 +11,9 @@ from assaymill.sources import files
 PLAIN_BYTES = (8 << 20, 256 << 20)
 COSTLY_BYTES = (1 << 20, 32 << 20)
 
+# Beyond this, the bookkeeping of a shuffle costs more than spilling larger partitions.
+MAX_PARTITIONS = 200_000
+
 _SPLIT_BYTES = 32 << 20
 
 
@@ -25,7 +28,7 @@ def fit_partitions(
     n_bytes = files.size(spark, path)
     cores = spark.sparkContext.defaultParallelism
     whole_waves = cores * max(1, round(n_bytes / least / cores))
-    return max(min(wanted, whole_waves), ceil(n_bytes / most))
+    return max(min(wanted, whole_waves), min(ceil(n_bytes / most), MAX_PARTITIONS))
 
 
 def widen(rows: DataFrame, path: str) -> DataFrame:

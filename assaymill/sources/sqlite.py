@@ -1,4 +1,4 @@
-"""Read the tables of a release's SQLite file in parallel, without a JDBC driver."""
+"""Read the tables of a release's SQLite file in parallel, without an extra jar."""
 
 import sqlite3
 from collections.abc import Iterator

@@ -1,6 +1,5 @@
 """Merging, trimming and comparing labels, and dealing them into folds."""
 
-from collections import Counter
 from itertools import combinations
 from random import Random
 from statistics import correlation
@@ -88,6 +87,8 @@ def test_folds_follow_the_smallest_cluster_and_leaks_are_found(spark):
         ("mapping", "a", 1, [0, 1]),
         ("structure", "b", 2, [0, 2]),
     ]
+    chosen = folds.fold_table(mapping.selectExpr("*", "cluster_id div 4 AS fold"))
+    assert dict(rows(chosen, "compound_id", "fold")) == {"a": 1, "b": 0, "c": 0, "z": 0}
     with pytest.raises(SchemaError, match="cluster_id"):
         folds.fold_table(mapping.drop("cluster_id"))
 

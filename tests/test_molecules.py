@@ -210,7 +210,8 @@ def test_a_failing_plugin_keeps_its_error_and_spares_the_others(molecules):
     registry = plugins.PluginRegistry()
     registry.register("path_sum", plugins.path_sum)
     registry.register("size", lambda molecule: len(molecule.elements))
-    computed = registry.compute(molecules, ["path_sum", "size"]).collect()
+    results = registry.compute(molecules, ["path_sum", "size"])
+    computed = results.collect()
     found = {row[:2]: row[2:] for row in computed}
     assert len(computed) == 2 * len(DRAWINGS)
     assert found["benzene", "path_sum"] == (27.0, False, None)
@@ -218,6 +219,8 @@ def test_a_failing_plugin_keeps_its_error_and_spares_the_others(molecules):
     error = "ValueError: the molecule is in several pieces"
     assert found["salt", "path_sum"] == (None, True, error)
     assert found["salt", "size"] == (7.0, False, None)
+    extended = by_key(plugins.with_plugin_values(molecules, results, "own"))
+    assert extended["salt"].own == {"size": 7.0}
     with pytest.raises(ValueError, match="already is a feature"):
         registry.register("ECFC4", plugins.branching)
     with pytest.raises(ValueError, match="unknown feature"):

@@ -191,6 +191,19 @@ def test_a_stage_runs_alone_from_the_command_line(spark, config, published, tmp_
         assert record.fold == CLUSTERS[name] % 2
 
 
+def test_frozen_vocabularies_give_the_same_numbers(spark, published, tmp_path):
+    few, output = str(tmp_path / "few"), str(tmp_path / "clean")
+    table = spark.read.parquet(f"{published}/features_sparse.parquet")
+    table.where("compound_id = 'C9'").write.parquet(few)
+    frozen = f"{published}/features_sparse_clean"
+    stage = STAGES["clean_sparse_features"]
+    facts = stage.run(spark, output, table_path=few, frozen_path=frozen)
+    assert facts["widths"] == completion(spark, frozen)["widths"]
+    again = spark.read.parquet(f"{output}/{jobs.CLEAN_TABLE}").first()
+    assert again.DFS8_clean
+    assert again == by_key(spark.read.parquet(f"{frozen}/{jobs.CLEAN_TABLE}"))["C9"]
+
+
 def test_a_query_runs_from_the_command_line(spark, data_dir, tmp_path, capsys):
     folders = ["--data-dir", data_dir, "--output", str(tmp_path)]
     cli.main(["query", "source_integrity", *folders])
