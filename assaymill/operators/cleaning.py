@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
 from assaymill.functions.arrays import let, sorted_map, with_computed
-from assaymill.operators.skew import lookup, with_running_total
+from assaymill.operators.skew import fits_broadcast, lookup, with_running_total
 from assaymill.schemas import require_known
 from assaymill.scratch import materialise
 
 MIN_SUPPORT = 5
 # The most kept slots of an array feature that are written into the plan as a constant.
 MAX_INLINE_SLOTS = 4_096
+# The most keys of a large vocabulary that are broadcast for being common.
+MAX_COMMON_KEYS = 1_000_000
 
 VOCABULARY_COLUMNS = [
     "feature",
@@ -143,21 +145,42 @@ def _encode_in_row(table: DataFrame, feature: str, slots: list[int]) -> DataFram
     return with_computed(table, **{f"{feature}_clean": F.expr(clean)})
 
 
-def _encode_by_join(
-    table: DataFrame, source: DataFrame, feature: str, known: DataFrame
+def _common_and_other(known: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The keys to broadcast, and the others if the vocabulary is too large for that.
+
+    Fewer than n keys can each hold more than an n-th of the entries. They are the hot
+    keys, and between them they hold most entries, which then need no shuffle by key.
+    """
+    if fits_broadcast(known):
+        return known.hint("broadcast"), None
+    (n_entries,) = known.selectExpr("sum(support)").first()
+    is_common = F.col("support") > n_entries // MAX_COMMON_KEYS
+    return lookup(known.where(is_common)), known.where(~is_common).hint("merge")
+
+
+def _numbered_entries(
+    table: DataFrame, feature: str, common: DataFrame, other: DataFrame | None
 ) -> DataFrame:
-    clean, unseen = f"{feature}_clean", f"{feature}_unseen"
-    numbers = known.where(F.col("feature") == feature).selectExpr(
-        "feature_key", "idx", "true AS seen"
+    """A feature's entries, with ``idx`` and ``seen`` where the vocabulary has them."""
+
+    def numbers(keys: DataFrame) -> DataFrame:
+        own = keys.where(F.col("feature") == feature)
+        return own.selectExpr("feature_key", "idx", "true AS seen")
+
+    rows = _feature_entries(table, feature)
+    if other is None:
+        return rows.join(numbers(common), "feature_key", "left")
+    rest = rows.join(numbers(common), "feature_key", "left_anti")
+    return rows.join(numbers(common), "feature_key").unionByName(
+        rest.join(numbers(other), "feature_key", "left")
     )
-    rows = (
-        _feature_entries(source, feature)
-        .join(numbers, "feature_key", "left")
-        .groupBy("compound_id")
-        .agg(
-            sorted_map("idx", "amount", F.expr("idx IS NOT NULL")).alias(clean),
-            F.expr(f"int(count_if(seen IS NULL)) AS `{unseen}`"),
-        )
+
+
+def _with_gathered(table: DataFrame, feature: str, numbered: DataFrame) -> DataFrame:
+    clean, unseen = f"{feature}_clean", f"{feature}_unseen"
+    rows = numbered.groupBy("compound_id").agg(
+        sorted_map("idx", "amount", F.expr("idx IS NOT NULL")).alias(clean),
+        F.expr(f"int(count_if(seen IS NULL)) AS `{unseen}`"),
     )
     filled = {
         clean: F.expr(f"coalesce(`{clean}`, map())"),
@@ -193,9 +216,10 @@ def encode(
             encoded = _encode_in_row(encoded, feature, slots)
     if joined:
         known = vocabulary if count_unseen else vocabulary.where("idx IS NOT NULL")
-        known = lookup(known.select("feature", "feature_key", "idx"))
+        keys = _common_and_other(known.drop("total", "verdict", "same_as"))
         for feature in joined:
-            encoded = _encode_by_join(encoded, table, feature, known)
+            numbered = _numbered_entries(table, feature, *keys)
+            encoded = _with_gathered(encoded, feature, numbered)
     return encoded.select(*table.columns, *added)
 
 

@@ -50,19 +50,23 @@ def spread_groups(
     return spread(frame.selectExpr("*", piece), key, "_piece").drop("_piece")
 
 
-def lookup(stored: DataFrame, max_bytes: int | None = None) -> DataFrame:
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a flat table is measured to be at most ``BROADCAST_BYTES`` in memory."""
+    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = [f"{8 * (len(stored.columns) + 2)}L"]
+    row_bytes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    (n_bytes,) = stored.selectExpr(f"sum({' + '.join(row_bytes)})").first()
+    return (n_bytes or 0) <= BROADCAST_BYTES
+
+
+def lookup(stored: DataFrame) -> DataFrame:
     """Mark a stored, flat table for a broadcast join if it is measured to be small.
 
     Otherwise it is marked for a merge join, whose hot keys adaptive execution splits.
     Left alone, the planner would go by compressed sizes, and might broadcast the other
     side because it takes exploded rows to be as few as those they came from.
     """
-    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = [f"{8 * (len(stored.columns) + 2)}L"]
-    row_bytes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    (n_bytes,) = stored.selectExpr(f"sum({' + '.join(row_bytes)})").first()
-    limit = BROADCAST_BYTES if max_bytes is None else max_bytes
-    return stored.hint("broadcast" if (n_bytes or 0) <= limit else "merge")
+    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
 
 
 def top_k(

@@ -59,13 +59,14 @@ def test_every_key_gets_the_first_verdict_that_applies(vocabulary):
     assert widths == {"counts": 3, "slots": 2, "terms": 2, "absent": 0}
 
 
-@pytest.mark.parametrize("is_large", [False, True])
+@pytest.mark.parametrize("max_keys", [None, 1, 6])
 def test_small_and_large_vocabularies_encode_alike(
-    features, vocabulary, monkeypatch, is_large
+    features, vocabulary, monkeypatch, max_keys
 ):
-    if is_large:
+    if max_keys:
         monkeypatch.setattr(cleaning, "MAX_INLINE_SLOTS", 1)
-        monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
+        monkeypatch.setattr(cleaning, "MAX_COMMON_KEYS", max_keys)
+        monkeypatch.setattr(skew, "BROADCAST_BYTES", 100)
     encoded = cleaning.encode(features, vocabulary, FEATURES)
     assert encoded.columns == features.columns + [f"{f}_clean" for f in FEATURES]
     assert {kind for _, kind in encoded.dtypes[4:]} == {"map<bigint,double>"}
