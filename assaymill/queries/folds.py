@@ -8,25 +8,41 @@ from assaymill.queries.tables import Tables
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every compound its cluster, and the fold that follows from it."""
+    """Give every compound its cluster, and the fold that follows from it.
+
+    Splitting by cluster keeps relatives out of each other's test sets. ``n_clusters``
+    other than 1 shows a gap or a contradiction in the mapping.
+    """
     tables = Tables(spark, data_dir)
     return folds.assign_folds(tables.compound_ids(), tables.read("cluster_mapping"))
 
 
 def fold_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the compounds and the structures that the mapping puts in several folds."""
+    """List the compounds and the structures that the mapping puts in several folds.
+
+    Either would make cross-validation look better than it is. A sound mapping gives no
+    rows.
+    """
     tables = Tables(spark, data_dir)
     structures = with_structure_key(tables.molecules())
     return folds.leakage(structures, tables.read("cluster_mapping"))
 
 
 def fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the compounds, clusters, labels and testable assays of each fold."""
+    """Count the compounds, clusters, labels and testable assays of each fold.
+
+    An assay is testable in a fold that has both of its labels. Fold -1 holds the
+    compounds without a cluster.
+    """
     tables = Tables(spark, data_dir)
     return folds.balance(tables.merged_labels(), tables.read("cluster_mapping"))
 
 
 def balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose new folds for whole clusters, so that the folds' labels even out."""
+    """Choose new folds for whole clusters, so that the folds' labels even out.
+
+    One row per cluster. The folds differ by at most the labels of the largest cluster,
+    whatever the order of the input.
+    """
     tables = Tables(spark, data_dir)
     return folds.balanced_folds(tables.merged_labels(), tables.read("cluster_mapping"))

@@ -18,7 +18,11 @@ def unpack_release(
     output_dir: str | None = None,
     release: int = RELEASE,
 ) -> DataFrame:
-    """Unpack a release's delivered files; give each one's status, size and records."""
+    """Unpack a release's delivered files; give each one's status, size and records.
+
+    A file is ``ok``, ``skipped`` for its name, or ``unreadable`` as gzip or UTF-8. A
+    bad delivery is quarantined and doesn't stop the release.
+    """
     tables = Tables(spark, data_dir)
     path = tables.build("unpack_release", output_dir, "sdf_files", release=release)
     return read_table(spark, report_path(path, "files")).drop("release_no")
@@ -30,20 +34,33 @@ def shard_sdf(
     output_dir: str | None = None,
     num_shards: int = NUM_SHARDS,
 ) -> DataFrame:
-    """Deal the delivered records into even shards, and list them as read back."""
+    """Deal the delivered records into even shards, and list them as read back.
+
+    Deliveries are very uneven in size; shards give the parser equal shares. No record
+    is cut, dropped or judged here.
+    """
     tables = Tables(spark, data_dir)
     path = tables.build("shard_sdf", output_dir, "sdf_files", num_shards=num_shards)
     return read_shards(spark, path, num_shards)
 
 
 def sdf_record_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every structure record that it is sound, or what is wrong with it."""
+    """Say of every structure record that it is sound, or what is wrong with it.
+
+    ``status`` is ``ok`` or the first of ``empty``, ``glued``, ``header``, ``no_atoms``,
+    ``atoms``, ``bonds``, ``no_end`` and ``no_id``. The id is given even for a broken
+    record, so that its depositor can be told.
+    """
     records = Tables(spark, data_dir).records()
     return records.select("record_id", "status", "compound_id")
 
 
 def sdf_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tagged properties of all records, sound or not."""
+    """List the tagged properties of all records, sound or not.
+
+    One row per record and tag, with the first value and the number of blocks that carry
+    the tag.
+    """
     records = Tables(spark, data_dir).read_wide("sdf_records")
     return compounds.record_properties(records, ["record_id"])
 
@@ -51,7 +68,12 @@ def sdf_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def sdf_to_compounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the compound table, in which each compound's newest record counts."""
+    """Write the compound table, in which each compound's newest record counts.
+
+    One row per compound; ``n_records`` tells how many sound records it had. The written
+    table also has properties, atoms and bonds, and broken records are quarantined
+    beside it.
+    """
     path = Tables(spark, data_dir).build("sdf_to_compounds", output_dir)
     return read_table(spark, path).drop("properties", "atoms", "bonds")
 
@@ -59,11 +81,19 @@ def sdf_to_compounds(
 def export_assays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every measurement as it is, with its assay's type, target and organism."""
+    """Write every measurement as it is, with its assay's type, target and organism.
+
+    Nothing is filtered, so later stages never need the relational source again. Keys
+    that lead nowhere give nulls.
+    """
     path = Tables(spark, data_dir).build("export_assays", output_dir, *_RELATIONAL)
     return read_table(spark, path)
 
 
 def source_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the dangling keys, repeats and unused rows of the relational tables."""
+    """Count the dangling keys, repeats and unused rows of the relational tables.
+
+    One row per check, with the rows checked and the rows found. Run it before a release
+    is used: the later jobs tolerate all of these silently.
+    """
     return integrity.check_release(*map(Tables(spark, data_dir).read, _RELATIONAL))

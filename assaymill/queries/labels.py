@@ -10,7 +10,11 @@ from assaymill.sources.tables import read_table
 
 
 def standardise_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every measurement its value in nanomolar, its potency and its label."""
+    """Give every measurement its value in nanomolar, its potency and its label.
+
+    Potency is the negative decimal logarithm of the molar value. ``problem`` says why a
+    row has no value; its comment may label it all the same.
+    """
     added = ["problem", "relation", "value_nm", "potency", "label"]
     rows = Tables(spark, data_dir).measurements()
     return rows.select("activity_id", *measurements.PAIR, *added)
@@ -19,7 +23,11 @@ def standardise_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the measurements that give no data, and count them by reason and unit."""
+    """Write the measurements that give no data, and count them by reason and unit.
+
+    Together with the rows behind the labels these are all measurements. A large count
+    for one unit usually means that the unit table lacks it.
+    """
     tables = Tables(spark, data_dir)
     rejects = measurements.rejected_measurements(tables.measurements())
     path = f"{tables.folder(output_dir)}/rejected_measurements.parquet"
@@ -29,35 +37,59 @@ def measurement_rejects(
 def process_assays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one label and median potency per compound and assay."""
+    """Write one label and median potency per compound and assay.
+
+    ``n`` counts the usable replicates. If they disagree, the label is null and
+    ``conflict`` is set. Bounds such as ``>`` don't enter ``p_median``.
+    """
     path = Tables(spark, data_dir).build("process_assays", output_dir)
     return read_table(spark, path)
 
 
 def replicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the scatter of potencies that were measured more than once."""
+    """Show the scatter of potencies that were measured more than once.
+
+    One row per compound and assay. The scatter is the noise floor that no model of
+    these potencies can beat.
+    """
     return measurements.replicate_stats(Tables(spark, data_dir).measurements())
 
 
 def replicate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the measurements that are a hundredfold or more off their replicates."""
+    """List the measurements that are a hundredfold or more off their replicates.
+
+    ``gap`` is the distance from the median in log units, and ``unit_slip`` marks gaps
+    that a wrong unit would explain. These rows are worth checking at their source.
+    """
     return measurements.replicate_outliers(Tables(spark, data_dir).measurements())
 
 
 def frequent_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the compounds that are active suspiciously often, given their assays."""
+    """List the compounds that are active suspiciously often, given their assays.
+
+    Such compounds often disturb the assay rather than bind its target, and teach a
+    model the wrong thing. ``n_expected`` is the number of actives that chance would
+    give.
+    """
     return label_matrix.frequent_hitters(materialise(Tables(spark, data_dir).labels()))
 
 
 def assay_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each assay's active, inactive, conflicting and undecided compounds."""
+    """Count each assay's active, inactive, conflicting and undecided compounds.
+
+    ``active_share`` is taken over the decided ones, and shows how unbalanced a task is.
+    """
     return label_matrix.assay_stats(Tables(spark, data_dir).labels())
 
 
 def merge_assays(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the table that all feature jobs read: structures with their labels."""
+    """Write the table that all feature jobs read: structures with their labels.
+
+    One row per compound with a label. ``label_ids`` are its assays, ascending, and
+    ``label_values`` the 1 or -1 that each gave.
+    """
     tables = Tables(spark, data_dir)
     path = tables.build_merged(tables.run_config(output_dir))
     return read_table(spark, path).selectExpr(
@@ -71,7 +103,11 @@ def merge_assays(
 
 
 def merge_keep_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the labels of all compounds, also of those that have none."""
+    """List the labels of all compounds, also of those that have none.
+
+    This is the form of the merge for prediction. ``n_open`` counts the assays that
+    tested a compound without deciding.
+    """
     tables = Tables(spark, data_dir)
     merged = label_matrix.merge(
         tables.compound_ids(), tables.labels(), keep_unlabelled=True
@@ -80,13 +116,21 @@ def merge_keep_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the compounds that have only a structure or only labels."""
+    """List the compounds that have only a structure or only labels.
+
+    These are what the merge loses. ``reason`` is ``no_label``, ``no_structure``, or
+    ``rejected_structure`` if repairing a record would save the labels.
+    """
     tables = Tables(spark, data_dir)
     return label_matrix.unmatched(tables.records(), tables.labels())
 
 
 def supported_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep and number the assays that have ten actives and ten inactives."""
+    """Keep and number the assays that have ten actives and ten inactives.
+
+    Smaller assays can be neither learned nor evaluated. ``task_no`` is the assay's
+    output position in a multitask model.
+    """
     labels = materialise(Tables(spark, data_dir).merged_labels())
     tasks = label_matrix.as_tasks(label_matrix.supported_assays(labels))
     supported = label_matrix.of_assays(labels, tasks)
@@ -94,17 +138,28 @@ def supported_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the part of the matrix in which no assay or compound is short of labels."""
+    """Keep the part of the matrix in which no assay or compound is short of labels.
+
+    Each assay left has five actives and five inactives, and each compound five labels,
+    all counted within what is left.
+    """
     return label_matrix.core(Tables(spark, data_dir).merged_labels())
 
 
 def label_pivot(spark: SparkSession, data_dir: str, n_assays: int = 8) -> DataFrame:
-    """Give the best-filled assays a column each, whose metadata names the assay."""
+    """Give the best-filled assays a column each, whose metadata names the assay.
+
+    One row per compound with a label in any of them, for tools that want a dense table.
+    """
     labels = materialise(Tables(spark, data_dir).labels().where("label IS NOT NULL"))
     chosen = label_matrix.best_filled_assays(labels, n_assays)
     return label_matrix.pivot(labels, chosen + [None] * (n_assays - len(chosen)))
 
 
 def assay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the labels of all pairs of assays that share at least ten compounds."""
+    """Compare the labels of all pairs of assays that share at least ten compounds.
+
+    ``phi`` is the correlation of the labels, and null if either is constant. Closely
+    correlated assays can be pooled, or can help each other in a multitask model.
+    """
     return assay_pairs.assay_correlation(Tables(spark, data_dir).labels())

@@ -26,7 +26,11 @@ def union_sources(
     release: bool = True,
     screen: bool = True,
 ) -> DataFrame:
-    """Stack the compounds of the sources that are switched on; quarantine bad ones."""
+    """Stack the compounds of the sources that are switched on; quarantine bad ones.
+
+    Each row is tagged with its ``dataset``, and has nulls in the other source's
+    columns. Equal structures stay apart here.
+    """
     tables = Tables(spark, data_dir)
     quarantine = f"{tables.folder(output_dir)}/quarantine"
 
@@ -52,7 +56,11 @@ def union_sources(
 
 
 def dedupe_structures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every compound of either source to the one that stands for its structure."""
+    """Map every compound of either source to the one that stands for its structure.
+
+    Atom order, coordinates and drawn hydrogens don't matter; charges and counter-ions
+    do. A compound of the release is preferred, then the smallest id.
+    """
     tables = Tables(spark, data_dir)
     released, screened = together(spark, tables.molecules, tables.substances)
     released = released.withColumn("dataset", F.lit(RELEASE_DATASET))
@@ -62,7 +70,11 @@ def dedupe_structures(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one label matrix for both sources, and the id mapping that it rests on."""
+    """Write one label matrix for both sources, and the id mapping that it rests on.
+
+    The ``n`` labels that equal structures have in one assay are pooled like replicates.
+    Screens become assays named ``SCR<number>``.
+    """
     tables = Tables(spark, data_dir)
     folder = tables.folder(output_dir)
     ids = save_table(dedupe_structures(spark, data_dir), f"{folder}/id_mapping.parquet")
@@ -71,7 +83,11 @@ def merge_sources(
 
 
 def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per target how often both sources call the same structure alike."""
+    """Show per target how often both sources call the same structure alike.
+
+    One active label makes a structure active for its source. Low ``agreement`` is a
+    reason not to pool a target.
+    """
     tables = Tables(spark, data_dir)
     by_target = targets.target_labels(tables.labels(), tables.read("assays"))
     return pooling.source_agreement(

@@ -8,55 +8,91 @@ from assaymill.sources.artefacts import save_table
 
 
 def atom_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all heavy atoms with their charge, degree and pharmacophore types."""
+    """List all heavy atoms with their charge, degree and pharmacophore types.
+
+    ``atom_no`` is the position in the record. The types are acceptor, donor,
+    lipophilic, negative and positive, by their initials.
+    """
     return structures.atom_table(Tables(spark, data_dir).molecules())
 
 
 def bond_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all bonds between heavy atoms, each with its smallest ring."""
+    """List all bonds between heavy atoms, each with its smallest ring.
+
+    ``ring_size`` is null for a bond outside all rings.
+    """
     return structures.bond_table(Tables(spark, data_dir).molecules())
 
 
 def topological_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of atoms that are at most ten bonds apart, with their distance."""
+    """List the pairs of atoms that are at most ten bonds apart, with their distance.
+
+    The pharmacophore features are histograms of these distances.
+    """
     return structures.topological_distances(Tables(spark, data_dir).molecules())
 
 
 def atom_environments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the circular code of every atom at radius 0 to 3."""
+    """List the circular code of every atom at radius 0 to 3.
+
+    This traces a circular feature that a model finds important back to its atoms.
+    """
     return structures.atom_environments(Tables(spark, data_dir).molecules())
 
 
 def path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each compound's simple paths of up to eight bonds by their spelling."""
+    """Count each compound's simple paths of up to eight bonds by their spelling.
+
+    A code such as ``C-C=O`` alternates elements and bond signs, read from the end that
+    sorts first. The path and keyed features are made of these.
+    """
     return paths.path_counts(Tables(spark, data_dir).molecules())
 
 
 def pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the bits of each key set whose patterns a compound matches."""
+    """List the bits of each key set whose patterns a compound matches.
+
+    ``n_patterns`` counts the alternatives of a bit that match. Use it to try out a
+    pattern table before a run.
+    """
     tables = Tables(spark, data_dir)
     return paths.pattern_matches(tables.molecules(), tables.read("key_patterns"))
 
 
 def largest_fragment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each compound's main piece, without counter-ions and solvents."""
+    """Describe each compound's main piece, without counter-ions and solvents.
+
+    One row per compound with heavy atoms: its number of pieces, and the main piece's
+    atoms, charge, rings and formula.
+    """
     return structures.largest_fragments(Tables(spark, data_dir).molecules())
 
 
 def compound_scaffolds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the compounds by the rings and linkers left without their side chains."""
+    """Group the compounds by the rings and linkers left without their side chains.
+
+    ``scaffold_key`` is the smallest id among the ``n_members`` compounds with the
+    scaffold; both are null without rings. Large groups are chemical series.
+    """
     return structures.scaffold_groups(Tables(spark, data_dir).molecules())
 
 
 def molecular_descriptors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each compound's size, composition, flexibility and branching."""
+    """Describe each compound's size, composition, flexibility and branching.
+
+    One row per compound, for filtering a collection or comparing two.
+    """
     return descriptors.molecular_descriptors(Tables(spark, data_dir).molecules())
 
 
 def plugin_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Run the two example plug-ins; the written table keeps each failure's error."""
+    """Run the two example plug-ins; the written table keeps each failure's error.
+
+    One row per compound and plug-in. A molecule that a plug-in can't handle is marked
+    ``failed`` instead of stopping the job.
+    """
     registry = plugins.PluginRegistry()
     registry.register("path_sum", plugins.path_sum)
     registry.register("branching", plugins.branching)

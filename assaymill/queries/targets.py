@@ -7,7 +7,11 @@ from assaymill.queries.tables import Tables
 
 
 def target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each compound one label and potency per target, by its assays' majority."""
+    """Give each compound one label and potency per target, by its assays' majority.
+
+    Each assay counts once, however many replicates it has. A tie gives no label, and
+    the potency is the median of the assays' medians.
+    """
     tables = Tables(spark, data_dir)
     return targets.target_labels_with_potency(
         tables.labels_with_potency(), tables.read("assays")
@@ -15,7 +19,11 @@ def target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the usable labels by organism and target family, with subtotals."""
+    """Count the usable labels by organism and target family, with subtotals.
+
+    ``depth`` is 2 for a family, 1 for an organism and 0 for the total; ``*`` stands for
+    all. It shows where models can be trained at all.
+    """
     tables = Tables(spark, data_dir)
     return targets.coverage(
         tables.merged_labels(), tables.read("assays"), tables.read("targets")
@@ -23,11 +31,17 @@ def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_selectivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each compound's two strongest targets and how many it hits."""
+    """Show each compound's two strongest targets and how many it hits.
+
+    A wide lead of the best over the next marks a selective compound.
+    """
     return targets.selectivity(target_labels(spark, data_dir))
 
 
 def approx_potency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the low, middle and high potency measured on each target."""
+    """Estimate the low, middle and high potency measured on each target.
+
+    The 10th, 50th and 90th percentiles show whether the label thresholds suit a target.
+    """
     tables = Tables(spark, data_dir)
     return targets.potency_quantiles(tables.measurements(), tables.read("assays"))

@@ -22,7 +22,11 @@ def _stored_compounds(tables: Tables, folder: str) -> KeyedTable:
 def upsert_compounds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the release's compounds, apply all delivered files and show the changes."""
+    """Store the release's compounds, apply all delivered files and show the changes.
+
+    Each release becomes a version of the table, and a stale revision replaces nothing.
+    ``change`` is ``inserted``, ``updated`` or ``kept``.
+    """
     tables = Tables(spark, data_dir)
     folder = tables.folder(output_dir)
     table = _stored_compounds(tables, folder)
@@ -34,7 +38,11 @@ def upsert_compounds(
 def refresh_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store circular bits; compute again only what delivered files redraw or add."""
+    """Store circular bits; compute again only what delivered files redraw or add.
+
+    The result equals a full rebuild. ``recomputed`` marks the compounds that were
+    worked on, and ``n_changed_bits`` how far each moved.
+    """
     tables = Tables(spark, data_dir)
     folder = tables.folder(output_dir)
     compounds = _stored_compounds(tables, folder)
@@ -55,7 +63,11 @@ def upsert_release_labels(
     output_dir: str | None = None,
     release: int = RELEASE,
 ) -> DataFrame:
-    """Store the labels before a release, apply it and show how each label changed."""
+    """Store the labels before a release, apply it and show how each label changed.
+
+    Only the pairs that the release measures are worked out again. ``change`` is
+    ``new``, ``relabelled``, ``remeasured`` or ``same``.
+    """
     tables = Tables(spark, data_dir)
     table = KeyedTable(spark, f"{tables.folder(output_dir)}/labels", measurements.PAIR)
     rows = tables.measurements()
@@ -72,7 +84,11 @@ def _replayed(job: jobs.StreamingJob, tables: Tables, source: str) -> DataFrame:
 def stream_sdf_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the delivered files into a compound table."""
+    """Stream the delivered files into a compound table.
+
+    The table ends up the same in any order of arrival. ``n_files`` counts the paths
+    that held the compound; bad files and records are quarantined.
+    """
     tables = Tables(spark, data_dir)
     job = jobs.CompoundIngest(spark, tables.folder(output_dir))
     return _replayed(job, tables, "sdf_files").drop("blocks")
@@ -81,7 +97,10 @@ def stream_sdf_files(
 def stream_label_consensus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the measurements into a table of labels, which later rows can withdraw."""
+    """Stream the measurements into a table of labels, which later rows can withdraw.
+
+    One row per compound and assay, with its votes and the time of the last one.
+    """
     tables = Tables(spark, data_dir)
     units = tables.read("unit_factors")
     job = jobs.LabelConsensus(spark, tables.folder(output_dir), units)
@@ -91,7 +110,11 @@ def stream_label_consensus(
 def stream_screen_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the screening results into a table of each substance's latest outcomes."""
+    """Stream the screening results into a table of each substance's latest outcomes.
+
+    The latest test decides even if it was inconclusive, and a result that is sent again
+    counts once.
+    """
     tables = Tables(spark, data_dir)
     job = jobs.ScreenLabels(spark, tables.folder(output_dir))
     return _replayed(job, tables, "screen_results")
@@ -100,7 +123,11 @@ def stream_screen_labels(
 def stream_weekly_hit_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the screening results into a table of hit rates by screen and week."""
+    """Stream the screening results into a table of hit rates by screen and week.
+
+    A jump in a week's rate suggests a fault in the screen. A late result counts in the
+    week of its test.
+    """
     tables = Tables(spark, data_dir)
     job = jobs.WeeklyHitRates(spark, tables.folder(output_dir))
     return _replayed(job, tables, "screen_results")
@@ -109,7 +136,11 @@ def stream_weekly_hit_rates(
 def stream_feature_support(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the structure records into a table of each circular code's support."""
+    """Stream the structure records into a table of each circular code's support.
+
+    A revised compound takes back its old codes. This shows when enough codes have
+    become common to renew the vocabulary.
+    """
     tables = Tables(spark, data_dir)
     job = jobs.FeatureSupport(spark, tables.folder(output_dir))
     return _replayed(job, tables, "sdf_records")
