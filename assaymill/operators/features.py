@@ -70,13 +70,10 @@ def _path_counts(molecules: DataFrame) -> DataFrame:
 
 
 def _hashed_path_bits(molecules: DataFrame, n_bits: int) -> DataFrame:
-    codes = paths.walk(molecules, _HASHED_PATH_BONDS, min_bonds=1).distinct()
-    bit = circular.fold_sql("md5(path_code)", n_bits)
-    return (
-        codes.selectExpr("compound_id", f"{bit} AS key_bit")
-        .groupBy("compound_id")
-        .agg(F.expr("sort_array(collect_set(key_bit)) AS rdkit_fp"))
-    )
+    codes = paths.path_sets(molecules, _HASHED_PATH_BONDS, min_bonds=1)
+    bits = f"transform(path_codes, code -> {circular.fold_sql('md5(code)', n_bits)})"
+    distinct = F.expr(f"sort_array(array_distinct({bits}))")
+    return with_computed(codes, rdkit_fp=distinct).drop("path_codes")
 
 
 def _keyed_bits(

@@ -87,6 +87,14 @@ def path_counts(molecules: DataFrame, max_bonds: int = MAX_BONDS) -> DataFrame:
     )
 
 
+def path_sets(
+    molecules: DataFrame, max_bonds: int = MAX_BONDS, min_bonds: int = 0
+) -> DataFrame:
+    """The distinct ``path_codes`` of each compound that has any, in no order."""
+    paths = walk(molecules, max_bonds, min_bonds).groupBy("compound_id")
+    return paths.agg(F.expr("collect_set(path_code) AS path_codes"))
+
+
 def _matchable(patterns: DataFrame) -> DataFrame:
     """The well-formed patterns, each under the smaller of its two spellings."""
     shape = rf"\A{_ELEMENT}([{_SIGNS}]{_ELEMENT}){{0,{MAX_BONDS}}}\z"
