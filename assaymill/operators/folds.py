@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.skew import with_running_total
+from assaymill.operators.skew import ungrouped, with_running_total
 from assaymill.schemas import CLUSTER_MAPPING, LABELS, conform
 from assaymill.scratch import materialise
 
@@ -75,7 +75,8 @@ def leakage(
 def balance(labels: DataFrame, mapping: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Compounds, clusters, labels and assays of each fold; -1 holds the unmapped."""
     decided = labels.where("label IS NOT NULL")
-    placed = assign_folds(decided, mapping, n_folds).fillna(-1, ["fold"])
+    mapped = ungrouped(fold_table(mapping, n_folds), "compound_id")
+    placed = decided.join(mapped, "compound_id", "left").fillna(-1, ["fold"])
     rows = materialise(placed.select("fold", "cluster_id", *LABELS))
     by_cluster = (
         rows.groupBy("fold", "cluster_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions.arrays import sorted_map
-from assaymill.operators.skew import lookup, with_running_total
+from assaymill.operators.skew import lookup, ungrouped, with_running_total
 from assaymill.schemas import LABELS, conform
 from assaymill.scratch import materialise, materialise_and_count
 
@@ -59,7 +59,7 @@ def merge(
 
 def of_compounds(labels: DataFrame, compounds: DataFrame) -> DataFrame:
     """The non-null labels of the given compounds."""
-    known = compounds.select("compound_id").distinct()
+    known = ungrouped(compounds.select("compound_id").distinct(), "compound_id")
     return labels.where("label IS NOT NULL").join(known, "compound_id", "left_semi")
 
 
@@ -129,7 +129,7 @@ def supported_assays(labels: DataFrame, min_each: int = 10) -> DataFrame:
 
 def of_assays(labels: DataFrame, assays: DataFrame) -> DataFrame:
     """The non-null labels of the given assays, with the columns that these have."""
-    return labels.where("label IS NOT NULL").join(assays, "assay_id")
+    return labels.where("label IS NOT NULL").join(materialise(assays), "assay_id")
 
 
 def as_tasks(assays: DataFrame) -> DataFrame:
@@ -143,19 +143,15 @@ def core(labels: DataFrame, min_each: int = 5, min_per_compound: int = 5) -> Dat
     An assay needs ``min_each`` actives and as many inactives. Dropping an assay can
     leave a compound short and the reverse, so both are dropped until nothing changes.
     """
-    kept, n_kept = materialise_and_count(labels.select(*LABELS).dropna())
+    kept = materialise(labels.select(*LABELS).dropna())
     while True:
-        per_assay = kept.groupBy("assay_id").agg(*_label_counts())
-        weak = per_assay.where(f"least(n_active, n_inactive) < {int(min_each)}")
-        remaining = kept.join(weak, "assay_id", "left_anti")
-        per_compound = remaining.groupBy("compound_id").count()
+        kept = of_assays(kept, supported_assays(kept, min_each)).select(*LABELS)
+        per_compound = kept.groupBy("compound_id").count()
         weak = per_compound.where(f"count < {int(min_per_compound)}")
-        remaining = remaining.join(weak, "compound_id", "left_anti")
-
-        n_before = n_kept
-        kept, n_kept = materialise_and_count(remaining.select(*LABELS))
-        if n_kept in (0, n_before):
+        weak, n_weak = materialise_and_count(weak)
+        if not n_weak:
             return kept
+        kept = materialise(kept.join(weak, "compound_id", "left_anti"))
 
 
 def best_filled_assays(labels: DataFrame, n: int) -> list[str]:

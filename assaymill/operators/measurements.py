@@ -24,7 +24,7 @@ def flatten_release(
     assays = conform(assays, ASSAYS, "assays").select(*ASSAYS)
     targets = conform(targets, TARGETS, "targets").select("target_id", "organism")
     # Joining the two small tables first leaves one join for the large one.
-    described = assays.join(targets, "target_id", "left")
+    described = lookup(assays.join(targets, "target_id", "left"))
     return (
         conform(activities, MEASUREMENTS, "activities")
         .select(*MEASUREMENTS)
@@ -41,7 +41,7 @@ def flatten_published(
 ) -> DataFrame:
     """``flatten_release`` for ``schemas.PUBLISHED_TABLES``, with their public ids."""
     names = molecule_dictionary.selectExpr("molregno", "chembl_id AS compound_id")
-    described = assays.join(target_dictionary, "tid", "left")
+    described = lookup(assays.join(target_dictionary, "tid", "left"))
     return (
         activities.join(names, "molregno", "left")
         .join(described, "assay_id", "left")

@@ -28,14 +28,22 @@ def spread(frame: DataFrame, *keys: str, partitions: int | None = None) -> DataF
     return frame.repartition(partitions or default, *keys)
 
 
+def ungrouped(frame: DataFrame, key: str) -> DataFrame:
+    """A table that was just grouped by its text ``key``, with that key copied.
+
+    Spark then shuffles it anew for a join. Only between two fresh shuffles can adaptive
+    execution split the hot keys of the other side.
+    """
+    return frame.withColumn(key, F.expr(f"substring({key}, 1)"))
+
+
 def respread(frame: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """``spread`` for a table that was just grouped by its text or binary ``key``.
+    """``spread`` for a table that was just grouped by its text ``key``.
 
-    Spark drops a repartition that repeats the shuffle before it, and then merges that
-    shuffle's partitions after all. Copying the key makes it a different shuffle.
+    Spark would drop a repartition that repeats the shuffle before it, and then merge
+    that shuffle's partitions after all.
     """
-    copied = frame.withColumn(key, F.expr(f"substring({key}, 1)"))
-    return spread(copied, key, partitions=partitions)
+    return spread(ungrouped(frame, key), key, partitions=partitions)
 
 
 def spread_groups(
@@ -50,23 +58,23 @@ def spread_groups(
     return spread(frame.selectExpr("*", piece), key, "_piece").drop("_piece")
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether a flat table is measured to be at most ``BROADCAST_BYTES`` in memory."""
-    texts = [name for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = [f"{8 * (len(stored.columns) + 2)}L"]
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = [f"{8 * (len(table.columns) + 2)}L"]
     row_bytes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
-    (n_bytes,) = stored.selectExpr(f"sum({' + '.join(row_bytes)})").first()
+    (n_bytes,) = table.selectExpr(f"sum({' + '.join(row_bytes)})").first()
     return (n_bytes or 0) <= BROADCAST_BYTES
 
 
-def lookup(stored: DataFrame) -> DataFrame:
-    """Mark a stored, flat table for a broadcast join if it is measured to be small.
+def lookup(table: DataFrame) -> DataFrame:
+    """Mark a flat table for a broadcast join if reading it shows that it is small.
 
     Otherwise it is marked for a merge join, whose hot keys adaptive execution splits.
     Left alone, the planner would go by compressed sizes, and might broadcast the other
     side because it takes exploded rows to be as few as those they came from.
     """
-    return stored.hint("broadcast" if fits_broadcast(stored) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def top_k(

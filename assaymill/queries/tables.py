@@ -162,7 +162,7 @@ class Tables:
         """The labels of the assays that are supported, and the stored fingerprints."""
         labels, fingerprints = self.stored(self.labels, self.fingerprints)
         merged = label_matrix.of_compounds(labels, fingerprints)
-        assays = scratch.materialise(label_matrix.supported_assays(merged))
+        assays = label_matrix.supported_assays(merged)
         return label_matrix.of_assays(labels, assays), fingerprints
 
     def with_fold(self, rows: DataFrame) -> DataFrame:

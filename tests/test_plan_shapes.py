@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from assaymill.operators import cleaning, features
+from assaymill.operators import cleaning, features, label_matrix, measurements
 from assaymill.operators.skew import spread
 from assaymill.queries import ingest, labels, structures
+from assaymill.queries.tables import Tables
 from assaymill.schemas import KEY_PATTERNS
 from assaymill.scratch import materialise
 from tests import builders
@@ -38,6 +39,25 @@ def test_array_features_are_encoded_without_a_shuffle(spark):
     assert shuffles(cleaning.encode(stored, vocabulary, ["a"])) == []
 
 
+def test_flattening_the_release_shuffles_no_measurement(spark, data_dir):
+    tables = map(Tables(spark, data_dir).read, ["activities", "assays", "targets"])
+    assert shuffles(measurements.flatten_release(*tables)) == []
+
+
+def test_the_labels_of_a_hot_compound_are_split_in_a_merge_join(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("skewJoin.skewedPartitionThreshold", "advisoryPartitionSize"):
+        session.conf.set(f"spark.sql.adaptive.{size}InBytes", "10k")
+    compound_id = "if(id % 2 = 0, 'hot', string(id)) AS compound_id"
+    given = session.range(100_000, numPartitions=8).selectExpr(
+        compound_id, "md5(string(id)) AS assay_id", "1 AS label"
+    )
+    joined = label_matrix.of_compounds(given, given)
+    assert len(joined.toArrow()) == 100_000
+    assert "skew=true" in plan(joined)
+
+
 def test_records_are_parsed_once_and_combined_before_they_are_grouped(spark, data_dir):
     text = plan(structures.path_counts(spark, data_dir))
     assert text.count("FileScan") == text.count("V2000") == 1
