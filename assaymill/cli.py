@@ -1,4 +1,4 @@
-"""Run a release, one of its stages or a ready-made query."""
+"""Run a release, one of its stages, a stream or a ready-made query."""
 
 import json
 import logging
@@ -16,6 +16,9 @@ from assaymill.plans.stages import STAGES
 from assaymill.queries.catalogue import all_queries
 from assaymill.session import build_session
 from assaymill.sources import artefacts, files
+from assaymill.sources.tables import read_table
+from assaymill.streaming.jobs import STREAMING_JOBS, LabelConsensus
+from assaymill.streaming.replay import read_folder
 
 
 def _summary(function: Callable) -> str:
@@ -60,6 +63,16 @@ def _query(spark: SparkSession, given: Namespace) -> object:
     return {"result": path, "n_rows": artefacts.completion(spark, path)["n_rows"]}
 
 
+def _stream(spark: SparkSession, given: Namespace) -> object:
+    """Keep a table current with the Parquet files that land in a folder."""
+    side_inputs = [read_table(spark, path) for path in given.side_inputs]
+    job = STREAMING_JOBS[given.job](spark, given.output, *side_inputs)
+    trigger = {"processingTime": f"{given.every} seconds"} if given.every else {}
+    arriving = read_folder(spark, given.input, job.input_schema)
+    job.start(arriving, **trigger).awaitTermination()
+    return {"table": job.table.path, "n_versions": len(job.table.versions())}
+
+
 def _add_option(parser: ArgumentParser, name: str, default: object) -> None:
     """Offer a stage's argument as an option of the same kind as its default."""
     match default:
@@ -101,6 +114,17 @@ def build_parser() -> ArgumentParser:
         for argument, default in stage.defaults.items():
             _add_option(options, argument, default)
 
+    streams = command("stream", _stream).add_subparsers(dest="job", **choice)
+    for name, job in STREAMING_JOBS.items():
+        options = streams.add_parser(name, help=_summary(job))
+        options.add_argument("--input", required=True)
+        options.add_argument("--output", required=True, help="checkpoint and tables")
+        options.add_argument("--every", type=int, help="poll so many seconds apart")
+        options.set_defaults(side_inputs=[])
+        if job is LabelConsensus:
+            one_path = {"nargs": 1, "required": True, "metavar": "PATH"}
+            options.add_argument("--unit-factors-path", dest="side_inputs", **one_path)
+
     queries = command("query", _query).add_subparsers(dest="query", **choice)
     for name, query in all_queries().items():
         options = queries.add_parser(name, help=_summary(query))

@@ -106,17 +106,17 @@ class Tables:
         count = fit_partitions(self.spark, jobs.NUM_PARTITIONS, source, _RECORD_BYTES)
         return respread(rows, "compound_id", count)
 
+    def current_records(self) -> DataFrame:
+        """The record that counts for each compound, partitioned by id."""
+        return self.by_compound(compounds.current_records(self.records()))
+
     def compounds(self) -> DataFrame:
         """The release's compounds, partitioned by id."""
-        current = compounds.current_records(self.records())
-        return compounds.compound_table(self.by_compound(current))
+        return compounds.compound_table(self.current_records())
 
     def molecules(self) -> DataFrame:
         """The release's compounds with their graphs, partitioned by id."""
-        current = compounds.current_records(self.records())
-        return compounds.as_molecules(
-            compounds.with_structure(self.by_compound(current))
-        )
+        return compounds.as_molecules(compounds.with_structure(self.current_records()))
 
     def substances(self) -> DataFrame:
         """The sound substances of the screening collection, with their graphs."""
@@ -129,8 +129,9 @@ class Tables:
 
     def labelled_features(self, names: Sequence[str]) -> DataFrame:
         """The compounds that have a label, with their labels and the named features."""
-        molecules, labels = together(self.spark, self.molecules, self.labels)
-        merged = label_matrix.merge(molecules.select("compound_id", "graph"), labels)
+        current, labels = together(self.spark, self.current_records, self.labels)
+        labelled = compounds.with_structure(label_matrix.merge(current, labels))
+        merged = compounds.as_molecules(labelled.drop(*compounds.VERSION_COLUMNS))
         keyed = set(names).intersection(features.KEYED_FEATURES)
         return features.add_features(
             self.by_compound(scratch.materialise(merged)),

@@ -7,7 +7,6 @@ from assaymill.operators import measurements
 from assaymill.plans import updates
 from assaymill.plans.jobs import RELEASE
 from assaymill.queries.tables import Tables
-from assaymill.schemas import SOURCE_TABLES
 from assaymill.sources.keyed_table import KeyedTable
 from assaymill.streaming import jobs
 from assaymill.streaming.replay import replay
@@ -77,10 +76,6 @@ def upsert_release_labels(
     return measurements.label_changes(table.read(version=0), table.read())
 
 
-def _replayed(job: jobs.StreamingJob, tables: Tables, source: str) -> DataFrame:
-    return replay(job, tables.read_wide(source), SOURCE_TABLES[source])
-
-
 def stream_sdf_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -91,7 +86,7 @@ def stream_sdf_files(
     """
     tables = Tables(spark, data_dir)
     job = jobs.CompoundIngest(spark, tables.folder(output_dir))
-    return _replayed(job, tables, "sdf_files").drop("blocks")
+    return replay(job, tables.read_wide("sdf_files")).drop("blocks")
 
 
 def stream_label_consensus(
@@ -104,7 +99,7 @@ def stream_label_consensus(
     tables = Tables(spark, data_dir)
     units = tables.read("unit_factors")
     job = jobs.LabelConsensus(spark, tables.folder(output_dir), units)
-    return _replayed(job, tables, "activities")
+    return replay(job, tables.read_wide("activities"))
 
 
 def stream_screen_labels(
@@ -117,7 +112,7 @@ def stream_screen_labels(
     """
     tables = Tables(spark, data_dir)
     job = jobs.ScreenLabels(spark, tables.folder(output_dir))
-    return _replayed(job, tables, "screen_results")
+    return replay(job, tables.read_wide("screen_results"))
 
 
 def stream_weekly_hit_rates(
@@ -130,7 +125,7 @@ def stream_weekly_hit_rates(
     """
     tables = Tables(spark, data_dir)
     job = jobs.WeeklyHitRates(spark, tables.folder(output_dir))
-    return _replayed(job, tables, "screen_results")
+    return replay(job, tables.read_wide("screen_results"))
 
 
 def stream_feature_support(
@@ -143,4 +138,4 @@ def stream_feature_support(
     """
     tables = Tables(spark, data_dir)
     job = jobs.FeatureSupport(spark, tables.folder(output_dir))
-    return _replayed(job, tables, "sdf_records")
+    return replay(job, tables.read_wide("sdf_records"))

@@ -1,19 +1,20 @@
 """Streaming versions of the compound, label and vocabulary jobs.
 
 Each job keeps its checkpoint and tables in one ``folder``. ``start`` takes a stream of
-the source table's columns and ``result`` reads what has been stored so far. A batch is
+the job's ``input_schema`` and ``result`` reads what has been stored so far. A batch is
 stored as the table version with the batch's number, so repeating it after a failure
 changes nothing. No job has a watermark, because no row may be dropped for being late.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from assaymill import scratch
+from assaymill import schemas, scratch
 from assaymill.concurrency import together
 from assaymill.operators import compounds, features, measurements, screens
 from assaymill.operators.skew import respread
@@ -25,6 +26,8 @@ from assaymill.sources.keyed_table import KeyedTable
 class StreamingJob(ABC):
     """A stream whose batches are upserted into tables below ``folder``."""
 
+    input_schema: ClassVar[schemas.Schema]
+
     spark: SparkSession
     folder: str
 
@@ -80,6 +83,8 @@ class AggregatingJob(StreamingJob):
 class LabelConsensus(AggregatingJob):
     """The label of every compound and assay, from a stream of measurements."""
 
+    input_schema = schemas.ACTIVITIES
+
     unit_factors: DataFrame
 
     @property
@@ -95,6 +100,8 @@ class LabelConsensus(AggregatingJob):
 class ScreenLabels(AggregatingJob):
     """The latest outcome of every substance and screen, from a stream of results."""
 
+    input_schema = schemas.SCREEN_RESULTS
+
     @property
     def table(self) -> KeyedTable:
         return self._table("outcomes", "substance_id", "screen_id")
@@ -106,6 +113,8 @@ class ScreenLabels(AggregatingJob):
 class WeeklyHitRates(AggregatingJob):
     """The hit rate of every screen and week, from a stream of results."""
 
+    input_schema = schemas.SCREEN_RESULTS
+
     @property
     def table(self) -> KeyedTable:
         return self._table("weeks", "screen_id", "week_start")
@@ -117,6 +126,8 @@ class WeeklyHitRates(AggregatingJob):
 class CompoundIngest(StreamingJob):
     """The compound table, from a stream of delivered structure files."""
 
+    input_schema = schemas.SDF_FILES
+
     @property
     def table(self) -> KeyedTable:
         return self._table("compounds", "compound_id")
@@ -143,6 +154,8 @@ class FeatureSupport(StreamingJob):
     batch touches only the counts that it changes.
     """
 
+    input_schema = schemas.SDF_RECORDS
+
     @property
     def table(self) -> KeyedTable:
         return self._table("support", "code")
@@ -185,3 +198,12 @@ class FeatureSupport(StreamingJob):
 
     def result(self) -> DataFrame:
         return self.table.read().where("support > 0")
+
+
+STREAMING_JOBS = {
+    "compounds": CompoundIngest,
+    "labels": LabelConsensus,
+    "screen_labels": ScreenLabels,
+    "weekly_hit_rates": WeeklyHitRates,
+    "feature_support": FeatureSupport,
+}

@@ -15,16 +15,15 @@ def read_folder(
     return spark.readStream.schema(ddl(schema)).options(**options).parquet(folder)
 
 
-def replay(
-    job: StreamingJob, history: DataFrame, schema: Schema, n_instalments: int = 3
-) -> DataFrame:
+def replay(job: StreamingJob, history: DataFrame, n_instalments: int = 3) -> DataFrame:
     """Send all of ``history`` through a job and return the job's result.
 
     The rows land in the job's ``inbox`` folder in instalments. After each the job
     stops, and it starts again from its checkpoint, just as it does on a schedule. No
     job depends on the order of arrival, so rows are dealt at random and need no sort.
     """
-    spark, waiting, inbox = job.spark, f"{job.folder}/waiting", f"{job.folder}/inbox"
+    spark, schema = job.spark, job.input_schema
+    waiting, inbox = f"{job.folder}/waiting", f"{job.folder}/inbox"
     instalment = f"int(rand(0) * {int(n_instalments)}) AS instalment"
     dealt = history.selectExpr(*schema, instalment)
     dealt.write.partitionBy("instalment").parquet(waiting)

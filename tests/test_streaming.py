@@ -6,7 +6,7 @@ from math import inf, nan
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from assaymill import schemas
+from assaymill import cli, schemas
 from assaymill.streaming import jobs
 from assaymill.streaming.replay import read_folder
 from tests.brute_force import Graph
@@ -15,15 +15,15 @@ from tests.builders import chain, rows, table
 SUNDAY, MONDAY = datetime(2017, 1, 8, 23), datetime(2017, 1, 9)
 
 
-def feed(job, schema, *batches):
+def feed(job, *batches):
     """Land each batch, and let the job catch up from its checkpoint."""
+    inbox, schema = f"{job.folder}/inbox", job.input_schema
     for batch in batches:
-        inbox = f"{job.folder}/inbox"
         table(job.spark, schema, batch).write.parquet(inbox, mode="append")
         job.start(read_folder(job.spark, inbox, schema)).awaitTermination()
 
 
-def feed_and_fail(job, schema, batch):
+def feed_and_fail(job, batch):
     """Fail after a batch is stored but before Spark knows, so that it is repeated."""
     store = type(job).store
 
@@ -34,7 +34,7 @@ def feed_and_fail(job, schema, batch):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(type(job), "store", store_and_fail)
         with pytest.raises(StreamingQueryException, match="lost the connection"):
-            feed(job, schema, batch)
+            feed(job, batch)
 
 
 def test_a_later_measurement_withdraws_a_label(spark, tmp_path):
@@ -45,10 +45,14 @@ def test_a_later_measurement_withdraws_a_label(spark, tmp_path):
     units = table(spark, schemas.UNIT_FACTORS, [("nM", 1.0)])
     job = jobs.LabelConsensus(spark, str(tmp_path), units)
     first = [measured("a", "active", MONDAY), measured("b", "active", None)]
-    feed_and_fail(job, schemas.ACTIVITIES, first)
+    feed_and_fail(job, first)
     assert rows(job.result(), "compound_id", "label") == [("a", 1), ("b", 1)]
     late = [measured("a", "inactive", SUNDAY), measured("b", "unclear", MONDAY)]
-    feed(job, schemas.ACTIVITIES, late)
+    inbox, units_path = f"{tmp_path}/inbox", f"{tmp_path}/units"
+    table(spark, job.input_schema, late).write.parquet(inbox, mode="append")
+    units.write.parquet(units_path)
+    folders = ["--input", inbox, "--output", job.folder]
+    cli.main(["stream", "labels", *folders, "--unit-factors-path", units_path])
     assert rows(job.result()) == [
         ("a", "A", 1, 1, True, None, MONDAY),
         ("b", "A", 1, 0, False, 1, None),
@@ -69,13 +73,16 @@ RESULTS = [
 
 def test_the_latest_outcome_decides_and_repeats_count_once(spark, tmp_path):
     job = jobs.ScreenLabels(spark, str(tmp_path))
-    feed(job, schemas.SCREEN_RESULTS, *RESULTS)
+    feed(job, *RESULTS)
     assert rows(job.result()) == [(10, 5, 3, 2, 8, None), (11, 5, 2, 5, None, -1)]
 
 
 def test_late_results_count_in_the_week_of_their_test(spark, tmp_path):
-    job = jobs.WeeklyHitRates(spark, str(tmp_path))
-    feed(job, schemas.SCREEN_RESULTS, *RESULTS)
+    job, inbox = jobs.WeeklyHitRates(spark, str(tmp_path)), f"{tmp_path}/inbox"
+    for batch in RESULTS:
+        table(spark, job.input_schema, batch).write.parquet(inbox, mode="append")
+        folders = ["--input", inbox, "--output", job.folder]
+        cli.main(["stream", "weekly_hit_rates", *folders])
     assert rows(job.result()) == [
         (5, date(2017, 1, 2), 3, 2, 2 / 3, 50.0),
         (5, date(2017, 1, 9), 1, 0, 0.0, None),
@@ -86,9 +93,9 @@ def test_a_revision_takes_back_the_codes_of_the_record_it_beats(spark, tmp_path)
     old, new, other = chain("CCS"), chain("CCN"), chain("CCO")
     job = jobs.FeatureSupport(spark, str(tmp_path))
     first = [old.record("a", revision=1), other.record("b"), None]
-    feed(job, schemas.SDF_RECORDS, enumerate(first))
-    feed_and_fail(job, schemas.SDF_RECORDS, [(3, new.record("a", revision=2))])
-    feed(job, schemas.SDF_RECORDS, enumerate(first))
+    feed(job, enumerate(first))
+    feed_and_fail(job, [(3, new.record("a", revision=2))])
+    feed(job, enumerate(first))
     a, b = Graph(new).code_counts(2), Graph(other).code_counts(2)
     expected = [(code, (code in a) + (code in b), n) for code, n in (a + b).items()]
     assert rows(job.result()) == sorted(expected)
@@ -100,8 +107,8 @@ def test_a_stale_file_replaces_nothing_and_bad_input_is_set_aside(spark, tmp_pat
     stale = f"{chain('CCS').record('a', revision=1)}$$$$\nbroken\n".encode()
     job = jobs.CompoundIngest(spark, str(tmp_path))
     first = [(1, 25, "a.sdf", newer), (2, 25, "x.sdf.gz", b"")]
-    feed_and_fail(job, schemas.SDF_FILES, first)
-    feed(job, schemas.SDF_FILES, [(3, 26, "b.sdf", stale), (4, 26, "a.sdf", newer)])
+    feed_and_fail(job, first)
+    feed(job, [(3, 26, "b.sdf", stale), (4, 26, "a.sdf", newer)])
     found = rows(job.result(), "compound_id", "revision", "n_atoms", "n_files")
     assert found == [("a", 2, 2, 2)]
     for kind, expected in (("files", (2, "unreadable")), ("records", (3, "header"))):
