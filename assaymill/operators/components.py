@@ -13,8 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaymill.operators.skew import with_group_summary
-from assaymill.scratch import materialise
+from assaymill.scratch import discard, materialise
 
 # The most edges that a task holds and contracts at a time.
 CHUNK_EDGES = 2_000_000
@@ -47,22 +46,29 @@ def _contracted(edges: DataFrame, chunk_edges: int) -> DataFrame:
             yield _stars(pa.Table.from_batches(held))
 
     # Unlike a repartition, the rebalance hint splits the partition of a hub.
-    return edges.hint("rebalance", "node").mapInArrow(contract, edges.schema)
+    stars = edges.hint("rebalance", "node").mapInArrow(contract, edges.schema)
+    return materialise(stars.distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of these."""
-    linked = with_group_summary(edges, ["node"], F.expr("min(root) AS smallest"))
+    smallest = materialise(edges.groupBy("node").agg(F.expr("min(root) AS smallest")))
     moved = "if(root = smallest, node, root) AS node"
-    return linked.selectExpr(moved, "smallest AS root").distinct()
+    linked = edges.join(smallest, "node").selectExpr(moved, "smallest AS root")
+    stars = materialise(linked.distinct())
+    discard(smallest)
+    return stars
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """Link every node's larger neighbours to the smallest node around it."""
     arcs = edges.union(edges.select("root", "node")).toDF("centre", "node")
-    smallest = F.expr("least(min(node), centre) AS root")
-    linked = with_group_summary(arcs, ["centre"], smallest)
-    return linked.where("node > centre").select("node", "root")
+    least = F.expr("least(min(node), centre) AS root")
+    smallest = materialise(arcs.groupBy("centre").agg(least))
+    linked = arcs.where("node > centre").join(smallest, "centre")
+    stars = _contracted(linked.select("node", "root"), chunk_edges)
+    discard(smallest)
+    return stars
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
@@ -80,8 +86,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """
     ordered = edges.toDF("a", "b").where("a != b")
     edges = ordered.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while True:
-        edges = materialise(_contracted(edges, chunk_edges).distinct())
-        if _is_forest_of_stars(edges):
-            return edges
-        edges = _large_star(materialise(_small_star(edges)))
+    edges = _contracted(edges, chunk_edges)
+    while not _is_forest_of_stars(edges):
+        small = _small_star(edges)
+        discard(edges)
+        edges = _large_star(small, chunk_edges)
+        discard(small)
+    return edges

@@ -1,33 +1,44 @@
 """Intermediate tables, kept on shared storage so that they survive lost executors."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.sources.artefacts import write_table
-from assaymill.sources.files import OwnFolder
+from assaymill.sources.files import OwnFolder, qualify
 
 _chosen_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
+_copies: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
+# Writer options for rows of megabytes, of which readers should load only a few at once.
+WIDE_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+}
 
-def _checkpoint_dir(spark: SparkSession) -> str:
+
+def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder or, if it names none, its warehouse."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    warehouse = qualify(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    on_one_machine = context.master.partition("[")[0] == "local"
+    if warehouse.startswith("file:") and not on_one_machine:
         raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="assaymill-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def _application_folder(spark: SparkSession) -> str:
-    root = _checkpoint_dir(spark)
+    root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
         folder = OwnFolder(spark, root, "assaymill")
@@ -36,10 +47,13 @@ def _application_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _chosen_folder.get() or _application_folder(spark)
+
+
 def new_path(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir`` that lasts for the application."""
-    folder = _chosen_folder.get() or _application_folder(spark)
-    return f"{folder}/{purpose}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -54,24 +68,37 @@ def temporary(spark: SparkSession, parent: str | None = None) -> Iterator[None]:
         folder.remove()
 
 
-def materialise(frame: DataFrame) -> DataFrame:
+def _store(frame: DataFrame, write: Callable[[str], Any]) -> tuple[DataFrame, Any]:
+    spark = frame.sparkSession
+    folder = OwnFolder(spark, _current_folder(spark), "table")
+    path = f"{folder.path}/rows"
+    outcome = write(path)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _copies[copy] = folder
+    return copy, outcome
+
+
+def materialise(
+    frame: DataFrame, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute a table once, store it and return a scan of the stored copy.
 
     Besides cutting the lineage, this tells the planner the table's true size, so it is
-    broadcast only if it really is small.
+    broadcast only if it really is small. ``options`` go to the Parquet writer.
     """
-    spark = frame.sparkSession
-    path = new_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, frame.write.options(**(options or {})).parquet)[0]
 
 
 def materialise_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialise``, and count the rows in the same pass."""
-    spark = frame.sparkSession
-    path = new_path(spark, "table")
-    n_rows = write_table(frame, path)["n_rows"]
-    return spark.read.schema(frame.schema).parquet(path), n_rows
+    copy, facts = _store(frame, lambda path: write_table(frame, path))
+    return copy, facts["n_rows"]
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free tables that ``materialise`` returned. Nothing may read them afterwards."""
+    for copy in copies:
+        _copies.pop(copy).remove()
 
 
 @contextmanager
