@@ -6,7 +6,6 @@ search bisects the directory, inflates only the blocks that can hold its keys, a
 bisects those.
 """
 
-import json
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator

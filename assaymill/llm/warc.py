@@ -180,8 +180,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where("n > 1")
         .selectExpr("content", "page.page_id AS first_id", "page.url AS refers_to_url")
     )
+    refers_to = "nullif(first_id, page_id) AS refers_to"
     return pages.join(lookup(originals), "content", "left").selectExpr(
-        "page_id", "url", "text", "nullif(first_id, page_id) AS refers_to", "refers_to_url"
+        "page_id", "url", "text", refers_to, "refers_to_url"
     )
 
 
