@@ -1,18 +1,135 @@
-"""Project a cleaned feature onto its principal axes."""
+"""Project a cleaned feature onto its principal axes, found by subspace iteration.
+
+No covariance matrix is formed. A few trial axes are a table with a row per key, and one
+step multiplies them by the sparse entries and by their transpose. Only the small matrix
+of the trial axes' inner products leaves the cluster, so a feature may have any width.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.operators import cleaning
-from assaymill.scratch import materialise
+from assaymill.operators.skew import lookup
+from assaymill.scratch import discard, materialise, materialise_and_count
 from assaymill.sources.artefacts import save_table
 
-# The covariance matrix, width by width, is decomposed on one machine.
-MAX_WIDTH = 8_192
+# Trial axes beyond the wanted ones. The more there are, the fewer steps it takes.
+SPARE_AXES = 30
+# The search ends when the axes are this close to eigenvectors, relative to the first.
+TOLERANCE = 1e-10
+
+
+def _sums(factor: str, vector: str, length: int) -> Column:
+    terms = (f"sum({factor} * {vector}[{n}])" for n in range(length))
+    return F.expr(f"array({', '.join(terms)})")
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, width)
+
+
+def _times(vectors: Column, matrix: np.ndarray) -> Column:
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        product = (_matrix(rows, len(matrix)) @ matrix).ravel()
+        offsets = np.arange(0, len(product) + 1, matrix.shape[1], np.int32)
+        return pa.ListArray.from_arrays(offsets, product)
+
+    return multiply(vectors)
+
+
+def _inner_products(vectors: DataFrame, width: int) -> np.ndarray:
+    """The inner products of the columns of a matrix, given as one array a row."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width))
+        for batch in batches:
+            rows = _matrix(batch[0], width)
+            total += rows.T @ rows
+        yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
+
+    parts = vectors.mapInArrow(per_task, "cell long, part double")
+    cells = parts.groupBy("cell").sum("part").toArrow().sort_by("cell")
+    return cells[1].to_numpy().reshape(width, width)
+
+
+def _standardised(entries: DataFrame, n: int) -> tuple[DataFrame, DataFrame, int]:
+    """The entries, the keys and their number. A cell is ``x``, or 0, less ``shift``.
+
+    The shift keeps the matrix sparse. A key that every compound has needs none.
+    """
+    squares = f"var_pop(amount) + pow(avg(amount), 2) * (1 - count(*) / {n})"
+    keys, width = materialise_and_count(
+        entries.groupBy("idx")
+        .agg(
+            F.expr(f"sum(amount) / {n} AS mean"),
+            F.expr(f"sqrt(count(*) * ({squares}) / {max(n - 1, 1)}) AS deviation"),
+            F.expr(f"count(*) = {n} AS is_full"),
+        )
+        .selectExpr("*", "if(is_full, 0, mean / deviation) AS shift")
+    )
+    x = "(amount - if(is_full, mean, 0)) / deviation AS x"
+    scaled = entries.join(lookup(keys), "idx").selectExpr("compound_id", "idx", x)
+    return materialise(scaled), keys, width
+
+
+def _points(entries: DataFrame, axes: DataFrame, n_axes: int) -> tuple[DataFrame, list]:
+    """Each compound's ``point`` on the axes before centring, and the points' centre."""
+    (centre,) = axes.select(_sums("shift", "axes", n_axes)).first()
+    weighted = entries.join(lookup(axes.select("idx", "axes")), "idx")
+    point = _sums("x", "axes", n_axes).alias("point")
+    return weighted.groupBy("compound_id").agg(point), centre
+
+
+def _with_images(entries: DataFrame, trial: DataFrame, n_axes: int) -> DataFrame:
+    """Store ``both`` the trial axes and their products with the covariance."""
+    points, centre = _points(entries, trial, n_axes)
+    centred = F.zip_with("point", F.lit(centre), lambda at, middle: at - middle)
+    images = (
+        entries.join(points.withColumn("point", centred).hint("merge"), "compound_id")
+        .groupBy("idx")
+        .agg(_sums("x", "point", n_axes).alias("images"))
+    )
+    joined = trial.join(images, "idx")
+    return materialise(
+        joined.selectExpr("idx", "shift", "concat(axes, images) AS both")
+    )
+
+
+def _principal_axes(
+    entries: DataFrame, keys: DataFrame, n_wanted: int, n_axes: int
+) -> DataFrame:
+    """Each key's loadings on the first ``axes``."""
+    start = f"""transform(sequence(0, {n_axes - 1}),
+        n -> if(idx % {n_axes} = n, xxhash64(idx) / pow(2, 63), 0D)) AS axes"""
+    pairs = _with_images(entries, keys.selectExpr("idx", "shift", start), n_axes)
+    while True:
+        # The best axes within the span of the trial axes (Rayleigh-Ritz).
+        products = _inner_products(pairs.select("both"), 2 * n_axes)
+        whiten = np.linalg.inv(np.linalg.cholesky(products[:n_axes, :n_axes]))
+        variances, best = np.linalg.eigh(whiten @ products[:n_axes, n_axes:] @ whiten.T)
+        variances, turn = variances[::-1], whiten.T @ best[:, ::-1]
+
+        def combined(of_axes: np.ndarray, of_images: np.ndarray, n: int) -> DataFrame:
+            axes = _times(F.col("both"), np.vstack([of_axes, of_images])[:, :n])
+            return pairs.select("idx", "shift", axes.alias("axes"))
+
+        residuals = combined(-turn * variances, turn, n_wanted)
+        (error,) = residuals.selectExpr("explode(axes)").selectExpr(
+            "sum(col * col)"
+        ).first()
+        if not error > (TOLERANCE * variances[0]) ** 2:
+            return materialise(combined(turn, 0 * turn, n_wanted))
+        # A trace of each axis stays, so that one without any variance doesn't vanish.
+        trace = 1e-6 * variances[0]
+        scaled = turn / (variances + trace)
+        earlier, following = pairs, combined(trace * scaled, scaled, n_axes)
+        pairs = _with_images(entries, following, n_axes)
+        discard(earlier)
 
 
 def principal_components(
@@ -29,34 +146,28 @@ def principal_components(
     and loadings of every key are saved as a table.
     """
     names = [f"pc{n + 1}" for n in range(n_components)]
-    width = cleaning.widths(vocabulary, [feature])[feature]
-    if width > MAX_WIDTH:
-        raise ValueError(f"{feature} has {width} keys; at most {MAX_WIDTH} are dense")
+    kept = vocabulary.where(
+        F.col("feature") == feature
+    ).select("feature_key", "idx").dropna()
+    numbered = cleaning.entries(table, [feature]).join(lookup(kept), "feature_key")
+    entries, keys, width = _standardised(numbered, table.count())
     if width < n_components:
         return table.selectExpr("compound_id", *[f"double(NULL) {n}" for n in names])
 
-    dense = f"""transform(sequence(0L, {width - 1}L),
-        idx -> coalesce(try_element_at(`{feature}_clean`, idx), 0D)) AS amounts"""
-    encoded = cleaning.encode(table, vocabulary, [feature])
-    vectors = materialise(encoded.selectExpr("compound_id", dense)).withColumn(
-        "amounts", array_to_vector(F.col("amounts"))
+    n_axes = min(width, n_components + SPARE_AXES)
+    axes = _principal_axes(entries, keys, n_components, n_axes)
+    (totals,) = axes.select(_sums("1", "axes", n_components)).first()
+    signs = [-1.0 if total < 0 else 1.0 for total in totals]
+    loadings = [(F.col("axes")[n] * signs[n]).alias(c) for n, c in enumerate(names)]
+    model = kept.join(keys, "idx").join(axes, "idx")
+    save_table(
+        model.select("idx", "feature_key", "mean", "deviation", *loadings), model_path
     )
-    scaler = StandardScaler(inputCol="amounts", outputCol="scaled", withMean=True)
-    scaling = scaler.fit(vectors)
-    scaled = scaling.transform(vectors)
-    rotation = PCA(k=n_components, inputCol="scaled", outputCol="point").fit(scaled)
-    axes = rotation.pc.toArray()
-    signs = np.where(axes.sum(axis=0) < 0, -1.0, 1.0)
-
-    model = {
-        "idx": np.arange(width),
-        "mean": scaling.mean.toArray(),
-        "deviation": scaling.std.toArray(),
-    } | dict(zip(names, (axes * signs).T))
-    keys = vocabulary.where(F.col("feature") == feature).select("idx", "feature_key")
-    loadings = table.sparkSession.createDataFrame(pa.table(model))
-    save_table(keys.join(loadings, "idx"), model_path)
-
-    point = vector_to_array(F.col("point"))
-    coordinates = [(point[n] * float(signs[n])).alias(c) for n, c in enumerate(names)]
-    return rotation.transform(scaled).select("compound_id", *coordinates)
+
+    points, centre = _points(entries, axes, n_components)
+    coordinates = [
+        ((F.coalesce(F.col("point")[n], F.lit(0.0)) - centre[n]) * signs[n]).alias(name)
+        for n, name in enumerate(names)
+    ]
+    placed = table.select("compound_id").join(points, "compound_id", "left")
+    return placed.select("compound_id", *coordinates)

@@ -59,16 +59,23 @@ def spread_groups(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a flat table is measured to be at most ``BROADCAST_BYTES`` in memory."""
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    """Whether a table is measured to be at most ``BROADCAST_BYTES`` in memory.
+
+    Its columns are plain values, or arrays of numbers or of structs of a few numbers.
+    """
     row_bytes = [f"{8 * (len(table.columns) + 2)}L"]
-    row_bytes += [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
+    for name, kind in table.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind.startswith("array"):
+            each = 16 + 8 * kind.count(":") if "struct" in kind else 8
+            row_bytes.append(f"{each}L * coalesce(array_size(`{name}`), 0)")
     (n_bytes,) = table.selectExpr(f"sum({' + '.join(row_bytes)})").first()
     return (n_bytes or 0) <= BROADCAST_BYTES
 
 
 def lookup(table: DataFrame) -> DataFrame:
-    """Mark a flat table for a broadcast join if reading it shows that it is small.
+    """Mark a table for a broadcast join if reading it shows that it is small.
 
     Otherwise it is marked for a merge join, whose hot keys adaptive execution splits.
     Left alone, the planner would go by compressed sizes, and might broadcast the other
@@ -77,6 +84,22 @@ def lookup(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
+def common_and_other(
+    keys: DataFrame, max_common: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The keys to broadcast, and the others if the table is too large for that.
+
+    ``support`` counts the rows that a key will be joined to. Fewer than n keys can each
+    hold more than an n-th of those. They are the hot keys, and between them they hold
+    most rows, which then need no shuffle by key.
+    """
+    if fits_broadcast(keys):
+        return keys.hint("broadcast"), None
+    (n_rows,) = keys.selectExpr("sum(support)").first()
+    is_common = F.col("support") > n_rows // max_common
+    return lookup(keys.where(is_common)), keys.where(~is_common).hint("merge")
+
+
 def top_k(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

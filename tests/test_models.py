@@ -5,7 +5,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from assaymill.models import evaluation, multitask, per_assay, ridge
+from assaymill.models import bayes, evaluation, multitask, per_assay, projection, ridge
+from assaymill.operators import cleaning, skew
 from assaymill.schemas import LABELS
 from assaymill.scratch import materialise
 from tests.brute_force import area_under_roc, digest
@@ -56,26 +57,111 @@ def test_the_shared_classifier_copes_with_a_single_class(
     assert all(0 <= score <= 1 for (score,) in found)
 
 
-def test_ridge_equals_the_normal_equations(spark):
-    random = np.random.default_rng(9)
-    matrix, target = random.random((60, 25)) < 0.15, random.normal(size=60)
-    fold = np.arange(60) % 3
-    given = [
-        ("A", f"C{n:02}", fold[n], target[n], np.flatnonzero(matrix[n]).tolist())
-        for n in range(60)
-    ]
-    schema = "assay_id string, compound_id string, fold int, target double"
-    examples = table(spark, f"{schema}, slots array<int>", given)
-    summary = materialise(ridge.training_summary(examples))
-    found = ridge.predict(examples, summary, ridge.fit(examples, summary, penalty=2.0))
-
-    design, expected = np.column_stack([np.ones(60), matrix]), np.empty(60)
-    for k in range(3):
-        x, y = design[fold != k], target[fold != k]
-        weights = np.linalg.solve(x.T @ x + np.diag([0] + [2] * 25), x.T @ y)
-        expected[fold == k] = design[fold == k] @ weights
-    predicted = [value for _, value in rows(found, "compound_id", "predicted")]
-    np.testing.assert_allclose(predicted, expected, atol=1e-5)
+def normal_equations(matrix, target, importance, objective):
+    """The intercept, followed by the weights."""
+    design = np.column_stack([np.ones(len(matrix)), matrix])
+    penalties = [objective.intercept_penalty] + [objective.penalty] * matrix.shape[1]
+    weighted = design.T * importance
+    return np.linalg.solve(weighted @ design + np.diag(penalties), weighted @ target)
+
+
+@pytest.mark.parametrize(("task_rows", "width"), [(ridge.TASK_ROWS, 900), (300, 4)])
+def test_ridge_equals_the_normal_equations_however_it_is_split(spark, task_rows, width):
+    random, n = np.random.default_rng(9), 2_060
+    matrix = random.random((n, width)) < 0.15
+    target = matrix @ random.normal(size=width) / width**0.5 + random.normal(size=n)
+    importance, fold = random.uniform(1, 3, n), np.arange(n) % 3
+    assay, objective = np.where(np.arange(n) < 60, "small", "large"), ridge.Objective(2)
+    codes = [np.flatnonzero(row).tolist() for row in matrix]
+    schema = """assay_id string, compound_id string, fold int, target double,
+        importance double, codes array<bigint>"""
+    ids = [f"C{k:04}" for k in range(n)]
+    examples = table(spark, schema, zip(assay, ids, fold, target, importance, codes))
+    models = materialise(
+        ridge.fit(ridge.for_other_folds(examples), objective, task_rows)
+    )
+    found = rows(ridge.predict(examples, models, task_rows), "compound_id", "predicted")
+
+    expected = np.empty(n)
+    for name, k in set(zip(assay, fold)):
+        train, test = (assay == name) & (fold != k), (assay == name) & (fold == k)
+        weights = normal_equations(
+            matrix[train], target[train], importance[train], objective
+        )
+        expected[test] = weights[0] + matrix[test] @ weights[1:]
+    np.testing.assert_allclose([value for _, value in found], expected, atol=1e-5)
+
+
+def test_the_shared_classifiers_saved_weights_are_optimal(
+    spark, fingerprints, tmp_path
+):
+    labels = table(spark, LABELS, MATRIX[: len(SETS)])
+    multitask.classify(labels, fingerprints, str(tmp_path))
+    names = [name for name in SETS if FOLDS[name]]
+    ordered = sorted(
+        CODES, key=lambda code: int.from_bytes(bytes.fromhex(code), signed=True)
+    )
+    matrix = np.array([[code in SETS[name] for code in ordered] for name in names])
+    target = np.array([1 if CODES[0] in SETS[name] else -1 for name in names])
+    level = target.sum() / (len(names) + multitask.PER_ASSAY.intercept_penalty)
+    shared = normal_equations(matrix, target - level, 1, multitask.SHARED)
+    left = target - shared[0] - matrix @ shared[1:]
+    own = normal_equations(matrix, left, 1, multitask.PER_ASSAY)
+    for name, expected in (("shared", shared), ("per_assay", own)):
+        saved = spark.read.parquet(f"{tmp_path}/{name}").where("fold = 0").first()
+        np.testing.assert_allclose(saved.weights, expected, atol=1e-6)
+
+
+def test_the_components_of_ten_thousand_keys_equal_a_dense_decomposition(
+    spark, tmp_path
+):
+    random = np.random.default_rng(3)
+    factors = random.normal(size=(36, 2)) * [3, 2]
+    matrix = factors @ random.normal(1, size=(2, 10_000))
+    matrix += random.normal(5, 0.01, matrix.shape)
+    matrix[:3, :4] = 0
+    given = [(f"C{n:02}", row) for n, row in enumerate(matrix)]
+    wide = materialise(table(spark, "compound_id string, dense array<double>", given))
+    vocabulary = materialise(cleaning.build_vocabulary(wide, ["dense"]))
+    found = projection.principal_components(
+        wide, vocabulary, "dense", f"{tmp_path}/axes"
+    )
+
+    matrix = (matrix - matrix.mean(axis=0)) / matrix.std(axis=0, ddof=1)
+    axes = np.linalg.svd(matrix, full_matrices=False).Vh[:2].T
+    expected = matrix @ (axes * np.sign(axes.sum(axis=0)))
+    np.testing.assert_allclose(
+        [r[1:] for r in rows(found)], expected, rtol=0, atol=1e-6
+    )
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_targets_that_know_no_code_score_zero(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(bayes, "MAX_COMMON_WEIGHTS", 10)
+    weights = [(target, "all", -target) for target in (10, 20, 30, 40, 50)]
+    weights += [(10, "some", -5), (30, "some", -5), (50, "good", 60), (20, "good", 0)]
+    held = {
+        "blank": [],
+        "mixed": ["all", "good"],
+        "negative": ["all"],
+        "partly": ["some"],
+        "unknown": ["new"],
+    }
+    found = bayes.rank_targets(
+        table(spark, "compound_id string, codes array<string>", held.items()),
+        table(spark, "target_id bigint, code string, millionths bigint", weights),
+    )
+    ranked = {name: [] for name in held}
+    for name, _, target, score in rows(found):
+        ranked[name].append((target, round(score * 1e6)))
+    assert ranked == {
+        "blank": [(10, 0), (20, 0), (30, 0)],
+        "mixed": [(50, 10), (10, -10), (20, -20)],
+        "negative": [(10, -10), (20, -20), (30, -30)],
+        "partly": [(20, 0), (40, 0), (50, 0)],
+        "unknown": [(10, 0), (20, 0), (30, 0)],
+    }
 
 
 def test_the_area_under_the_curve_counts_every_pair(spark):
