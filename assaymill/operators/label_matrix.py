@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assaymill.functions.arrays import sorted_map
 from assaymill.operators.skew import lookup, ungrouped, with_running_total
 from assaymill.schemas import LABELS, conform
-from assaymill.scratch import materialise, materialise_and_count
+from assaymill.scratch import discard, materialise, materialise_and_count
 
 LABEL_LISTS = ["map_keys(labels) AS label_ids", "map_values(labels) AS label_values"]
 
@@ -94,30 +94,39 @@ def assay_stats(labels: DataFrame) -> DataFrame:
 
 
 def frequent_hitters(
-    labels: DataFrame, min_labels: int = 10, min_z: float = 2.0
+    target_labels: DataFrame, min_targets: int = 10, false_discovery_rate: float = 0.05
 ) -> DataFrame:
-    """The compounds that are active far more often than their assays would suggest.
+    """The compounds that hit far more targets than those targets' hit rates explain.
 
-    Each label's chance of being active is the smoothed hit rate of the assay's other
-    compounds. ``z_score`` is the excess of actives in standard deviations. ``labels``
-    is read twice.
+    The assays of one target are no independent evidence, so the labels are by target. A
+    label's chance of being active is the smoothed hit rate of the target's other
+    compounds. ``surprise`` is minus the log of Hoeffding's bound on the chance of so
+    many hits, and the cut is that of Benjamini and Hochberg. The labels are read twice.
     """
-    decided = labels.where("label IS NOT NULL")
-    assays = lookup(materialise(decided.groupBy("assay_id").agg(*_label_counts())))
+    decided = target_labels.select("compound_id", "target_id", "label").dropna()
+    targets = lookup(materialise(decided.groupBy("target_id").agg(*_label_counts())))
     chance = "(n_active - int(label = 1) + 1) / (n_active + n_inactive + 1) AS p"
-    z_score = "(count_if(label = 1) - sum(p)) / sqrt(sum(p * (1 - p)))"
-    return (
-        decided.join(assays, "assay_id")
+    misses = "(n_targets - n_active)"
+    surprise = f"""round(if(n_active <= n_expected, 0,
+        n_active * ln(n_active / n_expected)
+        + coalesce({misses} * ln({misses} / (n_targets - n_expected)), 0)), 6)"""
+    tested, n_tested = materialise_and_count(
+        decided.join(targets, "target_id")
         .selectExpr("compound_id", "label", chance)
         .groupBy("compound_id")
         .agg(
-            F.expr("count(*) AS n_labels"),
+            F.expr("count(*) AS n_targets"),
             F.expr("count_if(label = 1) AS n_active"),
             F.expr("sum(p) AS n_expected"),
-            F.expr(f"round({z_score}, 6) AS z_score"),
         )
-        .where(f"n_labels >= {int(min_labels)} AND z_score >= {float(min_z)}D")
+        .where(f"n_targets >= {int(min_targets)}")
+        .withColumn("surprise", F.expr(surprise))
     )
+    ranked = with_running_total(tested, "place", [F.desc("surprise"), "compound_id"])
+    allowed = false_discovery_rate * (F.col("place") + 1) / max(n_tested, 1)
+    passing = ranked.where(F.exp(-F.col("surprise")) <= allowed)
+    (cut,) = passing.agg(F.min("surprise")).first()
+    return tested.where(F.col("surprise") >= F.lit(cut))
 
 
 def supported_assays(labels: DataFrame, min_each: int = 10) -> DataFrame:
@@ -142,16 +151,40 @@ def core(labels: DataFrame, min_each: int = 5, min_per_compound: int = 5) -> Dat
 
     An assay needs ``min_each`` actives and as many inactives. Dropping an assay can
     leave a compound short and the reverse, so both are dropped until nothing changes.
+    The matrix is stored once; each pass only takes the dropped labels off the others'
+    counts.
     """
-    kept = materialise(labels.select(*LABELS).dropna())
-    while True:
-        kept = of_assays(kept, supported_assays(kept, min_each)).select(*LABELS)
-        per_compound = kept.groupBy("compound_id").count()
-        weak = per_compound.where(f"count < {int(min_per_compound)}")
-        weak, n_weak = materialise_and_count(weak)
-        if not n_weak:
-            return kept
-        kept = materialise(kept.join(weak, "compound_id", "left_anti"))
+    matrix, line = materialise(labels.select(*LABELS).dropna()), ["is_assay", "id"]
+    crossings = matrix.selectExpr(
+        """stack(2, true, assay_id, compound_id, false, compound_id, assay_id)
+            AS (is_assay, id, crossing)""",
+        "label",
+    )
+    is_short = F.expr(
+        f"""if(is_assay, least(n_active, n_inactive) < {int(min_each)},
+            n_active + n_inactive < {int(min_per_compound)})"""
+    )
+    counts = materialise(crossings.groupBy(line).agg(*_label_counts()))
+    while not (short := counts.where(is_short)).isEmpty():
+        losses = (
+            crossings.join(short.select(line), line, "left_semi")
+            .groupBy(F.expr("NOT is_assay"), "crossing")
+            .agg(*_label_counts())
+            .toDF(*line, "lost_active", "lost_inactive")
+        )
+        left = [
+            f"n_{x} - coalesce(lost_{x}, 0) AS n_{x}" for x in ("active", "inactive")
+        ]
+        reduced = counts.where(~is_short).join(
+            losses, line, "left"
+        ).selectExpr(*line, *left)
+        counts, earlier = materialise(reduced), counts
+        discard(earlier)
+    for kept, key in (("is_assay", "assay_id"), ("NOT is_assay", "compound_id")):
+        matrix = matrix.join(
+            counts.where(kept).selectExpr(f"id AS {key}"), key, "left_semi"
+        )
+    return matrix.select(*LABELS)
 
 
 def best_filled_assays(labels: DataFrame, n: int) -> list[str]:

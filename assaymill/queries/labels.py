@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators import assay_pairs, label_matrix, measurements
+from assaymill.operators import assay_pairs, label_matrix, measurements, targets
 from assaymill.queries.tables import Tables
 from assaymill.scratch import materialise
 from assaymill.sources.artefacts import save_table
@@ -65,13 +65,15 @@ def replicate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the compounds that are active suspiciously often, given their assays.
+    """List the compounds that hit suspiciously many targets.
 
     Such compounds often disturb the assay rather than bind its target, and teach a
-    model the wrong thing. ``n_expected`` is the number of actives that chance would
-    give.
+    model the wrong thing. ``n_expected`` is the number of hits that chance would give.
+    At most one in twenty of those listed is expected to be there by chance.
     """
-    return label_matrix.frequent_hitters(materialise(Tables(spark, data_dir).labels()))
+    tables = Tables(spark, data_dir)
+    by_target = targets.target_labels(tables.labels(), tables.read("assays"))
+    return label_matrix.frequent_hitters(materialise(by_target))
 
 
 def assay_label_stats(spark: SparkSession, data_dir: str) -> DataFrame:

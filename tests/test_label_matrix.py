@@ -6,6 +6,7 @@ from statistics import correlation
 
 import pytest
 
+from assaymill import scratch
 from assaymill.operators import assay_pairs, folds, label_matrix
 from assaymill.schemas import CLUSTER_MAPPING, LABELS, SchemaError
 from tests.builders import rows, table
@@ -25,12 +26,27 @@ def test_merging_keeps_or_drops_unlabelled_compounds(spark):
     ]
 
 
-def test_trimming_follows_a_cascade_to_its_end(spark):
+def test_trimming_follows_a_cascade_to_its_end_and_frees_its_copies(spark, tmp_path):
     solid = [(c, a, label) for c, label in (("x", 1), ("y", -1)) for a in ("X", "Y")]
-    links = [(f"c{n}", f"a{n}", 1) for n in range(5)]
-    links += [(f"c{n + 1}", f"a{n}", -1) for n in range(4)] + [("x", "a4", -1)]
-    labels = table(spark, LABELS, [*solid, *links, ("x", "Z", None)])
-    assert rows(label_matrix.core(labels, min_each=1, min_per_compound=2)) == solid
+    links = [(f"c{n}", f"a{n}", 1) for n in range(15)]
+    links += [(f"c{n + 1}", f"a{n}", -1) for n in range(14)] + [("x", "a14", -1)]
+    labels = table(spark, LABELS, [*solid, *links, ("x", "Z", None)]).coalesce(1)
+    with scratch.temporary(spark, str(tmp_path)):
+        assert rows(label_matrix.core(labels, min_each=1, min_per_compound=2)) == solid
+        assert len(list(tmp_path.glob("*/table-*"))) == 2
+
+
+def test_only_the_planted_hitter_stands_out_from_random_labels(spark):
+    random = Random(11)
+    given = [
+        (f"C{c}", target, 1 if random.random() < (1 + target % 5) / 10 else -1)
+        for c in range(500)
+        for target in range(20)
+    ]
+    given += [("hitter", t, 1) for t in range(10)] + [("few", t, 1) for t in range(9)]
+    labels = table(spark, "compound_id string, target_id bigint, label int", given)
+    found = label_matrix.frequent_hitters(labels)
+    assert rows(found, "compound_id", "n_targets", "n_active") == [("hitter", 10, 10)]
 
 
 def test_pivot_columns_name_their_assays(spark):
