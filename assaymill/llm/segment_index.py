@@ -26,6 +26,8 @@ HUB_LISTS = 4
 
 _CHUNK_SHINGLES = 200_000
 _NOBODY = 0
+_PACKED_SCHEMA = """bucket long, owners array<long>, numbers array<int>,
+    are_counts boolean"""
 
 
 def _split(
@@ -38,42 +40,6 @@ def _split(
             yield batch[rows].drop_columns("shingles"), *partition.split(sets)
 
 
-def _by_bucket(batches: Batches, partition: Partition, n_buckets: int) -> Batches:
-    """Pack signatures and their owners, a family in a band, into one row per bucket.
-
-    A signature with several owners in this task is ``settled`` for them here and sent
-    on just once, so that a bucket's size doesn't depend on how common its subsets are.
-    """
-
-    def postings() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, seats, subsets in _split(batches, partition):
-            owners = rows["family"].to_numpy()[seats.row] ^ seats.band
-            filled = subsets.filled
-            yield subsets.signature[filled], owners[subsets.seat[filled]]
-
-    def packed(bucket: np.ndarray, signature: np.ndarray, owner: np.ndarray) -> dict:
-        order = np.sort(bucket << 32 | np.arange(len(bucket))).astype(np.int32)
-        runs = run_offsets(bucket[order])
-        return {
-            "bucket": bucket[order[runs[:-1]]],
-            "signatures": Ragged(signature[order].astype(np.int32), runs).to_arrow(),
-            "owners": Ragged(owner[order], runs).to_arrow(),
-        }
-
-    for signature, owner in gathered(postings(), BUCKET_SIGNATURES):
-        firsts, shared = _agreements(signature, owner)
-        sender = owner.copy()
-        sender[shared] = _NOBODY
-        sent = signature[firsts]
-        tallied, counts = np.unique(owner[shared], return_counts=True)
-        for settled, columns in (
-            (False, packed((sent >> 32) % n_buckets, sent, sender[firsts])),
-            (True, packed(tallied % n_buckets, counts, tallied)),
-        ):
-            flags = np.full(len(columns["bucket"]), settled)
-            yield pa.record_batch(columns | {"settled": flags})
-
-
 def _agreements(
     signature: np.ndarray, owner: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -88,18 +54,79 @@ def _agreements(
     return np.sort(order[runs[:-1]]), distinct[np.repeat(n_owners > 1, n_owners)]
 
 
+def _packed(
+    bucket: np.ndarray, owner: np.ndarray, number: np.ndarray, are_counts: bool
+) -> pa.RecordBatch:
+    """One row per bucket, with its owners and their signatures or counts."""
+    order = np.sort(bucket << 32 | np.arange(len(bucket))).astype(np.int32)
+    runs = run_offsets(bucket[order])
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[runs[:-1]]],
+            "owners": Ragged(owner[order], runs).to_arrow(),
+            "numbers": Ragged(number[order].astype(np.int32), runs).to_arrow(),
+            "are_counts": np.full(len(runs) - 1, are_counts),
+        }
+    )
+
+
+def _by_signature(batches: Batches, partition: Partition, n_buckets: int) -> Batches:
+    """Deal signatures and their owners, each a family in a band, into buckets.
+
+    A signature with several owners in this task is counted for them here and sent on
+    just once, so that a bucket's size doesn't depend on how common its subsets are.
+    """
+
+    def postings() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, seats, subsets in _split(batches, partition):
+            owners = rows["family"].to_numpy()[seats.row] ^ seats.band
+            filled = subsets.filled
+            yield subsets.signature[filled], owners[subsets.seat[filled]]
+
+    for signature, owner in gathered(postings(), BUCKET_SIGNATURES):
+        firsts, shared = _agreements(signature, owner)
+        counted, counts = np.unique(owner[shared], return_counts=True)
+        yield _packed(counted % n_buckets, counted, counts, are_counts=True)
+        owner[shared], sent = _NOBODY, signature[firsts]
+        yield _packed((sent >> 32) % n_buckets, owner[firsts], sent, are_counts=False)
+
+
 def _count_shared(bucket: pa.Table) -> pa.Table:
+    """Each owner's counts so far, plus its signatures here that others have too."""
     rows = bucket.combine_chunks().to_batches()[0]
-    numbers, owners = (Ragged.from_arrow(rows[c]) for c in ("signatures", "owners"))
-    settled = np.repeat(rows["settled"].to_numpy(zero_copy_only=False), owners.sizes)
-    open_owners = owners.values[~settled]
-    _, shared = _agreements(numbers.values[~settled], open_owners)
+    owners, numbers = (Ragged.from_arrow(rows[name]) for name in ("owners", "numbers"))
+    is_count = np.repeat(
+        rows["are_counts"].to_numpy(zero_copy_only=False), owners.sizes
+    )
+    signed = owners.values[~is_count]
+    _, shared = _agreements(numbers.values[~is_count], signed)
     counts = {
-        "owner": np.append(owners.values[settled], open_owners[shared]),
-        "n": np.append(numbers.values[settled], np.ones(len(shared), np.int64)),
+        "owner": np.append(owners.values[is_count], signed[shared]),
+        "n": np.append(numbers.values[is_count], np.ones(len(shared), np.int64)),
     }
-    sums = pa.table(counts).group_by("owner", use_threads=False)
-    return sums.aggregate([("n", "sum")])
+    sums = pa.table(counts).group_by(
+        "owner", use_threads=False
+    ).aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n_shared"})
+
+
+def _shared_subsets(sets: DataFrame, partition: Partition, n_buckets: int) -> DataFrame:
+    """For each ``owner``, at least the number of its subsets that others hold too."""
+
+    def by_owner(bucket: pa.Table) -> pa.Table:
+        counted = _count_shared(bucket)
+        owner, counts = counted["owner"].to_numpy(), counted["n_shared"].to_numpy()
+        return pa.table(_packed(owner % n_buckets, owner, counts, are_counts=True))
+
+    by_signature = partial(_by_signature, partition=partition, n_buckets=n_buckets)
+    return (
+        sets.select("family", "shingles")
+        .mapInArrow(by_signature, _PACKED_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(by_owner, _PACKED_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(_count_shared, "owner long, n_shared long")
+    )
 
 
 def contested(profiles: DataFrame, sets: DataFrame, partition: Partition) -> DataFrame:
@@ -115,17 +142,7 @@ def contested(profiles: DataFrame, sets: DataFrame, partition: Partition) -> Dat
     (n_shingles,) = profiles.selectExpr("coalesce(sum(n_shingles), 0)").first()
     cores = sets.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, ceil(n_shingles / 2 / BUCKET_SIGNATURES))
-    shared = (
-        sets.select("family", "shingles")
-        .mapInArrow(
-            partial(_by_bucket, partition=partition, n_buckets=n_buckets),
-            "bucket long, signatures array<int>, owners array<long>, settled boolean",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_count_shared, "owner long, n_sum long")
-        .groupBy("owner")
-        .agg(F.expr("sum(n_sum) AS n_shared"))
-    )
+    shared = _shared_subsets(sets, partition, n_buckets).hint("merge")
     return (
         profiles.selectExpr("set_id", "family", "inline(seats)")
         .withColumn("owner", F.expr("family ^ band"))
