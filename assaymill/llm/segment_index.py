@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assaymill.llm.blocks import Batches
 from assaymill.llm.ragged import Ragged, gathered, ranges, run_offsets, slices
 from assaymill.llm.segments import SKETCH_WORDS, Partition, Seats, Subsets, sketches
-from assaymill.operators.skew import lookup, tiled_join
+from assaymill.operators.skew import tiled_join
 from assaymill.scratch import materialise
 
 # The signatures that a task sorts at a time, on either side of the shuffle.
@@ -224,7 +224,7 @@ def _index(sets: DataFrame, partition: Partition) -> DataFrame:
     )
     mixed = lists.where("n_subsets > 0 AND first_family < last_family")
     mixed = materialise(mixed.drop("first_family"))
-    return materialise(entries.join(lookup(mixed), "signature"))
+    return materialise(entries.join(mixed.hint("merge"), "signature"))
 
 
 def _allocate(index: DataFrame) -> DataFrame:
@@ -282,7 +282,7 @@ def candidate_pairs(sets: DataFrame, partition: Partition) -> DataFrame:
     probes = materialise(_allocate(index).join(sketched, "set_id"))
     own = ["family", "at_home", "size", "sketch"]
     listed = materialise(
-        index.join(lookup(probes.select(key)), key, "left_semi")
+        index.join(probes.select(key), key, "left_semi")
         .join(sketched, "set_id")
         .selectExpr(*key, "set_id AS other_id", *(f"{c} AS other_{c}" for c in own))
     )
