@@ -154,14 +154,17 @@ def similar_groups(
 
 def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
     """Each group's document with the smallest id, once and with all its columns."""
-    groups = similar_groups(docs, **settings)
-    kept = materialise(groups.where("doc_id = component_id").groupBy("doc_id").count())
+    groups = similar_groups(docs, **settings).groupBy("doc_id", "component_id").count()
+    surplus = materialise(groups.where("doc_id != component_id OR count > 1"))
+    docs = docs.where("doc_id IS NOT NULL")
 
-    def among(ids: DataFrame) -> DataFrame:
+    def joined(ids: DataFrame, how: str) -> DataFrame:
         ids = lookup(ids.select("doc_id"))
-        return docs.join(ids, docs.doc_id == ids.doc_id, "left_semi")
+        return docs.join(ids, docs.doc_id == ids.doc_id, how)
 
-    single, repeated = among(kept.where("count = 1")), kept.where("count > 1")
+    single, repeated = joined(surplus, "left_anti"), surplus.where(
+        "doc_id = component_id"
+    )
     if repeated.isEmpty():
         return single
-    return single.union(among(repeated).dropDuplicates(["doc_id"]))
+    return single.union(joined(repeated, "left_semi").dropDuplicates(["doc_id"]))

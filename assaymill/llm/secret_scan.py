@@ -40,7 +40,7 @@ KINDS = (*PATTERNS, OPAQUE)
 
 # A document's layers may hold this many bytes, and this many times its own size more.
 # Only bombs get there. Their span is then reported as opaque, so nothing passes unseen.
-ROOM_BYTES = 32 << 20
+ROOM_BYTES = 8 << 20
 ROOM_FACTOR = 32
 MASK = "[REDACTED]"
 
