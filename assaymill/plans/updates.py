@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assaymill.concurrency import together
 from assaymill.operators import compounds, features, measurements
 from assaymill.operators.skew import spread
-from assaymill.scratch import cached, materialise
+from assaymill.scratch import cached, discard, materialise
 from assaymill.sources import artefacts, deliveries
 from assaymill.sources.keyed_table import KeyedTable
 
@@ -25,13 +25,28 @@ def _quarantine(rows: DataFrame, folder: str, version: int) -> None:
 
 
 def apply_records(
-    table: KeyedTable, parsed: DataFrame, version: int | None = None
-) -> int:
-    """Insert the compounds of parsed records, or replace the rows that they beat."""
-    winners = compounds.current_records(parsed).drop("n_records")
-    if table.versions():
-        winners = compounds.superseding(winners, table.read())
-    return table.upsert(winners, version)
+    table: KeyedTable, records: DataFrame, quarantine_dir: str, version: int
+) -> DataFrame:
+    """Insert the compounds of records, or replace the rows that they beat.
+
+    The rows are those of the compound stage, so the table can go into a merge; their
+    ``n_records`` counts within the winner's batch. Broken records go to ``records``
+    below ``quarantine_dir``. Returns the parsed records.
+    """
+    parsed = materialise(
+        compounds.without_sound_texts(compounds.parse_records(records))
+    )
+
+    def upsert() -> None:
+        winners = compounds.current_records(parsed)
+        if table.versions():
+            winners = materialise(winners)
+            winners = compounds.superseding(winners, table.matching(winners))
+        table.upsert(compounds.compound_table(winners), version)
+
+    broken, folder = compounds.rejected_records(parsed), f"{quarantine_dir}/records"
+    together(table.spark, upsert, partial(_quarantine, broken, folder, version))
+    return parsed
 
 
 def apply_deliveries(
@@ -49,19 +64,15 @@ def apply_deliveries(
     version = table.next_version() if version is None else version
     with cached(deliveries.unpack(delivered)) as parts:
         # One file may hold most records, so they are spread before they are parsed.
-        parsed = compounds.parse_records(spread(deliveries.records(parts)))
-        parsed = materialise(compounds.without_sound_texts(parsed))
-        unreadable = deliveries.unreadable_files(parts)
-        broken = compounds.rejected_records(parsed)
-        writes = [
-            partial(apply_records, table, parsed, version),
-            partial(_quarantine, unreadable, f"{quarantine_dir}/files", version),
-            partial(_quarantine, broken, f"{quarantine_dir}/records", version),
-        ]
-        if sightings:
-            seen = parsed.where("status = 'ok'").select("compound_id", "file_path")
-            writes.append(partial(sightings.upsert, seen.distinct(), version))
-        together(table.spark, *writes)
+        records = spread(deliveries.records(parts))
+        parsed = apply_records(table, records, quarantine_dir, version)
+        _quarantine(
+            deliveries.unreadable_files(parts), f"{quarantine_dir}/files", version
+        )
+    if sightings:
+        seen = parsed.where("status = 'ok'").select("compound_id", "file_path")
+        sightings.upsert(seen.distinct(), version)
+    discard(parsed)
 
 
 def apply_releases(
@@ -92,7 +103,9 @@ def refresh_features(
 
     The table keeps as ``drawing`` a digest of the ``mol_block`` behind each row.
     """
-    stale = current.withColumn("drawing", F.sha2("mol_block", 256))
+    stale = current.drop("atoms", "bonds").withColumn(
+        "drawing", F.sha2("mol_block", 256)
+    )
     if table.versions():
         stale = stale.join(table.read(), ["compound_id", "drawing"], "left_anti")
     structures = compounds.with_structure(spread(stale, "compound_id"))

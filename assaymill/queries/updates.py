@@ -14,7 +14,8 @@ from assaymill.streaming.replay import replay
 
 def _stored_compounds(tables: Tables, folder: str) -> KeyedTable:
     table = KeyedTable(tables.spark, f"{folder}/compounds", ["compound_id"])
-    updates.apply_records(table, tables.records(), version=0)
+    records = tables.read_wide("sdf_records")
+    updates.apply_records(table, records, f"{folder}/first_quarantine", version=0)
     return table
 
 
@@ -86,7 +87,8 @@ def stream_sdf_files(
     """
     tables = Tables(spark, data_dir)
     job = jobs.CompoundIngest(spark, tables.folder(output_dir))
-    return replay(job, tables.read_wide("sdf_files")).drop("blocks")
+    shown = ["compound_id", "revision", "mol_block", "n_atoms", "n_bonds", "n_files"]
+    return replay(job, tables.read_wide("sdf_files")).select(shown)
 
 
 def stream_label_consensus(

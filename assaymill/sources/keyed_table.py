@@ -1,64 +1,74 @@
-"""A Parquet table that takes upserts at the cost of the changed rows alone."""
+"""A Parquet table that takes upserts at the cost of the buckets that they touch."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from assaymill.sources import artefacts, files
-from assaymill.sources.tables import read_table
+from assaymill.sources.artefacts import Facts
 
-_VERSION_FOLDER = re.compile(r"([0-9]{8})-(full|changes)")
+N_BUCKETS = 16
+# Up to this many looked-up keys are handed to the Parquet reader, which then skips
+# pages.
+MAX_PUSHED_KEYS = 200
+
+# For each bucket, the version that holds it in full and those that changed it since.
+Chains = Mapping[str, list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A folder of numbered versions, each holding all rows or only the changed ones.
+    """A folder of numbered versions, each with the changed rows of some key buckets.
 
     Every version is an artefact, so a writer that stops half-way leaves the last
-    complete version readable. After ``max_changes`` versions of changes the next is
-    written in full, which bounds the work of a read. Keys are never null, there is one
-    writer at a time, and old versions are left for the owner to expire.
+    complete version readable. A bucket with ``max_changes`` layers of changes is
+    written in full by the next version, which bounds the work of a read. ``n_buckets``
+    is fixed by the first version and should leave about a gigabyte in each. Keys are
+    never null, and there is one writer at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    n_buckets: int = N_BUCKETS
     max_changes: int = 8
 
-    def _folders(self) -> dict[int, str]:
-        names = files.list_names(self.spark, self.path)
-        matches = filter(None, map(_VERSION_FOLDER.fullmatch, names))
-        return {int(match[1]): f"{self.path}/{match[0]}" for match in matches}
-
-    def _chain(self, version: int | None) -> list[str]:
-        """The last full version up to ``version`` and the changes after it."""
-        chain: list[str] = []
-        for number, folder in self._folders().items():
-            if version is None or number <= version:
-                chain = [folder] if folder.endswith("full") else [*chain, folder]
-        return chain
-
-    def _overlay(self, full: DataFrame, *changes: DataFrame) -> DataFrame:
-        if not changes:
-            return full
-        keys = list(self.keys)
-        changed = reduce(
-            DataFrame.unionByName,
-            [rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)],
-        )
-        untouched = full.join(changed.select(keys), keys, "left_anti")
-        if len(changes) > 1:
-            rank = F.row_number().over(Window.partitionBy(keys).orderBy("_age"))
-            changed = changed.withColumn("_age", rank).where("_age = 1")
-        return changed.drop("_age").unionByName(untouched)
+    def _folder(self, version: int, bucket: str | None = None) -> str:
+        return f"{self.path}/{version:08d}" + (f"/bucket={bucket}" if bucket else "")
+
+    def _facts(self, version: int | None) -> Facts:
+        reached = [n for n in self.versions() if version is None or n <= version]
+        if not reached:
+            raise FileNotFoundError(f"{self.path} has no such version")
+        return artefacts.completion(self.spark, self._folder(reached[-1]))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(n_buckets)).cast("string")
+
+    def _current(self, facts: Facts, chains: Chains) -> DataFrame:
+        """The latest row of each key in the given buckets, with its ``_version``."""
+        keys, schema = list(self.keys), StructType.fromJson(facts["row_schema"])
+
+        def layers(chosen: slice) -> DataFrame:
+            folders = [self._folder(n, b) for b in chains for n in chains[b][chosen]]
+            if not folders:
+                return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.read.schema(schema).parquet(*folders)
+
+        newest_first = Window.partitionBy(keys).orderBy(F.desc("_version"))
+        full, changes = layers(slice(1)), layers(slice(1, None))
+        latest = changes.withColumn("_age", F.row_number().over(newest_first))
+        untouched = full.join(changes.select(keys), keys, "left_anti")
+        return latest.where("_age = 1").drop("_age").unionByName(untouched)
 
     def versions(self) -> list[int]:
         """The numbers of the complete versions, ascending."""
-        return list(self._folders())
+        names = files.list_names(self.spark, self.path)
+        return [int(name) for name in names if re.fullmatch("[0-9]{8}", name)]
 
     def next_version(self) -> int:
         """The number after the latest version; 0 for a table that has none yet."""
@@ -66,25 +76,67 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        chain = self._chain(version)
-        if not chain:
-            raise FileNotFoundError(f"{self.path} has no such version")
-        return self._overlay(*[read_table(self.spark, folder) for folder in chain])
+        facts = self._facts(version)
+        return self._current(facts, facts["chains"]).drop("_version")
+
+    def matching(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows with the keys of ``rows``, which is read more than once.
+
+        Only the buckets of those keys are opened.
+        """
+        facts, keys, leading = self._facts(version), list(self.keys), self.keys[0]
+        touched = rows.select(self._bucket(facts["n_buckets"])).distinct().collect()
+        stored = self._current(
+            facts, {b: facts["chains"].get(b, []) for (b,) in touched}
+        )
+        values = [value for (value,) in rows.select(leading).take(MAX_PUSHED_KEYS + 1)]
+        if len(values) <= MAX_PUSHED_KEYS:
+            stored = stored.where(F.col(leading).isin(values))
+        return stored.drop("_version").join(rows.select(keys), keys, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
         """Insert or replace rows, one per key, and return the new version's number.
 
         Giving the number makes the call repeatable: an existing version is left alone.
         """
-        following = self.next_version()
+        following, keys = self.next_version(), list(self.keys)
         version = following if version is None else version
         if version in self.versions():
             return version
         if version < following:
             raise ValueError(f"{self.path} is already past version {version}")
-        chain = self._chain(None)
-        kind = "changes" if 0 < len(chain) <= self.max_changes else "full"
-        if kind == "full":
-            rows = self._overlay(*[read_table(self.spark, f) for f in chain], rows)
-        artefacts.save_table(rows, f"{self.path}/{version:08d}-{kind}")
+
+        rows = rows.withColumn("_version", F.lit(version))
+        first = {"n_buckets": self.n_buckets, "row_schema": rows.schema.jsonValue()}
+        facts = self._facts(None) if following else first | {"chains": {}}
+        chains, n_buckets = facts["chains"], facts["n_buckets"]
+        if due := {b: chains[b] for b in chains if len(chains[b]) > self.max_changes}:
+            newest_first = Window.partitionBy(keys).orderBy(F.desc("_version"))
+            both = rows.unionByName(self._current(facts, due))
+            ranked = both.withColumn("_age", F.row_number().over(newest_first))
+            rows = ranked.where("_age = 1").drop("_age")
+
+        def write(draft: str) -> Facts:
+            placed = rows.withColumn("bucket", self._bucket(n_buckets))
+            ordered = placed.hint(
+                "rebalance", "bucket"
+            ).sortWithinPartitions("bucket", *keys)
+            ordered.write.partitionBy("bucket").parquet(draft)
+            kept = {b: chains[b] for b in chains if b not in due}
+            for name in files.list_names(self.spark, draft):
+                if bucket := name.partition("bucket=")[2]:
+                    kept[bucket] = [*kept.get(bucket, []), version]
+            return facts | {"chains": kept}
+
+        artefacts.build(self.spark, self._folder(version), write)
         return version
+
+    def obsolete(self, oldest: int) -> list[str]:
+        """The folders that no read of version ``oldest`` or later needs.
+
+        Nothing is deleted here: the table's owner may remove these once its readers
+        have moved on.
+        """
+        needed = {n for chain in self._facts(oldest)["chains"].values() for n in chain}
+        earlier = [n for n in self.versions() if n <= oldest][:-1]
+        return [self._folder(n) for n in earlier if n not in needed]

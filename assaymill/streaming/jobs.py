@@ -7,7 +7,7 @@ changes nothing. No job has a watermark, because no row may be dropped for being
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from assaymill.concurrency import together
 from assaymill.operators import compounds, features, measurements, screens
 from assaymill.operators.skew import respread
 from assaymill.plans.updates import apply_deliveries
-from assaymill.sources.keyed_table import KeyedTable
+from assaymill.sources.keyed_table import N_BUCKETS, KeyedTable
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,10 @@ class StreamingJob(ABC):
 
     spark: SparkSession
     folder: str
+    n_buckets: int = field(default=N_BUCKETS, kw_only=True)
 
     def _table(self, name: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, self.n_buckets)
 
     @property
     @abstractmethod
@@ -165,8 +166,9 @@ class FeatureSupport(StreamingJob):
         counted = self._table("counted_compounds", "compound_id")
         arrived = compounds.current_records(compounds.parse_records(batch))
         if batch_id:
-            before = counted.read(batch_id - 1)
-            arrived = compounds.superseding(scratch.materialise(arrived), before)
+            arrived = scratch.materialise(arrived)
+            before = scratch.materialise(counted.matching(arrived, batch_id - 1))
+            arrived = compounds.superseding(arrived, before)
         structures = compounds.with_structure(respread(arrived, "compound_id"))
         arrived = scratch.materialise(
             features.add_features(compounds.as_molecules(structures), ["ECFC4"]).select(
@@ -177,9 +179,9 @@ class FeatureSupport(StreamingJob):
         changes = self._counts(arrived, +1)
         if batch_id:
             replaced = before.join(arrived, "compound_id", "left_semi")
-            changes = self._summed(changes.unionByName(self._counts(replaced, -1)))
-            stored = self.table.read(batch_id - 1).join(changes, "code", "left_semi")
-            changes = changes.unionByName(stored)
+            changes = changes.unionByName(self._counts(replaced, -1))
+            changes = scratch.materialise(self._summed(changes))
+            changes = changes.unionByName(self.table.matching(changes, batch_id - 1))
         together(
             self.spark,
             lambda: counted.upsert(arrived, batch_id),
