@@ -16,6 +16,8 @@ from assaymill.plans.stages import STAGES
 from assaymill.queries.catalogue import all_queries
 from assaymill.session import build_session
 from assaymill.sources import artefacts, files
+from assaymill.sources.keyed_table import N_BUCKETS
+from assaymill.sources.partitioning import AUTO
 from assaymill.sources.tables import read_table
 from assaymill.streaming.jobs import STREAMING_JOBS, LabelConsensus
 from assaymill.streaming.replay import read_folder
@@ -66,7 +68,9 @@ def _query(spark: SparkSession, given: Namespace) -> object:
 def _stream(spark: SparkSession, given: Namespace) -> object:
     """Keep a table current with the Parquet files that land in a folder."""
     side_inputs = [read_table(spark, path) for path in given.side_inputs]
-    job = STREAMING_JOBS[given.job](spark, given.output, *side_inputs)
+    job = STREAMING_JOBS[given.job](
+        spark, given.output, *side_inputs, n_buckets=given.n_buckets
+    )
     trigger = {"processingTime": f"{given.every} seconds"} if given.every else {}
     arriving = read_folder(spark, given.input, job.input_schema)
     job.start(arriving, **trigger).awaitTermination()
@@ -78,10 +82,12 @@ def _add_option(parser: ArgumentParser, name: str, default: object) -> None:
     match default:
         case bool():
             kind = {"action": BooleanOptionalAction}
+        case int() if name == "num_partitions":
+            kind = {"type": lambda text: text if text == AUTO else int(text)}
         case int() | float():
             kind = {"type": type(default)}
         case list():
-            kind = {"nargs": "+"}
+            kind = {"nargs": "+", "required": not default}
         case _:
             kind = {"required": default is Parameter.empty}
     shown = None if default in (None, Parameter.empty) else f"default: {default}"
@@ -120,6 +126,9 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--input", required=True)
         options.add_argument("--output", required=True, help="checkpoint and tables")
         options.add_argument("--every", type=int, help="poll so many seconds apart")
+        options.add_argument(
+            "--n-buckets", type=int, default=N_BUCKETS, help="of a new table"
+        )
         options.set_defaults(side_inputs=[])
         if job is LabelConsensus:
             one_path = {"nargs": 1, "required": True, "metavar": "PATH"}

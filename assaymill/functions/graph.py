@@ -71,6 +71,11 @@ def scaffold_graph(graph: str) -> Column:
         named_struct('alive', array_repeat(true, size({graph})), 'settled', false),
         (state, unused) -> if(state.settled, state, {peel}),
         state -> state.alive)"""
+    return subgraph(graph, survivors)
+
+
+def subgraph(graph: str, kept: str) -> Column:
+    """The graph of the atoms that an array of booleans marks as ``kept``."""
     nodes = f"""transform(filter({graph}, (atom, k) -> alive[k]), atom -> named_struct(
         'atom_no', atom.atom_no,
         'element', atom.element,
@@ -80,7 +85,22 @@ def scaffold_graph(graph: str) -> Column:
             n -> int(array_position(members, n)) - 1),
         'orders', filter(atom.orders, (o, k) -> alive[atom.neighbours[k]])))"""
     members = "filter(transform(alive, (unused, k) -> k), k -> alive[k])"
-    return F.expr(let(nodes, alive=survivors, members=members))
+    return F.expr(let(nodes, alive=kept, members=members))
+
+
+def cut_graph(graph: str, a: str, b: str) -> Column:
+    """The graph with a single bond cut, and each half of it ending in an atom ``*``."""
+    stub = """named_struct(
+        'element', '*', 'charge', 0, 'neighbours', array({}), 'orders', array(1))"""
+    rewired = f"""transform({graph}, (atom, k) -> named_struct(
+        'element', atom.element,
+        'charge', atom.charge,
+        'neighbours', transform(atom.neighbours, n -> CASE
+            WHEN k = {a} AND n = {b} THEN size({graph})
+            WHEN k = {b} AND n = {a} THEN size({graph}) + 1
+            ELSE n END),
+        'orders', atom.orders))"""
+    return F.expr(f"concat({rewired}, array({stub.format(a)}, {stub.format(b)}))")
 
 
 def _bond_sum(atom: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
 from assaymill.functions.arrays import let, sorted_map, with_computed
-from assaymill.operators.skew import fits_broadcast, lookup, with_running_total
+from assaymill.operators.skew import common_and_other, with_running_total
 from assaymill.schemas import require_known
 from assaymill.scratch import materialise
 
@@ -145,48 +145,38 @@ def _encode_in_row(table: DataFrame, feature: str, slots: list[int]) -> DataFram
     return with_computed(table, **{f"{feature}_clean": F.expr(clean)})
 
 
-def _common_and_other(known: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The keys to broadcast, and the others if the vocabulary is too large for that.
-
-    Fewer than n keys can each hold more than an n-th of the entries. They are the hot
-    keys, and between them they hold most entries, which then need no shuffle by key.
-    """
-    if fits_broadcast(known):
-        return known.hint("broadcast"), None
-    (n_entries,) = known.selectExpr("sum(support)").first()
-    is_common = F.col("support") > n_entries // MAX_COMMON_KEYS
-    return lookup(known.where(is_common)), known.where(~is_common).hint("merge")
-
-
 def _numbered_entries(
-    table: DataFrame, feature: str, common: DataFrame, other: DataFrame | None
+    table: DataFrame, vocabulary: DataFrame, features: list[str]
 ) -> DataFrame:
-    """A feature's entries, with ``idx`` and ``seen`` where the vocabulary has them."""
+    """All entries, with ``idx`` and ``seen`` where the vocabulary has them."""
+    key = ["feature_no", "feature_key"]
+    feature_no = F.array_position(F.lit(features), F.col("feature")).alias("feature_no")
+    known = vocabulary.select(feature_no, "feature_key", "idx", "support")
+    common, other = common_and_other(known.where("feature_no > 0"), MAX_COMMON_KEYS)
 
     def numbers(keys: DataFrame) -> DataFrame:
-        own = keys.where(F.col("feature") == feature)
-        return own.selectExpr("feature_key", "idx", "true AS seen")
+        return keys.selectExpr(*key, "idx", "true AS seen")
 
-    rows = _feature_entries(table, feature)
-    if other is None:
-        return rows.join(numbers(common), "feature_key", "left")
-    rest = rows.join(numbers(common), "feature_key", "left_anti")
-    return rows.join(numbers(common), "feature_key").unionByName(
-        rest.join(numbers(other), "feature_key", "left")
+    rows = entries(table, features).select(
+        "compound_id", feature_no, "feature_key", "amount"
     )
+    if other is None:
+        return rows.join(numbers(common), key, "left")
+    rest = rows.join(
+        numbers(common), key, "left_anti"
+    ).join(numbers(other), key, "left")
+    return rows.join(numbers(common), key).unionByName(rest)
 
 
-def _with_gathered(table: DataFrame, feature: str, numbered: DataFrame) -> DataFrame:
-    clean, unseen = f"{feature}_clean", f"{feature}_unseen"
-    rows = numbered.groupBy("compound_id").agg(
-        sorted_map("idx", "amount", F.expr("idx IS NOT NULL")).alias(clean),
-        F.expr(f"int(count_if(seen IS NULL)) AS `{unseen}`"),
-    )
-    filled = {
-        clean: F.expr(f"coalesce(`{clean}`, map())"),
-        unseen: F.expr(f"coalesce(`{unseen}`, 0)"),
-    }
-    return table.join(rows.hint("merge"), "compound_id", "left").withColumns(filled)
+def _gathered(numbered: DataFrame, features: list[str]) -> DataFrame:
+    """One row per compound, with all features' maps and their counts of unseen keys."""
+    columns = []
+    for number, feature in enumerate(features, 1):
+        is_kept = F.expr(f"feature_no = {number} AND idx IS NOT NULL")
+        is_unseen = f"feature_no = {number} AND seen IS NULL"
+        columns.append(sorted_map("idx", "amount", is_kept).alias(f"{feature}_clean"))
+        columns.append(F.expr(f"int(count_if({is_unseen})) AS `{feature}_unseen`"))
+    return numbered.groupBy("compound_id").agg(*columns)
 
 
 def encode(
@@ -201,7 +191,7 @@ def encode(
     ``<feature>_unseen`` counts its keys that the vocabulary has no verdict on.
 
     The few kept slots of an array are picked within each row, without a shuffle. Other
-    features are joined with the vocabulary, which should be a stored table.
+    features are stacked and joined once with the vocabulary, which should be stored.
     """
     require_known(features, table.columns, "feature")
     suffixes = ["clean", "unseen"] if count_unseen else ["clean"]
@@ -216,10 +206,18 @@ def encode(
             encoded = _encode_in_row(encoded, feature, slots)
     if joined:
         known = vocabulary if count_unseen else vocabulary.where("idx IS NOT NULL")
-        keys = _common_and_other(known.drop("total", "verdict", "same_as"))
-        for feature in joined:
-            numbered = _numbered_entries(table, feature, *keys)
-            encoded = _with_gathered(encoded, feature, numbered)
+        numbered = _numbered_entries(table, known, joined)
+        rows = _gathered(numbered if count_unseen else numbered.where("seen"), joined)
+        empty = {"clean": "map()", "unseen": "0"}
+        encoded = encoded.join(rows.hint("merge"), "compound_id", "left").withColumns(
+            {
+                f"{name}_{suffix}": F.expr(
+                    f"coalesce(`{name}_{suffix}`, {empty[suffix]})"
+                )
+                for name in joined
+                for suffix in suffixes
+            }
+        )
     return encoded.select(*table.columns, *added)
 
 

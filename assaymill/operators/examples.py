@@ -5,37 +5,79 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType
 
-from assaymill.operators.features import BIT_FEATURES
 from assaymill.operators.label_matrix import LABEL_LISTS
-from assaymill.schemas import LABELLED, conform, require_known
+from assaymill.schemas import BITS, LABELLED, conform, require_known
 
 
 def _ids_and_values(table: DataFrame, feature: str) -> tuple[str, str]:
-    column = f"`{feature}`"
-    match table.schema[feature].dataType:
+    column, field = f"`{feature}`", table.schema[feature]
+    is_bits = BITS.items() <= field.metadata.items()
+    match field.dataType:
         case MapType(keyType=IntegralType(), valueType=NumericType()):
             return f"map_keys({column})", f"map_values({column})"
-        case ArrayType(elementType=IntegralType()) if feature in BIT_FEATURES:
-            return column, f"array_repeat(1, size({column}))"
+        case ArrayType(elementType=IntegralType()) if is_bits:
+            return column, f"array_repeat(1, array_size({column}))"
         case ArrayType(elementType=NumericType()):
             return f"transform({column}, (value, slot) -> slot)", column
+        case NumericType():
+            return f"nvl2({column}, array(0), NULL)", f"array_compact(array({column}))"
         case other:
             raise ValueError(
                 f"{feature} is {other.simpleString()}; clean it before exporting it"
             )
 
 
+def record_changes(old: DataFrame, new: DataFrame, bits: Sequence[str]) -> DataFrame:
+    """How each compound's training record differs between two exports as read back.
+
+    ``labels_gained`` are the assays that only the new record labels so, ``labels_lost``
+    the reverse, and ``<feature>_changed`` counts the ``bits`` set in just one record.
+    """
+    lists = {"labels": "arrays_zip(label_ids, label_values)"}
+    lists |= {feature: f"`{feature}_ids`" for feature in bits}
+
+    def side(records: DataFrame, name: str) -> DataFrame:
+        fields = ", ".join(f"{sql} AS `{field}`" for field, sql in lists.items())
+        return records.selectExpr("compound_id", f"struct(fold, {fields}) AS {name}")
+
+    def only_in(one: str, other: str, field: str) -> str:
+        own = f"{one}.`{field}`"
+        return f"coalesce(array_except({own}, {other}.`{field}`), {own}, array())"
+
+    def n_changed(field: str) -> str:
+        gained, lost = only_in("new", "old", field), only_in("old", "new", field)
+        return f"size({gained}) + size({lost})"
+
+    both = side(old, "old").join(side(new, "new"), "compound_id", "full")
+    return both.selectExpr(
+        "compound_id",
+        "coalesce(new.fold, old.fold) AS fold",
+        f"""CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped'
+            WHEN {" + ".join(map(n_changed, lists))} > 0 THEN 'changed'
+            ELSE 'same' END AS change""",
+        f"{only_in('new', 'old', 'labels')}.label_ids AS labels_gained",
+        f"{only_in('old', 'new', 'labels')}.label_ids AS labels_lost",
+        *[f"{n_changed(feature)} AS `{feature}_changed`" for feature in bits],
+    )
+
+
 def training_examples(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each compound's id, fold and labels, and two aligned lists per feature.
 
-    A cleaned feature gives its numbers and amounts, a bit feature its bits with the
-    value 1, and any other array its positions and values.
+    A cleaned feature gives its numbers and amounts, a column marked as ``BITS`` its
+    bits with the value 1, any other array its positions and values, and a number itself
+    under the id 0. A null gives empty lists. A pooled table's ``kept_id`` and
+    ``dataset`` together name its compounds.
     """
     require_known(features, table.columns, "feature")
     lists = []
     for feature in features:
-        ids, values = _ids_and_values(table, feature)
+        ids, values = (
+            f"coalesce({x}, array())" for x in _ids_and_values(table, feature)
+        )
         lists.append(f"CAST({ids} AS array<bigint>) AS `{feature}_ids`")
         lists.append(f"CAST({values} AS array<float>) AS `{feature}_values`")
     checked = conform(table, LABELLED | {"fold": "int"}, "feature table")
-    return checked.selectExpr("compound_id", "fold", *LABEL_LISTS, *lists)
+    is_pooled = "kept_id" in table.columns
+    names = ["kept_id AS compound_id", "dataset"] if is_pooled else ["compound_id"]
+    return checked.selectExpr(*names, "fold", *LABEL_LISTS, *lists)

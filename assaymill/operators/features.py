@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions import circular, graph, pharmacophores
-from assaymill.functions.arrays import sorted_map, with_computed
+from assaymill.functions.arrays import with_computed
 from assaymill.operators import paths
-from assaymill.schemas import MOLECULES, conform, require_known
+from assaymill.operators.skew import lookup
+from assaymill.schemas import BITS, MOLECULES, conform, require_known
 
 FINGERPRINT_BITS = 2048
 
@@ -64,51 +65,58 @@ def _with_pharmacophores(molecules: DataFrame) -> DataFrame:
     return with_computed(molecules, SHED=pharmacophores.pair_entropies("CATS2D"))
 
 
-def _path_counts(molecules: DataFrame) -> DataFrame:
-    counts = sorted_map("path_code", F.expr("int(n_paths)")).alias("DFS8")
-    return paths.path_counts(molecules).groupBy("compound_id").agg(counts)
-
-
-def _hashed_path_bits(molecules: DataFrame, n_bits: int) -> DataFrame:
-    codes = paths.path_sets(molecules, _HASHED_PATH_BONDS, min_bonds=1)
-    bits = f"transform(path_codes, code -> {circular.fold_sql('md5(code)', n_bits)})"
-    distinct = F.expr(f"sort_array(array_distinct({bits}))")
-    return with_computed(codes, rdkit_fp=distinct).drop("path_codes")
-
-
-def _keyed_bits(
-    molecules: DataFrame, names: list[str], patterns: DataFrame | None
+def _path_features(
+    molecules: DataFrame,
+    names: list[str],
+    patterns: DataFrame | None,
+    n_bits: int,
+    counted: DataFrame | None,
 ) -> DataFrame:
-    """The bits of several key sets, from one walk."""
-    if patterns is None:
-        raise ValueError(f"{names} need a table of key patterns")
-    chosen = patterns.where(F.col("key_set").isin(names))
-    own_bits = [f"if(key_set = '{name}', key_bit, NULL) AS {name}" for name in names]
-    return (
-        paths.matching_patterns(molecules, chosen)
-        .selectExpr("compound_id", *own_bits)
-        .groupBy("compound_id")
-        .agg(*[F.expr(f"sort_array(collect_set({name})) AS {name}") for name in names])
+    """Any ``PATH_FEATURES`` from one walk, or from none if paths are ``counted``."""
+    depths = {"DFS8": paths.MAX_BONDS, "rdkit_fp": _HASHED_PATH_BONDS}
+    keyed = [name for name in names if name in KEYED_FEATURES]
+    if keyed:
+        if patterns is None:
+            raise ValueError(f"{keyed} need a table of key patterns")
+        patterns = lookup(paths.matchable(patterns.where(F.col("key_set").isin(keyed))))
+    if counted is None:
+        depths |= dict.fromkeys(keyed, paths.longest(patterns) if keyed else 0)
+        found = paths.walk(molecules, max(depths[name] for name in names))
+        if keyed == names:
+            found = found.join(patterns, "path_code", "left_semi")
+        counts = found.groupBy("compound_id", "path_code").count()
+    else:
+        counts = counted.selectExpr(
+            "compound_id", "explode(DFS8) AS (path_code, count)"
+        )
+    if keyed:
+        counts = counts.join(
+            patterns, "path_code", "inner" if keyed == names else "left"
+        )
+
+    # A path comes once for each of its patterns, so with keys even counts need a set.
+    gather = "collect_set" if keyed else "collect_list"
+    entries = f"sort_array({gather}(struct(path_code, int(count))))"
+    is_hashed = f"{paths.n_bonds_sql('path_code')} BETWEEN 1 AND {_HASHED_PATH_BONDS}"
+    bits = {"rdkit_fp": (is_hashed, circular.fold_sql("md5(path_code)", n_bits))}
+    bits |= {n: (f"key_set = '{n}' AND count >= min_count", "key_bit") for n in keyed}
+    columns = {"DFS8": f"map_from_entries({entries})"} | {
+        name: f"sort_array(collect_set(if({is_set}, {bit}, NULL)))"
+        for name, (is_set, bit) in bits.items()
+    }
+    return counts.groupBy("compound_id").agg(
+        *[F.expr(columns[n]).alias(n) for n in names]
     )
 
 
-def _with_path_features(
-    molecules: DataFrame, names: list[str], patterns: DataFrame | None, n_bits: int
-) -> DataFrame:
-    parts = []
-    if keyed := [name for name in names if name in KEYED_FEATURES]:
-        parts.append(_keyed_bits(molecules, keyed, patterns))
-    if "rdkit_fp" in names:
-        parts.append(_hashed_path_bits(molecules, n_bits))
-    if "DFS8" in names:
-        parts.append(_path_counts(molecules))
-    table = molecules
-    for part in parts:
-        # The planner takes a generator's output to be as small as its input, and would
-        # broadcast it without the hint.
-        table = table.join(part.hint("merge"), "compound_id", "left")
-    empty = {name: "array()" if name in BIT_FEATURES else "map()" for name in names}
-    return table.withColumns({n: F.expr(f"coalesce({n}, {empty[n]})") for n in names})
+def _joined(molecules: DataFrame, computed: DataFrame) -> DataFrame:
+    # The planner takes a generator's output to be as small as its input, and would
+    # broadcast it without the hint.
+    table = molecules.join(computed.hint("merge"), "compound_id", "left")
+    empty = {
+        n: "array()" if n in BIT_FEATURES else "map()" for n in computed.columns[1:]
+    }
+    return table.withColumns({n: F.expr(f"coalesce({n}, {empty[n]})") for n in empty})
 
 
 def add_features(
@@ -116,23 +124,29 @@ def add_features(
     names: Sequence[str],
     patterns: DataFrame | None = None,
     n_bits: int = FINGERPRINT_BITS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add those of the named features that the table doesn't have yet.
 
     No row is lost and no feature is null. For ``PATH_FEATURES``, pass the molecules
     partitioned by their unique id, as ``skew.spread`` leaves them; then nothing here
-    shuffles.
+    shuffles. ``counted``, a table with the same compounds' ``DFS8``, saves the walk.
     """
     require_known(names, FEATURES, "feature")
     table = conform(molecules, MOLECULES, "molecules")
     missing = [name for name in dict.fromkeys(names) if name not in molecules.columns]
     if of_paths := [name for name in missing if name in PATH_FEATURES]:
-        table = _with_path_features(table, of_paths, patterns, n_bits)
+        table = _joined(
+            table, _path_features(table, of_paths, patterns, n_bits, counted)
+        )
     if of_circles := [name for name in missing if name in _RADII]:
         table = _with_circular(table, of_circles, n_bits)
     if "CATS2D" in missing or "SHED" in missing:
         table = _with_pharmacophores(table)
-    return table.select(*molecules.columns, *missing)
+    added = [
+        F.col(n).alias(n, metadata=BITS) if n in BIT_FEATURES else n for n in missing
+    ]
+    return table.select(*molecules.columns, *added)
 
 
 def fingerprints(molecules: DataFrame, radius: int = 2) -> DataFrame:

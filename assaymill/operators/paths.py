@@ -17,7 +17,8 @@ _SIGNS = "-=#:"
 _ELEMENT = "[A-Z][a-z]{0,2}"
 
 
-def _n_bonds(code: str) -> str:
+def n_bonds_sql(code: str) -> str:
+    """SQL for the number of bonds that a path code spells."""
     return f"length({code}) - length(translate({code}, '{_SIGNS}', ''))"
 
 
@@ -82,7 +83,7 @@ def path_counts(molecules: DataFrame, max_bonds: int = MAX_BONDS) -> DataFrame:
     return counts.selectExpr(
         "compound_id",
         "path_code",
-        f"{_n_bonds('path_code')} AS n_bonds",
+        f"{n_bonds_sql('path_code')} AS n_bonds",
         "count AS n_paths",
     )
 
@@ -95,7 +96,7 @@ def path_sets(
     return paths.agg(F.expr("collect_set(path_code) AS path_codes"))
 
 
-def _matchable(patterns: DataFrame) -> DataFrame:
+def matchable(patterns: DataFrame) -> DataFrame:
     """The well-formed patterns, each under the smaller of its two spellings."""
     shape = rf"\A{_ELEMENT}([{_SIGNS}]{_ELEMENT}){{0,{MAX_BONDS}}}\z"
     tokens = f"regexp_extract_all(path_code, '{_ELEMENT}|.', 0)"
@@ -104,15 +105,19 @@ def _matchable(patterns: DataFrame) -> DataFrame:
     return sound.select("key_set", "key_bit", "min_count", canonical.alias("path_code"))
 
 
+def longest(patterns: DataFrame) -> int:
+    """The most bonds in any of the ``matchable`` patterns."""
+    return patterns.selectExpr(f"max({n_bonds_sql('path_code')})").first()[0] or 0
+
+
 def matching_patterns(molecules: DataFrame, patterns: DataFrame) -> DataFrame:
     """The ``key_set`` and ``key_bit`` of every pattern that each compound matches.
 
     A pattern matches if at least ``min_count`` paths spell it from either end. The walk
     goes no deeper than the longest pattern, and other paths are dropped uncounted.
     """
-    patterns = lookup(_matchable(patterns))
-    longest = patterns.selectExpr(f"max({_n_bonds('path_code')})").first()[0]
-    paths = walk(molecules, longest or 0).join(patterns, "path_code", "left_semi")
+    patterns = lookup(matchable(patterns))
+    paths = walk(molecules, longest(patterns)).join(patterns, "path_code", "left_semi")
     return (
         paths.groupBy("compound_id", "path_code")
         .count()

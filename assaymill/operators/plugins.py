@@ -1,27 +1,25 @@
 """Run a user's own per-molecule features, written in Python, over all compounds."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from math import sqrt
+from pkgutil import resolve_name
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from assaymill.functions.arrays import sorted_map
-from assaymill.operators.features import FEATURES
-from assaymill.schemas import require_known
+from assaymill.operators.features import FEATURE_GROUPS, FEATURES
+from assaymill.schemas import BITS, require_known
 
-_RESULTS = pa.struct(
-    {
-        "compound_id": pa.string(),
-        "feature": pa.string(),
-        "feature_value": pa.float64(),
-        "failed": pa.bool_(),
-        "error": pa.string(),
-    }
-)
+# Each kind of feature: its column's type, and how a plug-in's result is put into that.
+KINDS = {
+    "number": (pa.float64(), float),
+    "bits": (pa.list_(pa.int32()), lambda bits: sorted(set(map(int, bits)))),
+    "counts": (pa.map_(pa.string(), pa.float64()), lambda c: sorted(c.items())),
+}
 
 
 @dataclass(frozen=True)
@@ -40,52 +38,112 @@ class Molecule:
     orders: list[list[int]]
 
 
-Plugin = Callable[[Molecule], float]
+class Plugin(NamedTuple):
+    function: Callable[[Molecule], Any]
+    kind: str
+    group: str | None
 
+    @property
+    def outcome(self) -> pa.StructType:
+        return pa.struct({"value": KINDS[self.kind][0], "error": pa.string()})
 
-def _attempt(name: str, plugin: Plugin, molecule: Molecule) -> tuple:
-    try:
-        return molecule.compound_id, name, float(plugin(molecule)), False, None
-    except Exception as error:
-        message = f"{type(error).__name__}: {error}"
-        return molecule.compound_id, name, None, True, message
+    def attempt(self, molecule: Molecule) -> dict:
+        """A molecule's ``value``, or the ``error`` if there is none of this kind."""
+        column_type, convert = KINDS[self.kind]
+        try:
+            value = pa.scalar(convert(self.function(molecule)), column_type)
+            return {"value": value.as_py()}
+        except Exception as error:
+            return {"error": f"{type(error).__name__}: {error}"}
 
 
 @dataclass
 class PluginRegistry:
-    """User features by name."""
+    """User features by name. A run finds a registry as ``package.module:NAME``."""
 
     plugins: dict[str, Plugin] = field(default_factory=dict)
 
-    def register(self, name: str, plugin: Plugin) -> None:
-        """Add a feature under a name that no built-in or earlier feature has."""
+    @staticmethod
+    def named(name: str) -> "PluginRegistry":
+        """Import the registry that a configuration names."""
+        registry = resolve_name(name)
+        if not isinstance(registry, PluginRegistry):
+            raise ValueError(f"{name} is no PluginRegistry")
+        return registry
+
+    def register(
+        self,
+        name: str,
+        function: Callable[[Molecule], Any],
+        kind: str = "number",
+        group: str | None = None,
+    ) -> None:
+        """Add a feature under a name that no built-in or earlier feature has.
+
+        By its ``kind``, the function returns a number, the integers of its set bits, or
+        a mapping from text to count.
+        """
+        require_known([kind], KINDS, "kind of feature")
         if name in FEATURES or name in self.plugins:
             raise ValueError(f"there already is a feature named {name}")
-        self.plugins[name] = plugin
+        if group in FEATURE_GROUPS:
+            raise ValueError(f"{group} is a built-in feature group")
+        self.plugins[name] = Plugin(function, kind, group)
 
-    def compute(self, molecules: DataFrame, names: Sequence[str]) -> DataFrame:
-        """One row per compound and feature; a failed one keeps its ``error``."""
+    def kinds_in(self, group: str) -> dict[str, str]:
+        """The features of a group, each with its kind."""
+        groups = {plugin.group for plugin in self.plugins.values()} - {None}
+        require_known([group], groups, "feature group")
+        return {name: p.kind for name, p in self.plugins.items() if p.group == group}
+
+    def _outcomes(self, names: Sequence[str]) -> Column:
         require_known(names, self.plugins, "feature")
         chosen = {name: self.plugins[name] for name in names}
+        outcomes = pa.struct({name: plugin.outcome for name, plugin in chosen.items()})
+
+        @F.arrow_udf(from_arrow_type(outcomes))
+        def run(rows: pa.Array) -> pa.Array:
+            molecules = (Molecule(**row.as_py()) for row in rows)
+            tried = [{n: p.attempt(m) for n, p in chosen.items()} for m in molecules]
+            return pa.array(tried, outcomes)
+
+        return run(
+            F.expr(
+                """struct(compound_id, mol_block, graph.element AS elements,
+                graph.charge AS charges, graph.neighbours, graph.orders)"""
+            )
+        )
+
+    def compute(self, molecules: DataFrame, names: Sequence[str]) -> DataFrame:
+        """One row per compound and number feature; a failed one keeps its ``error``."""
+        tried = molecules.select("compound_id", self._outcomes(names).alias("all"))
+        return (
+            tried.select("compound_id", "all.*")
+            .unpivot("compound_id", None, "feature", "outcome")
+            .selectExpr(
+                "compound_id",
+                "feature",
+                "outcome.value AS feature_value",
+                "outcome.error IS NOT NULL AS failed",
+                "outcome.error",
+            )
+        )
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                results = [
-                    _attempt(name, plugin, Molecule(**row))
-                    for row in batch.to_pylist()
-                    for name, plugin in chosen.items()
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(results, _RESULTS))
-
-        fields = molecules.selectExpr(
-            "compound_id",
-            "mol_block",
-            "graph.element AS elements",
-            "graph.charge AS charges",
-            "graph.neighbours",
-            "graph.orders",
+    def add_group(self, molecules: DataFrame, group: str) -> DataFrame:
+        """Add a group's features, null where they fail, and a map of ``errors``."""
+        kinds = self.kinds_in(group)
+        if taken := set(molecules.columns) & {*kinds, "errors"}:
+            raise ValueError(f"the table already has the columns {sorted(taken)}")
+        tried = self._outcomes(list(kinds))
+        values = [
+            tried[name]["value"].alias(name, metadata=BITS if kind == "bits" else {})
+            for name, kind in kinds.items()
+        ]
+        errors = F.create_map(
+            *[c for n in kinds for c in (F.lit(n), tried[n]["error"])]
         )
-        return fields.mapInArrow(run, from_arrow_type(_RESULTS))
+        failures = F.map_filter(errors, lambda _, error: error.isNotNull())
+        return molecules.select("*", *values, failures.alias("errors"))
 
 
 def with_plugin_values(table: DataFrame, results: DataFrame, feature: str) -> DataFrame:
@@ -93,33 +151,3 @@ def with_plugin_values(table: DataFrame, results: DataFrame, feature: str) -> Da
     values = sorted_map("feature", "feature_value", ~F.col("failed")).alias(feature)
     per_compound = results.groupBy("compound_id").agg(values)
     return table.join(per_compound.hint("merge"), "compound_id", "left")
-
-
-def path_sum(molecule: Molecule) -> float:
-    """An example plug-in, the Wiener index: the distances of all atom pairs, summed."""
-    n_atoms = len(molecule.neighbours)
-    if not n_atoms:
-        raise ValueError("the molecule has no heavy atoms")
-    total = 0
-    for source in range(n_atoms):
-        distance, queue = {source: 0}, [source]
-        for atom in queue:
-            for neighbour in molecule.neighbours[atom]:
-                if neighbour not in distance:
-                    distance[neighbour] = distance[atom] + 1
-                    queue.append(neighbour)
-        if len(queue) < n_atoms:
-            raise ValueError("the molecule is in several pieces")
-        total += sum(distance.values())
-    return total / 2
-
-
-def branching(molecule: Molecule) -> float:
-    """An example plug-in, the Randic index: a bond adds 1 / sqrt(degree x degree)."""
-    around = molecule.neighbours
-    return sum(
-        1 / sqrt(len(around[a]) * len(around[b]))
-        for a in range(len(around))
-        for b in around[a]
-        if a < b
-    )

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.functions import circular
 from assaymill.functions.arrays import with_computed
+from assaymill.operators import label_matrix
 from assaymill.operators.compounds import RELEASE_DATASET, SCREEN_DATASET
 from assaymill.operators.measurements import agreement
 from assaymill.operators.skew import with_group_summary
@@ -59,6 +60,34 @@ def pool_labels(labels: DataFrame, id_mapping: DataFrame) -> DataFrame:
     return moved.groupBy(*_KEPT, "assay_id").agg(*agreement())
 
 
+def _pooled_id(dataset: str, compound_id: str) -> Column:
+    return F.concat_ws(":", dataset, compound_id)
+
+
+def merge_pooled(
+    molecules: DataFrame, labels: DataFrame, id_mapping: DataFrame
+) -> DataFrame:
+    """The kept molecules that have a pooled label, in the form of a merged table.
+
+    Two sources may use the same id, so ``compound_id`` is prefixed with the ``dataset``
+    and ``kept_id`` holds the original.
+    """
+    pooled = pool_labels(labels, id_mapping).withColumn(
+        "compound_id", _pooled_id(*_KEPT)
+    )
+    ids = {"kept_id": F.col("compound_id"), "compound_id": _pooled_id(*_COMPOUND)}
+    return label_matrix.merge(molecules.withColumns(ids), pooled)
+
+
+def pool_clusters(mapping: DataFrame, id_mapping: DataFrame) -> DataFrame:
+    """The cluster mapping for ``merge_pooled``: equal structures share clusters."""
+    released = id_mapping.where(
+        F.col("dataset") == RELEASE_DATASET
+    ).select("compound_id", *_KEPT)
+    moved = mapping.join(released, "compound_id")
+    return moved.withColumn("compound_id", _pooled_id(*_KEPT)).drop(*_KEPT)
+
+
 def source_agreement(target_labels: DataFrame, id_mapping: DataFrame) -> DataFrame:
     """Per target, how the screens and the release call the structures both have tested.
 

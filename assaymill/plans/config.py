@@ -7,8 +7,9 @@ from dataclasses import MISSING, dataclass, field, fields
 from typing import Any
 
 from assaymill.plans import jobs
-from assaymill.plans.stages import STAGES
+from assaymill.plans.stages import EXPORTS, STAGES
 from assaymill.schemas import require_known
+from assaymill.sources.partitioning import AUTO
 
 # The forms in which a release's structures can come: a table of records, a table of
 # delivered files, a folder of small files, or plain or gzipped files of any size.
@@ -20,10 +21,14 @@ INPUTS = (
     "assays",
     "targets",
     "unit_factors",
+    "labels",
+    "screen_compounds",
+    "screen_results",
     "key_patterns",
     "cluster_mapping",
     "merged_data",
 )
+_NOT_NUMBERS = [("num_shards", None), ("num_partitions", AUTO)]
 
 
 def _require(holds: object, problem: str) -> None:
@@ -56,9 +61,16 @@ class RunConfig:
     ``inputs`` maps the names in ``INPUTS`` to paths, in which ``{release}`` stands for
     the release. Measurements come from a published ``database`` or from ``activities``,
     which are used as they are if there are no ``assays`` and ``targets``. With
+    ``labels``, such as one side of a temporal split, no measurement is read. With
     ``merged_data``, the table of an earlier merge, the run starts at the features.
-    ``num_shards`` None skips sharding. ``stages`` maps a stage's name to arguments that
-    override the run-wide ones.
+
+    ``cumulative`` says that the input tables hold several releases, and the run sees
+    those up to its own; ``sdf_files`` may then come on top of other structures.
+    ``merge_release`` and ``merge_screen`` switch the two sources on and off.
+    ``user_group`` adds a feature group of the registry that ``plugins`` names.
+
+    ``num_shards`` None skips sharding, and ``num_partitions`` may be ``"auto"``.
+    ``stages`` maps a stage's name to arguments that override the run-wide ones.
     """
 
     run_id: str
@@ -66,8 +78,13 @@ class RunConfig:
     inputs: Mapping[str, str]
     results_root: str | None = None
     release: int = jobs.RELEASE
+    cumulative: bool = False
+    merge_release: bool = True
+    merge_screen: bool = False
+    plugins: str | None = None
+    user_group: str | None = None
     num_shards: int | None = jobs.NUM_SHARDS
-    num_partitions: int = jobs.NUM_PARTITIONS
+    num_partitions: int | str = jobs.NUM_PARTITIONS
     retries: int = 1
     retry_delay_seconds: int = 10
     stages: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
@@ -82,8 +99,14 @@ class RunConfig:
             _require(apart, "results_root must differ from run_root")
         for name in ("release", "num_shards", "num_partitions"):
             value = getattr(self, name)
-            skipped = name == "num_shards" and value is None
-            _require(skipped or _fits(value, 1), f"{name} must be a positive integer")
+            special = (name, value) in _NOT_NUMBERS
+            _require(special or _fits(value, 1), f"{name} must be a positive integer")
+        for name in ("cumulative", "merge_release", "merge_screen"):
+            _require(_fits(getattr(self, name), True), f"{name} must be true or false")
+        _require(self.merge_release or self.merge_screen, "no source is switched on")
+        both = _is_text(self.plugins) and _is_text(self.user_group)
+        neither = self.plugins is None and self.user_group is None
+        _require(both or neither, "plugins and user_group go together")
         for name in ("retries", "retry_delay_seconds"):
             value = getattr(self, name)
             _require(type(value) is int and value >= 0, f"{name} must be 0 or more")
@@ -95,6 +118,8 @@ class RunConfig:
         require_known(self.inputs, INPUTS, "input")
         _require(all(map(_is_text, self.inputs.values())), "inputs must be paths")
         given = [name for name in STRUCTURE_INPUTS if name in self.inputs]
+        if self.cumulative and "sdf_files" in given:
+            given.remove("sdf_files")
         _require(len(given) <= 1, f"give only one of {given}")
 
     def _check_overrides(self) -> None:
@@ -105,7 +130,9 @@ class RunConfig:
             _require(isinstance(overrides, Mapping), f"{stage} must hold arguments")
             require_known(overrides, defaults, f"argument of {stage}")
             for name, value in overrides.items():
-                _require(_fits(value, defaults[name]), f"{stage}.{name} is {value!r}")
+                is_auto = (name, value) == ("num_partitions", AUTO)
+                fits = is_auto or _fits(value, defaults[name])
+                _require(fits, f"{stage}.{name} is {value!r}")
 
     @classmethod
     def from_json(cls, text: str) -> "RunConfig":
@@ -129,6 +156,11 @@ class RunConfig:
         _require(self.results_root, "results_root is needed to publish")
         return f"{self.results_root.rstrip('/')}/{self.run_id}"
 
+    @property
+    def exports(self) -> tuple[str, ...]:
+        """The stages that write the run's training records."""
+        return (*EXPORTS, "export_records_user") if self.user_group else EXPORTS
+
     def input_path(self, name: str) -> str | None:
         """The path of an input for this release; None if it isn't given."""
         path = self.inputs.get(name)
@@ -140,6 +172,6 @@ class RunConfig:
 
     def options(self, stage: str) -> dict[str, Any]:
         """The run-wide settings that a stage takes, overlaid with its own."""
-        shared = ("release", "num_shards", "num_partitions")
+        shared = ("release", "num_shards", "num_partitions", "plugins")
         taken = {n: getattr(self, n) for n in shared if n in STAGES[stage].defaults}
         return taken | dict(self.stages.get(stage, {}))

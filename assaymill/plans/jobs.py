@@ -22,9 +22,12 @@ from assaymill.operators import (
     folds,
     label_matrix,
     measurements,
+    pooling,
+    screens,
 )
+from assaymill.operators.plugins import PluginRegistry
 from assaymill.operators.skew import spread
-from assaymill.scratch import cached, materialise
+from assaymill.scratch import WIDE_ROWS, cached, materialise
 from assaymill.sources import deliveries, files, sdf
 from assaymill.sources.artefacts import (
     Facts,
@@ -34,7 +37,8 @@ from assaymill.sources.artefacts import (
     report_path,
     write_table,
 )
-from assaymill.sources.partitioning import COSTLY_BYTES, fit_partitions, widen
+from assaymill.sources.partitioning import AUTO, fit_partitions, in_partitions, widen
+from assaymill.sources.structure_files import read_structure_files
 from assaymill.sources.tables import read_source, read_table
 from assaymill.sources.tfrecord import read_tfrecords, write_tfrecords
 
@@ -43,6 +47,8 @@ NUM_SHARDS = 100
 NUM_PARTITIONS = 200
 
 CLEAN_TABLE = "data_clean.parquet"
+# The fold of pooled compounds that no cluster holds.
+NO_FOLD = -1
 
 # The most stored input that goes into one file of a shard.
 _SHARD_FILE_BYTES = 1 << 30
@@ -53,18 +59,27 @@ def vocabulary_path(folder: str, feature: str) -> str:
     return f"{folder}/vocabulary_{feature}.parquet"
 
 
-def _report(rows: DataFrame, output: str, name: str) -> Facts:
-    return {f"n_{name}": write_table(rows, report_path(output, name))["n_rows"]}
+def _report(output: str, **tables: DataFrame) -> Facts:
+    written = {n: write_table(tables[n], report_path(output, n)) for n in tables}
+    return {f"n_{name}": facts["n_rows"] for name, facts in written.items()}
 
 
 def _read_records(
     spark: SparkSession, records_path: str | None, sdf_path: str | None
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Records from a table, shards or delivered files, and what reading left out."""
     if bool(records_path) == bool(sdf_path):
         raise ValueError("give either records_path or sdf_path")
-    if sdf_path:
-        return sdf.read_sdf(spark, sdf_path)
-    return read_table(spark, records_path, {"record_text": "string"})
+    if records_path:
+        return read_table(spark, records_path, {"record_text": "string"}), {}
+    if completion(spark, sdf_path):
+        return sdf.read_sdf(spark, sdf_path), {}
+    records, unreadable = read_structure_files(spark, sdf_path)
+    return records, {"quarantined_files": unreadable}
+
+
+def _up_to(rows: DataFrame, release: int, cumulative: bool) -> DataFrame:
+    return rows.where(f"release_no <= {int(release)}") if cumulative else rows
 
 
 def unpack_release(
@@ -74,23 +89,29 @@ def unpack_release(
     files_path: str | None = None,
     landing_path: str | None = None,
     release: int = RELEASE,
+    cumulative: bool = False,
 ) -> Facts:
-    """Cut a release's files, from a table of deliveries or a folder, into records."""
+    """Cut a release's files, from a table of deliveries or a folder, into records.
+
+    With ``cumulative`` the files of all earlier releases are taken too.
+    """
     if bool(files_path) == bool(landing_path):
         raise ValueError("give either files_path or landing_path")
     if landing_path:
         delivered = deliveries.read_landing(spark, landing_path, release)
     else:
         delivered = read_table(spark, files_path, schemas.SDF_FILES)
-    chosen = delivered.where(f"release_no = {int(release)}")
-    with cached(deliveries.unpack(chosen)) as parts:
-        text = with_lf_line_ends("record_text")
-        records = deliveries.records(parts).withColumn("record_text", text)
-        return (
-            write_table(records, output)
-            | _report(deliveries.file_report(parts), output, "files")
-            | _report(deliveries.unreadable_files(parts), output, "quarantined")
-        )
+    chosen = delivered.where(f"release_no {'<=' if cumulative else '='} {int(release)}")
+    # One file may hold most records, so its parts leave the task that inflates it.
+    parts = materialise(spread(deliveries.unpack(chosen)), WIDE_ROWS)
+    text = with_lf_line_ends("record_text")
+    facts = write_table(
+        deliveries.records(parts).withColumn("record_text", text), output
+    )
+    unreadable = deliveries.unreadable_files(parts)
+    return facts | _report(
+        output, files=deliveries.file_report(parts), quarantined=unreadable
+    )
 
 
 def shard_sdf(
@@ -108,15 +129,16 @@ def shard_sdf(
     status = F.when(is_blank("record_text"), "empty").when(
         has_terminator("record_text"), "glued"
     )
-    records = _read_records(spark, records_path, sdf_path).withColumn("status", status)
+    records, reports = _read_records(spark, records_path, sdf_path)
+    records = records.withColumn("status", status)
     n_bytes = files.size(spark, records_path or sdf_path)
     n_files = num_shards * max(1, ceil(n_bytes / num_shards / _SHARD_FILE_BYTES))
     dealt = records.where("status IS NULL").select("record_text").repartition(n_files)
     n_rows = counting(dealt, partial(sdf.write_sdf, path=output))
     facts = {"format": "sdf", "n_rows": n_rows, "num_shards": num_shards}
-    if sdf_path:
-        return facts
-    return facts | _report(records.where("status IS NOT NULL"), output, "quarantined")
+    if records_path:
+        reports["quarantined"] = records.where("status IS NOT NULL")
+    return facts | _report(output, **reports)
 
 
 def sdf_to_compounds(
@@ -125,21 +147,43 @@ def sdf_to_compounds(
     *,
     records_path: str | None = None,
     sdf_path: str | None = None,
+    updates_path: str | None = None,
     dataset: str = compounds.RELEASE_DATASET,
     id_tag: str = compounds.ID_TAG,
-    num_partitions: int = NUM_PARTITIONS,
+    num_partitions: int | str = NUM_PARTITIONS,
 ) -> Facts:
-    """Parse records into the compound table; quarantine the broken ones."""
-    source = records_path or sdf_path
-    records = widen(_read_records(spark, records_path, sdf_path), source)
-    partitions = fit_partitions(spark, num_partitions, source)
+    """Parse records into the compound table; quarantine the broken ones.
+
+    ``updates_path`` is a table of further records, which add compounds or revise them.
+    """
+    records, reports = _read_records(spark, records_path, sdf_path)
+    if updates_path:
+        records = pooling.stack([records, _read_records(spark, updates_path, None)[0]])
+    records = widen(records, records_path or sdf_path)
     parsed = compounds.without_sound_texts(compounds.parse_records(records, id_tag))
     with cached(parsed):
-        current = compounds.current_records(parsed).coalesce(partitions)
+        current = in_partitions(compounds.current_records(parsed), num_partitions)
         table = compounds.compound_table(current, dataset)
         facts = write_table(schemas.conform(table, schemas.COMPOUNDS, output), output)
         rejected = compounds.rejected_records(parsed)
-        return facts | _report(rejected, output, "quarantined")
+        return facts | _report(output, quarantined=rejected, **reports)
+
+
+def screen_to_compounds(
+    spark: SparkSession, output: str, *, substances_path: str
+) -> Facts:
+    """Parse a screening collection into compounds; quarantine broken structures."""
+    given = read_table(spark, substances_path, schemas.SCREEN_COMPOUNDS)
+    parsed = compounds.parse_substances(widen(given, substances_path))
+    with cached(compounds.without_sound_texts(parsed)) as parsed:
+        facts = write_table(compounds.substance_table(parsed), output)
+        return facts | _report(output, quarantined=compounds.rejected_records(parsed))
+
+
+def process_screens(spark: SparkSession, output: str, *, results_path: str) -> Facts:
+    """Label each substance by its latest result in each screen."""
+    results = read_table(spark, results_path, schemas.SCREEN_RESULTS)
+    return write_table(screens.as_labels(screens.latest_outcomes(results)), output)
 
 
 def export_assays(
@@ -151,9 +195,14 @@ def export_assays(
     assays_path: str | None = None,
     targets_path: str | None = None,
     export_type: str = "assays",
-    num_partitions: int = NUM_PARTITIONS,
+    release: int = RELEASE,
+    cumulative: bool = False,
+    num_partitions: int | str = NUM_PARTITIONS,
 ) -> Facts:
-    """Flatten a published database, or three source tables, into one table."""
+    """Flatten a published database, or three source tables, into one table.
+
+    With ``cumulative``, activities whose ``release_no`` is later than ``release`` go.
+    """
     schemas.require_known([export_type], ["assays"], "export type")
     paths = (activities_path, assays_path, targets_path)
     if any(paths) if database_path else not all(paths):
@@ -161,15 +210,16 @@ def export_assays(
 
     def read(location: str, name: str, schema: schemas.Schema) -> DataFrame:
         is_large = name in ("activities", "molecule_dictionary")
-        partitions = num_partitions if is_large else 1
-        return read_source(spark, location, name, schema, partitions)
+        ranges = NUM_PARTITIONS if num_partitions == AUTO else num_partitions
+        return read_source(spark, location, name, schema, ranges if is_large else 1)
 
     if database_path:
         published = schemas.PUBLISHED_TABLES.items()
         tables = {name: read(database_path, name, schema) for name, schema in published}
         return write_table(measurements.flatten_published(**tables), output)
+    columns = schemas.MEASUREMENTS | ({"release_no": "int"} if cumulative else {})
     flat = measurements.flatten_release(
-        read(activities_path, "activities", schemas.MEASUREMENTS),
+        _up_to(read(activities_path, "activities", columns), release, cumulative),
         read(assays_path, "assays", schemas.ASSAYS),
         read(targets_path, "targets", schemas.TARGETS),
     )
@@ -184,19 +234,25 @@ def process_assays(
     unit_factors_path: str,
     active_max_nm: float = measurements.ACTIVE_MAX_NM,
     inactive_min_nm: float = measurements.INACTIVE_MIN_NM,
-    num_partitions: int = NUM_PARTITIONS,
+    release: int = RELEASE,
+    cumulative: bool = False,
+    num_partitions: int | str = NUM_PARTITIONS,
 ) -> Facts:
-    """Resolve measurements into labels; keep and count the rows that are dropped."""
+    """Resolve measurements into labels; keep and count the rows that are dropped.
+
+    With ``cumulative``, rows whose ``release_no`` is later than ``release`` aren't
+    read.
+    """
+    given = read_table(spark, measurements_path, schemas.MEASUREMENTS)
     rows = measurements.standardise(
-        read_table(spark, measurements_path, schemas.MEASUREMENTS),
+        _up_to(given, release, cumulative),
         read_table(spark, unit_factors_path, schemas.UNIT_FACTORS),
         active_max_nm,
         inactive_min_nm,
     )
-    partitions = fit_partitions(spark, num_partitions, measurements_path)
-    labels = measurements.consensus_with_potency(rows).coalesce(partitions)
+    labels = in_partitions(measurements.consensus_with_potency(rows), num_partitions)
     dropped = measurements.rejected_measurements(rows)
-    return write_table(labels, output) | _report(dropped, output, "dropped")
+    return write_table(labels, output) | _report(output, dropped=dropped)
 
 
 def write_merged(
@@ -208,15 +264,49 @@ def write_merged(
     return write_table(compounds.as_molecules(merged), output)
 
 
+def _write_pooled(
+    spark: SparkSession, output: str, sources: dict[str, tuple[str, str]]
+) -> Facts:
+    def stacked(side: int) -> DataFrame:
+        tables = {
+            name: read_table(spark, paths[side]) for name, paths in sources.items()
+        }
+        return pooling.stack(
+            [tables[n].withColumn("dataset", F.lit(n)) for n in tables]
+        )
+
+    molecules = compounds.as_molecules(stacked(0))
+    ids = materialise(pooling.dedupe_structures(molecules))
+    facts = write_table(pooling.merge_pooled(molecules, stacked(1), ids), output)
+    return facts | _report(output, id_mapping=ids)
+
+
 def merge_assays(
     spark: SparkSession,
     output: str,
     *,
-    compounds_path: str,
-    labels_path: str,
+    compounds_path: str | None = None,
+    labels_path: str | None = None,
+    screen_compounds_path: str | None = None,
+    screen_labels_path: str | None = None,
     keep_unlabelled: bool = False,
 ) -> Facts:
-    """Put each compound's structure and labels into one row."""
+    """Put each compound's structure and labels into one row.
+
+    With a screening collection, equal structures become one labelled row with their
+    labels pooled, and the report ``id_mapping`` says which compound stands for which.
+    """
+    given = {
+        compounds.RELEASE_DATASET: (compounds_path, labels_path),
+        compounds.SCREEN_DATASET: (screen_compounds_path, screen_labels_path),
+    }
+    sources = {name: paths for name, paths in given.items() if any(paths)}
+    if not sources or not all(map(all, sources.values())):
+        raise ValueError("give the compounds and the labels of at least one source")
+    if screen_compounds_path and keep_unlabelled:
+        raise ValueError("pooled sources keep only their labelled compounds")
+    if screen_compounds_path:
+        return _write_pooled(spark, output, sources)
     table, labels = read_table(spark, compounds_path), read_table(spark, labels_path)
     return write_merged(table, labels, output, keep_unlabelled)
 
@@ -228,22 +318,51 @@ def compute_features(
     table_path: str,
     group: str,
     patterns_path: str | None = None,
+    counted_path: str | None = None,
     n_bits: int = features.FINGERPRINT_BITS,
-    num_partitions: int = NUM_PARTITIONS,
+    num_partitions: int | str = NUM_PARTITIONS,
 ) -> Facts:
     """Add the features of a group to the merged table or to an earlier stage's.
 
-    The table is repartitioned only for features that are made by grouping paths.
+    ``counted_path``, the sparse features of the same compounds, saves walking their
+    paths again. An automatic partition count shuffles only where paths are grouped.
     """
     names = features.features_of(group)
     table = read_table(spark, table_path, schemas.MERGED)
     patterns = patterns_path and read_table(spark, patterns_path, schemas.KEY_PATTERNS)
-    if set(names).intersection(features.PATH_FEATURES).difference(table.columns):
-        partitions = fit_partitions(spark, num_partitions, table_path, COSTLY_BYTES)
+    counted = counted_path and read_table(spark, counted_path, schemas.PATH_COUNTS)
+    of_paths = set(names).intersection(features.PATH_FEATURES).difference(table.columns)
+    if counted:
+        featured = features.add_features(table, names, patterns, n_bits, counted)
+        return write_table(in_partitions(featured, num_partitions), output)
+    if of_paths or num_partitions != AUTO:
+        partitions = fit_partitions(spark, num_partitions, table_path)
         table = spread(table, "compound_id", partitions=partitions)
     return write_table(features.add_features(table, names, patterns, n_bits), output)
 
 
+def compute_user_features(
+    spark: SparkSession,
+    output: str,
+    *,
+    table_path: str,
+    plugins: str,
+    group: str,
+    num_partitions: int | str = NUM_PARTITIONS,
+) -> Facts:
+    """Add a group of features from a registry of plug-ins; report where each failed."""
+    registry = PluginRegistry.named(plugins)
+    partitions = fit_partitions(spark, num_partitions, table_path)
+    table = read_table(spark, table_path, schemas.MERGED)
+    table = spread(table, "compound_id", partitions=partitions)
+    with cached(registry.add_group(table, group)) as featured:
+        facts = write_table(featured.drop("errors"), output)
+        failed = featured.selectExpr(
+            "compound_id", "explode(errors) AS (feature, error)"
+        )
+        return facts | _report(output, failed=failed)
+
+
 def write_cleaned(
     table: DataFrame, vocabulary: DataFrame, output: str, names: Sequence[str]
 ) -> Facts:
@@ -297,16 +416,23 @@ def write_records(
     output: str,
     names: Sequence[str],
     n_folds: int = folds.N_FOLDS,
+    unmapped_fold: int | None = None,
 ) -> Facts:
-    """Write the named features of a labelled table as training records, by fold."""
+    """Write the named features of a labelled table as training records, by fold.
+
+    Compounds without a cluster are reported, and written only with an
+    ``unmapped_fold``.
+    """
     placed = folds.assign_folds(table, mapping, n_folds)
+    if unmapped_fold is not None:
+        placed = placed.fillna(unmapped_fold, ["fold"])
     rows = examples.training_examples(placed.where("fold IS NOT NULL"), names)
     write = partial(write_tfrecords, path=output, partition_by="fold")
     facts = {"format": "tfrecord", "n_rows": counting(rows, write)}
     # Asking for distinct ids lets Spark leave out joins that only add feature columns.
     ids = table.select("compound_id").distinct()
     left_out = ids.join(folds.fold_table(mapping), "compound_id", "left_anti")
-    return facts | {"fields": dict(rows.dtypes)} | _report(left_out, output, "unmapped")
+    return facts | {"fields": dict(rows.dtypes)} | _report(output, unmapped=left_out)
 
 
 def export_records(
@@ -316,12 +442,22 @@ def export_records(
     table_path: str,
     cluster_mapping_path: str,
     feature_names: Sequence[str],
+    id_mapping_path: str | None = None,
     n_folds: int = folds.N_FOLDS,
 ) -> Facts:
-    """Write training records, one folder per fold; report compounds without a fold."""
+    """Write training records, one folder per fold; report compounds without a fold.
+
+    A pooled table needs its merge's ``id_mapping_path``. Its structures that no cluster
+    holds, such as those of a screening collection alone, go to fold -1.
+    """
     table = read_table(spark, table_path, schemas.LABELLED)
     mapping = read_table(spark, cluster_mapping_path, schemas.CLUSTER_MAPPING)
-    return write_records(table, mapping, output, feature_names, n_folds)
+    if ("kept_id" in table.columns) != bool(id_mapping_path):
+        raise ValueError("give id_mapping_path for a pooled table, and only for one")
+    if not id_mapping_path:
+        return write_records(table, mapping, output, feature_names, n_folds)
+    mapping = pooling.pool_clusters(mapping, read_table(spark, id_mapping_path))
+    return write_records(table, mapping, output, feature_names, n_folds, NO_FOLD)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from assaymill.concurrency import together
 from assaymill.sources import artefacts, files, task_files
 from assaymill.sources.artefacts import Facts
-from assaymill.sources.sdf import read_shards
 from assaymill.sources.tables import read_table
-from assaymill.sources.tfrecord import read_tfrecords
 
 MANIFEST = "manifest.parquet"
 TEMP_FOLDER = "tmp"
@@ -38,34 +36,42 @@ def _blocks(uri: str) -> Iterator[bytes]:
         yield from iter(partial(stream.read, 4 << 20), b"")
 
 
+def _digest(uri: str) -> bytes:
+    digest = hashlib.sha256()
+    for block in _blocks(uri):
+        digest.update(block)
+    return digest.digest()
+
+
 def _copy_file(source: str, destination: str, incoming: str, name: str) -> None:
     """Copy a file under a name of its own, read it back, and only then move it in."""
-    draft = f"{incoming}/{uuid4().hex}"
+    draft, sent = f"{incoming}/{uuid4().hex}", hashlib.sha256()
     system, draft_path = task_files.locate(draft)
-    sent, arrived = hashlib.sha256(), hashlib.sha256()
     with system.open_output_stream(draft_path, compression=None) as stream:
         for block in _blocks(f"{source}/{name}"):
             sent.update(block)
             stream.write(block)
-    for block in _blocks(draft):
-        arrived.update(block)
-    if sent.digest() != arrived.digest():
+    if sent.digest() != _digest(draft):
         raise OSError(f"the copy of {source}/{name} differs from it")
     _, path = task_files.locate(f"{destination}/{name}")
     system.create_dir(dirname(path))
     system.move(draft_path, path)
 
 
+def _differs(source: str, destination: str, name: str) -> bool:
+    return _digest(f"{source}/{name}") != _digest(f"{destination}/{name}")
+
+
+def _listing(folder: str) -> set[str]:
+    """The files of a run or its copy, without drafts, checksums and the manifest."""
+    left_out = (f"{TEMP_FOLDER}/", "_", f"{MANIFEST}/")
+    names = (name for name, _ in task_files.list_files(folder))
+    return {n for n in names if not n.startswith(left_out) and basename(n)[0] != "."}
+
+
 def _compound_ids(spark: SparkSession, run: str, name: str, facts: Facts) -> DataFrame:
-    """One row per row of an artefact, with its compound id if it has any."""
-    path = f"{run}/{name}"
-    match facts.get("format"):
-        case "sdf":
-            rows = read_shards(spark, path, facts["num_shards"])
-        case "tfrecord":
-            rows = read_tfrecords(spark, path, {"compound_id": "string"})
-        case _:
-            rows = read_table(spark, f"{path}/{facts.get('table', '')}".rstrip("/"))
+    """One row per row of a table, with its compound id if it has any."""
+    rows = read_table(spark, f"{run}/{name}/{facts.get('table', '')}".rstrip("/"))
     ids = "compound_id" if "compound_id" in rows.columns else "string(NULL)"
     return rows.select(F.lit(name).alias("artefact"), F.expr(f"{ids} AS compound_id"))
 
@@ -73,20 +79,27 @@ def _compound_ids(spark: SparkSession, run: str, name: str, facts: Facts) -> Dat
 def _audit(
     spark: SparkSession, run_id: str, destination: str, sources: dict[str, Facts]
 ) -> DataFrame:
-    """The manifest of the copies, which must hold as many rows as their sources."""
-    reads = [partial(_compound_ids, spark, destination, *s) for s in sources.items()]
-    counts = (
-        reduce(DataFrame.unionByName, together(spark, *reads))
-        .groupBy("artefact")
-        .agg(F.expr("count(*)"), F.expr("count(DISTINCT compound_id)"))
+    """The manifest of the copies, whose tables must hold as many rows as their sources.
+
+    Shards and records, one per compound, aren't decoded again: they were counted when
+    they were written, and their copies have the same hashes.
+    """
+    tables = [source for source in sources.items() if "format" not in source[1]]
+    reads = together(
+        spark, *[partial(_compound_ids, spark, destination, *t) for t in tables]
     )
-    found = {name: tuple(numbers) for name, *numbers in counts.collect()}
+    found = {}
+    if reads:
+        counts = reduce(DataFrame.unionByName, reads).groupBy("artefact")
+        counts = counts.agg(F.expr("count(*)"), F.expr("count(DISTINCT compound_id)"))
+        found = {name: tuple(numbers) for name, *numbers in counts.collect()}
     entries = []
     for name, facts in sources.items():
-        n_rows, n_compounds = found.get(name, (0, 0))
-        if n_rows != facts["n_rows"]:
-            raise OSError(f"{name} has {facts['n_rows']} rows, but its copy {n_rows}")
-        kind = facts.get("format", "parquet")
+        kind, n_written = facts.get("format", "parquet"), facts["n_rows"]
+        known = {"sdf": (n_written, 0), "tfrecord": (n_written, n_written)}
+        n_rows, n_compounds = known.get(kind) or found.get(name, (0, 0))
+        if n_rows != n_written:
+            raise OSError(f"{name} has {n_written} rows, but its copy {n_rows}")
         values = (run_id, name, kind, n_rows, n_compounds, facts["n_bytes"])
         entries.append(dict(zip(_MANIFEST_SCHEMA.names, values)))
     return spark.createDataFrame(pa.Table.from_pylist(entries, _MANIFEST_SCHEMA))
@@ -98,33 +111,32 @@ def publish_run(
     """Copy every artefact of a run to ``destination`` and return the manifest.
 
     Tasks copy the files and check them by their hashes. The manifest is written last,
-    so it marks a complete copy. Publishing again finishes an interrupted copy and
-    leaves a complete one alone.
+    so it marks a complete copy. Publishing again checks all that has arrived, and then
+    finishes an interrupted copy. Nothing is ever overwritten: a copy that differs from
+    the run is an error.
     """
     source = files.qualify(spark, run_dir)
     destination = files.qualify(spark, destination)
-    listing = [
-        name
-        for name, _ in task_files.list_files(source)
-        if not name.startswith((f"{TEMP_FOLDER}/", "_")) and basename(name)[0] != "."
-    ]
-    names = [dirname(name) for name in listing if basename(name) == artefacts.MARKER]
+    listing = _listing(source)
+    names = sorted(dirname(n) for n in listing if basename(n) == artefacts.MARKER)
     sources = {name: artefacts.completion(spark, f"{source}/{name}") for name in names}
     if not sources:
         raise FileNotFoundError(f"{run_dir} holds no complete artefact")
 
     manifest_path = f"{destination}/{MANIFEST}"
-    if artefacts.completion(spark, manifest_path):
-        manifest = read_table(spark, manifest_path)
-        published = {row.artefact: row.n_bytes for row in manifest.collect()}
-        if published != {name: facts["n_bytes"] for name, facts in sources.items()}:
-            raise FileExistsError(f"{destination} holds other artefacts than the run")
-        return manifest
+    is_complete = artefacts.completion(spark, manifest_path)
+    arrived = _listing(destination) if files.exists(spark, destination) else set()
+    if odd := arrived ^ listing if is_complete else arrived - listing:
+        raise FileExistsError(f"{destination} and the run don't both hold {min(odd)}")
+    differs = partial(_differs, source, destination)
+    if broken := task_files.for_each_file(spark, sorted(arrived), differs):
+        raise OSError(f"{len(broken)} published files differ from the run: {broken[0]}")
+    if is_complete:
+        return read_table(spark, manifest_path)
 
     incoming = files.OwnFolder(spark, destination, "_incoming")
-    arrived = dict(task_files.list_files(destination))
     copy = partial(_copy_file, source, destination, incoming.path)
-    task_files.for_each_file(spark, [n for n in listing if n not in arrived], copy)
+    task_files.for_each_file(spark, sorted(listing - arrived), copy)
     incoming.remove()
     manifest = _audit(spark, run_id, destination, sources)
     return artefacts.save_table(manifest.repartition("run_id"), manifest_path)

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.concurrency import submit
+from assaymill.operators.plugins import PluginRegistry
 from assaymill.plans.config import RunConfig
 from assaymill.plans.jobs import CLEAN_TABLE
 from assaymill.plans.publish import TEMP_FOLDER, publish_run
@@ -22,47 +23,70 @@ log = logging.getLogger(__name__)
 Arguments = dict[str, Any]
 
 
-def _ingest_paths(config: RunConfig) -> dict[str, Arguments]:
-    """The inputs of the stages up to the merge, which depend on the release's form."""
+def _structure_paths(config: RunConfig) -> dict[str, Arguments]:
+    """The inputs of the stages up to the compounds, by the form of the release."""
     given, made = config.input_path, config.output_path
     paths: dict[str, Arguments] = {}
-    if given("merged_data"):
-        return paths
-
-    structures = {"records_path": given("sdf_records")}
+    structures, updates = {"records_path": given("sdf_records")}, {}
     if given("sdf"):
         structures = {"sdf_path": given("sdf")}
     for name, argument in (("sdf_files", "files_path"), ("landing", "landing_path")):
         if given(name):
-            paths["unpack_release"] = {argument: given(name)}
-            structures = {"records_path": made("unpack_release")}
+            unpacking = paths.setdefault("unpack_release", {})
+            unpacking |= {argument: given(name), "cumulative": config.cumulative}
+    if paths and any(structures.values()):
+        updates = {"updates_path": made("unpack_release")}
+    elif paths:
+        structures = {"records_path": made("unpack_release")}
     if config.num_shards:
         paths["shard_sdf"] = structures
         structures = {"sdf_path": made("shard_sdf")}
-    paths["sdf_to_compounds"] = structures
+    return paths | {"sdf_to_compounds": structures | updates}
+
 
+def _label_paths(config: RunConfig) -> dict[str, Arguments]:
+    """The inputs of the stages that lead from the release's measurements to labels."""
+    given, chosen = config.input_path, {"cumulative": config.cumulative}
+    units = {"unit_factors_path": given("unit_factors")}
     if given("database"):
-        paths["export_assays"] = {"database_path": given("database")}
+        source = {"database_path": given("database")}
     elif given("assays") or given("targets"):
         tables = ("activities", "assays", "targets")
-        paths["export_assays"] = {f"{name}_path": given(name) for name in tables}
-    exported = "export_assays" in paths
-    measurements = made("export_assays") if exported else given("activities")
-    paths["process_assays"] = {
-        "measurements_path": measurements,
-        "unit_factors_path": given("unit_factors"),
-    }
-    paths["merge_assays"] = {
-        "compounds_path": made("sdf_to_compounds"),
-        "labels_path": made("process_assays"),
-    }
-    return paths
+        source = {f"{name}_path": given(name) for name in tables} | chosen
+    else:
+        measurements = {"measurements_path": given("activities")}
+        return {"process_assays": measurements | units | chosen}
+    measurements = {"measurements_path": config.output_path("export_assays")}
+    return {"export_assays": source, "process_assays": measurements | units}
+
+
+def _ingest_paths(config: RunConfig) -> dict[str, Arguments]:
+    """The inputs of the stages up to the merge of the sources that are switched on."""
+    given, made = config.input_path, config.output_path
+    paths: dict[str, Arguments] = {}
+    if given("merged_data"):
+        return paths
+    merge: Arguments = {}
+    if config.merge_release:
+        paths |= _structure_paths(config) | _label_paths(config)
+        merge["compounds_path"] = made("sdf_to_compounds")
+        merge["labels_path"] = given("labels") or made("process_assays")
+    if config.merge_screen:
+        paths["screen_to_compounds"] = {"substances_path": given("screen_compounds")}
+        paths["process_screens"] = {"results_path": given("screen_results")}
+        merge["screen_compounds_path"] = made("screen_to_compounds")
+        merge["screen_labels_path"] = made("process_screens")
+    return paths | {"merge_assays": merge}
 
 
 def _feature_paths(config: RunConfig) -> dict[str, Arguments]:
-    """The inputs of the three branches that lead from the merge to training records."""
+    """The inputs of the branches that lead from the merge to training records."""
+    merged_path = config.input_path("merged_data") or config.output_path("merge_assays")
+    merged = {"table_path": merged_path}
     patterns = {"patterns_path": config.input_path("key_patterns")}
     mapping = {"cluster_mapping_path": config.input_path("cluster_mapping")}
+    if config.merge_screen:
+        mapping["id_mapping_path"] = artefacts.report_path(merged_path, "id_mapping")
 
     def after(stage: str) -> Arguments:
         return {"table_path": config.output_path(stage)}
@@ -70,20 +94,29 @@ def _feature_paths(config: RunConfig) -> dict[str, Arguments]:
     def cleaned_by(stage: str) -> Arguments:
         return {"table_path": f"{config.output_path(stage)}/{CLEAN_TABLE}"}
 
-    given = config.input_path("merged_data")
-    merged = {"table_path": given} if given else after("merge_assays")
-    return {
+    paths = {
+        "sparse_features": merged,
+        "clean_sparse_features": after("sparse_features"),
+        "export_records_sparse": cleaned_by("clean_sparse_features") | mapping,
         "semisparse_features_partial": merged | patterns,
         "semisparse_features": after("semisparse_features_partial") | patterns,
         "clean_semisparse_features": after("semisparse_features"),
         "export_records_semisparse": cleaned_by("clean_semisparse_features") | mapping,
-        "sparse_features": merged,
-        "clean_sparse_features": after("sparse_features"),
-        "export_records_sparse": cleaned_by("clean_sparse_features") | mapping,
         "tox_features": merged | patterns,
         "morgan_features": after("tox_features"),
         "export_records_tox_morgan": after("morgan_features") | mapping,
     }
+    if config.user_group:
+        kinds = PluginRegistry.named(config.plugins).kinds_in(config.user_group)
+        counts = [name for name, kind in kinds.items() if kind == "counts"]
+        exported = [f"{name}_clean" if name in counts else name for name in kinds]
+        table = cleaned_by("clean_user_features") if counts else after("user_features")
+        paths["user_features"] = merged | {"group": config.user_group}
+        paths["clean_user_features"] = after("user_features") | {
+            "feature_names": counts
+        }
+        paths["export_records_user"] = table | mapping | {"feature_names": exported}
+    return paths
 
 
 def _reads(arguments: Arguments, artefact: str) -> bool:
@@ -102,6 +135,11 @@ def stages_for(config: RunConfig, targets: Sequence[str]) -> dict[str, Arguments
             missing = [key for key, value in needed[name].items() if value is None]
             if missing:
                 raise ValueError(f"no input is configured for {missing} of {name}")
+    if "sparse_features" in needed:
+        # That stage counts every path, so no other has to walk the molecules.
+        for arguments in needed.values():
+            if "patterns_path" in arguments:
+                arguments["counted_path"] = config.output_path("sparse_features")
     return dict(reversed(needed.items()))
 
 
@@ -115,7 +153,7 @@ def _reuse_or_build(
     output = config.output_path(name)
     if facts := artefacts.completion(spark, output):
         if facts.get("settings") != stage.settings(arguments):
-            raise ValueError(f"{output} has other settings; use a new run id")
+            raise ValueError(f"{output} has other settings or inputs; use a new run id")
         return "reused"
     temp_dir = f"{config.run_dir}/{TEMP_FOLDER}/{name}"
     for retries_left in reversed(range(config.retries + 1)):
@@ -163,7 +201,7 @@ def run_stages(
 
 
 def run_release(spark: SparkSession, config: RunConfig) -> DataFrame:
-    """Make all three sets of training records, publish them and return the manifest."""
+    """Make all sets of training records, publish them and return the manifest."""
     destination = config.results_dir
-    run_stages(spark, config, EXPORTS)
+    run_stages(spark, config, config.exports)
     return publish_run(spark, config.run_id, config.run_dir, destination)

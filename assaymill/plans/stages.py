@@ -13,8 +13,8 @@ from assaymill.schemas import require_known
 from assaymill.sources import artefacts
 from assaymill.sources.artefacts import Facts
 
-# Arguments that change how an artefact is laid out, but not what it holds.
-_LAYOUT_ARGUMENTS = ("num_partitions", "num_shards")
+# Arguments that change how an artefact is made or laid out, but not what it holds.
+_LAYOUT_ARGUMENTS = ("num_partitions", "num_shards", "counted_path")
 
 
 @dataclass(frozen=True)
@@ -45,11 +45,11 @@ class Stage:
         return full
 
     def settings(self, arguments: Mapping[str, Any]) -> dict[str, Any]:
-        """The arguments, paths aside, that decide what the artefact holds."""
+        """The inputs and other arguments that decide what the artefact holds."""
         return {
             name: list(value) if isinstance(value, tuple) else value
             for name, value in self.complete(arguments).items()
-            if not name.endswith("_path") and name not in _LAYOUT_ARGUMENTS
+            if name not in _LAYOUT_ARGUMENTS
         }
 
     def run(
@@ -85,6 +85,8 @@ STAGES = {
     "sdf_to_compounds": Stage(jobs.sdf_to_compounds, "chembl/compounds.parquet"),
     "export_assays": Stage(jobs.export_assays, "chembl/assays.parquet"),
     "process_assays": Stage(jobs.process_assays, "chembl/assays_processed.parquet"),
+    "screen_to_compounds": Stage(jobs.screen_to_compounds, "screen/compounds.parquet"),
+    "process_screens": Stage(jobs.process_screens, "screen/labels.parquet"),
     "merge_assays": Stage(jobs.merge_assays, "merged_data.parquet"),
     "semisparse_features_partial": _features(
         "features_semisparse_partial.parquet", "semisparse_partial"
@@ -107,6 +109,12 @@ STAGES = {
         "records_sparse", "ECFC4_clean", "ECFC6_clean", "DFS8_clean"
     ),
     "export_records_tox_morgan": _export("records_tox_morgan", "morgan_fp", "tox_fp"),
+    "user_features": Stage(jobs.compute_user_features, "features_user.parquet"),
+    "clean_user_features": _clean("features_user_clean"),
+    "export_records_user": _export("records_user"),
 }
 
-EXPORTS = tuple(name for name, s in STAGES.items() if s.job is jobs.export_records)
+# The exports of the built-in feature groups.
+EXPORTS = (
+    "export_records_semisparse", "export_records_sparse", "export_records_tox_morgan"
+)

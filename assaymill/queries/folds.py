@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators import folds
+from assaymill.operators import folds, splits, structures
+from assaymill.operators.measurements import PAIR
 from assaymill.operators.pooling import with_structure_key
+from assaymill.plans.jobs import RELEASE
 from assaymill.queries.tables import Tables
+from assaymill.sources.artefacts import save_table
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +49,41 @@ def balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     return folds.balanced_folds(tables.merged_labels(), tables.read("cluster_mapping"))
+
+
+def scaffold_folds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write a cluster mapping that keeps each ring scaffold within one fold.
+
+    Testing on unseen scaffolds shows whether a model carries over to new chemical
+    series. Compounds without rings form one group. Give the written table to a run as
+    its ``cluster_mapping``.
+    """
+    tables = Tables(spark, data_dir)
+    split = splits.by_scaffold(structures.scaffold_groups(tables.molecules()))
+    mapping = save_table(split, f"{tables.folder(output_dir)}/cluster_mapping.parquet")
+    splits.require_no_leak(mapping, ["scaffold_key"], "fold")
+    return mapping
+
+
+def temporal_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cut_off: int = RELEASE,
+) -> DataFrame:
+    """Write the labels known before a release apart from those that came later.
+
+    Testing on later chemistry is the nearest thing to using a model in earnest. Give
+    either written table to a run as its ``labels``.
+    """
+    tables = Tables(spark, data_dir)
+    folder = tables.folder(output_dir)
+    split = splits.by_release(tables.measurements(), cut_off)
+    train, test = (
+        save_table(split.where(f"split = '{side}'"), f"{folder}/labels_{side}.parquet")
+        for side in ("train", "test")
+    )
+    splits.require_no_leak(train.union(test), PAIR, "split")
+    return train.union(test)

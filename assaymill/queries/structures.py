@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assaymill.operators import descriptors, paths, plugins, structures
+from assaymill.operators import descriptors, paths, shape_features, structures
 from assaymill.queries.tables import Tables
 from assaymill.sources.artefacts import save_table
 
@@ -93,10 +93,7 @@ def plugin_features(
     One row per compound and plug-in. A molecule that a plug-in can't handle is marked
     ``failed`` instead of stopping the job.
     """
-    registry = plugins.PluginRegistry()
-    registry.register("path_sum", plugins.path_sum)
-    registry.register("branching", plugins.branching)
-    tables = Tables(spark, data_dir)
-    results = registry.compute(tables.molecules(), ["path_sum", "branching"])
+    tables, names = Tables(spark, data_dir), ["path_sum", "branching"]
+    results = shape_features.REGISTRY.compute(tables.molecules(), names)
     path = f"{tables.folder(output_dir)}/plugin_features.parquet"
     return save_table(results, path).drop("error")

@@ -15,7 +15,7 @@ from assaymill.plans.config import RunConfig
 from assaymill.plans.release import run_stages
 from assaymill.schemas import SOURCE_TABLES
 from assaymill.sources import artefacts
-from assaymill.sources.partitioning import fit_partitions, widen
+from assaymill.sources.partitioning import AUTO, fit_partitions, widen
 from assaymill.sources.tables import read_table
 
 RUN_INPUTS = (
@@ -63,7 +63,8 @@ class Tables:
     def run_config(self, output_dir: str | None, *tables: str, **settings) -> RunConfig:
         """A run over the named tables, by default ``RUN_INPUTS``, without sharding."""
         inputs = {name: self.path(name) for name in tables or RUN_INPUTS}
-        settings = {"num_shards": None, "release": jobs.RELEASE} | settings
+        usual = {"num_shards": None, "num_partitions": AUTO, "release": jobs.RELEASE}
+        settings = usual | settings
         run_id = f"run_{settings['release']}"
         return RunConfig(run_id, self.folder(output_dir), inputs, **settings)
 
@@ -103,7 +104,7 @@ class Tables:
     def by_compound(self, rows: DataFrame) -> DataFrame:
         """Partition one row per compound finely enough for computing features."""
         source = self.path("sdf_records")
-        count = fit_partitions(self.spark, jobs.NUM_PARTITIONS, source, _RECORD_BYTES)
+        count = fit_partitions(self.spark, AUTO, source, _RECORD_BYTES)
         return respread(rows, "compound_id", count)
 
     def current_records(self) -> DataFrame:

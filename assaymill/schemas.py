@@ -130,6 +130,10 @@ MOLECULES = {
     ),
 }
 MERGED = MOLECULES | LABELLED
+PATH_COUNTS = {"compound_id": "string", "DFS8": "map<string,int>"}
+
+# The metadata of a feature column whose integers are set bits rather than slot values.
+BITS = {"kind": "bits"}
 
 
 class SchemaError(ValueError):

@@ -1,4 +1,4 @@
-"""Choose numbers of partitions from the size of what is read."""
+"""Numbers of partitions: as given, or chosen from the size of what is read."""
 
 from math import ceil
 
@@ -6,29 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaymill.sources import files
 
-# The least and the most stored input that a partition should get. A byte of structures
-# costs the feature jobs far more work than it costs the others.
-PLAIN_BYTES = (8 << 20, 256 << 20)
+# In place of a number of partitions: let the size of the data decide.
+AUTO = "auto"
+
+# The least and the most bytes of stored structures whose features one task works out.
 COSTLY_BYTES = (1 << 20, 32 << 20)
 
 # Beyond this, the bookkeeping of a shuffle costs more than spilling larger partitions.
 MAX_PARTITIONS = 200_000
 
+_MAX_WAVES = 4
 _SPLIT_BYTES = 32 << 20
 
 
 def fit_partitions(
     spark: SparkSession,
-    wanted: int,
+    wanted: int | str,
     path: str,
-    partition_bytes: tuple[int, int] = PLAIN_BYTES,
+    partition_bytes: tuple[int, int] = COSTLY_BYTES,
 ) -> int:
-    """``wanted``, unless that cuts the input at ``path`` too fine or too coarse."""
+    """``wanted``, or for ``AUTO`` a few waves of tasks over the input at ``path``."""
+    if wanted != AUTO:
+        return wanted
     least, most = partition_bytes
     n_bytes = files.size(spark, path)
     cores = spark.sparkContext.defaultParallelism
-    whole_waves = cores * max(1, round(n_bytes / least / cores))
-    return max(min(wanted, whole_waves), min(ceil(n_bytes / most), MAX_PARTITIONS))
+    waves = min(max(1, round(n_bytes / least / cores)), _MAX_WAVES)
+    return max(cores * waves, min(ceil(n_bytes / most), MAX_PARTITIONS))
+
+
+def in_partitions(rows: DataFrame, wanted: int | str) -> DataFrame:
+    """Deal a result into ``wanted`` partitions; ``AUTO`` leaves that to Spark."""
+    return rows if wanted == AUTO else rows.repartition(wanted)
 
 
 def widen(rows: DataFrame, path: str) -> DataFrame:

@@ -15,21 +15,15 @@ def split_records(texts: DataFrame, column: str) -> DataFrame:
     return records.where(~sdf.is_blank("record_text"))
 
 
-def _first_line_end(spark: SparkSession, path: str) -> str:
-    """How the line that closes the first record ends."""
-    lines = spark.read.text(path, lineSep="\n")
-    first = lines.where(F.col("value").isin("$$$$", "$$$$\r")).first()
-    return "\r\n" if first and first.value.endswith("\r") else "\n"
-
-
-def read_sdf(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """The ``file_name`` and ``record_text`` of all records in plain or gzipped files.
+def read_sdf(
+    spark: SparkSession, path: str | list[str], line_end: str = "\n"
+) -> DataFrame:
+    """The ``file_name`` and ``record_text`` of all records in sound files.
 
     A plain file of any size is read by many tasks, and a gzipped one is streamed by a
-    single task. That takes ``line_end``, by default that of the first record. Files
-    with the other line end come out right too, but each must then fit into one row.
+    single task. The files' lines end in ``line_end``; for files of unknown origin use
+    ``structure_files.read_structure_files``.
     """
-    line_end = line_end or _first_line_end(spark, path)
     pieces = spark.read.text(path, lineSep="\n$$$$" + line_end)
     texts = pieces.selectExpr("_metadata.file_name", r"value || '\n' AS text")
     return split_records(texts, "text")

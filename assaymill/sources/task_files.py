@@ -24,17 +24,24 @@ def list_files(uri: str) -> list[tuple[str, int]]:
 
 
 def for_each_file(
-    spark: SparkSession, names: Sequence[str], action: Callable[[str], None]
-) -> None:
-    """Let tasks call ``action`` for every name. It must be safe to call twice."""
+    spark: SparkSession, names: Sequence[str], action: Callable[[str], bool | None]
+) -> list[str]:
+    """Let tasks call ``action`` for every name; return those for which it is true.
+
+    It must be safe to call twice.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name in batch["name"].to_pylist():
-                action(name)
-            yield batch
+            yield batch.filter(
+                [bool(action(name)) for name in batch["name"].to_pylist()]
+            )
 
+    if not names:
+        return []
     listing = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
     n_tasks = max(spark.sparkContext.defaultParallelism, len(names) // 100)
-    done = listing.repartition(n_tasks).mapInArrow(run, listing.schema)
-    done.write.save(format="noop", mode="append")
+    flagged = listing.repartition(
+        min(n_tasks, len(names))
+    ).mapInArrow(run, listing.schema)
+    return sorted(name for (name,) in flagged.collect())

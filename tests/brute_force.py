@@ -65,6 +65,34 @@ class Graph:
     def pieces(self) -> list[tuple[int, ...]]:
         return sorted({tuple(sorted(self.distances(atom))) for atom in self.atoms})
 
+    def main_piece(self) -> "Graph":
+        return Graph(self.drawing, set(max(self.pieces(), key=len, default=())))
+
+    def side(self, atom: int, other: int) -> tuple[str, ...]:
+        """The sorted codes of what stays with ``atom`` if its bond ends in ``*``."""
+        atoms = list(self.drawing.atoms)
+        atoms[other - 1] = ("*", 0)
+        kept = {other, *self.distances(atom, without=(atom, other))}
+        cut = Graph(Drawing(atoms, self.drawing.bonds), kept)
+        return tuple(sorted(cut.codes(3).values()))
+
+    def contains(self, query: "Graph") -> bool:
+        order = list(query.distances(min(query.atoms)))
+
+        def extends(placed: dict[int, int]) -> bool:
+            if len(placed) == len(order):
+                return True
+            atom = order[len(placed)]
+            bonds = {placed[n]: o for n, o in query.around[atom].items() if n in placed}
+            return any(
+                extends(placed | {atom: own})
+                for own in self.atoms.keys() - placed.values()
+                if self.atoms[own][0] == query.atoms[atom][0]
+                and bonds.items() <= self.around[own].items()
+            )
+
+        return extends({})
+
     def scaffold(self) -> "Graph":
         inner = {atom for atom, around in self.around.items() if len(around) > 1}
         if inner == set(self.atoms):
@@ -134,6 +162,24 @@ class Graph:
         return [spread(slots[start : start + 10]) for start in range(0, 150, 10)]
 
 
+def matched_pairs(graphs: Mapping[str, Graph]) -> dict[tuple[str, str], int]:
+    """Each pair that differs by one substituent, with its largest core's size."""
+    by_core: dict[tuple, set] = {}
+    for name, graph in graphs.items():
+        piece = graph.main_piece()
+        for (a, b), order in piece.bonds.items():
+            if order == 1 and not piece.ring_size(a, b):
+                rest, core = sorted([piece.side(a, b), piece.side(b, a)], key=len)
+                if len(core) - 1 >= 2 * (len(rest) - 1):
+                    by_core.setdefault(core, set()).add((name, rest))
+    return {
+        (a, b): len(core) - 1
+        for core in sorted(by_core, key=len)
+        for (a, one), (b, other) in product(by_core[core], repeat=2)
+        if a < b and one != other
+    }
+
+
 def similarity(a: set, b: set) -> Fraction:
     return Fraction(len(a & b), len(a | b) or 1)
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from assaymill.operators import features, paths, plugins, pooling, structures
+from assaymill.operators.shape_features import branching, path_sum
 from assaymill.schemas import KEY_PATTERNS
 from tests import builders
 from tests.brute_force import Graph, digest, folded
@@ -208,7 +209,7 @@ def test_unknown_features_and_missing_patterns_are_refused(molecules):
 
 def test_a_failing_plugin_keeps_its_error_and_spares_the_others(molecules):
     registry = plugins.PluginRegistry()
-    registry.register("path_sum", plugins.path_sum)
+    registry.register("path_sum", path_sum)
     registry.register("size", lambda molecule: len(molecule.elements))
     results = registry.compute(molecules, ["path_sum", "size"])
     computed = results.collect()
@@ -222,6 +223,6 @@ def test_a_failing_plugin_keeps_its_error_and_spares_the_others(molecules):
     extended = by_key(plugins.with_plugin_values(molecules, results, "own"))
     assert extended["salt"].own == {"size": 7.0}
     with pytest.raises(ValueError, match="already is a feature"):
-        registry.register("ECFC4", plugins.branching)
+        registry.register("ECFC4", branching)
     with pytest.raises(ValueError, match="unknown feature"):
         registry.compute(molecules, ["branching"])

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from assaymill.operators import cleaning, features, label_matrix, measurements
+from assaymill.operators import cleaning, features, label_matrix, measurements, paths
 from assaymill.operators.skew import spread
 from assaymill.queries import ingest, labels, structures
 from assaymill.queries.tables import Tables
@@ -23,15 +23,28 @@ def shuffles(frame) -> list[str]:
     return re.findall(r"- Exchange .*, ([A-Z_]+), \[plan_id", plan(frame))
 
 
-def test_features_add_no_shuffle_and_no_python(spark):
+def test_all_features_take_one_walk_one_join_and_no_python(spark):
     molecules = spread(builders.molecules(spark, {"a": chain("CO")}), "compound_id")
     keys = [(name, 0, "C-O", 1) for name in features.KEYED_FEATURES]
     patterns = materialise(table(spark, KEY_PATTERNS, keys))
     featured = features.add_features(molecules, sorted(features.FEATURES), patterns)
-    assert set(shuffles(featured)) == {"REPARTITION_BY_NUM"}
+    # One for the graphs that are walked and one for the table that gets the result.
+    assert shuffles(featured) == ["REPARTITION_BY_NUM"] * 2
+    assert plan(featured).count("SortMergeJoin") == 1
+    assert len(re.findall(r"Generate inline\(moves", plan(featured))) == paths.MAX_BONDS
     assert not re.search("Python|InArrow|InPandas", plan(featured))
 
 
+def test_map_features_are_encoded_together(spark):
+    maps = [f"map('k', id) AS {name}" for name in "abc"]
+    stored = spark.range(9).selectExpr("string(id) AS compound_id", *maps)
+    schema = "feature string, feature_key string, idx bigint, support bigint"
+    vocabulary = table(spark, schema, [(name, "k", 0, 9) for name in "abc"])
+    encoded = cleaning.encode(stored, vocabulary, ["a", "b", "c"])
+    assert len(shuffles(encoded)) == 2
+    assert plan(encoded).count("SortMergeJoin") == 1
+
+
 def test_array_features_are_encoded_without_a_shuffle(spark):
     stored = spark.range(9).selectExpr("string(id) AS compound_id", "array(id) AS a")
     schema = "feature string, feature_key string, idx bigint"

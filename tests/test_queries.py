@@ -4,7 +4,7 @@ A query is held to its SQL. Where SQL can't state the result, it is held to brut
 to its error bounds or to its accuracy on held-out folds.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import ceil, floor
 from pathlib import Path
 
@@ -12,11 +12,14 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from assaymill.operators import compounds
 from assaymill.queries import sql
 from assaymill.queries.catalogue import all_queries
+from assaymill.queries.tables import Tables
 from assaymill.schemas import SDF_RECORDS, SOURCE_TABLES
 from tests import brute_force
-from tests.builders import arrow_table
+from tests.brute_force import Graph
+from tests.builders import Drawing, arrow_table
 from tests.stated_results import StatedResults, assert_same_table, started
 
 QUERIES = all_queries()
@@ -147,9 +150,109 @@ def test_refreshed_bits_equal_a_rebuild(result, stated, delivered):
     assert sorted(tuples(result, *result.column_names)) == expected
 
 
+@checks("compare_release_runs")
+def test_releases_differ_as_their_own_exports_do(
+    result, stated, files, data_dir, tmp_path
+):
+    def exported(release):
+        folder = tmp_path / str(release)
+        folder.mkdir()
+        for name in SOURCE_TABLES.keys() - {"sdf_records", "activities"}:
+            (folder / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))
+        texts = stated["sdf_records"]["record_text"].to_pylist()
+        texts += [
+            t for f, *_, found in files if f["release_no"] <= release for t in found
+        ]
+        pq.write_table(
+            arrow_table(SDF_RECORDS, enumerate(texts)), folder / "sdf_records.parquet"
+        )
+        seen = stated.select(f"FROM activities WHERE release_no <= {release}")
+        pq.write_table(seen, folder / "activities.parquet")
+        records = StatedResults(str(folder))["export_records_tox_morgan"]
+        return {
+            name: (fold, set(zip(assays, labels)), set(morgan), set(tox))
+            for name, fold, assays, labels, morgan, tox in tuples(
+                records, *records.column_names
+            )
+        }
+
+    old, new, expected = exported(24), exported(25), []
+    for name in sorted(old | new):
+        before, after = (r.get(name, (None, set(), set(), set())) for r in (old, new))
+        change = "same" if before == after else "changed"
+        change = "added" if name not in old else change if name in new else "dropped"
+        moved = [
+            sorted(a for a, _ in x[1] - y[1])
+            for x, y in ((after, before), (before, after))
+        ]
+        flipped = len(before[2] ^ after[2]), len(before[3] ^ after[3])
+        expected.append((name, (old | new)[name][0], change, *moved, *flipped))
+    assert sorted(tuples(result, *result.column_names)) == expected
+
+
+# Searches within molecules
+
+
+@pytest.fixture(scope="module")
+def graphs(spark, data_dir):
+    """The compounds and the screening substances, each by their ids."""
+
+    def by_id(table):
+        drawn = table.select("compound_id", "atoms", "bonds").collect()
+        return {name: Graph(Drawing(atoms, bonds)) for name, atoms, bonds in drawn}
+
+    tables = Tables(spark, data_dir)
+    substances = compounds.parse_substances(tables.read("screen_compounds"))
+    return by_id(tables.compounds()), by_id(compounds.substance_table(substances))
+
+
+@checks("matched_pairs")
+def test_matched_pairs_equal_comparing_all_cuts(result, stated, graphs):
+    potencies, expected = defaultdict(dict), []
+    for name, assay, p in tuples(
+        stated["process_assays"], "compound_id", "assay_id", "p_median"
+    ):
+        if p is not None:
+            potencies[name][assay] = p
+    for (a, b), n_core in sorted(brute_force.matched_pairs(graphs[0]).items()):
+        both = potencies[a].keys() & potencies[b].keys()
+        shifts = [potencies[b][assay] - potencies[a][assay] for assay in both]
+        shift = pytest.approx(np.mean(shifts), abs=1e-9) if both else None
+        expected.append((a, b, n_core, len(both), shift))
+    assert sorted(tuples(result, *result.column_names)) == expected
+
+
+@checks("substructure_search")
+def test_substructure_hits_equal_trying_every_compound(result, graphs):
+    library, expected = graphs[0], []
+    paths = {name: graph.path_counts(longest=3) for name, graph in library.items()}
+    for name, substance in graphs[1].items():
+        query = substance.main_piece()
+        needed, size = query.path_counts(longest=3), len(query.atoms)
+        hits = [
+            (len(graph.atoms) - size, other)
+            for other, graph in library.items()
+            if size and needed.keys() <= paths[other].keys() and graph.contains(query)
+        ]
+        extra, smallest = min(hits, default=(None, None))
+        expected.append((int(name[3:]), size, len(hits), smallest, extra))
+    assert sorted(tuples(result, *result.column_names)) == sorted(expected)
+
+
 # Estimates and open choices
 
 
+@checks("scaffold_folds")
+def test_scaffold_folds_keep_scaffolds_whole_and_are_even(result, stated):
+    shown = ["compound_id", "scaffold_key"]
+    assert_same_table(result.select(shown), stated["compound_scaffolds"].select(shown))
+    groups = Counter(tuples(result, "scaffold_key", "group_size", "cluster_id", "fold"))
+    assert len(groups) == len({g[0] for g in groups}) == len({g[2] for g in groups})
+    assert all(n == g[1] and g[3] == g[2] % 3 for g, n in groups.items())
+    loads = np.bincount(result["fold"], minlength=3)
+    assert np.ptp(loads) <= max(groups.values())
+
+
 @checks("approx_similar_pairs")
 def test_few_close_pairs_are_missed(result, stated):
     exact = set(tuples(stated["similar_pairs"], *result.column_names))

@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import asdict, replace
 from functools import wraps
 from pathlib import Path
+from shutil import copytree
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,6 +144,57 @@ def test_artefacts_with_other_settings_are_not_reused(spark, config, published):
         run_stages(spark, changed, ["merge_assays"])
 
 
+@pytest.mark.parametrize("stage", ["shard_sdf", "process_assays"])
+def test_another_releases_artefacts_are_not_reused(spark, config, published, stage):
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        run_stages(spark, replace(config, release=27), [stage])
+
+
+def test_a_damaged_copy_is_not_approved(spark, config, published, tmp_path):
+    copy = copytree(published, tmp_path / "copy")
+    # One file of the copy is cut off on purpose.
+    next(copy.glob("records_sparse/fold=0/*.tfrecord")).write_bytes(b"x")
+    with pytest.raises(OSError, match="1 published files differ"):
+        publish_run(spark, config.run_id, config.run_dir, str(copy))
+
+
+@pytest.mark.parametrize(
+    "stage", ["sdf_to_compounds", "process_assays", "tox_features"]
+)
+def test_the_partition_count_is_obeyed(config, published, stage):
+    written = list(Path(config.output_path(stage)).glob("part-*"))
+    assert len(written) == config.num_partitions
+
+
+def test_only_assays_can_be_exported(spark, tmp_path):
+    with pytest.raises(ValueError, match="unknown export type"):
+        STAGES["export_assays"].run(spark, f"{tmp_path}/flat", export_type="targets")
+
+
+@pytest.mark.parametrize(("release", "screen"), [(1, 0), (0, 1), (1, 1)])
+def test_the_flags_choose_the_sources_of_the_merge(config, release, screen):
+    inputs = {**config.inputs, "screen_compounds": "/a", "screen_results": "/b"}
+    flags = {"merge_release": bool(release), "merge_screen": bool(screen)}
+    needed = stages_for(replace(config, inputs=inputs, **flags), ["merge_assays"])
+    assert ("sdf_to_compounds" in needed, "process_assays" in needed) == (release,) * 2
+    assert (
+        "screen_to_compounds" in needed, "process_screens" in needed
+    ) == (screen,) * 2
+
+
+def test_an_unknown_user_group_is_refused(config):
+    plugins = "assaymill.operators.shape_features:REGISTRY"
+    with pytest.raises(ValueError, match="unknown feature group"):
+        stages_for(replace(config, plugins=plugins, user_group="size"), EXPORTS)
+
+
+def test_a_run_walks_the_molecules_once(config):
+    needed = stages_for(config, EXPORTS)
+    keyed = [arguments for arguments in needed.values() if "patterns_path" in arguments]
+    assert {a["counted_path"] for a in keyed} == {config.output_path("sparse_features")}
+    assert "sparse_features" not in stages_for(config, ["export_records_tox_morgan"])
+
+
 def failing_at_first(name: str, n_failures: int) -> dict:
     """The stages, with one that fails so many times after writing its files."""
     attempts = iter(range(n_failures, -1, -1))
@@ -222,6 +274,8 @@ def test_the_example_configuration_is_complete():
         ({"run_id": "../elsewhere"}, "run_id"),
         ({"num_partitions": 0}, "num_partitions"),
         ({"release": "25"}, "release"),
+        ({"merge_release": False}, "no source"),
+        ({"user_group": "shape"}, "go together"),
         ({"results_root": "/runs/"}, "must differ"),
         ({"partitions": 8}, "unknown setting"),
         ({"inputs": {"sdf": "/a", "landing": "/b"}}, "only one"),

@@ -209,7 +209,7 @@ def test_descriptors_of_familiar_molecules(spark):
 
 
 def test_bayes_weights_and_out_of_fold_scores(spark):
-    given = [("a", [*"pq"], 0), ("b", [*"q"], 1), ("c", [*"pn"], 2)]
+    given = [("a", [*"ef"], 0), ("b", [*"f"], 1), ("c", [*"de"], 2)]
     fingerprints = table(spark, FINGERPRINTS, given)
     labels = table(spark, LABELS, zip("abc", "AAA", [1, -1, 1]))
     # Without b the others are all active, so it gets no score.
@@ -222,5 +222,5 @@ def test_bayes_weights_and_out_of_fold_scores(spark):
     assert bayes.target_weights(by_target, fingerprints, min_each=2).isEmpty()
     assert rows(bayes.target_weights(by_target, fingerprints, min_each=1)) == [
         (7, code, round(1e6 * log(odds)))
-        for code, odds in (("n", 6 / 5), ("p", 9 / 7), ("q", 6 / 7))
+        for code, odds in (("d", 6 / 5), ("e", 9 / 7), ("f", 6 / 7))
     ]

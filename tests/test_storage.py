@@ -13,7 +13,7 @@ from assaymill import scratch
 from assaymill.schemas import ACTIVITIES, TARGETS, SchemaError
 from assaymill.sources import artefacts
 from assaymill.sources.keyed_table import KeyedTable
-from assaymill.sources.partitioning import fit_partitions
+from assaymill.sources.partitioning import AUTO, fit_partitions
 from assaymill.sources.tables import read_source, read_table
 from tests.builders import rows, table
 
@@ -47,12 +47,12 @@ def test_an_artefact_that_lost_a_file_is_not_read(spark, tmp_path):
 
 
 def test_every_version_of_a_keyed_table_stays_readable(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=1, max_changes=2)
     changes = [{"a": 0, "b": 0}, {"b": 1, "c": 1}, {"b": None}, {}, {"a": 4}]
     for change in changes:
         keyed.upsert(table(spark, "key string, value int", change.items()))
-    kinds = [folder.name.split("-")[1] for folder in sorted(tmp_path.glob("0*"))]
-    assert kinds == ["full", "changes", "changes", "full", "changes"]
+    assert keyed.obsolete(oldest=2) == []
+    assert [int(Path(folder).name) for folder in keyed.obsolete(oldest=4)] == [0, 1, 2]
 
     with pytest.raises(PySparkException, match="lost"):
         keyed.upsert(failing(spark))
@@ -63,6 +63,28 @@ def test_every_version_of_a_keyed_table_stays_readable(spark, tmp_path):
         assert rows(keyed.read(version)) == sorted(state.items())
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], n_buckets=8, max_changes=1)
+    keyed.upsert(spark.range(800).selectExpr("string(id) AS key", "0 AS value"))
+    for value in (1, 2):
+        batch = table(spark, "key string, value int", [("7", value)])
+        keyed.upsert(batch)
+    assert rows(keyed.matching(batch)) == [("7", 2)]
+    assert rows(keyed.matching(batch, version=1)) == [("7", 1)]
+    assert len(keyed.matching(batch).inputFiles()) == 1
+    assert 1 < spark.read.parquet(f"{tmp_path}/00000002").count() < 800 / 5
+    assert rows(keyed.read(), "count(*)", "sum(value)") == [(800, 2)]
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(type(session.conf), "get", lambda _, *key: settings.get(*key))
+    warehouse = urlparse(settings["spark.sql.warehouse.dir"]).path
+    assert urlparse(scratch.new_path(session, "table")).path.startswith(warehouse)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     stored = stored_in(scratch.materialise(spark.range(3)))
     assert stored.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
@@ -75,12 +97,12 @@ def test_a_block_removes_its_own_intermediate_tables_and_nothing_else(spark, tmp
     assert [entry.name for entry in tmp_path.iterdir()] == ["other"]
 
 
-def test_partitions_grow_with_the_input(spark, tmp_path):
+def test_only_automatic_partitions_grow_with_the_input(spark, tmp_path):
     (tmp_path / "input").write_bytes(bytes(100_000))
     path, cores = str(tmp_path), spark.sparkContext.defaultParallelism
-    assert fit_partitions(spark, 999, path, (10**6, 10**7)) == cores
-    assert fit_partitions(spark, 200, path, (10, 1_000)) == 200
-    assert fit_partitions(spark, 200, path, (10, 100)) == 1_000
+    assert fit_partitions(spark, AUTO, path, (10**6, 10**7)) == cores
+    assert fit_partitions(spark, AUTO, path, (10, 100)) == 1_000
+    assert fit_partitions(spark, 200, path, (10, 100)) == 200
 
 
 @pytest.mark.parametrize("num_partitions", [1, 7])

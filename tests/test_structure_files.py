@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from assaymill.plans.stages import STAGES
 from assaymill.schemas import SDF_FILES
 from assaymill.sources import deliveries, sdf
 from assaymill.sources.artefacts import report_path
+from assaymill.sources.structure_files import read_structure_files
 from tests import brute_force
 from tests.builders import chain, records, rows, table
 
@@ -62,15 +64,42 @@ def test_a_landing_folder_is_unpacked_and_bad_files_are_set_aside(spark, tmp_pat
     assert names == {"cut.sdf.gz", "trailing.sdf.gz", "unpacked.sdf.gz", "latin.sdf"}
 
 
-@pytest.mark.parametrize("name", ["plain.sdf", "crlf.sdf", "two.sdf.gz"])
-def test_large_files_are_read_whole_and_plain_ones_by_many_tasks(spark, tmp_path, name):
-    (tmp_path / name).write_bytes(FILES[name])
+def test_plain_files_of_either_line_end_are_each_read_by_many_tasks(spark, tmp_path):
+    names = ["plain.sdf", "crlf.sdf", "two.sdf.gz"]
+    for name in names:
+        (tmp_path / name).write_bytes(FILES[name])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
-    found = sdf.read_sdf(session, str(tmp_path / name))
-    texts, tasks = zip(*rows(found, "record_text", "spark_partition_id()"))
-    assert sorted(text.replace("\r\n", "\n") for text in texts) == sorted(TEXTS)
-    assert name.endswith(".gz") or len(set(tasks)) > 5
+    read, _ = read_structure_files(session, str(tmp_path))
+    found = rows(read, "file_name", "record_text", "spark_partition_id()")
+    for name in names:
+        texts, tasks = zip(*(row[1:] for row in found if row[0] == name))
+        assert sorted(text.replace("\r\n", "\n") for text in texts) == sorted(TEXTS)
+        assert name.endswith(".gz") or len(set(tasks)) > 5
+
+
+def test_sharding_sets_aside_files_that_are_not_gzip_or_utf8(spark, tmp_path):
+    bad, folder = ["cut.sdf.gz", "latin.sdf", "trailing.sdf.gz"], tmp_path / "a release"
+    folder.mkdir()
+    for name in ["one.sdf.gz", "empty.sdf", *bad]:
+        (folder / name).write_bytes(FILES[name])
+    output = str(tmp_path / "shards")
+    facts = STAGES["shard_sdf"].run(spark, output, sdf_path=str(folder), num_shards=2)
+    assert facts["n_rows"] == len(TEXTS)
+    set_aside = spark.read.parquet(report_path(output, "quarantined_files"))
+    assert [path.rsplit("/")[-1] for path, _ in rows(set_aside)] == bad
+
+
+def test_one_large_delivery_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        deliveries, "unpack", partial(deliveries.unpack, part_bytes=700)
+    )
+    source, output = str(tmp_path / "files"), str(tmp_path / "records")
+    delivered = table(spark, SDF_FILES, [(1, 25, "one.sdf.gz", FILES["one.sdf.gz"])])
+    delivered.write.parquet(source)
+    STAGES["unpack_release"].run(spark, output, files_path=source)
+    per_file = Counter(rows(spark.read.parquet(output), "input_file_name()"))
+    assert per_file.total() == len(TEXTS) > 3 * max(per_file.values())
 
 
 @pytest.mark.parametrize("file_bytes", [500, 1 << 30])
