@@ -97,7 +97,7 @@ def _path_features(
     # A path comes once for each of its patterns, so with keys even counts need a set.
     gather = "collect_set" if keyed else "collect_list"
     entries = f"sort_array({gather}(struct(path_code, int(count))))"
-    is_hashed = f"{paths.n_bonds_sql('path_code')} BETWEEN 1 AND {_HASHED_PATH_BONDS}"
+    is_hashed = paths.has_bonds_sql("path_code", _HASHED_PATH_BONDS)
     bits = {"rdkit_fp": (is_hashed, circular.fold_sql("md5(path_code)", n_bits))}
     bits |= {n: (f"key_set = '{n}' AND count >= min_count", "key_bit") for n in keyed}
     columns = {"DFS8": f"map_from_entries({entries})"} | {

@@ -17,11 +17,21 @@ _SIGNS = "-=#:"
 _ELEMENT = "[A-Z][a-z]{0,2}"
 
 
-def n_bonds_sql(code: str) -> str:
-    """SQL for the number of bonds that a path code spells."""
+def _n_bonds(code: str) -> str:
     return f"length({code}) - length(translate({code}, '{_SIGNS}', ''))"
 
 
+def has_bonds_sql(code: str, max_bonds: int) -> str:
+    """SQL for whether a path code spells from one to ``max_bonds`` bonds.
+
+    Its length mostly tells, which is far cheaper than counting its signs.
+    """
+    return f"""CASE
+        WHEN octet_length({code}) BETWEEN 4 AND {2 * max_bonds + 2} THEN true
+        WHEN upper({code}) = {code} THEN octet_length({code}) = 3
+        ELSE {_n_bonds(code)} BETWEEN 1 AND {max_bonds} END"""
+
+
 def _moves() -> str:
     """SQL for the moves from each atom, numbered from 1, and what they spell.
 
@@ -83,7 +93,7 @@ def path_counts(molecules: DataFrame, max_bonds: int = MAX_BONDS) -> DataFrame:
     return counts.selectExpr(
         "compound_id",
         "path_code",
-        f"{n_bonds_sql('path_code')} AS n_bonds",
+        f"{_n_bonds('path_code')} AS n_bonds",
         "count AS n_paths",
     )
 
@@ -107,7 +117,7 @@ def matchable(patterns: DataFrame) -> DataFrame:
 
 def longest(patterns: DataFrame) -> int:
     """The most bonds in any of the ``matchable`` patterns."""
-    return patterns.selectExpr(f"max({n_bonds_sql('path_code')})").first()[0] or 0
+    return patterns.selectExpr(f"max({_n_bonds('path_code')})").first()[0] or 0
 
 
 def matching_patterns(molecules: DataFrame, patterns: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Gather the paths of this many compounds in a task before resorting to a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.session.timeZone": "UTC",
     # The streams never expire their state, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
