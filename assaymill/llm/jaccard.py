@@ -33,6 +33,7 @@ MIN_PERCENT = 80
 
 _PROFILE_SCHEMA = """doc_id long, n_shingles long, family long, digest_rest long,
     seats array<struct<band: long, n_filled: long, max_distance: long>>"""
+_SET_SCHEMA = "set_id long, family long, shingles array<long>"
 _DIGEST = ["family", "digest_rest"]
 
 
@@ -52,16 +53,12 @@ def _profile(batches: Batches, width: int, partition: Partition) -> Batches:
         )
 
 
-def _sets(texts: DataFrame, width: int) -> DataFrame:
+def _shingle(batches: Batches, width: int) -> Batches:
     """Each text's ``shingles``. To begin with, equal sets are a ``family``."""
-
-    def shingle(batches: Batches) -> Batches:
-        for docs in chunks(batches):
-            sets = shingle_sets(docs["text"], width)
-            columns = [docs["doc_id"], sets.sums(), sets.to_arrow()]
-            yield pa.record_batch(columns, ["set_id", "family", "shingles"])
-
-    return texts.mapInArrow(shingle, "set_id long, family long, shingles array<long>")
+    for docs in chunks(batches):
+        sets = shingle_sets(docs["text"], width)
+        columns = [docs["doc_id"], sets.sums(), sets.to_arrow()]
+        yield pa.record_batch(columns, ["set_id", "family", "shingles"])
 
 
 def _with_shingles(rows: DataFrame, sets: DataFrame) -> DataFrame:
@@ -99,10 +96,12 @@ def _components(
     texts: DataFrame, profiles: DataFrame, width: int, partition: Partition
 ) -> DataFrame:
     """The ``root`` of each distinct set that is linked to one with a smaller id."""
-    unsettled = materialise(contested(profiles, _sets(texts, width), partition))
+    shingle = partial(_shingle, width=width)
+    unsettled = materialise(contested(profiles, texts, partition, shingle))
     ids = lookup(unsettled.select("set_id"))
     their_texts = texts.join(ids, texts.doc_id == ids.set_id, "left_semi")
-    sets = materialise(_sets(their_texts, width).drop("family"), WIDE_ROWS)
+    sets = their_texts.mapInArrow(shingle, _SET_SCHEMA)
+    sets = materialise(sets.drop("family"), WIDE_ROWS)
 
     to_hubs = hub_pairs(_with_shingles(unsettled, sets), partition)
     crowds = connected_components(_verified(to_hubs, sets, partition.percent))

@@ -4,7 +4,7 @@ Every function takes ``shingles`` with a 64-bit ``family``: sets of one family a
 to belong together, so only agreements between families count.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
@@ -24,7 +24,9 @@ BUCKET_SIGNATURES = 1_000_000
 # The lists in which a set looks for a hub, in each of its bands.
 HUB_LISTS = 4
 
-_CHUNK_SHINGLES = 200_000
+ToSets = Callable[[Batches], Batches]
+
+_CHUNK_SHINGLES = 50_000
 _NOBODY = 0
 _PACKED_SCHEMA = """bucket long, owners array<long>, numbers array<int>,
     are_counts boolean"""
@@ -110,18 +112,21 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     return sums.rename_columns({"n_sum": "n_shared"})
 
 
-def _shared_subsets(sets: DataFrame, partition: Partition, n_buckets: int) -> DataFrame:
+def _shared_subsets(
+    rows: DataFrame, as_sets: ToSets, partition: Partition, n_buckets: int
+) -> DataFrame:
     """For each ``owner``, at least the number of its subsets that others hold too."""
 
+    def by_signature(batches: Batches) -> Batches:
+        return _by_signature(as_sets(batches), partition, n_buckets)
+
     def by_owner(bucket: pa.Table) -> pa.Table:
         counted = _count_shared(bucket)
         owner, counts = counted["owner"].to_numpy(), counted["n_shared"].to_numpy()
         return pa.table(_packed(owner % n_buckets, owner, counts, are_counts=True))
 
-    by_signature = partial(_by_signature, partition=partition, n_buckets=n_buckets)
     return (
-        sets.select("family", "shingles")
-        .mapInArrow(by_signature, _PACKED_SCHEMA)
+        rows.mapInArrow(by_signature, _PACKED_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(by_owner, _PACKED_SCHEMA)
         .groupBy("bucket")
@@ -129,20 +134,24 @@ def _shared_subsets(sets: DataFrame, partition: Partition, n_buckets: int) -> Da
     )
 
 
-def contested(profiles: DataFrame, sets: DataFrame, partition: Partition) -> DataFrame:
+def contested(
+    profiles: DataFrame, rows: DataFrame, partition: Partition, as_sets: ToSets = iter
+) -> DataFrame:
     """The ``set_id`` of the sets that have no allocation free of cost.
 
     A set whose seats each have more subsets that no other family holds than it can
     differ in has no partner outside its family. That settles most of a corpus before
     any deletion is indexed. ``profiles`` has each set's ``family``, ``n_shingles`` and
-    ``seats``. ``typicality`` is the share of a set's subsets that others hold.
+    ``seats``. ``as_sets`` makes the sets of ``rows`` within the task that reads them,
+    so that a corpus's shingles are never stored or sent. ``typicality`` is the share of
+    a set's subsets that others hold.
 
     Within a bucket signatures are cut to 32 bits; a chance match only keeps a set in.
     """
     (n_shingles,) = profiles.selectExpr("coalesce(sum(n_shingles), 0)").first()
-    cores = sets.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(cores, ceil(n_shingles / 2 / BUCKET_SIGNATURES))
-    shared = _shared_subsets(sets, partition, n_buckets).hint("merge")
+    shared = _shared_subsets(rows, as_sets, partition, n_buckets).hint("merge")
     return (
         profiles.selectExpr("set_id", "family", "inline(seats)")
         .withColumn("owner", F.expr("family ^ band"))
