@@ -30,6 +30,11 @@ class Ragged(NamedTuple):
         sizes = self.sizes[rows]
         return Ragged(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
 
+    def joined(self, rows: "Ragged") -> "Ragged":
+        """For each list of row numbers, the lists at those rows laid end to end."""
+        taken = self.take(rows.values)
+        return Ragged(taken.values, taken.offsets[rows.offsets])
+
     def sums(self) -> np.ndarray:
         """The sum of each list, modulo 2**64."""
         return np.diff(offsets_of(self.values)[self.offsets])

@@ -80,3 +80,12 @@ def distinct_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
         len(starts), pa.py_buffer(bounds), pa.py_buffer(letters)
     ).dictionary_encode()
     return words.dictionary, Ragged(words.indices.to_numpy(), offsets)
+
+
+def shared_words(parts: Iterable[pa.Array]) -> tuple[pa.Array, list[Ragged]]:
+    """``distinct_words`` of several chunks together, each split on its own."""
+    spellings, words = zip(*map(distinct_words, parts))
+    coded = pa.concat_arrays(spellings).dictionary_encode()
+    numbers = np.split(coded.indices.to_numpy(), np.cumsum([*map(len, spellings)]))
+    renumbered = [Ragged(n[own.values], own.offsets) for n, own in zip(numbers, words)]
+    return coded.dictionary, renumbered

@@ -1,22 +1,26 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from assaymill.llm.blocks import Batches
 from assaymill.llm.ragged import Ragged, offsets_of, owners_of, ranges
-from assaymill.llm.texts import chunks, distinct_words, identified_texts
+from assaymill.llm.texts import chunks, identified_texts, shared_words
 
-# A Python worker remembers the ids of this many words of ordinary length: about 120 MB.
-CACHED_WORDS = 800_000
+# The memory in which a Python worker keeps words with their ids, as Arrow arrays.
+CACHE_BYTES = 40 << 20
 
-_LONGEST_CACHED = 24
+# The text whose distinct words are looked up together, and the words encoded at a time.
+_LOOKUP_BYTES = 12 << 20
+_WORDS_AT_ONCE = 5_000
 _ID = np.dtype("<u4")
 
 
@@ -34,24 +38,40 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
     return Ragged(ids, offsets_of(np.fromiter(map(len, encoded), np.int64)))
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]
-) -> Ragged:
-    distinct, words = distinct_words(texts)
-    spellings = distinct.to_numpy(zero_copy_only=False).tolist()
-    packed = list(map(known.get, spellings))
-    unknown = [at for at, ids in enumerate(packed) if ids is None]
-    new = _encode(tokenizer, [spellings[at] for at in unknown])
-    raw, bounds = new.values.tobytes(), (new.offsets * _ID.itemsize).tolist()
-    for at, start, end in zip(unknown, bounds, bounds[1:]):
-        packed[at] = raw[start:end]
-        # Common words come early, so a full cache is kept as it is.
-        if len(known) < CACHED_WORDS and len(spellings[at]) <= _LONGEST_CACHED:
-            known[spellings[at]] = packed[at]
-    sizes = np.fromiter(map(len, packed), np.int64) // _ID.itemsize
-    lexicon = Ragged(np.frombuffer(b"".join(packed), _ID), offsets_of(sizes))
-    ids = lexicon.take(words.values)
-    return Ragged(ids.values, ids.offsets[words.offsets])
+def _lexicon(tokenizer: Tokenizer, words: pa.Array, cache: list[pa.Table]) -> Ragged:
+    """The ids of distinct words. Common words come early, so a full cache stays."""
+    empty = pa.table({"word": words[:0], "ids": _encode(tokenizer, []).to_arrow()})
+    known = pa.concat_tables([empty, *cache])
+    at = pc.index_in(known["word"], words)
+    cached, ids = at.drop_null().to_numpy(), known["ids"].filter(at.is_valid()).chunks
+    unknown = np.delete(np.arange(len(words)), cached)
+    new = words.take(unknown)
+    parts = (
+        new[n : n + _WORDS_AT_ONCE] for n in range(0, len(new) + 1, _WORDS_AT_ONCE)
+    )
+    encoded = pa.concat_arrays(
+        [_encode(tokenizer, p.to_pylist()).to_arrow() for p in parts]
+    )
+    if known.nbytes < CACHE_BYTES and len(new):
+        cache.append(pa.table({"word": new, "ids": encoded}))
+    found = Ragged.from_arrow(pa.concat_arrays([*ids, encoded]))
+    return found.take(np.concatenate([cached, unknown]).argsort())
+
+
+def _encoded(
+    batches: Batches, tokenizer: Tokenizer, cache: list[pa.Table] | None
+) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Chunks of ``doc_id`` with their texts' ids; word by word if there is a cache."""
+    for docs in chunks(batches, _LOOKUP_BYTES):
+        parts = list(chunks([docs]))
+        texts = (part["text"].fill_null("") for part in parts)
+        if cache is None:
+            ids = (_encode(tokenizer, own.to_pylist()) for own in texts)
+        else:
+            distinct, words = shared_words(texts)
+            ids = map(_lexicon(tokenizer, distinct, cache).joined, words)
+            pa.default_memory_pool().release_unused()
+        yield from zip((part["doc_id"] for part in parts), ids)
 
 
 def token_pieces(
@@ -75,18 +95,14 @@ def token_pieces(
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps a broadcast value between tasks, and with it its cache of words.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (tokenizer, [] if by_word else None)
+    )
 
     def cut(batches: Batches) -> Batches:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, known = shared.value
-        for rows in chunks(batches):
-            texts = rows["text"].fill_null("")
-            if by_word:
-                ids = _encode_by_word(encoder, texts, known)
-            else:
-                ids = _encode(encoder, texts.to_pylist())
+        for doc_ids, ids in _encoded(batches, *shared.value):
             ended = np.insert(ids.values, ids.offsets[1:], end_id)
             n_pieces = ids.sizes // max_length + 1
             doc, piece = owners_of(n_pieces), ranges(0, n_pieces)
@@ -95,7 +111,7 @@ def token_pieces(
             buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ended)]
             yield pa.record_batch(
                 {
-                    "doc_id": rows["doc_id"].take(doc),
+                    "doc_id": doc_ids.take(doc),
                     "piece": piece.astype(np.int32),
                     "start": piece * max_length,
                     "length": length,
