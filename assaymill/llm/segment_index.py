@@ -258,9 +258,10 @@ def _allocate(index: DataFrame) -> DataFrame:
     )
     # The second step presupposes the first, so it never ranks as the cheaper one.
     cost = F.when(F.col("step") == 1, first).otherwise(F.greatest(first, second))
-    dearest = Window.partitionBy(*seat).orderBy(
-        F.desc("cost"), F.desc("step"), "segment"
-    )
+    # Costs of one magnitude rank by segment, so a set that has to probe a long list
+    # takes that segment's second step too, rather than another long list.
+    magnitude = F.floor(F.log2(F.col("cost") + 1)).desc()
+    dearest = Window.partitionBy(*seat).orderBy(magnitude, "segment", F.desc("step"))
     return (
         probes.repartition(*seat)
         .withColumn("cost", cost)
