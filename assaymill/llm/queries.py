@@ -20,6 +20,7 @@ from assaymill.llm import (
     sharding,
     warc,
 )
+from assaymill.llm.texts import limit_batches
 from assaymill.llm.token_counts import UnigramModel, count_tokens
 from assaymill.llm.tokenization import token_pieces, vocabulary_file
 from assaymill.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
@@ -44,7 +45,8 @@ N_NEIGHBOURS = 20
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the source tables."""
+    """One of the source tables, in a session that is set up for long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

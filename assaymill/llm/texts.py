@@ -1,12 +1,13 @@
 """Split Arrow columns of texts into words, a few megabytes at a time."""
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaymill.llm.ragged import Ragged, mix, offsets_of, slices
@@ -14,6 +15,9 @@ from assaymill.llm.ragged import Ragged, mix, offsets_of, slices
 # The text that a task works on at a time. A longer document is taken alone and whole.
 CHUNK_BYTES = 1 << 20
 
+# The text that Spark hands to a Python worker at a time.
+BATCH_BYTES = 3 << 20
+
 # The two sets of bytes that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -23,6 +27,17 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64).view(np.i
 _SHORT_WORD_BYTES = 32
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send Python small batches, unless its user chose their size.
+
+    Spark's default suits short rows. With documents it keeps hundreds of megabytes per
+    task outside the heap, in both the executor and the worker. No result depends on it.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, of the rows that have an id."""
     columns = F.col("doc_id").cast("long"), F.col("text").cast("string")
@@ -40,6 +55,12 @@ def chunks(
             yield batch[rows]
 
 
+def chunk_groups(batches: Iterable, n_chunks: int) -> Iterator[list]:
+    """Lists of ``n_chunks`` consecutive ``chunks``, however the rows were batched."""
+    remaining = chunks(batches)
+    return iter(lambda: list(islice(remaining, n_chunks)), [])
+
+
 def _split(
     texts: pa.Array, separators: bytes, fold_case: bool
 ) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:

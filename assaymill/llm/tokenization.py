@@ -13,13 +13,13 @@ from tokenizers import Tokenizer
 
 from assaymill.llm.blocks import Batches
 from assaymill.llm.ragged import Ragged, offsets_of, owners_of, ranges
-from assaymill.llm.texts import chunks, identified_texts, shared_words
+from assaymill.llm.texts import chunk_groups, identified_texts, shared_words
 
 # The memory in which a Python worker keeps words with their ids, as Arrow arrays.
 CACHE_BYTES = 40 << 20
 
-# The text whose distinct words are looked up together, and the words encoded at a time.
-_LOOKUP_BYTES = 12 << 20
+# The chunks whose words are looked up together, and the words encoded at a time.
+_CHUNKS_AT_ONCE = 16
 _WORDS_AT_ONCE = 5_000
 _ID = np.dtype("<u4")
 
@@ -62,8 +62,7 @@ def _encoded(
     batches: Batches, tokenizer: Tokenizer, cache: list[pa.Table] | None
 ) -> Iterator[tuple[pa.Array, Ragged]]:
     """Chunks of ``doc_id`` with their texts' ids; word by word if there is a cache."""
-    for docs in chunks(batches, _LOOKUP_BYTES):
-        parts = list(chunks([docs]))
+    for parts in chunk_groups(batches, _CHUNKS_AT_ONCE):
         texts = (part["text"].fill_null("") for part in parts)
         if cache is None:
             ids = (_encode(tokenizer, own.to_pylist()) for own in texts)
