@@ -6,25 +6,27 @@ count of its prefix. They are computed once, when the node is made, and a pre-to
 count is that of its terminal node. Nothing is shuffled.
 """
 
-from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from math import inf, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from assaymill.llm.ragged import Ragged
-from assaymill.llm.texts import chunks, distinct_words
+from assaymill.llm.texts import chunk_groups, shared_words
 
 WORD_START = "▁"
-# A task starts a new trie when its old one has this many nodes.
-MAX_TRIE_NODES = 1_000_000
+# A trie starts afresh at this many nodes. Since pre-tokens come sorted, that loses only
+# the prefix that they have reached.
+MAX_TRIE_NODES = 20_000
 
-_CHUNK_BYTES = 4 << 20
+# The distinct pre-tokens of this many chunks of text are sorted together.
+_CHUNKS_AT_ONCE = 48
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -53,54 +55,74 @@ class UnigramModel:
         return cls(scores)
 
 
+class _Endings(dict):
+    """For the last characters of a prefix, the pieces that end there, shortest first.
+
+    Each is its length, score and number of tokens. With them comes the part of those
+    characters that a later piece could still begin with.
+    """
+
+    def __init__(self, scores: Mapping[str, float]):
+        self._scores = scores
+        self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        self._beginnings = {piece[:n] for piece in scores for n in range(len(piece))}
+
+    def __missing__(self, tail: str) -> tuple[list[tuple[int, float, int]], str]:
+        suffixes = [tail[-n:] for n in range(1, len(tail) + 1)]
+        pieces = [(len(s), self._scores[s], 1) for s in suffixes if s in self._scores]
+        if tail[-1] not in self._scores:
+            pieces.insert(0, (1, self._unknown, len(tail[-1].encode())))
+        still_open = max(self._beginnings.intersection(suffixes), key=len, default="")
+        if len(self) < 8 * len(self._scores):
+            self[tail] = pieces, still_open
+        return pieces, still_open
+
+
 class ForwardTrie:
-    """The prefixes seen so far, each with its best segmentation's score and length."""
+    """The prefixes seen so far, each with its best segmentation's score and length.
+
+    A node is that score, that length, the prefix's open tail and its children.
+    """
 
     def __init__(self, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES):
-        self._max_nodes = max_nodes
-        self._unknown = min(model.scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        # With all their suffixes listed, the search for pieces can stop at the first
-        # miss.
-        suffixes = (piece[at:] for piece in model.scores for at in range(len(piece)))
-        self._endings = dict.fromkeys(suffixes, -inf) | dict(model.scores)
-        self._clear()
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
+        self._endings, self._max_nodes = _Endings(model.scores), max_nodes
+        self._root, self._n_nodes = (0.0, 0, "", {}), 0
 
     def __len__(self) -> int:
-        return len(self._children)
+        return self._n_nodes
 
     def count(self, pre_token: str) -> int:
         """Insert a pre-token and return its number of tokens."""
-        if len(self._children) >= self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
+        if self._n_nodes >= self._max_nodes:
+            self._root, self._n_nodes = (0.0, 0, "", {}), 0
+        path = [node := self._root]
         for character in pre_token:
-            edge = node << 21 | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._grow(pre_token, path)
-            path.append(node)
-        return self._counts[node]
-
-    def _grow(self, pre_token: str, path: list[int]) -> int:
+            path.append(node := node[3].get(character) or self._grow(path, character))
+        return node[1]
+
+    def _grow(self, path: list[tuple], character: str) -> tuple:
         """Add the node below ``path``. Of equal scores, the longer last piece wins."""
-        end, scores, counts = len(path), self._scores, self._counts
+        _, _, tail, children = path[-1]
+        pieces, tail = self._endings[tail + character]
         best, count = -inf, 0
-        if self._endings.get(last := pre_token[end - 1], -inf) == -inf:
-            best = scores[path[-1]] + self._unknown
-            count = counts[path[-1]] + len(last.encode())
-        for start in range(end - 1, -1, -1):
-            piece = self._endings.get(pre_token[start:end])
-            if piece is None:
-                break
-            if (score := scores[path[start]] + piece) >= best:
-                best, count = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(counts) - 1
+        for length, score, n_tokens in pieces:
+            before = path[-length]
+            if before[0] + score >= best:
+                best, count = before[0] + score, before[1] + n_tokens
+        self._n_nodes += 1
+        node = children[character] = best, count, tail, {}
+        return node
+
+
+def _count_together(trie: ForwardTrie, texts: Iterable[pa.Array]) -> pa.StructArray:
+    distinct, words = shared_words(texts)
+    order = pc.sort_indices(distinct).to_numpy()
+    in_order = distinct.take(order).to_numpy(zero_copy_only=False)
+    counts = np.empty(len(order), np.int64)
+    counts[order] = [trie.count(WORD_START + word) for word in in_order]
+    n_tokens = [Ragged(counts[own.values], own.offsets).sums() for own in words]
+    columns = np.concatenate([w.sizes for w in words]), np.concatenate(n_tokens)
+    return pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
@@ -115,16 +137,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     @F.arrow_udf("n_pre_tokens long, n_tokens long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = ForwardTrie(UnigramModel(shared.value))
-        for texts in chunks(batches, _CHUNK_BYTES):
-            distinct, words = distinct_words(texts)
-            spellings = distinct.to_numpy(zero_copy_only=False)
-            counts = np.fromiter(
-                (trie.count(WORD_START + w) for w in spellings), np.int64
-            )
-            totals = Ragged(counts[words.values], words.offsets).sums()
-            yield pa.StructArray.from_arrays(
-                [words.sizes, totals], ["n_pre_tokens", "n_tokens"]
-            )
+        for texts in chunk_groups(batches, _CHUNKS_AT_ONCE):
+            yield _count_together(trie, texts)
 
     counted = count(F.col("text").cast("string"))
     return docs.withColumns(
