@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaymill.llm.ragged import ranges
-from assaymill.operators.skew import spread, top_k
+from assaymill.operators.skew import top_k
+from assaymill.sources.partitioning import MAX_PARTITIONS
 
 N_TREES = 128
 HASH_BITS = 48
@@ -29,6 +30,7 @@ MIN_RECALL = 0.95
 SHARD_BYTES = 64 << 20
 BLOCK_QUERIES = 1024
 
+_ROWS_AT_ONCE = 384
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
@@ -50,6 +52,7 @@ class Forest:
         inside = vectors / self._radius
         lift = np.sqrt(np.maximum(1 - (inside**2).sum(axis=1), 0))
         lifted = np.column_stack([inside, lift]).astype(np.float32)
+        self._rough = np.ascontiguousarray(lifted[:, :-1])
         shape = n_trees, lifted.shape[1], HASH_BITS
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         self._trees = np.arange(n_trees) << HASH_BITS
@@ -64,11 +67,32 @@ class Forest:
         signs[:, -HASH_BITS:] = projections > 0
         return np.packbits(signs).view(">i8").astype(np.int64)
 
-    def _descend(self, keys: np.ndarray) -> tuple[np.ndarray, int]:
-        """The query's place in each tree, and the longest prefix that a row shares."""
-        places = np.searchsorted(self._keys, keys)
-        neighbours = self._keys.take([places - 1, places], mode="clip")
-        return places, max(HASH_BITS - int((neighbours ^ keys).min()).bit_length(), 0)
+    def _longest_prefix(self, keys: np.ndarray, bounds: np.ndarray) -> int:
+        """The longest prefix that the query shares with a row outside its ranges."""
+        neighbours = self._keys.take(bounds - [[1], [0]], mode="clip")
+        return max(HASH_BITS - int((neighbours ^ keys).min()).bit_length(), 0)
+
+    def _safe_depth(self, cosine: float, min_recall: float) -> int:
+        """The longest prefix that a row this near shares in some tree, often enough."""
+        per_bit = 1 - acos(min(max(cosine, -1), 1)) / pi
+        missed = (1 - per_bit ** np.arange(HASH_BITS + 1)) ** len(self._trees)
+        return int((missed <= 1 - min_recall).sum()) - 1
+
+    def _contenders(
+        self, rows: np.ndarray, direction: np.ndarray, k: int
+    ) -> np.ndarray:
+        """The rows that single precision, given its error, cannot rule out."""
+        if len(rows) <= k:
+            return rows
+        # Small parts stay in the processor's cache.
+        parts = (
+            rows[at : at + _ROWS_AT_ONCE] for at in range(0, len(rows), _ROWS_AT_ONCE)
+        )
+        rough = np.concatenate(
+            [self._rough.take(part, 0) @ direction for part in parts]
+        )
+        error = (len(direction) + 2) * np.finfo(np.float32).eps
+        return rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
 
     def search(
         self, query: np.ndarray, k: int, min_recall: float, excluded: np.ndarray
@@ -77,30 +101,33 @@ class Forest:
         length = _longest(query)
         direction = (query / length).astype(np.float32)
         keys = self._trees | self._hash(direction @ self._planes[:, :-1])
-        low, deepest = self._descend(keys)
-        high, unseen = low, ~excluded
+        bounds, unseen = np.tile(self._keys.searchsorted(keys), (2, 1)), ~excluded
         best, scores, n_scored = np.empty(0, np.int64), np.empty(0), 0
-        for depth in range(deepest, -1, -1):
-            free_bits = (1 << HASH_BITS - depth) - 1
-            wider_low = np.searchsorted(self._keys, keys & ~free_bits)
-            wider_high = np.searchsorted(self._keys, keys | free_bits, "right")
-            gained = np.append(low - wider_low, wider_high - high)
+        depth, safe_depth = HASH_BITS + 1, 0
+        while depth > safe_depth:
+            # What is found on the way up moves the safe depth down, so go only part
+            # way.
+            depth = min(depth - 1, self._longest_prefix(keys, bounds))
+            depth = max(safe_depth, depth - (depth - safe_depth) // 4)
+            free_bits = HASH_BITS - depth
+            wider = self._keys.searchsorted(
+                (keys >> free_bits) + [[0], [1]] << free_bits
+            )
+            starts = np.concatenate([wider[0], bounds[1]])
             met = np.zeros_like(unseen)
-            met[self._rows[ranges(np.append(wider_low, high), gained)]] = True
-            new, low, high = np.flatnonzero(met & unseen), wider_low, wider_high
+            met[self._rows[ranges(starts, abs(wider - bounds).ravel())]] = True
+            new, bounds = np.flatnonzero(met & unseen), wider
             unseen[new], n_scored = False, n_scored + len(new)
 
+            new = self._contenders(new, direction, k)
+            best = np.concatenate([best, new])
             products = np.einsum("ij,j->i", self._vectors[new], query)
-            contends = products >= (scores[-1] if len(best) == k else -np.inf)
-            best = np.append(best, new[contends])
-            scores = np.append(scores, products[contends])
+            scores = np.concatenate([scores, products])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
-                cosine = np.clip(scores[-1] / length / self._radius, -1, 1)
-                missed = (1 - (1 - acos(cosine) / pi) ** depth) ** len(self._trees)
-                if missed <= 1 - min_recall:
-                    break
+                cosine = scores[-1] / length / self._radius
+                safe_depth = self._safe_depth(cosine, min_recall)
         return best, n_scored
 
 
@@ -162,7 +189,6 @@ def nearest_neighbours(
     n_shards = ceil(n_bytes / shard_bytes)
     n_blocks = max(1, ceil(queries.count() / block_queries))
 
-    cell = ["shard", "block", "width"]
     indexed = vectors.selectExpr(
         "*",
         "false AS is_query",
@@ -179,8 +205,13 @@ def nearest_neighbours(
     def search(rows: pa.Table) -> pa.Table:
         return _search_shard(rows, k, n_trees, min_recall, seed)
 
+    # Each pair of a shard and a block is a task; hashing would pile several into one.
+    cells = indexed.union(asking).withColumn(
+        "task", F.expr(f"int((shard * {n_blocks} + block) % {MAX_PARTITIONS})")
+    )
+    cell = ["task", "shard", "block", "width"]
     found = (
-        spread(indexed.union(asking), *cell)
+        cells.repartitionById(min(n_shards * n_blocks, MAX_PARTITIONS), "task")
         .dropDuplicates([*cell, "is_query", "vec_id"])
         .groupBy(cell)
         .applyInArrow(search, "query_id long, vec_id long, score double")
