@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Optional
 
+import zstandard
+
 Span = tuple[int, int]
 
 PERCENT_ESCAPE = r"%([0-9A-Fa-f]{2})"
@@ -26,11 +28,16 @@ UNICODE_ESCAPE = (
 )
 # Sixteen characters of either alphabet hold the shortest secret.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{16,}"
+# Twelve or more ASCII characters as UTF-16 or UTF-32, in either byte order.
+WIDE_RUN = r"[\t-~](?:(?:\x00|\x00{3})[\t-~]){11,}"
 
+# Web forms write a space as a plus. Away from a separator it may be a base64 digit.
+_FORM_SPACES = r"(?<!\+)\++(?=%3[AaDd])|(?<=%3[AaDd])\++"
 _NAMED_CHARACTERS = {b"quot": b'"', b"apos": b"'", b"amp": b"&"}
 # A line break inside base64, as mail and key files wrap it.
 _BASE64_WRAP = r"(?<=[A-Za-z0-9+/]{60})\r?\n(?=[A-Za-z0-9+/])"
 _INFLATE_STEP = 256
+_MAX_WINDOW_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -101,9 +108,14 @@ def _unescaped(
         yield _substituted(layer, (start, end), encoding, pattern, replace)
 
 
+def _octets(escape: re.Match) -> bytes:
+    return bytes([int(escape[1], 16)]) if escape[1] else b" " * len(escape[0])
+
+
 def from_percent(layer: Layer) -> Iterator[Layer]:
-    """Undo URL encoding."""
-    return _unescaped(layer, "url", PERCENT_ESCAPE, lambda m: bytes([int(m[1], 16)]))
+    """Undo URL and form encoding."""
+    if b"%" in layer.content:
+        yield from _unescaped(layer, "url", f"{PERCENT_ESCAPE}|{_FORM_SPACES}", _octets)
 
 
 def _character(escape: re.Match) -> bytes:
@@ -118,6 +130,14 @@ def from_unicode_escapes(layer: Layer) -> Iterator[Layer]:
     return _unescaped(layer, "unicode", UNICODE_ESCAPE, _character)
 
 
+def from_wide_characters(layer: Layer) -> Iterator[Layer]:
+    """Undo UTF-16 and UTF-32, as in encoded shell commands and registry dumps."""
+    if b"\0" in layer.content:
+        padding = re.compile(rb"\x00+")
+        for run in re.finditer(WIDE_RUN.encode(), layer.content):
+            yield _substituted(layer, run.span(), "wide", padding, lambda _: b"")
+
+
 def _base64_at(layer: Layer, first: int, last: int) -> Layer:
     def to_parent(start: int, end: int) -> Span:
         return first + start * 4 // 3, first + (end * 4 + 2) // 3
@@ -137,6 +157,23 @@ def from_base64(layer: Layer) -> Iterator[Layer]:
         yield _substituted(layer, (0, len(layer.content)), "lines", wrap, lambda _: b"")
 
 
+class _Zstandard:
+    """A decompressor like the standard library's, but without their limit on output.
+
+    One step of input holds at most 64 blocks of 128 KB, which bounds the excess.
+    """
+
+    def __init__(self):
+        decoder = zstandard.ZstdDecompressor(max_window_size=_MAX_WINDOW_BYTES)
+        self._frame = decoder.decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, step: bytes, _max_length: int) -> bytes:
+        inflated = self._frame.decompress(step)
+        self.eof, self.unused_data = self._frame.eof, self._frame.unused_data
+        return inflated
+
+
 def _decompressor(content: bytes):
     """The name and a decompressor of the format whose magic bytes start the content."""
     if content.startswith(b"\x1f\x8b"):
@@ -146,7 +183,9 @@ def _decompressor(content: bytes):
     if content.startswith(b"BZh"):
         return "bzip2", bz2.BZ2Decompressor()
     if content.startswith(b"\xfd7zXZ\x00"):
-        return "xz", lzma.LZMADecompressor(memlimit=256 << 20)
+        return "xz", lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES)
+    if content.startswith(zstandard.FRAME_HEADER):
+        return "zstd", _Zstandard()
     return None, None
 
 
@@ -164,7 +203,7 @@ def from_compressed(layer: Layer, room: int) -> Iterator[Layer]:
         used += len(step)
         try:
             inflated += decompressor.decompress(step, room - len(inflated) + 1)
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         if len(inflated) > room:
             raise TooLargeError

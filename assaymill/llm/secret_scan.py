@@ -23,8 +23,7 @@ from assaymill.llm import encodings
 from assaymill.llm.encodings import Layer, TooLargeError
 from assaymill.llm.texts import chunks
 
-# Each kind of secret: a pattern whose group is the secret, and that group's least
-# length.
+# For each kind, a pattern whose group is the secret, and that group's least length.
 PATTERNS = {
     "assign": (
         r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
@@ -60,6 +59,7 @@ _WORTH_SCANNING = "|".join(
         *(pattern for pattern, _ in PATTERNS.values()),
         encodings.PERCENT_ESCAPE,
         encodings.UNICODE_ESCAPE,
+        encodings.WIDE_RUN,
         encodings.BASE64_RUN,
     ]
 )
@@ -92,6 +92,7 @@ def _findings(text: bytes, room: int) -> Iterator[tuple[str, Layer, int, int]]:
             inflated,
             encodings.from_percent(layer),
             encodings.from_unicode_escapes(layer),
+            encodings.from_wide_characters(layer),
             encodings.from_base64(layer),
         ):
             # Equal bytes from the same place: a cycle, or two orders of the same steps.

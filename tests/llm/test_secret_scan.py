@@ -7,8 +7,10 @@ import lzma
 import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
 from itertools import product
+from urllib.parse import quote_plus
 
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,6 +37,9 @@ WRAPPERS = {
     "zlib": packed(zlib.compress),
     "bzip2": packed(bz2.compress),
     "xz": packed(lambda data: lzma.compress(data, preset=0)),
+    "zstd": packed(zstandard.compress),
+    "form": quote_plus,
+    "utf-16": lambda text: b64encode(text.encode("utf-16")).decode(),
 }
 PARTS = [
     "Token", "api_key", "ſecret", "=", ": ", '"', "abc123", "AKIA", "A1B2C3D4", " é"
@@ -65,6 +70,9 @@ def test_any_three_layers_are_unwrapped():
         ("é token = \\u0061bcdef;", "\\u0061bcdef", ["unicode"]),
         (json.dumps(json.dumps({"secret": "abcdef"})), "abcdef", ["unicode"]),
         ("é a/dG9rZW49YWJjZGVm", "YWJjZGVm", ["base64"]),
+        ("é q=my+token+%3D++ab+c%2Fdef&x", "ab+c%2Fdef", ["url"]),
+        ("é " + "\0".join("token=abcdef;"), "\0".join("abcdef"), ["wide"]),
+        ("é " + "\0\0\0".join("token=abcdef"), "\0\0\0".join("abcdef"), ["wide"]),
     ],
 )
 def test_a_span_covers_just_what_encodes_the_secret(text, covered, layers):
@@ -99,9 +107,16 @@ def test_a_bomb_is_reported_instead_of_passed():
     assert ("opaque", 0) in [secret[:2] for secret in scan(bomb, room_bytes=1000)]
 
 
+def test_a_zstandard_bomb_is_reported_too():
+    bomb = WRAPPERS["zstd"](" " * 5_000_000 + SECRET)
+    # The format keeps short literals as they are, so the secret shows in two layers.
+    assert [s.encodings for s in scan(bomb)] == [["base64", "zstd"], ["base64"]]
+    assert ("opaque", 0) in [secret[:2] for secret in scan(bomb, room_bytes=1000)]
+
+
 def test_a_table_is_scanned_as_its_texts_are(spark):
     texts = [*ODD_TEXTS, ". " * 600_000 + ACCESS_KEY, "&#99999999; \\ud800 %ff"]
-    texts += [wrap(SECRET) for wrap in WRAPPERS.values()]
+    texts += ["\0".join(SECRET), *(wrap(SECRET) for wrap in WRAPPERS.values())]
     docs = documents(spark, list(enumerate(texts)))
     found = rows_of(docs.select("doc_id", secrets_in(F.col("text"))))
     assert [secrets for _, secrets in found] == [scan(text or "") for text in texts]
