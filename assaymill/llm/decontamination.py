@@ -24,15 +24,17 @@ def contamination(
     sorted ``item_ids`` as text, and ``contaminated``: some words, and at least
     ``min_hit_percent`` of all, are hit. A document without words is clean, as are all
     if the benchmark is empty. An item without an id hits words but isn't listed.
-    Repeated documents each get the same row.
+    Repeated documents each get the same row, and different texts under one id are
+    judged one by one.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end")
+    document = ["doc_id", "text_hash"]
+    earlier = Window.partitionBy(document).orderBy("start", "end")
     covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     new_words = F.greatest(F.col("end") - F.greatest("start", covered), F.lit(0))
     hits = (
         find_passages(index, benchmark, window, slop)
         .withColumn("n_new", new_words)
-        .groupBy("doc_id")
+        .groupBy(document)
         .agg(
             F.expr("sum(n_new) AS n_hit"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
@@ -42,7 +44,7 @@ def contamination(
     return (
         indexed_documents(index)
         .hint("merge")
-        .join(hits, "doc_id", "left")
+        .join(hits, document, "left")
         .selectExpr(
             "doc_id",
             "n_words",
@@ -64,7 +66,10 @@ def check_corpus(docs: DataFrame, benchmark: DataFrame, **settings: int) -> Data
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, **settings: int
 ) -> DataFrame:
-    """The clean documents, with all their columns. Rows without an id are left out."""
+    """The clean documents, with all their columns.
+
+    Rows without an id are left out. An id with any contaminated text goes altogether.
+    """
     report = check_corpus(docs, benchmark, **settings)
     contaminated = lookup(report.where("contaminated").select("doc_id"))
     identified = docs.where("doc_id IS NOT NULL")

@@ -31,9 +31,9 @@ SEGMENT_BYTES = 4 << 20
 ITEM_BLOCK_BYTES = 4 << 20
 
 # The binary columns hold little-endian integers: 64-bit terms, 32-bit others.
-INDEX_SCHEMA = """doc_ids array<long>, n_words array<long>,
+INDEX_SCHEMA = """doc_ids array<long>, text_hashes array<long>, n_words array<long>,
     terms binary, frequencies binary, positions binary"""
-MATCH_SCHEMA = "doc_id long, item_id string, start long, end long"
+MATCH_SCHEMA = "doc_id long, item_id string, start long, end long, text_hash long"
 
 _CANDIDATES_AT_ONCE = 500_000
 _NO_WORD = -1
@@ -50,6 +50,7 @@ def _invert(batches: Batches, segment_bytes: int) -> Batches:
         yield pa.record_batch(
             {
                 "doc_ids": [docs["doc_id"].to_numpy()],
+                "text_hashes": [docs["text_hash"].to_numpy()],
                 "n_words": [words.sizes],
                 "terms": [terms.astype("<i8").tobytes()],
                 "frequencies": [np.bincount(term_at).astype("<i4").tobytes()],
@@ -62,14 +63,17 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     """Index every word of ``doc_id`` and ``text``. Store it with ``scratch.WIDE_ROWS``.
 
     Null and empty texts are indexed with no words. Rows without an id are left out.
+    Different texts under one id are told apart by their ``text_hash``.
     """
     invert = partial(_invert, segment_bytes=segment_bytes)
-    return identified_texts(docs).mapInArrow(invert, INDEX_SCHEMA)
+    texts = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    return texts.mapInArrow(invert, INDEX_SCHEMA)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``n_words`` of every indexed row; no posting is read."""
-    return index.selectExpr("inline(arrays_zip(doc_ids, n_words)) AS (doc_id, n_words)")
+    """Each row's ``doc_id``, ``text_hash`` and ``n_words``; no posting is read."""
+    rows = index.selectExpr("inline(arrays_zip(doc_ids, text_hashes, n_words))")
+    return rows.toDF("doc_id", "text_hash", "n_words")
 
 
 class _Windows(NamedTuple):
@@ -100,6 +104,7 @@ class _Segment:
 
     def __init__(self, row: pa.RecordBatch):
         self.doc_ids = row["doc_ids"].flatten()
+        self.text_hashes = row["text_hashes"].flatten()
         self.doc_starts = offsets_of(row["n_words"].flatten().to_numpy())
         self.terms = np.frombuffer(row["terms"][0].as_buffer(), "<i8")
         self.frequencies = np.frombuffer(row["frequencies"][0].as_buffer(), "<i4")
@@ -193,6 +198,7 @@ def _search(batches: Batches, block: tuple, slop: int) -> Batches:
                     "item_id": windows.item_ids.take(item),
                     "start": start - segment.doc_starts[doc],
                     "end": end - segment.doc_starts[doc],
+                    "text_hash": segment.text_hashes.take(doc),
                 }
             )
 
@@ -208,8 +214,9 @@ def find_passages(
 
     A shorter item is searched for whole, and one without words matches nothing. With
     ``slop``, the words must come in order with at most that many others among them.
-    A row has ``doc_id``, ``item_id`` as text, and the ``start`` and exclusive ``end``,
-    in words, of a run of overlapping matches. Repeated items count once.
+    A row has ``doc_id``, ``item_id`` as text, the ``start`` and exclusive ``end``, in
+    words, of a run of overlapping matches, and the document's ``text_hash``. Repeated
+    items count once.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")

@@ -66,7 +66,7 @@ def test_matches_do_not_depend_on_segments_or_blocks(spark, slop):
     found = find_passages(index, items_table(spark, items), 4, slop, block_bytes=200)
     assert {
         (doc, int(item), at)
-        for doc, item, start, end in found.collect()
+        for doc, item, start, end, _ in found.collect()
         for at in range(start, end)
     } == {
         (doc, item, at)
@@ -76,6 +76,17 @@ def test_matches_do_not_depend_on_segments_or_blocks(spark, slop):
     }
 
 
+def test_different_texts_under_one_id_are_judged_one_by_one(spark):
+    docs = documents(spark, [(1, quoting(14, 0)), (1, "clean"), (2, "clean")])
+    items = items_table(spark, ITEMS)
+    assert rows_of(check_corpus(docs, items)) == [
+        (1, 1, 0, [], False),
+        (1, 14, 14, ["2"], True),
+        (2, 1, 0, [], False),
+    ]
+    assert rows_of(drop_contaminated(docs, items)) == [(2, "clean")]
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     docs = with_clashes(
         documents(spark, [(1, quoting(20, 0)), (2, "clean"), (3, None)])
