@@ -7,28 +7,38 @@ range. It stops once a vector nearer than its k-th best would have been met with
 wanted probability (Aumüller et al., 2019), so recall holds for easy and hard data
 alike.
 
-Rows are hashed by id into shards of bounded size, each with its own forest, and every
-block of queries visits every shard. Copies of a vector therefore spread evenly.
+Rows are hashed by id into shards of bounded size, each with its own forest, so copies
+of a vector spread evenly. Every block of queries visits every shard twice. The first
+visit only scouts the longest prefixes. The k-th best score over all shards is then the
+floor of the second, so a shard that holds nothing near a query stops as early as one
+that does, instead of searching for k rows of its own.
 """
 
-from math import acos, ceil, pi
+from functools import partial
+from math import acos, ceil, inf, pi
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaymill.llm.ragged import ranges
 from assaymill.operators.skew import top_k
+from assaymill.scratch import materialise
 from assaymill.sources.partitioning import MAX_PARTITIONS
 
 N_TREES = 128
 HASH_BITS = 48
 MIN_RECALL = 0.95
-# The memory for one shard's vectors and trees, and the queries that a task answers.
+# The memory for one shard's vectors and trees, and as much for one block of queries.
 SHARD_BYTES = 64 << 20
-BLOCK_QUERIES = 1024
+# All vectors are shuffled once per block, so blocks are smaller only to use idle cores.
+BLOCK_QUERIES = 32_768
+MIN_BLOCK_QUERIES = 1024
+# Scouting ascends a shard until it has scored this many rows per wanted neighbour.
+SCOUTED_PER_NEIGHBOUR = 2
 
 _ROWS_AT_ONCE = 384
 _FOUND = pa.schema(
@@ -95,18 +105,28 @@ class Forest:
         return rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
 
     def search(
-        self, query: np.ndarray, k: int, min_recall: float, excluded: np.ndarray
+        self,
+        query: np.ndarray,
+        k: int,
+        min_recall: float,
+        excluded: np.ndarray,
+        floor: float = -inf,
+        enough: float = inf,
     ) -> tuple[np.ndarray, int]:
-        """The best ``k`` rows found outside a mask, and how many rows were scored."""
+        """The best ``k`` rows found outside a mask, and how many rows were scored.
+
+        Rows that score less than ``floor`` aren't looked for. A scout gives up the
+        promise of recall, and stops once it has scored ``enough`` rows.
+        """
         length = _longest(query)
         direction = (query / length).astype(np.float32)
         keys = self._trees | self._hash(direction @ self._planes[:, :-1])
         bounds, unseen = np.tile(self._keys.searchsorted(keys), (2, 1)), ~excluded
         best, scores, n_scored = np.empty(0, np.int64), np.empty(0), 0
-        depth, safe_depth = HASH_BITS + 1, 0
-        while depth > safe_depth:
-            # What is found on the way up moves the safe depth down, so go only part
-            # way.
+        depth = HASH_BITS + 1
+        safe_depth = self._safe_depth(floor / length / self._radius, min_recall)
+        while depth > safe_depth and n_scored < enough:
+            # Finds on the way up move the safe depth down, so go only part of the way.
             depth = min(depth - 1, self._longest_prefix(keys, bounds))
             depth = max(safe_depth, depth - (depth - safe_depth) // 4)
             free_bits = HASH_BITS - depth
@@ -126,40 +146,79 @@ class Forest:
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
-                cosine = scores[-1] / length / self._radius
+                cosine = max(scores[-1], floor) / length / self._radius
                 safe_depth = self._safe_depth(cosine, min_recall)
         return best, n_scored
 
 
 def _search_shard(
-    cell: pa.Table, k: int, n_trees: int, min_recall: float, seed: int
+    cell: pa.Table, k: int, enough: float, n_trees: int, min_recall: float, seed: int
 ) -> pa.Table:
-    def side(is_query: bool) -> tuple[np.ndarray, np.ndarray]:
+    def side(is_query: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = cell.filter(pc.field("is_query") == is_query).sort_by("vec_id")
-        values = pc.list_flatten(rows["embedding"]).to_numpy()
-        return rows["vec_id"].to_numpy(), values.reshape(-1, cell["width"][0].as_py())
+        values = pc.list_flatten(rows["embedding"]).cast(pa.float64()).to_numpy()
+        matrix = values.reshape(-1, cell["width"][0].as_py())
+        return rows["vec_id"].to_numpy(), matrix, rows["floor"].to_numpy()
 
-    (ids, vectors), (query_ids, queries) = side(False), side(True)
+    (ids, vectors, _), (query_ids, queries, floors) = side(False), side(True)
     if not len(ids) or not len(query_ids):
         return _FOUND.empty_table()
     forest, found = Forest(vectors, n_trees, seed), []
-    for query_id, query in zip(query_ids, queries):
-        rows, _ = forest.search(query, k, min_recall, ids == query_id)
+    for query_id, query, floor in zip(query_ids, queries, floors):
+        rows, _ = forest.search(query, k, min_recall, ids == query_id, floor, enough)
         # Summed in order, a score doesn't depend on the processor or the shard.
         scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
+        rows, scores = rows[scores >= floor], scores[scores >= floor]
         found.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part. Single precision is widened only after the shuffle."""
+    is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    embedding = f"CAST(embedding AS array<{'float' if is_single else 'double'}>)"
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     return (
-        vectors.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
+        vectors.selectExpr("bigint(vec_id)", embedding)
         .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-        .withColumn("width", F.size("embedding"))
+        .withColumns({"width": F.size("embedding"), "floor": F.lit(-inf)})
+    )
+
+
+def _cells(
+    vectors: DataFrame, queries: DataFrame, n_shards: int, n_blocks: int
+) -> GroupedData:
+    """A group for each pair of a shard and a block, with one row per id and side."""
+    indexed = vectors.selectExpr(
+        "*",
+        "false AS is_query",
+        f"pmod(xxhash64(vec_id), {n_shards}) AS shard",
+        f"explode(sequence(0L, {n_blocks - 1})) AS block",
+    )
+    asking = queries.selectExpr(
+        "*",
+        "true AS is_query",
+        f"explode(sequence(0L, {n_shards - 1})) AS shard",
+        f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
+    )
+    # Each pair gets a task of its own; hashing would pile several into one.
+    task = F.expr(f"int((shard * {n_blocks} + block) % {MAX_PARTITIONS})")
+    cell = ["task", "shard", "block", "width"]
+    return (
+        indexed.unionByName(asking)
+        .withColumn("task", task)
+        .repartitionById(min(n_shards * n_blocks, MAX_PARTITIONS), "task")
+        .groupBy(*cell, "is_query", "vec_id")
+        .agg(F.expr("min(embedding) AS embedding"), F.expr("min(floor) AS floor"))
+        .groupBy(cell)
     )
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -174,47 +233,45 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. The score is the exact inner product,
     ties go to the smaller id, and a query never finds its own id. Each true neighbour
-    is found with a probability of at least ``min_recall``; of fewer than ``k``, all
-    are.
+    is found with a probability of at least ``min_recall``. If there are fewer than
+    ``k`` candidates, all are found.
 
     Rows without an id, and vectors that are null, zero or hold null or non-finite
-    numbers, take no part. Only vectors of the same width are compared, and a repeated
-    row counts once.
+    numbers, take no part. Only vectors of the same width are compared. A repeated id
+    counts once, with the vector that sorts first.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, queries = _usable(vectors), _usable(queries)
+    vectors = _usable(vectors)
+    firsts = _usable(queries).groupBy("vec_id").agg(F.min("embedding"))
+    queries = materialise(_usable(firsts.toDF("vec_id", "embedding")))
+
     row_bytes = f"8 * width + {12 * n_trees}"
     (n_bytes,) = vectors.selectExpr(f"coalesce(sum({row_bytes}), 1)").first()
     n_shards = ceil(n_bytes / shard_bytes)
-    n_blocks = max(1, ceil(queries.count() / block_queries))
+    sizes = queries.selectExpr("count(*)", f"coalesce(sum(8 * width + {24 * k}), 1)")
+    n_queries, query_bytes = sizes.first()
+    n_blocks = max(ceil(n_queries / block_queries), ceil(query_bytes / shard_bytes))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_for_cores = min(ceil(cores / n_shards), ceil(n_queries / MIN_BLOCK_QUERIES))
+    in_shard = partial(_search_shard, n_trees=n_trees, min_recall=min_recall, seed=seed)
 
-    indexed = vectors.selectExpr(
-        "*",
-        "false AS is_query",
-        f"pmod(xxhash64(vec_id), {n_shards}) AS shard",
-        f"explode(sequence(0L, {n_blocks - 1})) AS block",
-    )
-    asking = queries.selectExpr(
-        "*",
-        "true AS is_query",
-        f"explode(sequence(0L, {n_shards - 1})) AS shard",
-        f"pmod(xxhash64(vec_id), {n_blocks}) AS block",
-    )
+    def visit(asking: DataFrame, blocks: int, wanted: int, enough: float) -> DataFrame:
+        def search(cell: pa.Table) -> pa.Table:
+            return in_shard(cell, wanted, enough)
 
-    def search(rows: pa.Table) -> pa.Table:
-        return _search_shard(rows, k, n_trees, min_recall, seed)
+        cells = _cells(vectors, asking, n_shards, blocks)
+        return cells.applyInArrow(search, from_arrow_schema(_FOUND))
 
-    # Each pair of a shard and a block is a task; hashing would pile several into one.
-    cells = indexed.union(asking).withColumn(
-        "task", F.expr(f"int((shard * {n_blocks} + block) % {MAX_PARTITIONS})")
-    )
-    cell = ["task", "shard", "block", "width"]
-    found = (
-        cells.repartitionById(min(n_shards * n_blocks, MAX_PARTITIONS), "task")
-        .dropDuplicates([*cell, "is_query", "vec_id"])
-        .groupBy(cell)
-        .applyInArrow(search, "query_id long, vec_id long, score double")
+    # Any k rows give a sound floor, so a scout reports little more than its share.
+    share = min(k, 2 * k // n_shards + 3)
+    glimpses = visit(queries, n_blocks, share, SCOUTED_PER_NEIGHBOUR * k)
+    scouted = materialise(_best(glimpses, k))
+    floors = scouted.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score")
+    informed = (
+        queries.join(floors, "vec_id", "left")
+        .withColumn("floor", F.coalesce("score", "floor"))
+        .drop("score")
     )
-    nearest = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return nearest.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
+    found = visit(informed, max(n_blocks, n_for_cores), k, inf)
+    return _best(found.unionByName(scouted.drop("rank")).distinct(), k)

@@ -36,6 +36,39 @@ def test_clustered_vectors_need_few_comparisons():
     assert set(rows) < set(range(1, 25)) and n_scored < 100
 
 
+def test_a_floor_spares_a_shard_without_near_rows_from_searching():
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(5001, 64))
+    query, *others = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest, nothing = Forest(np.array(others), 128, 0), np.zeros(5000, bool)
+    assert forest.search(query, 10, 0.95, nothing)[1] > 1500
+    assert forest.search(query, 10, 0.95, nothing, floor=0.9)[1] < 50
+
+
+def test_clusters_that_are_spread_over_many_shards_are_found(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(100, 32))
+    vectors = np.repeat(centres, 12, axis=0) + 0.2 * rng.normal(size=(1200, 32))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f4")
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
+    frame = table(spark, list(enumerate(vectors)), **types)
+    asking = frame.where("vec_id % 20 = 0")
+    rows = rows_of(nearest_neighbours(frame, asking, 10, shard_bytes=150_000))
+    products = vectors.astype("f8") @ vectors.astype("f8").T
+    np.fill_diagonal(products, -np.inf)
+    true = {(q, v) for q in range(0, 1200, 20) for v in np.argsort(-products[q])[:10]}
+    found = {(q, v) for q, _, v, _ in rows}
+    assert len(rows) == len(found) == len(true)
+    assert len(true & found) >= 0.95 * len(true)
+    assert all(abs(score - products[q, v]) < 1e-12 for q, _, v, score in rows)
+
+
+def test_an_id_with_two_vectors_counts_with_the_first(spark):
+    frame = embeddings(spark, [(1, [2, 0]), (1, [1, 0]), (2, [5, 1]), (2, [3, 1])])
+    found = nearest_neighbours(frame, frame, 1)
+    assert rows_of(found) == [(1, 1, 2, 3.0), (2, 1, 1, 3.0)]
+
+
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     usable = [(1, [1, 0]), (4, [2, 1]), (2, [2, 5]), (2, [2, 5]), (3, [-1, 0])]
     nan, inf = float("nan"), float("inf")
