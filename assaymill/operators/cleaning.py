@@ -162,9 +162,8 @@ def _numbered_entries(
     )
     if other is None:
         return rows.join(numbers(common), key, "left")
-    rest = rows.join(
-        numbers(common), key, "left_anti"
-    ).join(numbers(other), key, "left")
+    uncommon = rows.join(numbers(common), key, "left_anti")
+    rest = uncommon.join(numbers(other), key, "left")
     return rows.join(numbers(common), key).unionByName(rest)
 
 

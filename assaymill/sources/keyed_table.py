@@ -12,8 +12,7 @@ from assaymill.sources import artefacts, files
 from assaymill.sources.artefacts import Facts
 
 N_BUCKETS = 16
-# Up to this many looked-up keys are handed to the Parquet reader, which then skips
-# pages.
+# Up to this many looked-up keys go to the Parquet reader, which then skips pages.
 MAX_PUSHED_KEYS = 200
 
 # For each bucket, the version that holds it in full and those that changed it since.
@@ -118,9 +117,8 @@ class KeyedTable:
 
         def write(draft: str) -> Facts:
             placed = rows.withColumn("bucket", self._bucket(n_buckets))
-            ordered = placed.hint(
-                "rebalance", "bucket"
-            ).sortWithinPartitions("bucket", *keys)
+            balanced = placed.hint("rebalance", "bucket")
+            ordered = balanced.sortWithinPartitions("bucket", *keys)
             ordered.write.partitionBy("bucket").parquet(draft)
             kept = {b: chains[b] for b in chains if b not in due}
             for name in files.list_names(self.spark, draft):
