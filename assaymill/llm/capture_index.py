@@ -96,9 +96,8 @@ def write_index(
         url_key(F.col("url")).alias("key"),
         F.to_json(F.struct(*CAPTURE.names)).alias("capture"),
     )
-    ordered = lines.repartitionByRange(
-        *lines.columns
-    ).sortWithinPartitions(lines.columns)
+    order = lines.columns
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(order)
     directory = ordered.mapInArrow(write, from_arrow_schema(_DIRECTORY))
     directory.write.parquet(f"{folder}/directory")
 

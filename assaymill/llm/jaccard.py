@@ -161,9 +161,8 @@ def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
         ids = lookup(ids.select("doc_id"))
         return docs.join(ids, docs.doc_id == ids.doc_id, how)
 
-    single, repeated = joined(surplus, "left_anti"), surplus.where(
-        "doc_id = component_id"
-    )
+    single = joined(surplus, "left_anti")
+    repeated = surplus.where("doc_id = component_id")
     if repeated.isEmpty():
         return single
     return single.union(joined(repeated, "left_semi").dropDuplicates(["doc_id"]))

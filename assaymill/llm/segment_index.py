@@ -106,10 +106,8 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
         "owner": np.append(owners.values[is_count], signed[shared]),
         "n": np.append(numbers.values[is_count], np.ones(len(shared), np.int64)),
     }
-    sums = pa.table(counts).group_by(
-        "owner", use_threads=False
-    ).aggregate([("n", "sum")])
-    return sums.rename_columns({"n_sum": "n_shared"})
+    by_owner = pa.table(counts).group_by("owner", use_threads=False)
+    return by_owner.aggregate([("n", "sum")]).rename_columns({"n_sum": "n_shared"})
 
 
 def _shared_subsets(

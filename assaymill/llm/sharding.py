@@ -44,8 +44,7 @@ def assign_shards(
     strata = materialise(packed.groupBy("stratum").count())
     (total,) = strata.selectExpr("coalesce(sum(count), 1)").first()
 
-    # A source's own phase keeps many small sources from piling up at the same
-    # fractions.
+    # A phase for each source keeps small sources from piling up at the same fractions.
     phase = F.pmod("stratum", F.lit(1 << 32)) / (1 << 32)
     spaced = materialise(
         with_running_total(packed, "rank", ["lot", "key", "copy"], ["stratum"])
@@ -84,7 +83,6 @@ def write_shards(
     rows = docs.drop("shard", "slot").alias("rows")
     same = [F.col(f"rows.{c}").eqNullSafe(F.col(f"places.{c}")) for c in (key, source)]
     placed = rows.join(places, same).select("rows.*", "shard", "slot")
-    ordered = placed.repartitionByRange(
-        "shard", "slot"
-    ).sortWithinPartitions("shard", "slot")
+    place = ["shard", "slot"]
+    ordered = placed.repartitionByRange(*place).sortWithinPartitions(place)
     ordered.write.partitionBy("shard").parquet(path)
