@@ -19,7 +19,7 @@ from assaymill.llm.texts import chunk_groups, identified_texts, shared_words
 CACHE_BYTES = 40 << 20
 
 # The chunks whose words are looked up together, and the words encoded at a time.
-_CHUNKS_AT_ONCE = 16
+_CHUNKS_AT_ONCE = 8
 _WORDS_AT_ONCE = 5_000
 _ID = np.dtype("<u4")
 
@@ -67,7 +67,9 @@ def _encoded(
         if cache is None:
             ids = (_encode(tokenizer, own.to_pylist()) for own in texts)
         else:
+            # Both steps build a large hash table, which Arrow's allocator would keep.
             distinct, words = shared_words(texts)
+            pa.default_memory_pool().release_unused()
             ids = map(_lexicon(tokenizer, distinct, cache).joined, words)
             pa.default_memory_pool().release_unused()
         yield from zip((part["doc_id"] for part in parts), ids)
