@@ -152,9 +152,17 @@ def similar_groups(
 
 
 def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
-    """Each group's document with the smallest id, once and with all its columns."""
-    groups = similar_groups(docs, **settings).groupBy("doc_id", "component_id").count()
-    surplus = materialise(groups.where("doc_id != component_id OR count > 1"))
+    """Each group's document with the smallest id, once and with all its columns.
+
+    Null and blank texts are groups of their own, and rows without an id are left out.
+    An id with several texts is judged as a whole: if it heads any group, each of them
+    stays.
+    """
+    by_id = similar_groups(docs, **settings).groupBy("doc_id")
+    roles = by_id.agg(
+        F.expr("any(doc_id = component_id) AS is_head"), F.expr("count(*) AS n_rows")
+    )
+    surplus = materialise(roles.where("NOT is_head OR n_rows > 1"))
     docs = docs.where("doc_id IS NOT NULL")
 
     def joined(ids: DataFrame, how: str) -> DataFrame:
@@ -162,7 +170,8 @@ def keep_one_per_group(docs: DataFrame, **settings: int) -> DataFrame:
         return docs.join(ids, docs.doc_id == ids.doc_id, how)
 
     single = joined(surplus, "left_anti")
-    repeated = surplus.where("doc_id = component_id")
+    repeated = surplus.where("is_head")
     if repeated.isEmpty():
         return single
-    return single.union(joined(repeated, "left_semi").dropDuplicates(["doc_id"]))
+    once = joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.union(once)

@@ -81,3 +81,9 @@ def test_a_crowd_of_copies_leaves_one_without_being_paired(spark, monkeypatch):
 
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similar_groups(documents(spark, [])).isEmpty()
+
+
+def test_no_group_is_lost_when_an_id_has_several_texts(spark):
+    docs = [(2, "shared"), (5, "own"), (5, "shared"), (7, "first"), (7, "second")]
+    copies = [(5, "own"), (8, "second"), (8, "shared")]
+    assert rows_of(jaccard.keep_one_per_group(documents(spark, docs + copies))) == docs
