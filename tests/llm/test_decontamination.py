@@ -64,11 +64,12 @@ def test_matches_do_not_depend_on_segments_or_blocks(spark, slop):
     items = [(n, " ".join(made_up_words(rng, 1 + n % 4, 6))) for n in range(20)]
     index = build_index(documents(spark, docs), segment_bytes=500)
     found = find_passages(index, items_table(spark, items), 4, slop, block_bytes=200)
-    assert {
+    covered = {
         (doc, int(item), at)
         for doc, item, start, end, _ in found.collect()
         for at in range(start, end)
-    } == {
+    }
+    assert covered == {
         (doc, item, at)
         for doc, text in docs
         for item, phrase in items

@@ -83,14 +83,11 @@ def assert_packed(placed, docs):
 
 def test_urls_follow_their_rules_and_spam_templates_are_blocked(result, given):
     by_length = sorted(queries.URL_RULES, key=lambda rule: -len(rule.host + rule.path))
-    found = result(queries.url_verdicts)
-    for (page_id, url), row in zip(
-        given("pages", "page_id", "url"), found, strict=True
-    ):
+    pages, found = given("pages", "page_id", "url"), result(queries.url_verdicts)
+    for (page_id, url), row in zip(pages, found, strict=True):
         parts = re.search("://([^/?#]*)([^?#]*)", url or "")
-        host, path = (
-            parts[1].translate(brute_force.FOLD), parts[2]
-        ) if parts else ("", "")
+        host, path = parts.groups() if parts else ("", "")
+        host = host.translate(brute_force.FOLD)
         fitting = [
             (rule.host + rule.path, rule.verdict)
             for rule in by_length
@@ -106,9 +103,8 @@ def test_benchmark_overlap(result, given, docs):
     report = brute_force.contamination(docs, given("benchmark", "item_id", "text"))
     assert any(row[-1] for row in report)
     assert result(queries.benchmark_overlap) == [
-        (
-            *counts, len(items), digest(items), verdict
-        ) for *counts, items, verdict in report
+        (*counts, len(items), digest(items), verdict)
+        for *counts, items, verdict in report
     ]
 
 
@@ -150,9 +146,8 @@ def test_secret_spans(result, docs):
 
 
 def test_document_shards(result, docs):
-    found, stored = result(queries.document_shards), [
-        (d, (t or "").encode()) for d, t in docs
-    ]
+    found = result(queries.document_shards)
+    stored = [(d, (t or "").encode()) for d, t in docs]
     assert [row[:4] for row in found] == [
         (d, len(t) + 1, crc32(t), "rows") for d, t in stored
     ]
@@ -180,9 +175,8 @@ def test_nearest_embeddings_reach_the_recall(result, given):
     }
     found = result(queries.nearest_embeddings)
     assert len(found) == len(true)
-    assert len(
-        true & {(query, other) for query, _, other, _ in found}
-    ) >= 0.95 * len(true)
+    pairs = {(query, other) for query, _, other, _ in found}
+    assert len(true & pairs) >= 0.95 * len(true)
     assert all(
         s == pytest.approx(vectors[q] @ vectors[n], abs=1e-12) for q, _, n, s in found
     )
