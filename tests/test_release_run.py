@@ -176,10 +176,8 @@ def test_the_flags_choose_the_sources_of_the_merge(config, release, screen):
     inputs = {**config.inputs, "screen_compounds": "/a", "screen_results": "/b"}
     flags = {"merge_release": bool(release), "merge_screen": bool(screen)}
     needed = stages_for(replace(config, inputs=inputs, **flags), ["merge_assays"])
-    assert ("sdf_to_compounds" in needed, "process_assays" in needed) == (release,) * 2
-    assert (
-        "screen_to_compounds" in needed, "process_screens" in needed
-    ) == (screen,) * 2
+    assert ("sdf_to_compounds" in needed) == ("process_assays" in needed) == release
+    assert ("screen_to_compounds" in needed) == ("process_screens" in needed) == screen
 
 
 def test_an_unknown_user_group_is_refused(config):

@@ -131,9 +131,8 @@ def test_a_leak_is_refused(spark):
 def test_applying_a_release_again_changes_no_label(spark, release, tmp_path):
     shown = "compound_id", "assay_id", "old_label", "label", "change"
     for _ in range(2):
-        assert rows(
-            updates.upsert_release_labels(spark, release, str(tmp_path)), *shown
-        ) == [
+        changes = updates.upsert_release_labels(spark, release, str(tmp_path))
+        assert rows(changes, *shown) == [
             ("SUB2", "X", 1, 1, "remeasured"),
             ("a", "X", 1, None, "relabelled"),
             ("a", "Y", None, 1, "new"),
