@@ -14,8 +14,10 @@ floor of the second, so a shard that holds nothing near a query stops as early a
 that does, instead of searching for k rows of its own.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from math import acos, ceil, inf, pi
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,23 +42,38 @@ MIN_BLOCK_QUERIES = 1024
 # Scouting ascends a shard until it has scored this many rows per wanted neighbour.
 SCOUTED_PER_NEIGHBOUR = 2
 
+# The top levels of a tree, whose ranges are looked up in a table instead of bisected.
+_CROWN_BITS = 12
+# What a prefix's range adds to it at its lower and at its upper end.
+_ENDS = np.array([[0], [1]])
+_QUERIES_AT_ONCE = 1024
 _ROWS_AT_ONCE = 384
 _FOUND = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
 )
 
 
-def _longest(vectors: np.ndarray) -> float:
-    """The greatest length among vectors, safe from overflow and underflow."""
-    scale = np.abs(vectors).max()
-    return scale * np.linalg.norm(vectors / scale, axis=-1).max()
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """The length of each vector, safe from overflow and underflow."""
+    scales = np.abs(vectors).max(axis=1)
+    return scales * np.linalg.norm(vectors / scales[:, None], axis=1)
+
+
+class Descent(NamedTuple):
+    """A query, its key for each tree, and the place where that key would stand."""
+
+    query: np.ndarray
+    length: float
+    direction: np.ndarray
+    keys: np.ndarray
+    places: np.ndarray
 
 
 class Forest:
     """One shard's trees, laid end to end: a key is a tree's number and a hash."""
 
     def __init__(self, vectors: np.ndarray, n_trees: int, seed: int):
-        self._vectors, self._radius = vectors, _longest(vectors)
+        self._vectors, self._radius = vectors, _lengths(vectors).max()
         # One more coordinate lifts all vectors onto a sphere, where the largest inner
         # product is the smallest angle (Neyshabur and Srebro, 2015).
         inside = vectors / self._radius
@@ -65,28 +82,57 @@ class Forest:
         self._rough = np.ascontiguousarray(lifted[:, :-1])
         shape = n_trees, lifted.shape[1], HASH_BITS
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
-        self._trees = np.arange(n_trees) << HASH_BITS
-        hashes = np.stack([self._hash(lifted @ planes) for planes in self._planes])
-        self._rows = hashes.argsort(axis=1).astype(np.int32).ravel()
-        hashes.sort(axis=1)
-        self._keys = (hashes | self._trees[:, None]).ravel()
-
-    @staticmethod
-    def _hash(projections: np.ndarray) -> np.ndarray:
-        signs = np.zeros((len(projections), 64), bool)
-        signs[:, -HASH_BITS:] = projections > 0
-        return np.packbits(signs).view(">i8").astype(np.int64)
-
-    def _longest_prefix(self, keys: np.ndarray, bounds: np.ndarray) -> int:
-        """The longest prefix that the query shares with a row outside its ranges."""
-        neighbours = self._keys.take(bounds - [[1], [0]], mode="clip")
-        return max(HASH_BITS - int((neighbours ^ keys).min()).bit_length(), 0)
+        keys = self._keys_of(lifted)
+        self._rows = keys.argsort(axis=1).astype(np.int32).ravel()
+        keys.sort(axis=1)
+        self._keys = keys.ravel()
+        crown = np.arange((n_trees << _CROWN_BITS) + 1) << (HASH_BITS - _CROWN_BITS)
+        self._crown_starts = self._keys.searchsorted(crown).astype(np.int32)
+
+    def _keys_of(self, lifted: np.ndarray) -> np.ndarray:
+        """A row for each tree, with each vector's key in it."""
+        keys = np.empty((len(self._planes), len(lifted)), np.int64)
+        signs = np.zeros((len(lifted), 64), bool)
+        for tree, planes in enumerate(self._planes):
+            signs[:, -HASH_BITS:] = lifted @ planes > 0
+            keys[tree] = np.packbits(signs).view(">i8") | (tree << HASH_BITS)
+        return keys
+
+    def descend(self, queries: np.ndarray) -> Iterator[Descent]:
+        """Take each query to the bottom of all trees, many at a time in each."""
+        for at in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = queries[at : at + _QUERIES_AT_ONCE]
+            lengths = _lengths(part)
+            directions = (part / lengths[:, None]).astype(np.float32)
+            keys = self._keys_of(np.pad(directions, [(0, 0), (0, 1)]))
+            places = self._keys.searchsorted(keys)
+            yield from map(Descent, part, lengths, directions, keys.T.copy(), places.T)
+
+    def _step_up(
+        self, keys: np.ndarray, bounds: np.ndarray, depth: int, safe_depth: int
+    ) -> tuple[np.ndarray, int]:
+        """The next, shorter prefix: the ends of its range in each tree, and its length.
+
+        Levels that hold no new row are skipped. Finds on the way up move the safe depth
+        down, so a step goes only part of the way there.
+        """
+        differences = self._keys.take(bounds - 1 + _ENDS, mode="clip") ^ keys
+        longest = HASH_BITS - int(differences.min()).bit_length()
+        depth = max(min(depth - 1, longest), safe_depth)
+        depth -= (depth - safe_depth) // 4
+        free_bits = HASH_BITS - depth
+        prefixes = (keys >> free_bits) + _ENDS
+        if depth <= _CROWN_BITS:
+            return self._crown_starts.take(prefixes << (_CROWN_BITS - depth)), depth
+        wider, moves = bounds.copy(), (differences >> free_bits) == 0
+        wider[moves] = self._keys.searchsorted(prefixes[moves] << free_bits)
+        return wider, depth
 
     def _safe_depth(self, cosine: float, min_recall: float) -> int:
         """The longest prefix that a row this near shares in some tree, often enough."""
         per_bit = 1 - acos(min(max(cosine, -1), 1)) / pi
-        missed = (1 - per_bit ** np.arange(HASH_BITS + 1)) ** len(self._trees)
-        return int((missed <= 1 - min_recall).sum()) - 1
+        per_tree = 1 - (1 - min_recall) ** (1 / len(self._planes))
+        return sum(per_bit**depth >= per_tree for depth in range(1, HASH_BITS + 1))
 
     def _contenders(
         self, rows: np.ndarray, direction: np.ndarray, k: int
@@ -104,9 +150,9 @@ class Forest:
         error = (len(direction) + 2) * np.finfo(np.float32).eps
         return rows[rough >= np.partition(rough, -k)[-k] - 2 * error]
 
-    def search(
+    def ascend(
         self,
-        query: np.ndarray,
+        descent: Descent,
         k: int,
         min_recall: float,
         excluded: np.ndarray,
@@ -118,24 +164,17 @@ class Forest:
         Rows that score less than ``floor`` aren't looked for. A scout gives up the
         promise of recall, and stops once it has scored ``enough`` rows.
         """
-        length = _longest(query)
-        direction = (query / length).astype(np.float32)
-        keys = self._trees | self._hash(direction @ self._planes[:, :-1])
-        bounds, unseen = np.tile(self._keys.searchsorted(keys), (2, 1)), ~excluded
+        query, length, direction, keys, places = descent
+        bounds, unseen = np.stack([places, places]), ~excluded
         best, scores, n_scored = np.empty(0, np.int64), np.empty(0), 0
         depth = HASH_BITS + 1
         safe_depth = self._safe_depth(floor / length / self._radius, min_recall)
         while depth > safe_depth and n_scored < enough:
-            # Finds on the way up move the safe depth down, so go only part of the way.
-            depth = min(depth - 1, self._longest_prefix(keys, bounds))
-            depth = max(safe_depth, depth - (depth - safe_depth) // 4)
-            free_bits = HASH_BITS - depth
-            wider = self._keys.searchsorted(
-                (keys >> free_bits) + [[0], [1]] << free_bits
-            )
+            wider, depth = self._step_up(keys, bounds, depth, safe_depth)
             starts = np.concatenate([wider[0], bounds[1]])
-            met = np.zeros_like(unseen)
-            met[self._rows[ranges(starts, abs(wider - bounds).ravel())]] = True
+            entered = self._rows.take(ranges(starts, abs(wider - bounds).ravel()))
+            met = np.zeros(len(unseen), bool)
+            met[entered.astype(np.intp)] = True
             new, bounds = np.flatnonzero(met & unseen), wider
             unseen[new], n_scored = False, n_scored + len(new)
 
@@ -164,10 +203,10 @@ def _search_shard(
     if not len(ids) or not len(query_ids):
         return _FOUND.empty_table()
     forest, found = Forest(vectors, n_trees, seed), []
-    for query_id, query, floor in zip(query_ids, queries, floors):
-        rows, _ = forest.search(query, k, min_recall, ids == query_id, floor, enough)
+    for query_id, descent, floor in zip(query_ids, forest.descend(queries), floors):
+        rows, _ = forest.ascend(descent, k, min_recall, ids == query_id, floor, enough)
         # Summed in order, a score doesn't depend on the processor or the shard.
-        scores = np.cumsum(vectors[rows] * query, axis=1)[:, -1]
+        scores = np.cumsum(vectors[rows] * descent.query, axis=1)[:, -1]
         rows, scores = rows[scores >= floor], scores[scores >= floor]
         found.append((np.full(len(rows), query_id), ids[rows], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
@@ -177,10 +216,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     """The rows that take part. Single precision is widened only after the shuffle."""
     is_single = dict(vectors.dtypes)["embedding"] == "array<float>"
     embedding = f"CAST(embedding AS array<{'float' if is_single else 'double'}>)"
-    finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
+    # For a vector that holds a null this is null, which fails the filter as NaN does.
+    all_numbers = "NOT array_contains(embedding, float('nan'))"
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
     return (
         vectors.selectExpr("bigint(vec_id)", embedding)
-        .where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+        .where(f"vec_id IS NOT NULL AND {all_numbers}")
+        .where(f"{largest} > 0 AND {largest} < double('inf')")
         .withColumns({"width": F.size("embedding"), "floor": F.lit(-inf)})
     )
 

@@ -30,19 +30,30 @@ def test_clustered_vectors_need_few_comparisons():
     centres = rng.normal(size=(200, 32))
     vectors = np.repeat(centres, 25, axis=0) + 0.2 * rng.normal(size=(5000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    rows, n_scored = Forest(vectors, 32, 0).search(
-        vectors[0], 10, 0.95, np.arange(5000) == 0
-    )
+    forest = Forest(vectors, 32, 0)
+    (descent,) = forest.descend(vectors[:1])
+    rows, n_scored = forest.ascend(descent, 10, 0.95, np.arange(5000) == 0)
     assert set(rows) < set(range(1, 25)) and n_scored < 100
 
 
 def test_a_floor_spares_a_shard_without_near_rows_from_searching():
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(5001, 64))
-    query, *others = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest, nothing = Forest(np.array(others), 128, 0), np.zeros(5000, bool)
-    assert forest.search(query, 10, 0.95, nothing)[1] > 1500
-    assert forest.search(query, 10, 0.95, nothing, floor=0.9)[1] < 50
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    forest, nothing = Forest(vectors[1:], 128, 0), np.zeros(5000, bool)
+    (descent,) = forest.descend(vectors[:1])
+    assert forest.ascend(descent, 10, 0.95, nothing)[1] > 1500
+    assert forest.ascend(descent, 10, 0.95, nothing, floor=0.9)[1] < 50
+
+
+def test_ascending_to_the_roots_meets_every_row_once():
+    rng = np.random.default_rng(4)
+    vectors, queries = rng.normal(size=(300, 8)), rng.normal(size=(20, 8))
+    forest, nothing = Forest(vectors, 3, 0), np.zeros(300, bool)
+    for query, descent in zip(queries, forest.descend(queries), strict=True):
+        rows, n_scored = forest.ascend(descent, 5, 1.0, nothing)
+        assert n_scored == 300
+        assert list(rows) == list(np.argsort(-vectors @ query)[:5])
 
 
 def test_clusters_that_are_spread_over_many_shards_are_found(spark):
@@ -72,7 +83,7 @@ def test_an_id_with_two_vectors_counts_with_the_first(spark):
 def test_ties_unusable_vectors_and_too_few_candidates(spark):
     usable = [(1, [1, 0]), (4, [2, 1]), (2, [2, 5]), (2, [2, 5]), (3, [-1, 0])]
     nan, inf = float("nan"), float("inf")
-    odd = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 2, 3]]
+    odd = [None, [], [0, -0.0], [1, None], [1, nan], [-inf, 1], [1, inf], [1, 2, 3]]
     frame = with_clashes(
         embeddings(spark, [*usable, *enumerate(odd, 10), (None, [9, 9])])
     )
