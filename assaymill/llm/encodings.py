@@ -31,6 +31,9 @@ BASE64_RUN = r"[A-Za-z0-9+/_-]{16,}"
 # Twelve or more ASCII characters as UTF-16 or UTF-32, in either byte order.
 WIDE_RUN = r"[\t-~](?:(?:\x00|\x00{3})[\t-~]){11,}"
 
+_ANY_ESCAPE = re.compile(f"{PERCENT_ESCAPE}|{UNICODE_ESCAPE}".encode())
+# The rest of a word and two more. No secret reaches across a line end or non-ASCII.
+_CONTEXT = re.compile(rb"(?P<word>[^ \n\x80-\xff]*)(?: ++[^ \n\x80-\xff]+){0,2}")
 # Web forms write a space as a plus. Away from a separator it may be a base64 digit.
 _FORM_SPACES = r"(?<!\+)\++(?=%3[AaDd])|(?<=%3[AaDd])\++"
 _NAMED_CHARACTERS = {b"quot": b'"', b"apos": b"'", b"amp": b"&"}
@@ -97,15 +100,31 @@ def _substituted(
     return Layer(bytes(content), layer, encoding, to_parent)
 
 
+def _around_escapes(content: bytes) -> list[Span]:
+    """The words that have an escape of any kind, with two words on either side.
+
+    That keeps a value with its name and separator, while a few deeply nested escapes
+    don't drag a long line through all their layers.
+    """
+    stretches, word_end = [], 0
+    while escape := _ANY_ESCAPE.search(content, word_end):
+        backwards = content[word_end : escape.start()][::-1]
+        start = escape.start() - _CONTEXT.match(backwards).end()
+        if stretches and start <= stretches[-1][1]:
+            start, _ = stretches.pop()
+        onwards = _CONTEXT.match(content, escape.end())
+        stretches.append((start, onwards.end()))
+        word_end = onwards.end("word")
+    return stretches
+
+
 def _unescaped(
     layer: Layer, encoding: str, escape: str, replace: Callable[[re.Match], bytes]
 ) -> Iterator[Layer]:
-    """Each line that has an escape, decoded whole so that a value keeps its name."""
-    pattern, content, end = re.compile(escape.encode()), layer.content, 0
-    while match := pattern.search(content, end):
-        start = content.rfind(b"\n", 0, match.start()) + 1
-        end = content.find(b"\n", match.end()) + 1 or len(content)
-        yield _substituted(layer, (start, end), encoding, pattern, replace)
+    pattern = re.compile(escape.encode())
+    for stretch in _around_escapes(layer.content):
+        if pattern.search(layer.content, *stretch):
+            yield _substituted(layer, stretch, encoding, pattern, replace)
 
 
 def _octets(escape: re.Match) -> bytes:

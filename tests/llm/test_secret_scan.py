@@ -93,6 +93,19 @@ def test_depth_is_not_limited():
     assert [s.encodings for s in found if s.kind == "assign"] == [["url"] * 201]
 
 
+@pytest.mark.parametrize("filler", ["plain words ", "漢字かな"])
+def test_nested_escapes_leave_a_long_clean_line_alone(filler):
+    nested = f"&{'amp;' * 60} %252520"
+    assert scan(filler * 20_000 + nested + filler * 20_000, room_bytes=0) == []
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.sampled_from([" ", "%20", "&#32;", "%2520"]), max_size=9)] * 2)
+def test_a_value_keeps_its_name_across_any_spaces(before, after):
+    text = f"a b c token{''.join(before)}={''.join(after)}abc%64ef d e f"
+    assert [text[s.start : s.end] for s in scan(text)] == ["abc%64ef"]
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     def itself(layer, room):
         yield encodings.Layer(layer.content, layer, "quine", lambda *span: span)
