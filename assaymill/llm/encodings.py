@@ -11,6 +11,7 @@ import zlib
 from base64 import urlsafe_b64decode
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from typing import Optional
 
@@ -20,11 +21,12 @@ Span = tuple[int, int]
 
 PERCENT_ESCAPE = r"%([0-9A-Fa-f]{2})"
 # Code points as programming languages, JSON, old URLs and HTML write them, and a
-# backslash before a quote, a slash or another backslash.
+# backslash that stands for a line end or before a quote, a slash or another backslash.
 UNICODE_ESCAPE = (
     r"(?:\\u|%u)([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|\\U([0-9A-Fa-f]{8})"
     r"|\\u\{([0-9A-Fa-f]{1,6})\}|&#[xX]([0-9A-Fa-f]{1,8});"
-    r"""|&#(?P<decimal>[0-9]{1,8});|&(?P<name>quot|apos|amp);|\\(?P<plain>["'/\\])"""
+    r"|&#(?P<decimal>[0-9]{1,8});|&(?P<name>quot|apos|amp);"
+    r"""|\\(?P<line_end>[nr])|\\(?P<plain>["'/\\])"""
 )
 # Sixteen characters of either alphabet hold the shortest secret.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{16,}"
@@ -37,8 +39,11 @@ _CONTEXT = re.compile(rb"(?P<word>[^ \n\x80-\xff]*)(?: ++[^ \n\x80-\xff]+){0,2}"
 # Web forms write a space as a plus. Away from a separator it may be a base64 digit.
 _FORM_SPACES = r"(?<!\+)\++(?=%3[AaDd])|(?<=%3[AaDd])\++"
 _NAMED_CHARACTERS = {b"quot": b'"', b"apos": b"'", b"amp": b"&"}
+_LINE_ENDS = {b"n": b"\n", b"r": b"\r"}
 # A line break inside base64, as mail and key files wrap it.
 _BASE64_WRAP = r"(?<=[A-Za-z0-9+/]{60})\r?\n(?=[A-Za-z0-9+/])"
+# A ZIP member's header, which ends in the lengths of its name and its extra field.
+_ZIP_HEADER = re.compile(rb"PK\x03\x04.{22}(..)(..)", re.DOTALL)
 _INFLATE_STEP = 256
 _MAX_WINDOW_BYTES = 256 << 20
 
@@ -138,7 +143,8 @@ def from_percent(layer: Layer) -> Iterator[Layer]:
 
 
 def _character(escape: re.Match) -> bytes:
-    if literal := escape["plain"] or _NAMED_CHARACTERS.get(escape["name"]):
+    named = _NAMED_CHARACTERS.get(escape["name"]) or _LINE_ENDS.get(escape["line_end"])
+    if literal := escape["plain"] or named:
         return literal
     code = int(escape[escape.lastindex], 10 if escape["decimal"] else 16)
     return chr(min(code, 0x10FFFF)).encode(errors="replace")
@@ -176,6 +182,21 @@ def from_base64(layer: Layer) -> Iterator[Layer]:
         yield _substituted(layer, (0, len(layer.content)), "lines", wrap, lambda _: b"")
 
 
+def _part(layer: Layer, encoding: str, first: int, last: int) -> Layer:
+    content = layer.content[first:last]
+    return Layer(content, layer, encoding, lambda a, b: (first + a, first + b))
+
+
+def from_zip(layer: Layer) -> Iterator[Layer]:
+    """Split a ZIP archive into its members, also one that is cut off."""
+    if _ZIP_HEADER.match(layer.content):
+        headers = list(_ZIP_HEADER.finditer(layer.content))
+        ends = [*(header.start() for header in headers[1:]), len(layer.content)]
+        for header, end in zip(headers, ends):
+            skipped = sum(int.from_bytes(n, "little") for n in header.groups())
+            yield _part(layer, "zip", min(header.end() + skipped, end), end)
+
+
 class _Zstandard:
     """A decompressor like the standard library's, but without their limit on output.
 
@@ -193,8 +214,25 @@ class _Zstandard:
         return inflated
 
 
-def _decompressor(content: bytes):
-    """The name and a decompressor of the format whose magic bytes start the content."""
+def _is_raw_deflate(layer: Layer) -> bool:
+    """Whether a base64 layer is one whole stream, or a ZIP member begins with one.
+
+    The format has no magic bytes, so only inflating it tells. The output isn't kept.
+    """
+    if layer.encoding not in ("base64", "zip"):
+        return False
+    trial, used = zlib.decompressobj(-zlib.MAX_WBITS), 0
+    with suppress(zlib.error):
+        while used < len(layer.content) and not trial.eof:
+            trial.decompress(layer.content[used : used + _INFLATE_STEP])
+            used += _INFLATE_STEP
+    is_whole = used >= len(layer.content) and not trial.unused_data
+    return trial.eof and (is_whole or layer.encoding == "zip")
+
+
+def _decompressor(layer: Layer):
+    """The name and a decompressor of the format that a layer begins with, if any."""
+    content = layer.content
     if content.startswith(b"\x1f\x8b"):
         return "gzip", zlib.decompressobj(zlib.MAX_WBITS | 16)
     if content.startswith((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
@@ -205,6 +243,8 @@ def _decompressor(content: bytes):
         return "xz", lzma.LZMADecompressor(memlimit=_MAX_WINDOW_BYTES)
     if content.startswith(zstandard.FRAME_HEADER):
         return "zstd", _Zstandard()
+    if _is_raw_deflate(layer):
+        return "deflate", zlib.decompressobj(-zlib.MAX_WBITS)
     return None, None
 
 
@@ -213,7 +253,7 @@ def from_compressed(layer: Layer, room: int) -> Iterator[Layer]:
 
     Any span inside stands for the whole stream. More than ``room`` bytes are an error.
     """
-    encoding, decompressor = _decompressor(layer.content)
+    encoding, decompressor = _decompressor(layer)
     if not encoding:
         return
     inflated, used = bytearray(), 0
@@ -229,6 +269,4 @@ def from_compressed(layer: Layer, room: int) -> Iterator[Layer]:
     used -= len(decompressor.unused_data)
     yield Layer(bytes(inflated), layer, encoding, lambda *_: (0, used))
     if decompressor.eof:
-        yield Layer(
-            layer.content[used:], layer, "rest", lambda a, b: (used + a, used + b)
-        )
+        yield _part(layer, "rest", used, len(layer.content))

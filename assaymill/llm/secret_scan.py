@@ -90,6 +90,7 @@ def _findings(text: bytes, room: int) -> Iterator[tuple[str, Layer, int, int]]:
             continue
         for inner in chain(
             inflated,
+            encodings.from_zip(layer),
             encodings.from_percent(layer),
             encodings.from_unicode_escapes(layer),
             encodings.from_wide_characters(layer),

@@ -6,8 +6,11 @@ import json
 import lzma
 import zlib
 from base64 import b64encode, encodebytes, urlsafe_b64encode
+from io import BytesIO
 from itertools import product
+from string import ascii_letters, digits
 from urllib.parse import quote_plus
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 import zstandard
@@ -28,6 +31,14 @@ def packed(compress):
     return lambda text: b64encode(compress(text.encode())).decode()
 
 
+def zipped(content):
+    buffer = BytesIO()
+    with ZipFile(buffer, "w", ZIP_DEFLATED) as archive:
+        archive.writestr("empty.txt", "")
+        archive.writestr("settings.env", content)
+    return buffer.getvalue()
+
+
 WRAPPERS = {
     "url": lambda text: "".join(f"%{byte:02X}" for byte in text.encode()),
     "escapes": lambda text: "".join(f"\\u{ord(c):04x}" for c in text),
@@ -35,6 +46,8 @@ WRAPPERS = {
     "base64": lambda text: urlsafe_b64encode(text.encode()).decode().rstrip("="),
     "gzip": packed(gzip.compress),
     "zlib": packed(zlib.compress),
+    "deflate": packed(lambda data: zlib.compress(data, wbits=-zlib.MAX_WBITS)),
+    "zip": packed(zipped),
     "bzip2": packed(bz2.compress),
     "xz": packed(lambda data: lzma.compress(data, preset=0)),
     "zstd": packed(zstandard.compress),
@@ -84,10 +97,21 @@ def test_wrapped_joined_and_cut_off_streams():
     wrapped = encodebytes(f"{'. ' * 25}{ACCESS_KEY}".encode()).decode()
     members = gzip.compress(b"nothing") + gzip.compress(ACCESS_KEY.encode())
     joined = b64encode(members).decode()
-    for text in (wrapped, joined, joined[:-8]):
+    for text in (wrapped, json.dumps(wrapped), joined, joined[:-8]):
         assert [secret.kind for secret in scan(text)] == ["access"]
 
 
+def test_an_archive_may_be_cut_off_anywhere():
+    archive = WRAPPERS["zip"](SECRET)
+    kinds = {s.kind for end in range(len(archive)) for s in scan(archive[:end])}
+    assert kinds == {"assign"}
+
+
+def test_a_long_run_of_one_character_is_not_taken_for_a_bomb():
+    for character in f"{ascii_letters}{digits}+/":
+        assert "opaque" not in {s.kind for s in scan(character * 20_000, room_bytes=0)}
+
+
 def test_depth_is_not_limited():
     found = scan("token%" + "25" * 200 + "3Dabcdef")
     assert [s.encodings for s in found if s.kind == "assign"] == [["url"] * 201]
