@@ -21,8 +21,8 @@ from assaymill.llm.ragged import Ragged
 from assaymill.llm.texts import chunk_groups, shared_words
 
 WORD_START = "▁"
-# A trie starts afresh at this many nodes. Since pre-tokens come sorted, that loses only
-# the prefix that they have reached.
+# A trie starts afresh at this many nodes, even within a pre-token. Since they come
+# sorted, that loses only the prefix that they have reached.
 MAX_TRIE_NODES = 20_000
 
 # The distinct pre-tokens of this many chunks of text are sorted together.
@@ -93,8 +93,6 @@ class ForwardTrie:
 
     def count(self, pre_token: str) -> int:
         """Insert a pre-token and return its number of tokens."""
-        if self._n_nodes >= self._max_nodes:
-            self._root, self._n_nodes = (0.0, 0, "", {}), 0
         path = [node := self._root]
         for character in pre_token:
             path.append(node := node[3].get(character) or self._grow(path, character))
@@ -103,6 +101,10 @@ class ForwardTrie:
     def _grow(self, path: list[tuple], character: str) -> tuple:
         """Add the node below ``path``. Of equal scores, the longer last piece wins."""
         _, _, tail, children = path[-1]
+        if self._n_nodes >= self._max_nodes:
+            # No piece begins before the open tail, so the nodes above it can go too.
+            self._root, self._n_nodes = (0.0, 0, "", {}), 0
+            del path[: -len(tail) - 1]
         pieces, tail = self._endings[tail + character]
         best, count = -inf, 0
         for length, score, n_tokens in pieces:

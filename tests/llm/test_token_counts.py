@@ -55,3 +55,10 @@ def test_documents_are_counted_whole(spark, model):
         expected.append((doc_id, len(words), sum(counts)))
     assert rows_of(counted, "doc_id", "n_pre_tokens", "n_tokens") == expected
     assert count_tokens(documents(spark, []), model).isEmpty()
+
+
+def test_a_long_pre_token_is_counted_exactly_in_a_small_trie():
+    scores, word = {"a": -2.1, "b": -2.3, "ab": -3.7, "abba": -4.9}, "abbaabé" * 300
+    trie = ForwardTrie(UnigramModel(scores), max_nodes=5)
+    assert trie.count(word) == brute_force.unigram_count(word, scores)
+    assert len(trie) <= 5
