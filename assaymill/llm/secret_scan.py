@@ -50,6 +50,7 @@ _SPANS = pa.list_(
             "start": pa.int64(),
             "end": pa.int64(),
             "encodings": pa.list_(pa.string()),
+            "match_start": pa.int64(),
         }
     )
 )
@@ -66,27 +67,31 @@ _WORTH_SCANNING = "|".join(
 
 
 class Secret(NamedTuple):
-    """A span of code points, and the encodings that hid it, outermost first."""
+    """A span of code points, and the encodings that hid it, outermost first.
+
+    The whole match, which includes an assignment's name, begins at ``match_start``.
+    """
 
     kind: str
     start: int
     end: int
     encodings: list[str]
+    match_start: int
 
 
-def _findings(text: bytes, room: int) -> Iterator[tuple[str, Layer, int, int]]:
-    """Kind, layer and span of all that is found, the shallower layers first."""
+def _findings(text: bytes, room: int) -> Iterator[tuple[str, Layer, int, int, int]]:
+    """Kind, layer, match start and span of each find, the shallower layers first."""
     worklist, seen = deque([Layer(text)]), set()
     while worklist:
         layer = worklist.popleft()
         for kind, (pattern, min_length) in PATTERNS.items():
             for match in re.finditer(pattern.encode(), layer.content):
                 if len(match[1]) >= min_length:
-                    yield kind, layer, *match.span(1)
+                    yield kind, layer, match.start(), *match.span(1)
         try:
             inflated = list(encodings.from_compressed(layer, room))
         except TooLargeError:
-            yield OPAQUE, layer, 0, len(layer.content)
+            yield OPAQUE, layer, 0, 0, len(layer.content)
             continue
         for inner in chain(
             inflated,
@@ -103,7 +108,7 @@ def _findings(text: bytes, room: int) -> Iterator[tuple[str, Layer, int, int]]:
                 continue
             seen.add(identity)
             if size > room:
-                yield OPAQUE, inner, 0, size
+                yield OPAQUE, inner, 0, 0, size
             else:
                 room -= size
                 worklist.append(inner)
@@ -113,9 +118,10 @@ def scan(text: str, room_bytes: int = ROOM_BYTES) -> list[Secret]:
     """A text's secrets by start, kind and end; each once, from its shallowest layer."""
     encoded, found = text.encode(), {}
     room = room_bytes + ROOM_FACTOR * len(encoded)
-    for kind, layer, start, end in _findings(encoded, room):
+    for kind, layer, first, start, end in _findings(encoded, room):
+        (first, _), _ = layer.trace(first, end)
         (start, end), path = layer.trace(start, end)
-        found.setdefault((start, KINDS.index(kind), end), path)
+        found.setdefault((start, KINDS.index(kind), end), (path, first))
     if not found:
         return []
     continuations = np.flatnonzero(np.frombuffer(encoded, np.uint8) >> 6 == 0b10)
@@ -124,8 +130,8 @@ def scan(text: str, room_bytes: int = ROOM_BYTES) -> list[Secret]:
         return n_bytes - int(np.searchsorted(continuations, n_bytes))
 
     return [
-        Secret(KINDS[kind], code_points(start), code_points(end), path)
-        for (start, kind, end), path in sorted(found.items())
+        Secret(KINDS[kind], *map(code_points, (start, end)), path, code_points(first))
+        for (start, kind, end), (path, first) in sorted(found.items())
     ]
 
 
@@ -139,7 +145,8 @@ def secrets_in(text: Column) -> Column:
     """The ``kind``, ``start``, ``end`` and ``encodings`` of each secret in a text.
 
     Spans are in code points with the end exclusive, and for an assignment cover its
-    value. Secrets in plain sight have no encodings. A null or empty text has none.
+    value; its name begins at ``match_start``. Secrets in plain sight have no encodings.
+    A null or empty text has none.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -84,7 +84,7 @@ def profile(counts, size):
     return {gram: rank for rank, gram in enumerate(ordered[:size])}
 
 
-def plain_secrets(text):
+def plain_secrets(text, whole_matches=False):
     assign = r"(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?"
     kinds = [
         ("assign", re.compile(assign + "([A-Za-z0-9+/_.=-]+)", re.I | re.A), 2, 6),
@@ -92,7 +92,7 @@ def plain_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least

@@ -138,7 +138,7 @@ def test_archived_pages(result, given):
 def test_secret_spans(result, docs):
     expected = []
     for doc_id, text in docs:
-        secrets = brute_force.plain_secrets(text)
+        secrets = brute_force.plain_secrets(text, whole_matches=True)
         spans, kinds = [":".join(map(str, s)) for s in secrets], [s[0] for s in secrets]
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, digest(spans), ",".join(spans)))
@@ -206,3 +206,15 @@ def test_the_pipeline_packs_what_its_stages_keep(result, given, docs):
         masked.append((doc_id, re.sub("\0+", "[REDACTED]", text)))
     assert len(lettered) > len(distinct) > len(clean) and masked != clean
     assert_packed(result(corpus_pipeline.run), masked)
+
+
+def test_an_assignments_span_includes_its_name(spark, tmp_path):
+    # The credential is made up for the test.
+    given = [(1, f"é Token = '{'ab12' * 6}'"), (2, None)]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = ["assign:2:35", "hex:11:35"]
+    assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, digest(spans), ",".join(spans)),
+        (2, 0, 0, 0, digest([]), ""),
+    ]
