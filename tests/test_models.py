@@ -175,3 +175,27 @@ def test_the_area_under_the_curve_counts_every_pair(spark):
     area = pytest.approx(np.mean(wins))
     assert found == [("both", len(actives), len(inactives), area)]
     assert area_under_roc(scored) == area
+
+
+@pytest.mark.parametrize("task_rows", [bayes.TASK_ROWS, 200])
+def test_out_of_fold_scores_are_exact_in_whole_and_in_split_assays(
+    spark, fingerprints, task_rows
+):
+    expected = []
+    for assay, fold in {(assay, FOLDS[name]) for name, assay, _ in MATRIX}:
+        own = [(name, label) for name, a, label in MATRIX if a == assay]
+        train = [(SETS[name], x == 1) for name, x in own if FOLDS[name] != fold]
+        if len({is_active for _, is_active in train}) < 2:
+            continue
+        share, weight = np.mean([is_active for _, is_active in train]), {}
+        for code in CODES:
+            held = [is_active for codes, is_active in train if code in codes]
+            weight[code] = round(1e6 * np.log((sum(held) + 1) / (len(held) * share + 1)))
+        expected += [
+            (assay, fold, name, label, sum(map(weight.get, SETS[name])), len(train))
+            for name, label in own
+            if FOLDS[name] == fold
+        ]
+    labels = table(spark, LABELS, MATRIX)
+    found = bayes.out_of_fold_scores(labels, fingerprints, task_rows=task_rows)
+    assert rows(found) == sorted(expected)
