@@ -4,11 +4,16 @@ Every compound is cut at each of its single bonds outside rings, and cuts are jo
 their cores (Hussain and Rea, 2010), so no two molecules are ever compared directly.
 """
 
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from assaymill.functions import circular, graph, search
-from assaymill.functions.arrays import with_computed
+from assaymill.functions import circular
 from assaymill.operators.skew import tiled_join
 from assaymill.operators.structures import main_pieces
 from assaymill.scratch import materialise
@@ -17,36 +22,107 @@ from assaymill.scratch import materialise
 MIN_CORE_RATIO = 2
 
 _PAIR = ["compound_a", "compound_b"]
+_CUTS = pa.schema(
+    {
+        "compound_id": pa.string(),
+        "core": pa.binary(),
+        "substituent": pa.int64(),
+        "n_core": pa.int32(),
+    }
+)
+_BATCH_MOLECULES = 500
+
+Lists = list[list[int]]
+
+
+def _bridges(neighbours: Lists, orders: Lists) -> tuple[list[int], list[tuple]]:
+    """Each atom's place in a depth-first walk, and the single bonds outside rings.
+
+    A bond is its near atom, its far atom and the range of the places beyond it.
+    """
+    place, walked, waiting = [-1] * len(neighbours), [], [(0, 0)]
+    while waiting:
+        near, far = waiting.pop()
+        if place[far] < 0:
+            place[far] = len(walked)
+            walked.append((near, far))
+            waiting += [(far, n) for n in neighbours[far] if place[n] < 0]
+    lowest, beyond, found = place.copy(), [1] * len(place), []
+    for near, far in reversed(walked[1:]):
+        for n in neighbours[far]:
+            if n != near and lowest[n] < lowest[far]:
+                lowest[far] = lowest[n]
+        beyond[near] += beyond[far]
+        if lowest[far] == place[far] and orders[far][neighbours[far].index(near)] == 1:
+            found.append((near, far, place[far], place[far] + beyond[far]))
+    return place, found
+
+
+def _mixed(words: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64. Sums of its results stand for multisets."""
+    words = (words ^ words >> 30) * 0xBF58476D1CE4E5B9
+    words = (words ^ words >> 27) * 0x94D049BB133111EB
+    return words ^ words >> 31
+
+
+def _cuts_of(kinds: list[int], neighbours: Lists, orders: Lists) -> set[tuple]:
+    """One connected molecule's cuts, coded together as a matrix with a row per cut.
+
+    ``kinds`` are the radius 0 codes of its atoms, and then of the two atoms ``*``.
+    """
+    n = len(neighbours)
+    place, bonds = _bridges(neighbours, orders)
+    if not bonds:
+        return set()
+    a, b, first, end = np.array(bonds).T[:, :, None]
+    tail = np.repeat(np.arange(n + 2), [*map(len, neighbours), 1, 1])
+    head = np.array([*chain(*neighbours), -1, -1])
+    head = np.where((tail == a) & (head == b), n, head)
+    head[(tail == b) & (head == a)] = n + 1
+    head[:, -2:] = np.hstack([a, b])
+    head += np.arange(len(bonds))[:, None] * (n + 2)
+    order = np.array([*chain(*orders), 1, 1], np.uint64)
+    starts = np.searchsorted(tail, np.arange(n + 2))
+    codes = np.array([kinds], np.int64).view(np.uint64).repeat(len(bonds), 0)
+    for _ in range(circular.STRUCTURE_RADIUS):
+        around = np.add.reduceat(_mixed(codes.take(head) + order), starts, axis=1)
+        codes = _mixed(_mixed(codes) + around)
+
+    places = np.array([*place, -1, -1])
+    is_far = (first <= places) & (places < end)
+    is_far[:, -1] = True
+    in_core = is_far == (2 * (end - first) > n)
+    cores = np.stack([(c * in_core).sum(1) for c in (codes, _mixed(codes))], 1)
+    substituents = (codes * ~in_core).sum(1).view(np.int64).tolist()
+    return {
+        (core.tobytes(), other, size)
+        for core, other, size in zip(cores, substituents, (in_core.sum(1) - 1).tolist())
+        if size >= MIN_CORE_RATIO * (n - size)
+    }
 
 
 def cuts(molecules: DataFrame) -> DataFrame:
-    """Each compound's distinct ``core``, ``substituent`` and ``n_core``."""
-    pieces = with_computed(main_pieces(molecules), edges=search.edges("graph"))
-    pieces = with_computed(pieces, rings=search.ring_sizes("graph.neighbours", "edges"))
-    cuttable = "filter(edges, (edge, k) -> edge.bond_order = 1 AND rings[k] IS NULL)"
-    bonds = pieces.selectExpr("compound_id", "graph", f"inline({cuttable})")
-    opened = with_computed(bonds, cut=graph.cut_graph("graph", "a", "b"))
-    radius = circular.STRUCTURE_RADIUS
-    coded = with_computed(
-        opened,
-        sides=search.piece_labels("cut.neighbours"),
-        codes=circular.environments("cut", radius)[radius],
-    )
-    halves = """transform(array_distinct(sides),
-        side -> filter(codes, (code, k) -> sides[k] = side))"""
-    digest = "md5(concat_ws('', sort_array(half)))"
-    both_sides = f"""sort_array(transform({halves},
-        half -> struct(size(half) - 1 AS n, {digest} AS key)))"""
+    """Each compound's distinct ``core``, ``substituent`` and ``n_core``.
+
+    Two sides get one key if their atoms' circular codes are equal as multisets.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BATCH_MOLECULES):
+                given = zip(*batch.slice(start, _BATCH_MOLECULES).to_pydict().values())
+                found = [(name, *c) for name, *graph in given for c in _cuts_of(*graph)]
+                rows = pa.array(found, pa.struct(_CUTS))
+                yield pa.RecordBatch.from_struct_array(rows)
+
+    kinds = """concat(
+        transform(graph, a -> xxhash64(a.element, a.charge, size(a.neighbours))),
+        array_repeat(xxhash64('*', 0, 1), 2)) AS kinds"""
     return (
-        with_computed(coded, parts=F.expr(both_sides))
-        .where(f"parts[1].n >= {MIN_CORE_RATIO} * parts[0].n")
-        .selectExpr(
-            "compound_id",
-            "parts[1].key AS core",
-            "parts[0].key AS substituent",
-            "parts[1].n AS n_core",
-        )
-        .distinct()
+        main_pieces(molecules)
+        .where(f"size(graph) > {MIN_CORE_RATIO}")
+        .selectExpr("compound_id", kinds, "graph.neighbours", "graph.orders")
+        .mapInArrow(cut, from_arrow_schema(_CUTS))
     )
 
 
