@@ -199,3 +199,17 @@ def test_out_of_fold_scores_are_exact_in_whole_and_in_split_assays(
     labels = table(spark, LABELS, MATRIX)
     found = bayes.out_of_fold_scores(labels, fingerprints, task_rows=task_rows)
     assert rows(found) == sorted(expected)
+
+
+def test_a_model_that_fits_a_task_takes_no_job_per_step(spark, monkeypatch):
+    monkeypatch.setattr(ridge, "_solve_across_tasks", None)
+    examples = spark.range(30_000).selectExpr(
+        "'A' AS assay_id",
+        "0 AS fold",
+        "string(id) AS compound_id",
+        "double(id % 2) AS target",
+        "array(id % 2) AS codes",
+    )
+    odd = np.arange(30_000) % 2
+    expected = normal_equations(np.eye(2)[odd], odd, 1, ridge.Objective())
+    np.testing.assert_allclose(ridge.fit(examples).first().weights, expected, atol=1e-6)
