@@ -141,3 +141,11 @@ def test_jdbc_tables_are_read_in_ranges(spark, tmp_path):
     assert rows(found, "*", "spark_partition_id()") == [
         (n, 2 * n, (n + 5) // 10) for n in range(-5, 25)
     ]
+
+
+def test_tasks_grow_in_number_with_the_molecules_however_small_their_files(
+    spark, tmp_path
+):
+    molecules = spark.range(3_000_000)
+    assert fit_partitions(spark, AUTO, str(tmp_path), molecules=molecules) == 1_000
+    assert fit_partitions(spark, 200, str(tmp_path), molecules=molecules) == 200
