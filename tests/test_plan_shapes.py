@@ -5,6 +5,7 @@ import re
 import pytest
 
 from assaymill.operators import cleaning, features, label_matrix, measurements, paths
+from assaymill.operators.feature_reports import top_assay_codes
 from assaymill.operators.skew import spread
 from assaymill.queries import ingest, labels, structures
 from assaymill.queries.tables import Tables
@@ -101,3 +102,11 @@ def test_adjacent_entries_are_folded_before_they_are_grouped(spark):
         ("a", 2, 0, [], []),
         ("b", 2, 0, [0], [5.0]),
     ]
+
+
+def test_a_small_assays_codes_are_counted_where_its_labels_meet(spark):
+    schema = "compound_id string, assay_id string, label int"
+    given = table(spark, schema, [("a", "A", 1), ("b", "A", -1)])
+    held = given.selectExpr("compound_id", "array(compound_id) AS codes")
+    found = top_assay_codes(given, materialise(held))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*code#", plan(found))
