@@ -13,7 +13,7 @@ from assaymill import scratch
 from assaymill.schemas import ACTIVITIES, TARGETS, SchemaError
 from assaymill.sources import artefacts
 from assaymill.sources.keyed_table import KeyedTable
-from assaymill.sources.partitioning import AUTO, fit_partitions
+from assaymill.sources.partitioning import AUTO, fit_partitions, widen
 from assaymill.sources.tables import read_source, read_table
 from tests.builders import rows, table
 
@@ -149,3 +149,8 @@ def test_tasks_grow_in_number_with_the_molecules_however_small_their_files(
     molecules = spark.range(3_000_000)
     assert fit_partitions(spark, AUTO, str(tmp_path), molecules=molecules) == 1_000
     assert fit_partitions(spark, 200, str(tmp_path), molecules=molecules) == 200
+
+
+def test_records_are_parsed_in_more_tasks_as_their_files_grow(spark, monkeypatch):
+    monkeypatch.setattr("assaymill.sources.files.size", lambda *_: 1 << 30)
+    assert widen(spark.range(9), "records").rdd.getNumPartitions() == 256
