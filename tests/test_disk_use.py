@@ -30,7 +30,7 @@ def test_a_written_table_is_compact_and_leaves_no_shuffle_files(spark, tmp_path)
 
 
 def test_counted_paths_are_hashed_within_their_row(spark):
-    given = molecules(spark, {"a": chain("CNOCCSCCOC"), "b": chain("C"), "c": chain("H")})
+    given = molecules(spark, {s: chain(s) for s in ("CNOCCSCCOC", "C", "H")})
     both = materialise(features.add_features(given, ["DFS8", "rdkit_fp"]))
     hashed = features.add_features(given, ["rdkit_fp"], counted=both)
     assert "Aggregate" not in hashed._jdf.queryExecution().executedPlan().toString()

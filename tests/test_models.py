@@ -190,7 +190,8 @@ def test_out_of_fold_scores_are_exact_in_whole_and_in_split_assays(
         share, weight = np.mean([is_active for _, is_active in train]), {}
         for code in CODES:
             held = [is_active for codes, is_active in train if code in codes]
-            weight[code] = round(1e6 * np.log((sum(held) + 1) / (len(held) * share + 1)))
+            ratio = (sum(held) + 1) / (len(held) * share + 1)
+            weight[code] = round(1e6 * np.log(ratio))
         expected += [
             (assay, fold, name, label, sum(map(weight.get, SETS[name])), len(train))
             for name, label in own

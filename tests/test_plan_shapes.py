@@ -93,9 +93,15 @@ def test_only_the_needed_columns_are_read(spark, data_dir, query, unread):
 
 
 def test_adjacent_entries_are_folded_before_they_are_grouped(spark):
-    schema = "compound_id string, feature_no long, idx long, amount double, seen boolean"
-    entries = [("a", 1, 7, 1.0, True), ("a", 1, None, 2.0, None), ("a", 1, 3, 3.0, True)]
-    entries += [("a", 2, None, 4.0, True), ("b", 2, 0, 5.0, True)]
+    schema = """compound_id string, feature_no long, idx long, amount double,
+        seen boolean"""
+    entries = [
+        ("a", 1, 7, 1.0, True),
+        ("a", 1, None, 2.0, None),
+        ("a", 1, 3, 3.0, True),
+        ("a", 2, None, 4.0, True),
+        ("b", 2, 0, 5.0, True),
+    ]
     (runs,) = cleaning._runs(builders.arrow_table(schema, entries).to_batches())
     assert [tuple(run.values()) for run in runs.to_pylist()] == [
         ("a", 1, 1, [7, 3], [1.0, 3.0]),
