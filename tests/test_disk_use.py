@@ -4,7 +4,8 @@ import time
 
 import pyarrow.parquet as pq
 
-from assaymill.operators import features
+from assaymill.operators import cleaning, features, folds
+from assaymill.plans import jobs
 from assaymill.scratch import materialise
 from assaymill.session import SHUFFLE_CLEANUP, freeing_shuffles
 from assaymill.sources.artefacts import write_table
@@ -36,3 +37,33 @@ def test_counted_paths_are_hashed_within_their_row(spark):
     assert "Aggregate" not in hashed._jdf.queryExecution().executedPlan().toString()
     columns = "compound_id", "rdkit_fp"
     assert rows(hashed, *columns) == rows(both, *columns)
+
+
+def test_a_large_table_is_cleaned_a_portion_at_a_time(spark, tmp_path, monkeypatch):
+    codes = "map('a' || id % 5, 1, 'b' || id % 7, 2, 'c' || id, 3) AS codes"
+    ids = spark.range(90, numPartitions=18)
+    write_table(ids.selectExpr("string(id) AS compound_id", codes), f"{tmp_path}/given")
+    arguments = {"table_path": f"{tmp_path}/given", "feature_names": ["codes"]}
+
+    def cleaned(name):
+        facts = jobs.clean_features(spark, f"{tmp_path}/{name}", **arguments)
+        return facts, rows(spark.read.parquet(f"{tmp_path}/{name}/{jobs.CLEAN_TABLE}"))
+
+    def counting_encode(portion, *others):
+        sizes.append(portion.count())
+        return encode(portion, *others)
+
+    whole, sizes, encode = cleaned("whole"), [], cleaning.encode
+    monkeypatch.setattr(cleaning, "encode", counting_encode)
+    monkeypatch.setattr(jobs.files, "size", lambda spark, path: 150 << 20)
+    assert cleaned("portions") == whole
+    assert len(sizes) == 3
+    assert max(sizes) < sum(sizes) == 90
+
+
+def test_features_are_not_shuffled_to_meet_a_small_table_of_folds(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    mapping = session.range(9).selectExpr("string(id) compound_id", "id cluster_id")
+    placed = folds.assign_folds(mapping.select("compound_id"), mapping)
+    assert "BroadcastHashJoin" in placed._jdf.queryExecution().executedPlan().toString()
