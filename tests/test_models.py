@@ -214,3 +214,22 @@ def test_a_model_that_fits_a_task_takes_no_job_per_step(spark, monkeypatch):
     odd = np.arange(30_000) % 2
     expected = normal_equations(np.eye(2)[odd], odd, 1, ridge.Objective())
     np.testing.assert_allclose(ridge.fit(examples).first().weights, expected, atol=1e-6)
+
+
+def test_codes_that_imply_each_other_take_few_steps(monkeypatch):
+    random, n = np.random.default_rng(4), 20_000
+    leaves = np.minimum(random.zipf(1.3, (n, 12)), 512) + 511
+    matrix = np.zeros((n, 1024), bool)
+    for level in range(10):
+        matrix[np.arange(n)[:, None], leaves >> level] = True
+    matrix = matrix[:, matrix.any(axis=0)]
+    target, importance = random.normal(size=n), random.uniform(1, 3, n)
+    steps, per_row = [], ridge._Ones.per_row
+    monkeypatch.setattr(
+        ridge._Ones, "per_row", lambda *given: steps.append(1) or per_row(*given)
+    )
+    ones = matrix.sum(axis=1), matrix.nonzero()[1]
+    _, weights = ridge._solve(*ones, target, importance, ridge.Objective())
+    expected = normal_equations(matrix[:, 1:], target, importance, ridge.Objective())
+    np.testing.assert_allclose(weights, expected, atol=1e-6)
+    assert len(steps) < 80
