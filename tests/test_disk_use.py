@@ -3,13 +3,17 @@
 import time
 
 import pyarrow.parquet as pq
+import pytest
 
+from assaymill.functions.arrays import while_packed
 from assaymill.operators import cleaning, features, folds
 from assaymill.plans import jobs
 from assaymill.scratch import materialise
 from assaymill.session import SHUFFLE_CLEANUP, freeing_shuffles
 from assaymill.sources.artefacts import write_table
-from tests.builders import chain, molecules, rows
+from tests.builders import chain, molecules, random_drawing, rows
+
+DRAWINGS = {f"C{n}": random_drawing(n, 30) for n in range(200)}
 
 
 def shuffle_files(spark) -> set[str]:
@@ -17,6 +21,31 @@ def shuffle_files(spark) -> set[str]:
     return {n for n in disk.getAllFiles().mkString("|").split("|") if "shuffle_" in n}
 
 
+def shuffled_bytes(spark, action) -> int:
+    """The bytes that an action writes to shuffles."""
+    context = spark._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+@pytest.fixture(scope="module")
+def graphs(spark):
+    drawn = molecules(spark, DRAWINGS | {"empty": chain("H"), "atom": chain(["Cl"])})
+    return materialise(drawn.select("compound_id", "graph").coalesce(1))
+
+
+@pytest.fixture(scope="module")
+def graph_bytes(spark, graphs) -> int:
+    """What the graphs take in a shuffle as they are."""
+    return shuffled_bytes(spark, graphs.repartition(8, "compound_id").collect)
+
+
 def test_a_written_table_is_compact_and_leaves_no_shuffle_files(spark, tmp_path):
     session, before = spark.newSession(), shuffle_files(spark)
     with freeing_shuffles(session):
@@ -67,3 +96,11 @@ def test_features_are_not_shuffled_to_meet_a_small_table_of_folds(spark):
     mapping = session.range(9).selectExpr("string(id) compound_id", "id cluster_id")
     placed = folds.assign_folds(mapping.select("compound_id"), mapping)
     assert "BroadcastHashJoin" in placed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_graphs_are_small_and_come_back_unchanged(spark, graphs, graph_bytes):
+    given = graphs.union(spark.sql("SELECT 'missing', NULL"))
+    moved = while_packed(given, lambda t: t.repartition(8, "compound_id"), "graph")
+    assert 0 < shuffled_bytes(spark, moved.collect) < graph_bytes / 2
+    assert moved.dtypes == given.dtypes
+    assert rows(moved) == rows(given)
