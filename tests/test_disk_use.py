@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from assaymill.functions.arrays import while_packed
+from assaymill.models import ridge
 from assaymill.operators import cleaning, features, folds
 from assaymill.plans import jobs
 from assaymill.scratch import materialise
@@ -104,3 +105,20 @@ def test_packed_graphs_are_small_and_come_back_unchanged(spark, graphs, graph_by
     assert 0 < shuffled_bytes(spark, moved.collect) < graph_bytes / 2
     assert moved.dtypes == given.dtypes
     assert rows(moved) == rows(given)
+
+
+def test_a_prediction_shuffles_the_weights_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    keys = session.range(9).selectExpr("string(id) AS assay_id", "int(id % 3) AS fold")
+    codes = "transform(sequence(1, 9000), n -> xxhash64(assay_id, n)) AS codes"
+    weights = "array_repeat(float(2), 9000) AS weights"
+    models = materialise(keys.selectExpr("*", "true AS is_whole", codes, weights))
+    known = "array(xxhash64(assay_id, 1)) AS codes"
+    given = keys.selectExpr("*", "'C' AS compound_id", "0D AS target", known)
+
+    def predict():
+        assert rows(ridge.predict(given, models), "predicted") == [(2,)] * 9
+
+    once = shuffled_bytes(spark, models.repartition(8, "assay_id").collect)
+    assert shuffled_bytes(spark, predict) < 1.5 * once
