@@ -5,14 +5,17 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from assaymill import schemas
 from assaymill.functions.arrays import while_packed
 from assaymill.models import ridge
 from assaymill.operators import cleaning, features, folds
 from assaymill.plans import jobs
+from assaymill.queries.cleaning import _substance_features
+from assaymill.queries.tables import Tables
 from assaymill.scratch import materialise
 from assaymill.session import SHUFFLE_CLEANUP, freeing_shuffles
 from assaymill.sources.artefacts import write_table
-from tests.builders import chain, molecules, random_drawing, rows
+from tests.builders import chain, molecules, random_drawing, rows, table
 
 DRAWINGS = {f"C{n}": random_drawing(n, 30) for n in range(200)}
 
@@ -122,3 +125,14 @@ def test_a_prediction_shuffles_the_weights_once(spark):
 
     once = shuffled_bytes(spark, models.repartition(8, "assay_id").collect)
     assert shuffled_bytes(spark, predict) < 1.5 * once
+
+
+def test_substances_are_dealt_with_packed_graphs(spark, tmp_path, graph_bytes):
+    given = [
+        {"substance_id": n, "mol_block": drawing.block()}
+        for n, drawing in enumerate(DRAWINGS.values())
+    ]
+    tables = Tables(spark, str(tmp_path))
+    substances = table(spark, schemas.SOURCE_TABLES["screen_compounds"], given)
+    write_table(substances.coalesce(1), tables.path("screen_compounds"))
+    assert shuffled_bytes(spark, lambda: _substance_features(tables)) < 2 * graph_bytes
