@@ -1,6 +1,7 @@
 """What a run leaves on disk while it works."""
 
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from assaymill import schemas
 from assaymill.functions.arrays import while_packed
 from assaymill.models import ridge
-from assaymill.operators import cleaning, features, folds
+from assaymill.operators import cleaning, features, folds, label_matrix
 from assaymill.plans import jobs
 from assaymill.queries.cleaning import _substance_features
 from assaymill.queries.tables import Tables
@@ -136,3 +137,15 @@ def test_substances_are_dealt_with_packed_graphs(spark, tmp_path, graph_bytes):
     substances = table(spark, schemas.SOURCE_TABLES["screen_compounds"], given)
     write_table(substances.coalesce(1), tables.path("screen_compounds"))
     assert shuffled_bytes(spark, lambda: _substance_features(tables)) < 2 * graph_bytes
+
+
+@pytest.fixture
+def feature_job(spark, graphs, tmp_path):
+    labels = table(spark, schemas.LABELS, [(name, "A", 1) for name in DRAWINGS])
+    write_table(label_matrix.merge(graphs, labels).coalesce(1), f"{tmp_path}/merged")
+    arguments = {"table_path": f"{tmp_path}/merged", "num_partitions": "auto"}
+    return partial(jobs.compute_features, spark, f"{tmp_path}/features", **arguments)
+
+
+def test_a_feature_job_shuffles_packed_graphs(spark, feature_job, graph_bytes):
+    assert shuffled_bytes(spark, partial(feature_job, group="sparse")) < graph_bytes
