@@ -9,14 +9,14 @@ import pytest
 from assaymill import schemas
 from assaymill.functions.arrays import while_packed
 from assaymill.models import ridge
-from assaymill.operators import cleaning, features, folds, label_matrix
+from assaymill.operators import cleaning, compounds, features, folds, label_matrix
 from assaymill.plans import jobs
 from assaymill.queries.cleaning import _substance_features
 from assaymill.queries.tables import Tables
 from assaymill.scratch import materialise
 from assaymill.session import SHUFFLE_CLEANUP, freeing_shuffles
 from assaymill.sources.artefacts import write_table
-from tests.builders import chain, molecules, random_drawing, rows, table
+from tests.builders import chain, molecules, random_drawing, records, rows, table
 
 DRAWINGS = {f"C{n}": random_drawing(n, 30) for n in range(200)}
 
@@ -149,3 +149,13 @@ def feature_job(spark, graphs, tmp_path):
 
 def test_a_feature_job_shuffles_packed_graphs(spark, feature_job, graph_bytes):
     assert shuffled_bytes(spark, partial(feature_job, group="sparse")) < graph_bytes
+
+
+def test_the_merge_shuffles_packed_atoms_and_bonds(spark, tmp_path):
+    texts = [drawing.record(name) for name, drawing in DRAWINGS.items()]
+    parsed = compounds.with_structure(compounds.parse_records(records(spark, texts)))
+    given = materialise(parsed.select(*schemas.STRUCTURES).coalesce(1))
+    labels = table(spark, schemas.LABELS, [("C0", "A", 1)])
+    merge = partial(jobs.write_merged, given, labels, f"{tmp_path}/merged", True)
+    plain = shuffled_bytes(spark, given.repartition(8, "compound_id").collect)
+    assert shuffled_bytes(spark, merge) < 0.75 * plain
