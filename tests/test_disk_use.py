@@ -159,3 +159,10 @@ def test_the_merge_shuffles_packed_atoms_and_bonds(spark, tmp_path):
     merge = partial(jobs.write_merged, given, labels, f"{tmp_path}/merged", True)
     plain = shuffled_bytes(spark, given.repartition(8, "compound_id").collect)
     assert shuffled_bytes(spark, merge) < 0.75 * plain
+
+
+def test_few_patterns_take_no_shuffle(spark, feature_job, tmp_path):
+    patterns = table(spark, schemas.KEY_PATTERNS, [("tox_fp", 0, "C-O", 1)])
+    write_table(patterns, f"{tmp_path}/patterns")
+    job = partial(feature_job, group="tox", patterns_path=f"{tmp_path}/patterns")
+    assert shuffled_bytes(spark, job) == 0

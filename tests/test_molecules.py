@@ -226,3 +226,16 @@ def test_a_failing_plugin_keeps_its_error_and_spares_the_others(molecules):
         registry.register("ECFC4", branching)
     with pytest.raises(ValueError, match="unknown feature"):
         registry.compute(molecules, ["branching"])
+
+
+@pytest.mark.parametrize("max_inline", [paths.MAX_INLINE_PATTERNS, 0])
+def test_keyed_bits_are_alike_for_few_and_many_patterns(
+    molecules, patterns, monkeypatch, max_inline
+):
+    monkeypatch.setattr(paths, "MAX_INLINE_PATTERNS", max_inline)
+    keyed = features.KEYED_FEATURES
+    found = features.add_features(molecules, keyed, patterns)
+    assert rows(found, "compound_id", *keyed) == sorted(
+        (name, *(sorted(bit for s, bit in matches(name) if s == k) for k in keyed))
+        for name in GRAPHS
+    )
