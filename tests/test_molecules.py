@@ -3,11 +3,14 @@
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from assaymill.functions import path_tally
 from assaymill.operators import features, paths, plugins, pooling, structures
 from assaymill.operators.shape_features import branching, path_sum
 from assaymill.schemas import KEY_PATTERNS
+from assaymill.scratch import materialise
 from tests import builders
 from tests.brute_force import Graph, digest, folded
 from tests.builders import Drawing, by_key, chain, random_drawing, ring, rows, table
@@ -239,3 +242,35 @@ def test_keyed_bits_are_alike_for_few_and_many_patterns(
         (name, *(sorted(bit for s, bit in matches(name) if s == k) for k in keyed))
         for name in GRAPHS
     )
+
+
+@pytest.fixture(scope="module")
+def stored(spark, molecules):
+    missing = spark.sql("SELECT 'missing', NULL")
+    return materialise(molecules.select("compound_id", "graph").union(missing))
+
+
+def plan(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_path_bits_are_set_without_grouping_paths(stored, patterns, featured):
+    names = [*features.KEYED_FEATURES, "rdkit_fp"]
+    found = features.add_features(stored, names, patterns)
+    assert "Aggregate" not in plan(found)
+    expected = [(name, *(row[n] for n in names)) for name, row in featured.items()]
+    expected.append(("missing", [], [], [], []))
+    assert rows(found, "compound_id", *names) == sorted(expected)
+
+
+def test_paths_are_counted_alike_in_small_portions(stored, monkeypatch):
+    monkeypatch.setattr(path_tally, "_GRAPHS", 3)
+    monkeypatch.setattr(path_tally, "_MOVES", 2_000)
+    given = stored.toArrow()
+    found = []
+    for tally in path_tally.tallies(given["graph"].combine_chunks(), paths.MAX_BONDS):
+        codes = tally.lists(tally.graph, tally.codes.take(tally.code)).to_pylist()
+        counts = tally.lists(tally.graph, pa.array(tally.n_paths)).to_pylist()
+        found.extend(map(dict, map(zip, codes, counts)))
+    expected = {name: g.path_counts() for name, g in GRAPHS.items()} | {"missing": {}}
+    assert found == [expected[name] for name in given["compound_id"].to_pylist()]
