@@ -274,3 +274,11 @@ def test_paths_are_counted_alike_in_small_portions(stored, monkeypatch):
         found.extend(map(dict, map(zip, codes, counts)))
     expected = {name: g.path_counts() for name, g in GRAPHS.items()} | {"missing": {}}
     assert found == [expected[name] for name in given["compound_id"].to_pylist()]
+
+
+@pytest.mark.parametrize("max_bonds", [0, 3])
+def test_paths_are_counted_within_their_row(stored, max_bonds):
+    counts = paths.path_counts(stored, max_bonds)
+    assert "Aggregate" not in plan(counts)
+    walked = paths.walk(stored, max_bonds).groupBy("compound_id", "path_code").count()
+    assert rows(counts.drop("n_bonds")) == rows(walked)
