@@ -282,3 +282,11 @@ def test_paths_are_counted_within_their_row(stored, max_bonds):
     assert "Aggregate" not in plan(counts)
     walked = paths.walk(stored, max_bonds).groupBy("compound_id", "path_code").count()
     assert rows(counts.drop("n_bonds")) == rows(walked)
+
+
+def test_path_sets_are_gathered_within_their_row(stored):
+    sets = paths.path_sets(stored, 4, 2)
+    assert "Aggregate" not in plan(sets)
+    expected = {name: sorted(g.path_counts(2, 4)) for name, g in GRAPHS.items()}
+    found = {name: sorted(codes) for name, codes in sets.collect()}
+    assert found == {name: codes for name, codes in expected.items() if codes}
