@@ -166,3 +166,12 @@ def test_few_patterns_take_no_shuffle(spark, feature_job, tmp_path):
     write_table(patterns, f"{tmp_path}/patterns")
     job = partial(feature_job, group="tox", patterns_path=f"{tmp_path}/patterns")
     assert shuffled_bytes(spark, job) == 0
+
+
+@pytest.mark.parametrize("group", ["semisparse_partial", "semisparse"])
+def test_semisparse_jobs_take_no_shuffle(spark, feature_job, tmp_path, group):
+    keys = [("PubChem", bit, "C-O", bit % 5) for bit in range(881)]
+    patterns = table(spark, schemas.KEY_PATTERNS, keys)
+    write_table(patterns, f"{tmp_path}/patterns")
+    job = partial(feature_job, group=group, patterns_path=f"{tmp_path}/patterns")
+    assert shuffled_bytes(spark, job) == 0
