@@ -175,3 +175,20 @@ def test_semisparse_jobs_take_no_shuffle(spark, feature_job, tmp_path, group):
     write_table(patterns, f"{tmp_path}/patterns")
     job = partial(feature_job, group=group, patterns_path=f"{tmp_path}/patterns")
     assert shuffled_bytes(spark, job) == 0
+
+
+def test_labelled_compounds_get_their_bits_without_a_shuffle(spark, tmp_path):
+    class Labelled(Tables):
+        def labels(self):
+            return table(spark, schemas.LABELS, [("C0", "A", 1)])
+
+    tables = Labelled(spark, str(tmp_path))
+    given = {
+        "sdf_records": {"record_text": chain("CCO").record("C0")},
+        "key_patterns": dict(zip(schemas.KEY_PATTERNS, ("PubChem", 7, "O-C", 1))),
+    }
+    for name, row in given.items():
+        write_table(table(spark, schemas.SOURCE_TABLES[name], [row]), tables.path(name))
+    featured = tables.labelled_features(features.FEATURE_GROUPS["semisparse"])
+    assert shuffled_bytes(spark, featured.collect) == 0
+    assert rows(featured, "compound_id", "PubChem", "maccs_fp") == [("C0", [7], [])]
