@@ -290,3 +290,13 @@ def test_path_sets_are_gathered_within_their_row(stored):
     expected = {name: sorted(g.path_counts(2, 4)) for name, g in GRAPHS.items()}
     found = {name: sorted(codes) for name, codes in sets.collect()}
     assert found == {name: codes for name, codes in expected.items() if codes}
+
+
+def test_patterns_are_matched_without_a_hash_table(stored, patterns, monkeypatch):
+    twice = patterns.union(patterns)
+    found = paths.pattern_matches(stored, twice)
+    assert "Aggregate" not in plan(found)
+    assert "Join" not in plan(found)
+    assert rows(paths.pattern_matches(stored, patterns.limit(0))) == []
+    monkeypatch.setattr(paths, "MAX_INLINE_PATTERNS", 0)
+    assert rows(found) == rows(paths.pattern_matches(stored, twice))
