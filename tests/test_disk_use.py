@@ -10,6 +10,7 @@ from assaymill import schemas
 from assaymill.functions.arrays import while_packed
 from assaymill.models import ridge
 from assaymill.operators import cleaning, compounds, features, folds, label_matrix
+from assaymill.operators.similarity import _own_prefixes, group_families
 from assaymill.plans import jobs
 from assaymill.queries.cleaning import _substance_features
 from assaymill.queries.tables import Tables
@@ -192,3 +193,11 @@ def test_labelled_compounds_get_their_bits_without_a_shuffle(spark, tmp_path):
     featured = tables.labelled_features(features.FEATURE_GROUPS["semisparse"])
     assert shuffled_bytes(spark, featured.collect) == 0
     assert rows(featured, "compound_id", "PubChem", "maccs_fp") == [("C0", [7], [])]
+
+
+def test_codes_of_a_single_family_are_no_signatures(spark):
+    sets = {"a": [1, 7, 8, 9], "b": [2, 7, 8, 9], "c": [3, 4, 5, 9], "d": [6]}
+    given = [(name, [f"{code:016x}" for code in sets[name]]) for name in sets]
+    schema = "compound_id string, codes array<string>"
+    _, larger = _own_prefixes(group_families(table(spark, schema, given)), 1, 2)
+    assert rows(larger, "skipped") == [(1,), (1,), (2,), (2,)]
