@@ -1,6 +1,7 @@
 """What a run leaves on disk while it works."""
 
 import time
+from contextlib import ExitStack
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -15,8 +16,15 @@ from assaymill.plans import jobs
 from assaymill.queries.cleaning import _substance_features
 from assaymill.queries.tables import Tables
 from assaymill.scratch import materialise
-from assaymill.session import SHUFFLE_CLEANUP, freeing_shuffles
+from assaymill.session import (
+    INITIAL_PARTITIONS,
+    PARTITION_SIZE,
+    SHUFFLE_CLEANUP,
+    freeing_shuffles,
+)
+from assaymill.sources import files
 from assaymill.sources.artefacts import write_table
+from assaymill.sources.partitioning import sized_shuffles
 from tests.builders import chain, molecules, random_drawing, records, rows, table
 
 DRAWINGS = {f"C{n}": random_drawing(n, 30) for n in range(200)}
@@ -201,3 +209,54 @@ def test_codes_of_a_single_family_are_no_signatures(spark):
     schema = "compound_id string, codes array<string>"
     _, larger = _own_prefixes(group_families(table(spark, schema, given)), 1, 2)
     assert rows(larger, "skipped") == [(1,), (1,), (2,), (2,)]
+
+
+@pytest.fixture(scope="module")
+def release_dir(spark, tmp_path_factory) -> str:
+    """The source tables of a release in which every drawing is active in one assay."""
+    tables = Tables(spark, str(tmp_path_factory.mktemp("release")))
+    given = {
+        "sdf_records": [{"record_text": d.record(n)} for n, d in DRAWINGS.items()],
+        "activities": [
+            {"compound_id": name, "assay_id": "A", "activity_comment": "active"}
+            for name in DRAWINGS
+        ],
+        "unit_factors": [{"unit": "nM", "to_nm": 1.0}],
+    }
+    for name, values in given.items():
+        source = table(spark, schemas.SOURCE_TABLES[name], values)
+        write_table(source, tables.path(name))
+    return tables.data_dir
+
+
+def test_current_records_are_not_shuffled_again_for_the_merge(spark, release_dir):
+    tables = Tables(spark, release_dir)
+    config = tables.run_config(None)
+    current = compounds.current_records(tables.records())
+    choosing = shuffled_bytes(spark, current.collect)
+    assert shuffled_bytes(spark, partial(tables.build_merged, config)) < 1.2 * choosing
+    merged = spark.read.parquet(config.output_path("merge_assays"))
+    labels = {row.compound_id: row.labels for row in merged.collect()}
+    assert labels == dict.fromkeys(DRAWINGS, {"A": 1})
+    assert spark.conf.get(INITIAL_PARTITIONS, None) is None
+    assert spark.conf.get(PARTITION_SIZE, None) is None
+
+
+def test_overlapping_jobs_each_keep_their_partitions(spark, monkeypatch):
+    monkeypatch.setattr(files, "matching_size", lambda _, gb: int(gb) << 30)
+    session = spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(sized_shuffles(session, "1", "3"))
+        with sized_shuffles(session, "1"):
+            assert session.conf.get(INITIAL_PARTITIONS) == "2048"
+            first.close()
+            assert session.conf.get(INITIAL_PARTITIONS) == "512"
+    assert session.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+def test_a_chosen_initial_number_of_partitions_is_kept(spark, release_dir):
+    session = spark.newSession()
+    session.conf.set(INITIAL_PARTITIONS, 5)
+    with sized_shuffles(session, f"{release_dir}/*.parquet", f"{release_dir}/absent"):
+        assert session.conf.get(INITIAL_PARTITIONS) == "5"
+    assert session.conf.get(INITIAL_PARTITIONS) == "5"
