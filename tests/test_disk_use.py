@@ -3,6 +3,7 @@
 import time
 from contextlib import ExitStack
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from assaymill.models import ridge
 from assaymill.operators import cleaning, compounds, features, folds, label_matrix
 from assaymill.operators.similarity import _own_prefixes, group_families
 from assaymill.plans import jobs
+from assaymill.plans.release import run_stages
 from assaymill.queries.cleaning import _substance_features
 from assaymill.queries.tables import Tables
 from assaymill.scratch import materialise
@@ -260,3 +262,45 @@ def test_a_chosen_initial_number_of_partitions_is_kept(spark, release_dir):
     with sized_shuffles(session, f"{release_dir}/*.parquet", f"{release_dir}/absent"):
         assert session.conf.get(INITIAL_PARTITIONS) == "5"
     assert session.conf.get(INITIAL_PARTITIONS) == "5"
+
+
+def test_a_larger_release_is_grouped_in_more_tasks(
+    spark, release_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(files, "matching_size", lambda *_: 16 << 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    config = Tables(session, release_dir).run_config(str(tmp_path))
+    stages = run_stages(session, config, ["merge_assays"])
+    assert set(stages) == {"sdf_to_compounds", "process_assays", "merge_assays"}
+    for stage in stages:
+        written = Path(config.output_path(stage)).glob("*.parquet")
+        by_task = [pq.read_metadata(file).num_rows for file in written]
+        assert sum(by_task) == len(DRAWINGS)
+        assert max(by_task) < len(DRAWINGS) / 2, stage
+    assert session.conf.get(INITIAL_PARTITIONS, None) is None
+
+
+def test_large_updates_to_a_small_release_are_parsed_in_many_tasks(
+    spark, release_dir, tmp_path, monkeypatch
+):
+    updates, size = f"{tmp_path}/updates", files.size
+    # These broken records are made up for the test.
+    broken = spark.range(0, 400, 1, 1).selectExpr("'broken ' || id AS record_text")
+    write_table(broken, updates)
+    n_tasks = 2 * spark.sparkContext.defaultParallelism
+    n_bytes = n_tasks * (4 << 20)
+    monkeypatch.setattr(
+        files, "size", lambda s, p: n_bytes if p.endswith(updates) else size(s, p)
+    )
+    facts = jobs.sdf_to_compounds(
+        spark,
+        f"{tmp_path}/compounds",
+        records_path=f"{release_dir}/sdf_records.parquet",
+        updates_path=updates,
+        num_partitions="auto",
+    )
+    assert (facts["n_rows"], facts["n_quarantined"]) == (len(DRAWINGS), 400)
+    written = tmp_path.glob("compounds/_reports/quarantined/*.parquet")
+    assert max(pq.read_metadata(file).num_rows for file in written) <= 400 / n_tasks + 1
